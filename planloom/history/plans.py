@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from planloom.functions.json_text import list_of, read_fields
+from planloom.functions.json_text import list_length, list_of, read_fields
 from planloom.functions.text import digest
-from planloom.operators.history import VALIDITY, type2_history
+from planloom.history.disciplines import DEFAULT_INSTANT
+from planloom.operators.history import VALIDITY, as_of, type2_history
 from planloom.operators.picks import last_per_key
 from planloom.operators.reuse import evaluate_once
 from planloom.operators.timelines import run_starts
@@ -70,6 +73,15 @@ def scd2_plan_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read(table.replace(plan_history(read_input(spark, data_dir, WORK_PROGRAMS))))
 
 
+def plans_as_of(
+    spark: SparkSession, data_dir: str, instant: datetime = DEFAULT_INSTANT
+) -> DataFrame:
+    """The version of each plan that was in force at an instant, read from the stored history."""
+    return as_of(scd2_plan_history(spark, data_dir), instant).selectExpr(
+        "id", "version_no", "valid_from", "valid_to", f"{list_length(DISCIPLINES)} AS n_disciplines"
+    )
+
+
 def plan_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each plan version changed in its list of disciplines. Reordering is no change."""
     return version_differences(read_input(spark, data_dir, WORK_PROGRAMS))

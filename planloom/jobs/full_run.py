@@ -63,20 +63,12 @@ def load_staging(warehouse: Warehouse) -> None:
     pages, documents = warehouse.read(API_PAGES), warehouse.read(API_DOCUMENTS)
     # Details were requested for the plans known before these pages arrived.
     worklist = plans_to_fetch(warehouse.read(WORK_PROGRAMS))
-
-    def load_plans() -> None:
-        plans.store_digests(warehouse)
-        load_by_night(PLANS.of(pages), partial(plans.append_unseen, warehouse))
-
-    def load_units() -> None:
-        units.store_digests(warehouse)
-        load_by_night(UNIT_LISTINGS.of(documents), partial(units.append_changed_units, warehouse))
-
-    def load_details() -> None:
-        insert = partial(plan_details.insert_absent, warehouse, worklist)
-        load_by_night(PLAN_DETAILS.of(documents), insert)
-
-    run_together(warehouse.spark, load_plans, load_units, load_details)
+    loads = [
+        (PLANS.of(pages), partial(plans.append_unseen, warehouse)),
+        (UNIT_LISTINGS.of(documents), partial(units.append_changed_units, warehouse)),
+        (PLAN_DETAILS.of(documents), partial(plan_details.insert_absent, warehouse, worklist)),
+    ]
+    run_together(warehouse.spark, *(partial(load_by_night, *load) for load in loads))
 
 
 def warehouse_full_run(

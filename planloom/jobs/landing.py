@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from planloom.functions.expressions import literal
 from planloom.operators.joins import union_all
 from planloom.operators.reuse import cached
-from planloom.schemas import API_DOCUMENTS, API_PAGES, TableSpec, strings
+from planloom.schemas import API_DOCUMENTS, API_PAGES, TableSpec, ddl, strings
 from planloom.session import run_together
 from planloom.sources import responses
 from planloom.sources.inputs import read_input
@@ -62,7 +62,7 @@ def land(rows: DataFrame, folder: str, spec: TableSpec) -> None:
 
 def read_landed(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
     """Read landed responses. A damaged line fails the read rather than losing a response."""
-    reader = spark.read.schema(spec.ddl).options(mode="FAILFAST", **_FILE_OPTIONS)
+    reader = spark.read.schema(ddl(spec.columns)).options(mode="FAILFAST", **_FILE_OPTIONS)
     # A folder name cannot hold an empty endpoint, which therefore comes back as null.
     return reader.json(f"{folder}/{spec.name}").fillna("", ["endpoint"]).select(*spec.columns)
 

@@ -22,7 +22,6 @@ from planloom.schemas import (
     WORK_PROGRAMS,
     TableSpec,
 )
-from planloom.session import run_together
 from planloom.sources.inputs import report_frame
 from planloom.sources.responses import (
     PLANS,
@@ -93,6 +92,11 @@ def load_tools(warehouse: Warehouse, night: date) -> list[LoadReport]:
     return _run_night(warehouse, night, TOOL_LOADS, night_step(night, "tools"))
 
 
+def as_frame(spark: SparkSession, reports: Sequence[LoadReport]) -> DataFrame:
+    """Reports as a frame with the same columns."""
+    return report_frame(spark, _REPORT_COLUMNS, map(astuple, reports))
+
+
 def _run_night(
     warehouse: Warehouse, night: date, loads: Sequence[Load], step: str
 ) -> list[LoadReport]:
@@ -120,15 +124,12 @@ def _run_all_nights(
 ) -> DataFrame:
     nights = nights_of(*(load.responses(warehouse) for load in loads))
     reports = [report for night in nights for report in run_night(warehouse, night)]
-    return report_frame(warehouse.spark, _REPORT_COLUMNS, map(astuple, reports))
+    return as_frame(warehouse.spark, reports)
 
 
 def nightly_source_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the main load for every landed night; return the rows written and stored per table."""
     warehouse = Warehouse.scratch(spark, data_dir, API_PAGES, API_DOCUMENTS, WORK_PROGRAMS, SU_WP)
-    run_together(
-        spark, lambda: plans.store_digests(warehouse), lambda: units.store_digests(warehouse)
-    )
     return _run_all_nights(warehouse, SOURCE_LOADS, load_sources).drop("rows_before")
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from planloom.detail.build import rebuild
 from planloom.functions.expressions import named
+from planloom.marts.charts import mart_observations, running_shares
 from planloom.marts.tables import wp_statuses
 from planloom.schemas import (
     API_PAGES,
@@ -54,7 +55,6 @@ def catch_up(warehouse: Warehouse, hold_last: bool = False) -> None:
 
     With ``hold_last`` the job stops after staging the newest night, before its snapshot.
     """
-    plans.store_digests(warehouse)
     nights = nights_of(PLANS.of(warehouse.read(API_PAGES)))
     for night in nights:
         if warehouse.table(SNAPSHOTS).finished(night_step(night)):
@@ -75,3 +75,12 @@ def warehouse_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     snapshots = resumed.read(SNAPSHOTS).withColumnRenamed("update_ts", "snapshot_ts")
     return snapshots.groupBy("snapshot_ts", "cop_state").agg(*figures)
+
+
+def chart_snapshot_shares(
+    spark: SparkSession, data_dir: str, grain: str | None = None
+) -> DataFrame:
+    """Both running charts, drawn from the nightly snapshots of the mart instead of from staging."""
+    warehouse = Warehouse.scratch(spark, data_dir, API_PAGES, WORK_PROGRAMS, SU_WP)
+    catch_up(warehouse)
+    return running_shares(mart_observations(warehouse.read(SNAPSHOTS)), grain)

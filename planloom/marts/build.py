@@ -24,6 +24,7 @@ from planloom.schemas import (
     WP,
     WP_EDITOR,
     WP_UP,
+    WP_UP_COMPLETE,
     TableSpec,
 )
 from planloom.session import run_together
@@ -97,3 +98,17 @@ def mart_su_wp(spark: SparkSession, data_dir: str) -> DataFrame:
 def mart_up_wp(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart of discipline and annotation counts per registry entry and state."""
     return scratch_marts(spark, data_dir, MART_UP_WP).read(MART_UP_WP)
+
+
+def mart_su_wp_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unit mart with editors counted as persons, however many loads repeat them."""
+    inputs = BUILDERS[MART_SU_WP][1]
+    warehouse = scratch_detail(spark, data_dir, *inputs)
+    return tables.su_wp(*map(warehouse.read, inputs), count_repeats=False)
+
+
+def mart_up_wp_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The plan mart over the complete bridge, with every discipline counted once."""
+    inputs = (UP, WP_UP_COMPLETE, WP, STATES)
+    warehouse = scratch_detail(spark, data_dir, *inputs)
+    return tables.up_wp(*map(warehouse.read, inputs), count_repeats=False)

@@ -9,7 +9,7 @@ from planloom.functions.expressions import literal, lookup, named
 from planloom.functions.labels import LEVEL_CREDITS, LEVEL_NAMES, is_approved
 from planloom.functions.text import digest, is_filled
 from planloom.marts.build import mart_up_lab, mart_up_wp
-from planloom.operators.running import running_totals
+from planloom.marts.shares import OBSERVATION_COUNTS, shares_so_far
 from planloom.schemas import WORK_PROGRAMS
 from planloom.sources.inputs import read_input
 from planloom.sources.relations import plan_disciplines
@@ -72,8 +72,8 @@ def mart_observations(wp_statuses: DataFrame) -> DataFrame:
     )
 
 
-def running_share(observations: DataFrame, flag: str, grain: str | None = None) -> DataFrame:
-    """The running share of observations with ``flag``, at one grain or by default at all.
+def running_shares(observations: DataFrame, grain: str | None = None) -> DataFrame:
+    """The running shares of filled and of approved observations, at one grain or by default all.
 
     An unknown grain gives a single row with a null ``time_interval``.
     """
@@ -81,15 +81,22 @@ def running_share(observations: DataFrame, flag: str, grain: str | None = None)
     choices = ", ".join(f"{literal(name)}, {label('update_ts')}" for name, label in labels.items())
     intervals = (
         observations.groupBy("update_ts")
-        .agg(*named(n="count(*)", n_flagged=f"count_if({flag})"))
-        .selectExpr("n", "n_flagged", f"stack({len(labels)}, {choices}) AS (grain, time_interval)")
-    )
-    totals = {"running_total": "sum(n)", f"running_{flag}": "sum(n_flagged)"}
-    return (
-        running_totals(intervals, ["grain"], "time_interval", **totals)
-        .selectExpr("*", f"running_{flag} / running_total AS share")
-        .orderBy("grain", "running_total")
+        .agg(*named(**OBSERVATION_COUNTS))
+        .selectExpr("*", f"stack({len(labels)}, {choices}) AS (grain, time_interval)")
     )
+    return shares_so_far(intervals, ["grain"], "time_interval").orderBy("grain", "time_interval")
+
+
+def annotation_chart(observations: DataFrame, grain: str | None = None) -> DataFrame:
+    """The running share of observations with a filled annotation."""
+    chart = running_shares(observations, grain).drop("running_approved", "approved_share")
+    return chart.withColumnRenamed("filled_share", "share")
+
+
+def approval_chart(observations: DataFrame, grain: str | None = None) -> DataFrame:
+    """The running share of observations with the approved status."""
+    chart = running_shares(observations, grain).drop("running_filled", "filled_share")
+    return chart.withColumnRenamed("approved_share", "share")
 
 
 def chart_states(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,11 +111,9 @@ def chart_laboriousness(spark: SparkSession, data_dir: str, year: int = REPORT_Y
 
 def chart_annotations(spark: SparkSession, data_dir: str, grain: str | None = None) -> DataFrame:
     """The running share of filled annotations by minute, hour, day and ISO week."""
-    observations = plan_observations(read_input(spark, data_dir, WORK_PROGRAMS))
-    return running_share(observations, "filled", grain)
+    return annotation_chart(plan_observations(read_input(spark, data_dir, WORK_PROGRAMS)), grain)
 
 
 def chart_approved(spark: SparkSession, data_dir: str, grain: str | None = None) -> DataFrame:
     """The running share of approved disciplines by minute, hour, day and ISO week."""
-    observations = plan_observations(read_input(spark, data_dir, WORK_PROGRAMS))
-    return running_share(observations, "approved", grain)
+    return approval_chart(plan_observations(read_input(spark, data_dir, WORK_PROGRAMS)), grain)

@@ -2,7 +2,7 @@
 
 The detail tables repeat rows, and the marts' figures count those repeats. Joining the tables as
 they are would multiply them out only to add them up again, so each side is counted first and the
-counts are multiplied.
+counts are multiplied. With ``count_repeats=False`` a figure counts persons or disciplines instead.
 """
 
 from __future__ import annotations
@@ -26,8 +26,14 @@ def wp_statuses(wp: DataFrame, states: DataFrame) -> DataFrame:
     return with_states(wp, states).selectExpr("wp_id", "update_ts", "cop_state", "wp_description")
 
 
-def su_wp(wp: DataFrame, states: DataFrame, units: DataFrame, wp_editor: DataFrame) -> DataFrame:
-    """Disciplines by unit title and state. ``number_of_editors`` counts links, not persons."""
+def su_wp(
+    wp: DataFrame,
+    states: DataFrame,
+    units: DataFrame,
+    wp_editor: DataFrame,
+    count_repeats: bool = True,
+) -> DataFrame:
+    """Disciplines by unit title and state, with their number of links to editors."""
     titles = units.selectExpr("id AS unit_id", "unit_title")
     groups = (
         skew_join(with_states(wp, states), titles, ["unit_id"], "left")
@@ -35,15 +41,18 @@ def su_wp(wp: DataFrame, states: DataFrame, units: DataFrame, wp_editor: DataFra
         .groupBy(
             "wp_id", "discipline_code", "wp_title", "state_name", "unit_title", "description_flag"
         )
-        .agg(*named(n_rows="count(*)"))
+        .agg(*named(n_rows="count(*)" if count_repeats else "1"))
     )
-    links = wp_editor.groupBy("wp_id").agg(*named(n_links="count(editor_id)"))
+    n_links = "count(editor_id)" if count_repeats else "count(DISTINCT editor_id)"
+    links = wp_editor.groupBy("wp_id").agg(*named(n_links=n_links))
     return skew_join(groups, links, ["wp_id"], "left").selectExpr(
         "* EXCEPT (n_rows, n_links)", "n_rows * coalesce(n_links, 0) AS number_of_editors"
     )
 
 
-def up_wp(up: DataFrame, wp_up: DataFrame, wp: DataFrame, states: DataFrame) -> DataFrame:
+def up_wp(
+    up: DataFrame, wp_up: DataFrame, wp: DataFrame, states: DataFrame, count_repeats: bool = True
+) -> DataFrame:
     """Per registry entry and state: distinct discipline codes, and annotated combinations."""
     entries = up.groupBy(*named(up_id="app_isu_id")).agg(*named(n_up="count(*)"))
     links = wp_up.groupBy("up_id", "wp_id").agg(*named(n_links="count(*)"))
@@ -52,13 +61,13 @@ def up_wp(up: DataFrame, wp_up: DataFrame, wp: DataFrame, states: DataFrame) ->
         .groupBy("wp_id", "state_name", "discipline_code")
         .agg(*named(n_annotated="count(wp_description)"))
     )
+    annotated = (
+        "sum(n_up * n_links * n_annotated)"
+        if count_repeats
+        else "count(DISTINCT discipline_code) FILTER (WHERE n_annotated > 0)"
+    )
     return (
         skew_join(skew_join(links, entries, ["up_id"]), disciplines, ["wp_id"])
         .groupBy("up_id", "state_name")
-        .agg(
-            *named(
-                state_count="count(DISTINCT discipline_code)",
-                annotated="sum(n_up * n_links * n_annotated)",
-            )
-        )
+        .agg(*named(state_count="count(DISTINCT discipline_code)", annotated=annotated))
     )

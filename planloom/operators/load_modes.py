@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from planloom.functions.expressions import named, struct
-from planloom.operators.joins import having_key, lacking_key, skew_join, union_all
+from planloom.operators.joins import lacking_key, skew_join, union_all
 from planloom.operators.picks import first_per_key, last_per_key
 from planloom.operators.timelines import run_starts
 
@@ -40,7 +40,8 @@ def groups_with_unseen_head(
     incoming: DataFrame, stored: DataFrame, key: Sequence[str], group: Sequence[str], is_head: str
 ) -> DataFrame:
     """All rows of each group whose head row has a key that is not stored."""
-    return having_key(incoming, lacking_key(incoming.where(is_head), stored, key), group)
+    unseen_heads = lacking_key(incoming.where(is_head), stored, key)
+    return skew_join(incoming, unseen_heads.select(*group), group, "left_semi")
 
 
 def changed_rows(

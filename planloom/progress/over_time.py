@@ -6,7 +6,6 @@ that is in every slice brings one row per period to each, and not its whole hist
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +14,7 @@ from planloom.functions.expressions import named
 from planloom.functions.labels import is_approved
 from planloom.functions.periods import academic_year, month_number, month_start, week_label
 from planloom.functions.text import digest, is_filled
+from planloom.marts.shares import OBSERVATION_COUNTS, shares_so_far
 from planloom.operators.joins import fan_out_join, skew_join
 from planloom.operators.running import carry_forward, running_totals
 from planloom.operators.timelines import standing_by_period
@@ -23,12 +23,6 @@ from planloom.sources import relations
 from planloom.sources.inputs import DEFAULT_RUN_TS, read_inputs
 from planloom.sources.staged import parse_plan_details
 
-OBSERVATION_COUNTS = {
-    "n_new": "count(*)",
-    "n_filled": "count_if(filled)",
-    "n_approved": "count_if(approved)",
-}
-
 _PERIODS = {"iso_week": week_label("update_ts"), "obs_date": "DATE(update_ts)"}
 
 
@@ -54,29 +48,12 @@ def observation_counts(wp_detail: DataFrame, by: str, period: str) -> DataFrame:
     )
 
 
-def running_shares(counts: DataFrame, key: Sequence[str], period: str) -> DataFrame:
-    """Per slice and period, the totals of :data:`OBSERVATION_COUNTS` so far and their shares."""
-    totals = running_totals(
-        counts,
-        key,
-        period,
-        running_total="sum(n_new)",
-        running_filled="sum(n_filled)",
-        running_approved="sum(n_approved)",
-    )
-    return totals.selectExpr(
-        "*",
-        "running_filled / running_total AS filled_share",
-        "running_approved / running_total AS approved_share",
-    )
-
-
 def progress_by_unit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly running shares for each unit, matched by discipline code, and for no unit."""
     wp_detail, su_wp = read_inputs(spark, data_dir, WP_DETAIL, SU_WP)
     counts = observation_counts(wp_detail, "discipline_code", "iso_week")
     by_unit = fan_out_join(counts, relations.unit_codes(su_wp), ["discipline_code"])
-    return running_shares(by_unit, ["unit_id"], "iso_week")
+    return shares_so_far(by_unit, ["unit_id"], "iso_week")
 
 
 def progress_by_editor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,4 +123,4 @@ def _progress(wp_detail: DataFrame, members: DataFrame, period: str) -> DataFram
     """Running shares for slices given as distinct rows of their columns and a ``wp_id``."""
     key = [name for name in members.columns if name != "wp_id"]
     counts = observation_counts(wp_detail, "wp_id", period)
-    return running_shares(skew_join(members, counts, ["wp_id"]), key, period)
+    return shares_so_far(skew_join(members, counts, ["wp_id"]), key, period)

@@ -11,9 +11,11 @@ from planloom.functions.text import integer
 from planloom.operators.constraints import overlong_values
 from planloom.operators.joins import lacking_key, skew_join, union_all
 from planloom.schemas import (
+    API_PAGES,
     EDITOR_ATTRIBUTES,
     EDITORS,
     EVALUATION_TOOLS,
+    PRACTICE,
     STATES,
     STUDY_FIELDS,
     SU_WP,
@@ -26,6 +28,7 @@ from planloom.schemas import (
 )
 from planloom.sources.inputs import read_inputs
 from planloom.sources.relations import intakes, latest_plan_details, plan_disciplines, unit_codes
+from planloom.sources.responses import PRACTICES, read_records
 from planloom.sources.staged import parse_plan_details, parse_plans, parse_units
 
 
@@ -77,6 +80,17 @@ def length_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def staging_length_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored and fetched values that are too long for the declared columns of staging."""
+    wp_detail, up_detail, pages = read_inputs(spark, data_dir, WP_DETAIL, UP_DETAIL, API_PAGES)
+    practices = read_records(pages, PRACTICES.only(*PRACTICE.max_lengths))
+    return union_all(
+        overlong_values(wp_detail, WP_DETAIL),
+        overlong_values(up_detail, UP_DETAIL),
+        overlong_values(practices, PRACTICE),
+    )
+
+
 def dangling(check_name: str, mentions: DataFrame, targets: DataFrame) -> DataFrame:
     """The non-null values of one single-column frame that another lacks, with their counts."""
     counts = mentions.toDF("key").dropna().groupBy("key").agg(*named(n_references="count(*)"))

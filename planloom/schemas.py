@@ -27,16 +27,16 @@ class TableSpec:
     max_lengths: Mapping[str, int] = field(default_factory=dict)
     partition_by: tuple[str, ...] = ()
 
-    @property
-    def ddl(self) -> str:
-        """The columns as a schema string for Spark's readers."""
-        return ", ".join(f"`{name}` {sql_type}" for name, sql_type in self.columns.items())
-
     def with_columns(self, **columns: str) -> TableSpec:
         """The same table with further columns."""
         return replace(self, columns={**self.columns, **columns})
 
 
+def ddl(columns: Mapping[str, str]) -> str:
+    """Columns as a schema string for Spark's readers."""
+    return ", ".join(f"`{name}` {sql_type}" for name, sql_type in columns.items())
+
+
 def strings(*names: str) -> dict[str, str]:
     """Declare several text columns."""
     return dict.fromkeys(names, "STRING")

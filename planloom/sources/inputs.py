@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from planloom.functions.expressions import literal
-from planloom.schemas import EDITORS, UNITS, TableSpec
+from planloom.schemas import EDITORS, UNITS, TableSpec, ddl
 from planloom.session import prepare
 
 # The stamp of a run whose caller gives none. It is fixed so that such runs can be compared.
@@ -25,7 +25,7 @@ def input_name(spec: TableSpec) -> str:
 
 def read_input(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     """Read one table of an input folder."""
-    return prepare(spark).read.schema(spec.ddl).parquet(f"{data_dir}/{input_name(spec)}")
+    return prepare(spark).read.schema(ddl(spec.columns)).parquet(f"{data_dir}/{input_name(spec)}")
 
 
 def read_inputs(spark: SparkSession, data_dir: str, *specs: TableSpec) -> list[DataFrame]:

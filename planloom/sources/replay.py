@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from planloom.schemas import TableSpec
+from planloom.schemas import TableSpec, ddl
 from planloom.session import scratch_folder
 from planloom.sources.files import Folder
 
@@ -24,7 +24,7 @@ def deliveries(rows: DataFrame) -> list[DataFrame]:
 
 def read_inbox(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
     """A stream of the Parquet files that appear anywhere under a folder."""
-    return spark.readStream.schema(spec.ddl).option("recursiveFileLookup", True).parquet(folder)
+    return spark.readStream.schema(ddl(spec.columns)).parquet(folder, recursiveFileLookup=True)
 
 
 class Inbox:

@@ -16,7 +16,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -24,7 +24,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from planloom.functions.expressions import named
 from planloom.operators.constraints import require_unique
 from planloom.operators.joins import skew_join, union_all
-from planloom.schemas import TableSpec, quarantine_of
+from planloom.operators.reuse import spread
+from planloom.schemas import TableSpec, ddl, quarantine_of
 from planloom.session import prepare, scratch_folder
 from planloom.sources.files import Folder
 from planloom.sources.inputs import input_name, report_frame
@@ -32,6 +33,8 @@ from planloom.sources.inputs import input_name, report_frame
 # Upserts are kept beside the table and applied on reading. This many are folded into it.
 MAX_PATCHES = 16
 
+_PATCH_COLUMNS = {"_cleared": "BOOLEAN", "_version": "BIGINT"}
+
 Check = Callable[[DataFrame], None]
 
 
@@ -39,20 +42,27 @@ Check = Callable[[DataFrame], None]
 class Commit:
     """One version of a table, and the write that made it.
 
-    ``patches`` hold upserts on top of ``folders``, by the typed columns in ``patch_key``.
-    ``row_count`` is None where only reading the table can tell.
+    ``patches`` hold upserts by ``patch_key`` on top of ``folders``. The ``sparse`` columns are
+    missing from some folders, and null there. ``row_count`` is None if only a scan can tell.
     """
 
     version: int = 0
-    schema: str = ""
+    columns: Mapping[str, str] = field(default_factory=dict)
+    sparse: Sequence[str] = ()
     folders: Sequence[str] = ()
     patches: Sequence[str] = ()
-    patch_key: dict[str, str] = field(default_factory=dict)
+    patch_key: Sequence[str] = ()
     row_count: int | None = 0
     written: str | None = None
     rows_written: int = 0
 
 
+def _with_folder(commit: Commit) -> Commit:
+    """The commit with the folder that it wrote added to the table."""
+    row_count = None if commit.row_count is None else commit.row_count + commit.rows_written
+    return replace(commit, folders=[*commit.folders, commit.written], row_count=row_count)
+
+
 class Table:
     """A stored table. Every write returns its commit, or the earlier one if the step was done.
 
@@ -65,7 +75,6 @@ class Table:
         self.spec = spec
         self._files = files
         self._home = f"{spec.layer}/{spec.name}"
-        self._patch_spec = spec.with_columns(_cleared="BOOLEAN", _version="BIGINT")
 
     def head(self) -> Commit:
         """The newest commit. A table that was never written has version 0."""
@@ -84,17 +93,7 @@ class Table:
 
     def read(self, commit: Commit | None = None) -> DataFrame:
         """The rows as of a commit, by default the newest. Later writes do not change the frame."""
-        commit = commit or self.head()
-        if not commit.patches:
-            return self._scan(commit.folders, self.spec)
-        key, spec = list(commit.patch_key), self._patch_spec.with_columns(**commit.patch_key)
-        newest = self._scan(commit.patches, spec).groupBy(*key).agg(*named(_newest="max(_version)"))
-        layers = self._scan([*commit.folders, *commit.patches], spec)
-        return (
-            skew_join(layers, newest, key, "left", nulls_match=True)
-            .where("_cleared IS NULL AND _version <=> _newest")
-            .selectExpr(*self.spec.columns)
-        )
+        return self._rows(commit or self.head(), self.spec.columns)
 
     def count(self, commit: Commit | None = None) -> int:
         """The number of rows as of a commit, by default the newest."""
@@ -103,8 +102,9 @@ class Table:
 
     def written_by(self, *commits: Commit) -> DataFrame:
         """The rows that these commits wrote."""
-        written = self._scan([commit.written for commit in commits], self._patch_spec)
-        return written.where("_cleared IS NULL").selectExpr(*self.spec.columns)
+        folders = [commit.written for commit in commits]
+        written = self._scan(folders, {**self.spec.columns, **_PATCH_COLUMNS})
+        return written.where("_cleared IS NULL").drop(*_PATCH_COLUMNS)
 
     def create(self, source: str | None = None) -> None:
         """Start a missing table, empty or as a copy of the Parquet data at ``source``.
@@ -113,10 +113,10 @@ class Table:
         """
         if self.head().version:
             return
-        commit = Commit(version=1)
+        commit = Commit(1, self.spec.columns)
         if source:
             commit = replace(commit, folders=[Folder(self.spark, source).root], row_count=None)
-        self._publish(commit, None)
+        self._publish(commit)
 
     def append(self, rows: DataFrame, step: str | None = None) -> Commit:
         """Add rows, leaving the stored ones untouched."""
@@ -125,10 +125,8 @@ class Table:
         head = self.head()
         if head.patches:
             head = self.compact()
-        commit = self._write(head, rows, self.spec)
-        row_count = None if head.row_count is None else head.row_count + commit.rows_written
-        commit = replace(commit, folders=[*head.folders, commit.written], row_count=row_count)
-        return self._publish(commit, step)
+        commit = self._write(head, rows, self.spec.columns)
+        return self._publish(_with_folder(commit), step)
 
     def replace(
         self, rows: DataFrame, step: str | None = None, check: Check | None = None
@@ -136,9 +134,8 @@ class Table:
         """Make ``rows`` the whole table."""
         if done := self.finished(step):
             return done
-        commit = self._write(Commit(self.head().version), rows, self.spec)
-        commit = replace(commit, folders=[commit.written], row_count=commit.rows_written)
-        return self._publish(commit, step, check)
+        commit = self._write(Commit(self.head().version), rows, self.spec.columns)
+        return self._publish(_with_folder(commit), step, check)
 
     def upsert(
         self,
@@ -153,62 +150,97 @@ class Table:
         """
         if done := self.finished(step):
             return done
-        head = self.head()
+        head, key = self.head(), list(self.spec.key)
         if not head.folders:
             return self.replace(rows, step, check)
-        if len(head.patches) >= MAX_PATCHES:
+        if len(head.patches) >= MAX_PATCHES or head.patches and head.patch_key != key:
             head = self.compact()
         if cleared is not None:
-            rows = union_all(rows, cleared.selectExpr(*self.spec.key, "true AS _cleared"))
+            rows = union_all(rows, cleared.selectExpr(*key, "true AS _cleared"))
         patch = rows.selectExpr("*", f"{head.version + 1} AS _version")
-        commit = self._write(head, patch, self._patch_spec)
-        commit = replace(
-            commit,
-            patches=[*head.patches, commit.written],
-            patch_key={name: self.spec.columns[name] for name in self.spec.key},
-            row_count=None,
-        )
+        commit = self._write(head, patch, self.spec.columns, **_PATCH_COLUMNS)
+        patches = [*head.patches, commit.written]
+        commit = replace(commit, patches=patches, patch_key=key, row_count=None)
         return self._publish(commit, step, check)
 
     def compact(self) -> Commit:
         """Rewrite the table as one folder with the same rows."""
-        return self.replace(self.read())
+        head = self.head()
+        commit = self._write(Commit(head.version), self._rows(head, head.columns), head.columns)
+        return self._publish(replace(_with_folder(commit), sparse=head.sparse))
+
+    def backfill(self, column: str, expression: str) -> None:
+        """Compute a declared column for the rows written without it, if there are any."""
+        head = self.head()
+        if not head.folders or column in head.columns and column not in head.sparse:
+            return
+        columns = {**head.columns, **self.spec.columns}
+        stored = self._rows(head, columns)
+        rows = (stored if head.patches else spread(stored)).selectExpr(
+            f"* EXCEPT ({column})", f"coalesce({column}, {expression}) AS {column}"
+        )
+        self._publish(_with_folder(self._write(Commit(head.version), rows, columns)))
 
     def require_unique(self, rows: DataFrame) -> None:
         """A ``check`` that the table's key stays unique."""
         require_unique(rows, self.spec.key)
 
-    def _scan(self, folders: Sequence[str], spec: TableSpec) -> DataFrame:
+    def _rows(self, commit: Commit, columns: Mapping[str, str]) -> DataFrame:
+        if not commit.patches:
+            return self._scan(commit.folders, columns)
+        stored = {**commit.columns, **columns, **_PATCH_COLUMNS}
+        patched = self._scan(commit.patches, stored).groupBy(*commit.patch_key)
+        newest = patched.agg(*named(_newest="max(_version)"))
+        layers = self._scan([*commit.folders, *commit.patches], stored)
+        return (
+            skew_join(layers, newest, commit.patch_key, "left", nulls_match=True)
+            .where("_cleared IS NULL AND _version <=> _newest")
+            .selectExpr(*columns)
+        )
+
+    def _scan(self, folders: Sequence[str], columns: Mapping[str, str]) -> DataFrame:
         if not folders:
-            return report_frame(self.spark, spec.columns)
+            return report_frame(self.spark, columns)
         paths = [self._locate(folder) for folder in folders]
-        reader = self.spark.read.schema(spec.ddl)
-        if spec.partition_by:
-            return union_all(*map(reader.parquet, paths)).selectExpr(*spec.columns)
+        reader = self.spark.read.schema(ddl(columns))
+        if self.spec.partition_by:
+            return union_all(*map(reader.parquet, paths)).selectExpr(*columns)
         return reader.parquet(*paths)
 
     def _locate(self, folder: str) -> str:
         """Own folders are recorded relative to the table, so that a warehouse can be moved."""
         return f"{self._files.root}/{self._home}/{folder}" if folder.startswith("data/") else folder
 
-    def _write(self, head: Commit, rows: DataFrame, spec: TableSpec) -> Commit:
+    def _write(
+        self, head: Commit, rows: DataFrame, columns: Mapping[str, str], **hidden: str
+    ) -> Commit:
+        """Write a new folder, and return the next commit, which does not list it yet."""
         folder = f"data/{uuid.uuid4().hex}"
         given = set(rows.columns)
         typed = (
             f"CAST({name if name in given else 'NULL'} AS {sql_type}) AS {name}"
-            for name, sql_type in spec.columns.items()
+            for name, sql_type in {**columns, **hidden}.items()
         )
         observation = Observation()
-        counted = rows.selectExpr(*typed).observe(observation, *named(rows_written="count(*)"))
-        counted.write.partitionBy(*spec.partition_by).parquet(self._locate(folder))
-        return replace(head, version=head.version + 1, written=folder, **observation.get)
+        counted = rows.selectExpr(*typed).observe(observation, *named(n="count(*)"))
+        counted.write.parquet(self._locate(folder), partitionBy=self.spec.partition_by or None)
+        earlier = head.columns if head.folders else columns
+        return replace(
+            head,
+            version=head.version + 1,
+            columns={**earlier, **columns},
+            sparse=sorted({*head.sparse, *(earlier.keys() ^ columns.keys())}),
+            written=folder,
+            rows_written=observation.get["n"],
+        )
 
-    def _publish(self, commit: Commit, step: str | None, check: Check | None = None) -> Commit:
+    def _publish(
+        self, commit: Commit, step: str | None = None, check: Check | None = None
+    ) -> Commit:
         if check:
             check(self.read(commit))
-        if self.head().version != commit.version - 1:
+        if self._find(f"{commit.version:010d}*"):
             raise RuntimeError(f"{self._home} was changed by another writer")
-        commit = replace(commit, schema=self.spec.ddl)
         name = ".".join(filter(None, [f"{commit.version:010d}", step, "json"]))
         self._files.publish_line(f"{self._home}/commits/{name}", json.dumps(asdict(commit)))
         return commit

@@ -6,6 +6,7 @@ so a nightly load reads two narrow columns of the table and none of its JSON.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,15 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from planloom.functions.expressions import let
 from planloom.functions.json_text import canonical
 from planloom.functions.text import digest
-from planloom.operators.joins import having_key, union_all
+from planloom.operators.joins import having_key
 from planloom.operators.load_modes import changed_rows, unseen_rows
 from planloom.operators.picks import last_per_key
-from planloom.operators.reuse import cached, evaluate_once, spread
+from planloom.operators.reuse import cached, evaluate_once
 from planloom.schemas import API_PAGES, DISCIPLINES, PLAN_LISTS, STUDY_FIELDS, WORK_PROGRAMS
 from planloom.sources.inputs import read_input
 from planloom.sources.relations import PLAN_ORDER
 from planloom.sources.responses import ARRIVAL, PLANS
-from planloom.sources.warehouse import Commit, Warehouse
+from planloom.sources.warehouse import Commit, Table, Warehouse
 from planloom.staging.intake import take_in
 
 CONTENT_KEY = ("id", "content_digest")
@@ -44,21 +45,14 @@ _STORED_DIGEST = let(
 def as_versions(plan_records: DataFrame) -> DataFrame:
     """Plan records as rows of the table, stamped with the time of their page."""
     content = digest(*(f"coalesce({name}, 'null')" for name in PLAN_LISTS))
-    return evaluate_once(plan_records, content_digest=content).selectExpr(
-        "*", "fetched_at AS update_ts", "'unseen' AS reason"
-    )
-
+    return evaluate_once(plan_records, content_digest=content, update_ts="fetched_at")
 
-def with_digests(stored: DataFrame) -> DataFrame:
-    """Stored versions, with a digest computed for the rows that have none."""
-    digests = evaluate_once(stored, _digest=f"coalesce(content_digest, {_STORED_DIGEST})")
-    return digests.drop("content_digest").withColumnRenamed("_digest", "content_digest")
 
-
-def store_digests(warehouse: Warehouse) -> Commit:
-    """Give inherited rows their digests once, so that no later load has to parse them."""
+def open_versions(warehouse: Warehouse) -> Table:
+    """The table, ready for a load. Inherited rows get their digests the first time."""
     table = warehouse.table(PLAN_VERSIONS)
-    return table.finished("digests") or table.replace(with_digests(spread(table.read())), "digests")
+    table.backfill("content_digest", _STORED_DIGEST)
+    return table
 
 
 def unseen_versions(versions: DataFrame, stored: DataFrame) -> DataFrame:
@@ -66,39 +60,45 @@ def unseen_versions(versions: DataFrame, stored: DataFrame) -> DataFrame:
 
     A version with a null list equals nothing and is always kept.
     """
-    inherited = having_key(spread(stored.where("content_digest IS NULL")), versions, ["id"])
-    known = union_all(stored.where("content_digest IS NOT NULL"), with_digests(inherited))
     is_comparable = f"{STUDY_FIELDS} IS NOT NULL AND {DISCIPLINES} IS NOT NULL"
     return unseen_rows(
         versions.selectExpr("*", f"IF({is_comparable}, content_digest, NULL) AS compared"),
-        known.selectExpr("id", "content_digest AS compared"),
+        stored.selectExpr("id", "content_digest AS compared"),
         key=["id", "compared"],
         batch="run_date",
     )
 
 
-def append_unseen(warehouse: Warehouse, pages: DataFrame, step: str | None = None) -> Commit:
-    """Append the plan records whose content the table has never held."""
-    table = warehouse.table(PLAN_VERSIONS)
+def changed_versions(versions: DataFrame, stored: DataFrame) -> DataFrame:
+    """The versions that differ from their predecessor, with the ``reason`` for keeping them."""
+    newest = last_per_key(having_key(stored, versions, ["id"]), ["id"], PLAN_ORDER)
+    current = newest.selectExpr(
+        "id", f"coalesce(content_digest, {_STORED_DIGEST}) AS content_digest"
+    )
+    changes = changed_rows(versions, current, ["id"], ["content_digest"], ARRIVAL)
+    return changes.selectExpr("*", "IF(is_new, 'new', 'changed') AS reason")
 
-    def store(plan_records: DataFrame) -> Commit:
-        with cached(as_versions(plan_records)) as versions:
-            return table.append(unseen_versions(versions, table.read()), step)
 
-    return take_in(pages, PLANS, warehouse.quarantine("plans"), step, store)
+def append_unseen(warehouse: Warehouse, pages: DataFrame, step: str | None = None) -> Commit:
+    """Append the plan records whose content the table has never held."""
+    return _append(warehouse, open_versions(warehouse), pages, step, unseen_versions)
 
 
 def append_changed(warehouse: Warehouse, pages: DataFrame, step: str | None = None) -> Commit:
     """Append the plan records that differ from their plan's newest version."""
-    table = warehouse.table(PLAN_VERSIONS)
+    return _append(warehouse, warehouse.table(PLAN_VERSIONS), pages, step, changed_versions)
+
 
+def _append(
+    warehouse: Warehouse,
+    table: Table,
+    pages: DataFrame,
+    step: str | None,
+    choose: Callable[[DataFrame, DataFrame], DataFrame],
+) -> Commit:
     def store(plan_records: DataFrame) -> Commit:
-        with cached(as_versions(plan_records).drop("reason")) as versions:
-            touched = having_key(table.read(), versions, ["id"])
-            current = with_digests(last_per_key(touched, ["id"], PLAN_ORDER))
-            changes = changed_rows(versions, current, ["id"], ["content_digest"], ARRIVAL)
-            reason = "IF(is_new, 'new', 'changed') AS reason"
-            return table.append(changes.selectExpr("*", reason), step)
+        with cached(as_versions(plan_records)) as versions:
+            return table.append(choose(versions, table.read()), step)
 
     return take_in(pages, PLANS, warehouse.quarantine("plans"), step, store)
 

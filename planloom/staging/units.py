@@ -14,28 +14,23 @@ from planloom.functions.expressions import let, named
 from planloom.functions.json_text import canonical, leaf_json, list_of, read_fields
 from planloom.functions.text import digest, integer
 from planloom.operators.constraints import ConstraintError
-from planloom.operators.joins import having_key, lacking_key, union_all
+from planloom.operators.joins import lacking_key, union_all
 from planloom.operators.load_modes import groups_with_unseen_head
 from planloom.operators.picks import first_per_key
-from planloom.operators.reuse import evaluate_once, spread
+from planloom.operators.reuse import evaluate_once
 from planloom.schemas import API_DOCUMENTS, SU_WP
 from planloom.sources.inputs import read_input
 from planloom.sources.responses import UNIT_LISTINGS, newest_night
-from planloom.sources.warehouse import Commit, Warehouse
+from planloom.sources.warehouse import Commit, Table, Warehouse
 from planloom.staging.intake import load_by_night, take_in
 
 CONTENT_KEY = ("fak_id", "content_digest")
 POSITION = ("response_id", "unit_pos", "pos")
 
-# The table as the loads and compaction write it. Each fills only its own added columns.
+# The table as compaction writes it, and as the loads do.
+COMPACTED_ROWS = SU_WP.with_columns(first_ts="TIMESTAMP_NTZ", n_rows="BIGINT", n_loads="BIGINT")
 UNIT_ROWS = SU_WP.with_columns(
-    response_id="BIGINT",
-    unit_pos="INT",
-    pos="INT",
-    content_digest="BINARY",
-    first_ts="TIMESTAMP_NTZ",
-    n_rows="BIGINT",
-    n_loads="BIGINT",
+    response_id="BIGINT", unit_pos="INT", pos="INT", content_digest="BINARY"
 )
 
 
@@ -59,36 +54,22 @@ def as_unit_rows(unit_records: DataFrame) -> DataFrame:
     return evaluate_once(rows, content_digest=_content_digest("wp_list"))
 
 
-def with_digests(stored: DataFrame) -> DataFrame:
-    """Stored rows, with a digest computed for those that have none."""
-    computed = f"coalesce(content_digest, {_content_digest(canonical('wp_list'))})"
-    digests = evaluate_once(stored, _digest=computed)
-    return digests.drop("content_digest").withColumnRenamed("_digest", "content_digest")
-
-
-def store_digests(warehouse: Warehouse) -> Commit:
-    """Give inherited rows their digests once, so that no later load has to parse them."""
+def open_unit_rows(warehouse: Warehouse) -> Table:
+    """The table, ready for a load. Rows without a digest get one the first time."""
     table = warehouse.table(UNIT_ROWS)
-    return table.finished("digests") or table.replace(with_digests(spread(table.read())), "digests")
-
-
-def _stored_contents(stored: DataFrame, unit_records: DataFrame) -> DataFrame:
-    """The stored contents. Inherited texts are parsed once each, and only for fetched units."""
-    inherited = stored.where("content_digest IS NULL").select("wp_list", *CONTENT_KEY)
-    wanted = having_key(inherited, unit_records.selectExpr("id AS fak_id"), ["fak_id"]).distinct()
-    return union_all(stored.where("content_digest IS NOT NULL"), with_digests(wanted))
+    table.backfill("content_digest", _content_digest(canonical("wp_list")))
+    return table
 
 
 def append_changed_units(
     warehouse: Warehouse, documents: DataFrame, step: str | None = None
 ) -> Commit:
     """Append all disciplines of each listed unit whose first discipline is not stored."""
-    table = warehouse.table(UNIT_ROWS)
+    table = open_unit_rows(warehouse)
 
     def store(unit_records: DataFrame) -> Commit:
-        known = _stored_contents(table.read(), unit_records)
         changed = groups_with_unseen_head(
-            as_unit_rows(unit_records), known, CONTENT_KEY, ["response_id", "unit_pos"], "pos = 1"
+            as_unit_rows(unit_records), table.read(), CONTENT_KEY, POSITION[:2], is_head="pos = 1"
         )
         return table.append(changed, step)
 
@@ -99,12 +80,11 @@ def append_unseen_rows(
     warehouse: Warehouse, documents: DataFrame, step: str | None = None
 ) -> Commit:
     """Append the first arrival of each discipline content that its unit has never held."""
-    table = warehouse.table(UNIT_ROWS)
+    table = open_unit_rows(warehouse)
 
     def store(unit_records: DataFrame) -> Commit:
         objects = evaluate_once(as_unit_rows(unit_records), is_object="startswith(wp_list, '{')")
-        known = _stored_contents(table.read(), unit_records)
-        unseen = lacking_key(objects.where("is_object"), known, CONTENT_KEY)
+        unseen = lacking_key(objects.where("is_object"), table.read(), CONTENT_KEY)
         return table.append(first_per_key(unseen, CONTENT_KEY, ["update_ts", *POSITION]), step)
 
     return take_in(documents, UNIT_LISTINGS, warehouse.quarantine("units"), step, store)
@@ -133,14 +113,13 @@ def compacted(stored: DataFrame) -> DataFrame:
             n_rows="sum(coalesce(n_rows, 1))",
             n_loads="coalesce(sum(n_loads), 0)"
             " + count(DISTINCT IF(n_loads IS NULL, struct(update_ts), NULL))",
-            content_digest="max(content_digest)",
         )
     )
 
 
 def compact(warehouse: Warehouse) -> Commit:
     """Replace the table with its :func:`compacted` form, once every row is accounted for."""
-    table = warehouse.table(UNIT_ROWS)
+    table = warehouse.table(COMPACTED_ROWS)
     stored = table.read()
 
     def reconcile(rows: DataFrame) -> None:
@@ -167,7 +146,6 @@ def load_unit_programs(spark: SparkSession, data_dir: str) -> DataFrame:
     A unit is judged by its first discipline alone: if that is new, all its disciplines are added.
     """
     warehouse = Warehouse.scratch(spark, data_dir, SU_WP)
-    store_digests(warehouse)
     documents = UNIT_LISTINGS.of(read_input(spark, data_dir, API_DOCUMENTS))
     commits = load_by_night(documents, partial(append_changed_units, warehouse))
     appended = _described(warehouse.table(UNIT_ROWS).written_by(*commits))
@@ -197,6 +175,6 @@ def compact_unit_programs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the unit table, in which every load repeats unchanged rows, and return it."""
     warehouse = Warehouse.scratch(spark, data_dir, SU_WP)
     compact(warehouse)
-    return warehouse.read(UNIT_ROWS).selectExpr(
+    return warehouse.read(COMPACTED_ROWS).selectExpr(
         "fak_id", "fak_title", "wp_list", "first_ts", "update_ts AS last_ts", "n_rows", "n_loads"
     )

@@ -11,9 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 from planloom.functions.expressions import literal, named, struct
 from planloom.functions.labels import IN_REVIEW
 from planloom.history.spells import status_spells
+from planloom.marts.shares import OBSERVATION_COUNTS, shares_so_far
 from planloom.operators.joins import fan_out_join, having_key, union_all
 from planloom.operators.reuse import cached
-from planloom.progress.over_time import OBSERVATION_COUNTS, running_shares, slim_observations
+from planloom.progress.over_time import slim_observations
 from planloom.schemas import SU_WP, WP_DETAIL, TableSpec
 from planloom.session import run_together
 from planloom.sources.inputs import read_input
@@ -94,7 +95,7 @@ def start_running_shares(
 def _redraw_shares(warehouse: Warehouse, days: DataFrame, step: str) -> None:
     """A late row changes all later days, so the chart, one row per day, is replaced whole."""
     n_new = "running_total - lag(running_total, 1, 0) OVER (ORDER BY obs_date) AS n_new"
-    chart = running_shares(days, [], "obs_date").selectExpr("*", n_new)
+    chart = shares_so_far(days, [], "obs_date").selectExpr("*", n_new)
     warehouse.table(DAILY_SHARES).replace(chart, step)
 
 

@@ -30,7 +30,7 @@ _STORED_ARRIVAL = "IF(response_id IS NULL, NULL, update_ts) AS fetched_at"
 
 def add_plan_versions(warehouse: Warehouse, pages: DataFrame, step: str) -> None:
     """Store each plan content once, as its first arrival. Null lists equal each other here."""
-    table = warehouse.table(plans.PLAN_VERSIONS)
+    table = plans.open_versions(warehouse)
 
     def store(plan_records: DataFrame) -> None:
         stored = table.read().selectExpr("*", _STORED_ARRIVAL)
@@ -70,7 +70,6 @@ def start_plan_versions(
     warehouse: Warehouse, pages: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
     """Run :func:`add_plan_versions` on a stream of pages."""
-    plans.store_digests(warehouse)
     return start_stream(PLANS.of(pages), warehouse, "plan_versions", add_plan_versions, interval)
 
 

@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from planloom.schemas import TableSpec
-from planloom.session import run_together
+from planloom.session import run_together, temporary_settings
 from planloom.sources.replay import N_DELIVERIES, Inbox
 from planloom.sources.warehouse import Warehouse
 
@@ -54,7 +53,8 @@ def start_stream(
         .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         .foreachBatch(on_batch)
     )
-    with _settings(spark, settings or {}):
+    # A query keeps the settings that were in force when it started.
+    with temporary_settings(spark, settings or {}):
         return writer.start()
 
 
@@ -74,19 +74,3 @@ def replay(
         for inbox in inboxes:
             inbox.deliver(number)
         start(warehouse, *(inbox.stream for inbox in inboxes)).awaitTermination()
-
-
-@contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change settings for a moment. A query keeps those that were in force when it started."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
