@@ -36,7 +36,6 @@ from planloom.schemas import (
 from planloom.session import run_together
 from planloom.sources import staged
 from planloom.sources.inputs import DEFAULT_RUN_TS, read_input
-from planloom.sources.relations import editor_links
 from planloom.sources.warehouse import Warehouse
 
 # What each detail table is made from. The two merged dimensions also start from themselves.
@@ -90,7 +89,7 @@ def rebuild(warehouse: Warehouse, run_ts: datetime, wanted: Collection[TableSpec
             UNITS: lambda: tables.units(warehouse.read(SU_WP), warehouse.read(UP_DESCRIPTION)),
             UP: lambda: tables.up(parsed[UP_DETAIL], run_ts),
             WP: lambda: tables.wp(parsed[WORK_PROGRAMS], parsed[SU_WP], store(STATES), run_ts),
-            WP_EDITOR: lambda: editor_links(parsed[SU_WP]),
+            WP_EDITOR: lambda: tables.wp_editor(parsed[SU_WP]),
             WP_UP: lambda: tables.wp_up(parsed[WORK_PROGRAMS]),
             WP_UP_COMPLETE: lambda: tables.wp_up_complete(parsed[WORK_PROGRAMS]),
         }
@@ -114,25 +113,21 @@ def rebuild(warehouse: Warehouse, run_ts: datetime, wanted: Collection[TableSpec
 def _parse_staging(
     warehouse: Warehouse, wanted: Collection[TableSpec]
 ) -> dict[TableSpec, DataFrame]:
-    parsers = {
-        WORK_PROGRAMS: partial(
-            staged.parse_plans,
-            fields=("discipline_code", "description", "status") if WP in wanted else ("status",),
-        ),
-        SU_WP: partial(
-            staged.parse_units,
-            fields=("title", "discipline_code") if WP in wanted else (),
-            editor_fields=EDITOR_ATTRIBUTES if EDITORS in wanted else (),
-        ),
-        UP_DETAIL: staged.parse_plan_details,
-    }
     # Units need no JSON.
     needed = {source for spec in wanted if spec is not UNITS for source in INPUTS[spec]}
-    return {
-        spec: parse(spread(warehouse.read(spec)))
-        for spec, parse in parsers.items()
-        if spec in needed
-    }
+    parsed = {}
+    if WORK_PROGRAMS in needed:
+        fields = ("discipline_code", "description", "status") if WP in wanted else ("status",)
+        parsed[WORK_PROGRAMS] = staged.parse_plans(spread(warehouse.read(WORK_PROGRAMS)), fields)
+    if SU_WP in needed:
+        parsed[SU_WP] = staged.parse_units(
+            staged.unit_contents(warehouse.read(SU_WP)),
+            fields=("title", "discipline_code") if WP in wanted else (),
+            editor_fields=EDITOR_ATTRIBUTES if EDITORS in wanted else (),
+        )
+    if UP_DETAIL in needed:
+        parsed[UP_DETAIL] = staged.parse_plan_details(warehouse.read(UP_DETAIL))
+    return parsed
 
 
 def scratch_detail(spark: SparkSession, data_dir: str, *wanted: TableSpec) -> Warehouse:

@@ -13,19 +13,19 @@ from planloom.functions.text import integer
 from planloom.operators.joins import repeat_rows, skew_join
 from planloom.operators.picks import last_per_key
 from planloom.schemas import EDITOR_ATTRIBUTES
-from planloom.sources.relations import intakes
+from planloom.sources.relations import editor_links, intakes
 
 
 def editor_mentions(parsed_units: DataFrame) -> DataFrame:
-    """One row per unit row and element of its editors; ``id`` is null unless an integer."""
-    return parsed_units.selectExpr("update_ts", "inline(discipline.editors)").selectExpr(
-        f"{integer('id')} AS id", "update_ts", *EDITOR_ATTRIBUTES
+    """One row per unit content and element of its editors; ``id`` is null unless an integer."""
+    return parsed_units.selectExpr("update_ts", "copies", "inline(discipline.editors)").selectExpr(
+        f"{integer('id')} AS id", "update_ts", "copies", *EDITOR_ATTRIBUTES
     )
 
 
 def editors(parsed_units: DataFrame) -> DataFrame:
     """Each editor as the latest load describes them."""
-    mentions = editor_mentions(parsed_units).where("id IS NOT NULL")
+    mentions = editor_mentions(parsed_units).where("id IS NOT NULL").drop("copies")
     return last_per_key(mentions, ["id"], ["update_ts", *EDITOR_ATTRIBUTES])
 
 
@@ -119,6 +119,11 @@ def with_states(wp_rows: DataFrame, state_rows: DataFrame, how: str = "inner") -
     )
 
 
+def wp_editor(parsed_units: DataFrame) -> DataFrame:
+    """A discipline and an editor for every time that any unit row names them together."""
+    return repeat_rows(editor_links(parsed_units), "copies").select("wp_id", "editor_id")
+
+
 def paired_disciplines(parsed_plans: DataFrame) -> DataFrame:
     """``plan_id`` and ``wp_id`` of each discipline with a registry entry at its own position."""
     return (

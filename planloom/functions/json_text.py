@@ -1,4 +1,4 @@
-"""Strict reading of JSON text with Spark's own parsers.
+"""Strict reading and comparing of JSON text with Spark's own parsers.
 
 Used directly, ``from_json`` and ``parse_json`` ignore text after the first value, take a lone
 object for a list, lose a whole list over one odd element and respell numbers (``1.50`` becomes
@@ -9,109 +9,177 @@ object for a list, lose a whole list over one odd element and respell numbers (`
 * numbers keep their spelling, and of a repeated field name the last counts.
 
 Ordinary documents take a single ``from_json`` pass that skips the fields nobody asked for. Only
-those that this pass cannot vouch for are parsed again, as a variant.
+those that this pass cannot vouch for are parsed again as a variant, which is several times slower.
 """
 
 from __future__ import annotations
 
+from enum import Enum
+
 from planloom.functions.expressions import let
 
+
+class Leaf(Enum):
+    """How to read a value that is not taken apart any further."""
+
+    TEXT = "a string's value, or a number or boolean as written"
+    DIGITS = "text that only matters if it is an integer"
+    JSON = "any value as compact JSON text"
+    VARIANT = "any value as a variant"
+    FIELDS = "an object as a map of text by field name"
+
+
+# A leaf, an array given as a list of one shape, or an object given as shapes by field name.
+Shape = Leaf | list | dict
+
 _STRICT_OPTIONS = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
     " 'columnNameOfCorruptRecord', 'unparsed')"
 )
+_CONTENT = "IF(doc.closed AND size(doc.value) = 1, doc.value[0], NULL)"
 
-# A number that a parser would respell travels as a string behind this tag. U+FDD0 is a
-# noncharacter, which Unicode reserves for such use inside a program.
-_NUMBER_TAG = "\ufdd0number:"
+# A number that a variant would respell travels through it as a string behind this tag. U+FDD0 is
+# a noncharacter, which Unicode reserves for such use inside a program.
+_NUMBER_TAG = chr(0xFDD0) + "number:"
 
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?"
 _SAFE_TOKEN = r'"(?:[^"\\]++|\\.)*+"|[^"\d-]++|-?\d{1,38}+(?![\d.eE])'
 _NEXT_FRAGILE_NUMBER = rf"\G((?:{_SAFE_TOKEN})*+)({_NUMBER})(?=\s*+[,\]}}])"
-_MAY_HOLD_FRAGILE_NUMBER = r"[:,\[]\s*+-?(?:\d++[.eE]|\d{39})"
-_RESPELLED_FIELD = r"\.\d++(?:E-?\d++)?[,}]"
+_RESPELLED_NUMBER = r"\.\d++(?:E-?\d++)?(?:[,\]}]|\z)"
 
-_IS_WHOLE = "doc.closed AND size(doc.value) = 1"
-_CONTENT = f"IF({_IS_WHOLE}, doc.value[0], NULL)"
+# A scalar that both of Spark's JSON writers spell alike.
+_PLAIN_SCALAR = r'(?:"(?:[^"\\]++|\\[^u])*+"|[-\w]++)'
 
 
-def read_fields(text: str, shape: str) -> str:
-    """Read ``text`` as ``shape``, a type of arrays and structs whose leaves are ``STRING``."""
-    envelope = _envelope(text)
-    return _read(
-        envelope,
-        shape,
-        trusted=f"NOT CAST(doc.value AS STRING) RLIKE r'{_RESPELLED_FIELD}'",
-        retry=_quote_fragile_numbers(envelope, tag=""),
-    )
+def list_of(key: str, *fields: str) -> Shape:
+    """The shape of a list of objects with an integer ``key`` and further text ``fields``."""
+    return [{key: Leaf.DIGITS, **dict.fromkeys(fields, Leaf.TEXT)}]
 
 
-def read_document(text: str, shape: str) -> str:
-    """Read ``text`` as ``shape``, whose leaves are ``STRING`` or, for nested JSON, ``VARIANT``.
+def read_fields(text: str, shape: Shape) -> str:
+    """Read ``text`` into arrays and structs of the given shape."""
+    doubts = ["doc.unparsed IS NOT NULL", *_doubts("get(doc.value, 0)", shape)]
+    if _keeps_json(shape):
+        # A string that holds JSON would look like the nested value itself.
+        doubts.append(f"""contains({text}, '"[') OR contains({text}, '"{{')""")
+        retry = let("v", _through_variant(text, shape, _NUMBER_TAG), _spelled("v", shape))
+    else:
+        retry = _through_variant(text, shape, tag="")
+    return let("doc", _from_json(text, shape), f"IF({' OR '.join(doubts)}, {retry}, {_CONTENT})")
 
-    Take the leaves out with :func:`leaf_text` and :func:`leaf_json`.
-    """
-    envelope = _envelope(text)
-    tagged = _quote_fragile_numbers(envelope, _NUMBER_TAG)
-    first_try = f"IF({envelope} RLIKE r'{_MAY_HOLD_FRAGILE_NUMBER}', {tagged}, {envelope})"
-    return _read(first_try, shape, trusted="true", retry=tagged)
 
-
-def leaf_text(leaf: str) -> str:
-    """A ``STRING`` leaf of :func:`read_document`: a string's value, or a number as written."""
-    return f"replace({leaf}, '{_NUMBER_TAG}')"
+def is_valid(text: str) -> str:
+    """Whether ``text`` is exactly one JSON value."""
+    return f"({_through_variant(text, Leaf.VARIANT)} IS NOT NULL)"
 
 
-def leaf_json(leaf: str) -> str:
-    """A ``VARIANT`` leaf of :func:`read_document` as canonical text. JSON null gives null."""
-    return f"IF(is_variant_null({leaf}), NULL, {_spell(leaf)})"
+def list_length(text: str) -> str:
+    """The number of elements; null unless ``text`` is a JSON array."""
+    return f"array_size({read_fields(text, list_of('id'))})"
 
 
-def canonical(text: str) -> str:
-    """One spelling for texts that differ only in spacing, escapes and key order.
+def canonical(text: str, usual: Shape, is_leaf: bool = False) -> str:
+    """One spelling for texts that differ only in spacing, escapes and key order; null if malformed.
 
-    Malformed text gives null.
+    Objects with just the fields of ``usual`` get them in that order, and all others in sorted
+    order. Most values come that way, and then need no variant. ``is_leaf`` says that the text was
+    read as :attr:`Leaf.JSON`, and so is compact already.
     """
-    return _spell(read_document(text, "VARIANT"))
+    compact = text
+    if not is_leaf:
+        whole = let("doc", _from_json(text, Leaf.JSON), _CONTENT)
+        compact = f"IF({_is_nested(text)}, {whole}, NULL)"
+    with_sorted_keys = _spell(_through_variant(text, Leaf.VARIANT, _NUMBER_TAG))
+    is_usual = f"json RLIKE r'^{_pattern(usual)}\\z'"
+    return let("json", compact, f"IF({is_usual}, json, {_in_usual_order(with_sorted_keys, usual)})")
 
 
-def is_valid(text: str) -> str:
-    """Whether ``text`` is exactly one JSON value."""
-    return f"({_through_variant(_envelope(text), 'VARIANT')} IS NOT NULL)"
+def _envelope(text: str) -> str:
+    """Wrap a document so that a parser only reaches ``closed`` if nothing trails the value."""
+    return f"""concat('{{"value":[', {text}, '],"closed":true}}')"""
 
 
-def list_of(*fields: str) -> str:
-    """The shape of a list of objects, of which ``fields`` are read as text."""
-    return f"ARRAY<STRUCT<{', '.join(f'{field}: STRING' for field in fields)}>>"
+def _from_json(text: str, shape: Shape) -> str:
+    schema = f"value ARRAY<{_sql_type(shape, 'STRING')}>, closed BOOLEAN, unparsed STRING"
+    return f"from_json({_envelope(text)}, '{schema}', {_STRICT_OPTIONS})"
 
 
-def list_length(text: str) -> str:
-    """The number of elements; null unless ``text`` is a JSON array."""
-    return f"array_size({read_fields(text, list_of('id'))})"
+def _through_variant(text: str, shape: Shape, tag: str | None = None) -> str:
+    """Parse as a variant. With a ``tag``, fragile numbers first become strings that start so."""
+    envelope = _envelope(text)
+    if tag is not None:
+        envelope = f"""regexp_replace({envelope}, r'{_NEXT_FRAGILE_NUMBER}', '$1"{tag}$2"')"""
+    schema = f"STRUCT<value: ARRAY<{_sql_type(shape, 'VARIANT')}>, closed: BOOLEAN>"
+    return let("doc", f"try_cast(try_parse_json({envelope}) AS {schema})", _CONTENT)
 
 
-def _envelope(text: str) -> str:
-    """Wrap a document so that a parser only reaches ``closed`` if nothing trails the value."""
-    return f"""concat('{{"value":[', {text}, '],"closed":true}}')"""
+def _sql_type(shape: Shape, json_type: str) -> str:
+    if isinstance(shape, list):
+        return f"ARRAY<{_sql_type(shape[0], json_type)}>"
+    if isinstance(shape, dict):
+        return f"STRUCT<{', '.join(f'{k}: {_sql_type(v, json_type)}' for k, v in shape.items())}>"
+    types = {Leaf.JSON: json_type, Leaf.VARIANT: "VARIANT", Leaf.FIELDS: "MAP<STRING, STRING>"}
+    return types.get(shape, "STRING")
 
 
-def _read(envelope: str, shape: str, trusted: str, retry: str) -> str:
-    schema = f"value ARRAY<{shape}>, closed BOOLEAN, unparsed STRING"
-    return let(
-        "doc",
-        f"from_json({envelope}, '{schema}', {_STRICT_OPTIONS})",
-        f"IF(doc.unparsed IS NULL AND {trusted}, {_CONTENT}, {_through_variant(retry, shape)})",
-    )
+def _is_nested(text: str) -> str:
+    return f"(startswith({text}, '[') OR startswith({text}, '{{'))"
 
 
-def _through_variant(envelope: str, shape: str) -> str:
-    schema = f"STRUCT<value: ARRAY<{shape}>, closed: BOOLEAN>"
-    return let("doc", f"try_cast(try_parse_json({envelope}) AS {schema})", _CONTENT)
+def _keeps_json(shape: Shape) -> bool:
+    return _sql_type(shape, "STRING") != _sql_type(shape, "VARIANT")
 
 
-def _quote_fragile_numbers(envelope: str, tag: str) -> str:
-    return f"""regexp_replace({envelope}, r'{_NEXT_FRAGILE_NUMBER}', '$1"{tag}$2"')"""
+def _doubts(value: str, shape: Shape) -> list[str]:
+    """The conditions under which ``from_json`` may have changed a leaf of ``value``."""
+    if isinstance(shape, list):
+        inner = _doubts("item", shape[0])
+        return [f"exists({value}, item -> {' OR '.join(inner)})"] if inner else []
+    if isinstance(shape, dict):
+        return [doubt for name, part in shape.items() for doubt in _doubts(f"{value}.{name}", part)]
+    respelled = f"contains({value}, '.') AND {value} RLIKE r'{_RESPELLED_NUMBER}'"
+    if shape is Leaf.JSON:
+        return [f"NOT {_is_nested(value)}", respelled]
+    # Digits and the minus sign sort before a colon, and letters after it.
+    return [f"{value} < ':' AND {respelled}"] if shape is Leaf.TEXT else []
+
+
+def _spelled(value: str, shape: Shape) -> str:
+    """Turn the variants and tagged numbers in ``value`` into text."""
+    if isinstance(shape, list):
+        return f"transform({value}, item -> {_spelled('item', shape[0])})"
+    if isinstance(shape, dict):
+        fields = (f"{_spelled(f'{value}.{name}', part)} AS {name}" for name, part in shape.items())
+        return f"IF({value} IS NULL, NULL, struct({', '.join(fields)}))"
+    if shape is Leaf.JSON:
+        return f"IF(is_variant_null({value}), NULL, {_spell(value)})"
+    return f"replace({value}, '{_NUMBER_TAG}')" if shape in (Leaf.TEXT, Leaf.DIGITS) else value
 
 
 def _spell(variant: str) -> str:
     return f"""regexp_replace(to_json({variant}), '"{_NUMBER_TAG}([^"]*)"', '$1')"""
+
+
+def _pattern(shape: Shape) -> str:
+    """A regular expression for compact text with just these fields, in this order, or null."""
+    if isinstance(shape, list):
+        return rf"(?:\[(?:{_pattern(shape[0])},?)*+\]|null)"
+    if isinstance(shape, dict):
+        members = ",".join(f'"{name}":{_pattern(part)}' for name, part in shape.items())
+        return rf"(?:\{{{members}\}}|null)"
+    return _PLAIN_SCALAR
+
+
+def _in_usual_order(text: str, shape: Shape) -> str:
+    """In text with sorted keys, reorder the objects that fit the shape, from the inside out."""
+    if isinstance(shape, list):
+        return _in_usual_order(text, shape[0])
+    if isinstance(shape, dict):
+        for part in shape.values():
+            text = _in_usual_order(text, part)
+        names = sorted(shape)
+        if names != list(shape):
+            found = ",".join(f'"{name}":({_pattern(shape[name])})' for name in names)
+            wanted = ",".join(f'"{name}":${names.index(name) + 1}' for name in shape)
+            return rf"regexp_replace({text}, r'\{{{found}\}}', '{{{wanted}}}')"
+    return text

@@ -20,13 +20,15 @@ from planloom.schemas import API_DOCUMENTS, API_PAGES, TableSpec, ddl, strings
 from planloom.session import run_together
 from planloom.sources import responses
 from planloom.sources.inputs import read_input
-from planloom.sources.responses import JSON, UNIT_LISTINGS, Endpoint
+from planloom.sources.responses import UNIT_DISCIPLINE, UNIT_LISTINGS, Endpoint, Nested
 from planloom.sources.warehouse import Warehouse
 
 _FILE_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 # An accepted unit keeps its disciplines as one JSON text.
-_UNITS = replace(UNIT_LISTINGS, fields={**UNIT_LISTINGS.fields, "work_programs": JSON})
+_UNITS = replace(
+    UNIT_LISTINGS, fields={**UNIT_LISTINGS.fields, "work_programs": Nested([UNIT_DISCIPLINE.usual])}
+)
 
 # Per kind of response: the declared endpoints, and how to judge any other.
 _ENDPOINTS = {
@@ -50,7 +52,10 @@ VERDICTS = TableSpec(
 def accepted(endpoint: Endpoint) -> TableSpec:
     """The table of an endpoint's accepted records."""
     origin = {"response_id": "BIGINT", "run_date": "DATE", "fetched_at": "TIMESTAMP_NTZ"}
-    fields = {name: "STRING" if kind == JSON else kind for name, kind in endpoint.fields.items()}
+    fields = {
+        name: "STRING" if isinstance(kind, Nested) else kind
+        for name, kind in endpoint.fields.items()
+    }
     return TableSpec("accepted", endpoint.name, {**origin, "pos": "INT", **fields})
 
 

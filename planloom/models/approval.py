@@ -18,7 +18,7 @@ from planloom.operators.reuse import materialise_with
 from planloom.schemas import EVALUATION_TOOLS, SU_WP, WP_DETAIL, WP_MARKUP, TableSpec
 from planloom.sources.inputs import read_inputs, report_frame
 from planloom.sources.relations import discipline_topics
-from planloom.sources.staged import parse_units
+from planloom.sources.staged import parse_units, unit_contents
 from planloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -69,7 +69,7 @@ def examples(
         "length(description) AS description_length",
     )
     staffing = (
-        parse_units(su_wp)
+        parse_units(unit_contents(su_wp))
         .groupBy(*named(wp_id=integer("discipline.id")))
         .agg(*named(n_units="count(DISTINCT fak_id)", n_editors="max(array_size(discipline.editors))"))
     )

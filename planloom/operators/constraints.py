@@ -27,16 +27,16 @@ def require_unique(rows: DataFrame, key: Sequence[str]) -> None:
         raise ConstraintError(f"key is not unique: {example.asDict()}")
 
 
-def overlong_values(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """The distinct values in ``rows`` that exceed a length declared in ``spec``, with counts."""
+def overlong_values(rows: DataFrame, spec: TableSpec, weight: str = "1") -> DataFrame:
+    """The distinct values that exceed a length declared in ``spec``, with their total weight."""
     limits = {name: limit for name, limit in spec.max_lengths.items() if name in rows.columns}
     cells = ", ".join(
         f"{literal(f'{spec.name}.{name}')}, {name}, {limit}" for name, limit in limits.items()
     )
     return (
-        rows.selectExpr(f"stack({len(limits)}, {cells}) AS (column_name, bad_value, max_length)")
+        rows.selectExpr("*", f"stack({len(limits)}, {cells}) (column_name, bad_value, max_length)")
         .selectExpr("*", f"{stored_length('bad_value')} AS n_chars")
         .where("n_chars > max_length")
         .groupBy("column_name", "bad_value", "max_length", "n_chars")
-        .agg(*named(n_occurrences="count(*)"))
+        .agg(*named(n_occurrences=f"sum({weight})"))
     )

@@ -18,7 +18,7 @@ from planloom.schemas import (
 )
 from planloom.sources import relations
 from planloom.sources.inputs import read_inputs
-from planloom.sources.staged import parse_plan_details, parse_units
+from planloom.sources.staged import parse_plan_details, parse_units, unit_contents
 from planloom.sources.warehouse import Warehouse
 
 SLICE_SHARES = TableSpec(
@@ -47,7 +47,7 @@ def unit_slices(su_wp: DataFrame) -> DataFrame:
     """The ``unit`` and ``editor`` slices of each ``wp_id``."""
     editors = f"transform(discipline.editors, e -> {integer('e.id')})"
     return (
-        parse_units(su_wp)
+        parse_units(unit_contents(su_wp))
         .selectExpr(
             f"{integer('discipline.id')} AS wp_id",
             f"stack(2, 'unit', array(fak_id), 'editor', {editors}) AS (slice_name, ids)",

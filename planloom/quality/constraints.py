@@ -29,7 +29,7 @@ from planloom.schemas import (
 from planloom.sources.inputs import read_inputs
 from planloom.sources.relations import intakes, latest_plan_details, plan_disciplines, unit_codes
 from planloom.sources.responses import PRACTICES, read_records
-from planloom.sources.staged import parse_plan_details, parse_plans, parse_units
+from planloom.sources.staged import parse_plan_details, parse_plans, parse_units, unit_contents
 
 
 def unique_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,9 +41,9 @@ def unique_violations(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, data_dir, SU_WP, UP_DESCRIPTION, WORK_PROGRAMS
     )
     editors = (
-        editor_mentions(parse_units(su_wp, editor_fields=EDITOR_ATTRIBUTES))
+        editor_mentions(parse_units(unit_contents(su_wp), editor_fields=EDITOR_ATTRIBUTES))
         .where("id IS NOT NULL")
-        .drop("update_ts")
+        .drop("update_ts", "copies")
         .distinct()
         .selectExpr("'editors' AS target", "STRING(id) AS key_value", "1 AS n")
     )
@@ -69,10 +69,10 @@ def unique_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def length_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging values that are too long for the declared columns of the detail layer."""
     su_wp, up_detail, work_programs = read_inputs(spark, data_dir, SU_WP, UP_DETAIL, WORK_PROGRAMS)
-    editors = editor_mentions(parse_units(su_wp, editor_fields=EDITOR_ATTRIBUTES))
+    editors = editor_mentions(parse_units(unit_contents(su_wp), editor_fields=EDITOR_ATTRIBUTES))
     statuses = plan_disciplines(work_programs, "status")
     return union_all(
-        overlong_values(editors, EDITORS),
+        overlong_values(editors, EDITORS, weight="copies"),
         overlong_values(su_wp.selectExpr("fak_title AS unit_title"), UNITS),
         overlong_values(up_detail.select("on_check"), UP),
         overlong_values(intakes(parse_plan_details(up_detail)).select("qualification"), UP),

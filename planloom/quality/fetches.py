@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from planloom.functions.expressions import literal, named
-from planloom.functions.json_text import read_fields
+from planloom.functions.json_text import Leaf, read_fields
 from planloom.functions.text import integer
 from planloom.operators.joins import skew_join
 from planloom.operators.reuse import evaluate_once, materialise, spread
 from planloom.schemas import API_PAGES
 from planloom.sources.inputs import read_input
-from planloom.sources.responses import ANY_PAGE, PAGED_ENDPOINTS, Layout, with_verdict
+from planloom.sources.responses import ANY_PAGE, PAGED_ENDPOINTS, with_verdict
 
 # A pass over a listing of n records asks for pages 1 to n div PAGE_SIZE + 1.
 PAGE_SIZE = 10
@@ -70,7 +70,7 @@ def record_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top-level record fields that staging does not know, and those that records lack."""
     names = ", ".join(literal(endpoint.name) for endpoint in PAGED_ENDPOINTS)
     pages = spread(read_input(spark, data_dir, API_PAGES).where(f"endpoint IN ({names})"))
-    page = read_fields("body", Layout.PAGE.value.format("MAP<STRING, STRING>"))
+    page = read_fields("body", {"results": [Leaf.FIELDS]})
     candidates = pages.selectExpr("endpoint", "run_date", f"explode({page}.results) AS fields")
 
     last_id = "try_element_at(filter(map_entries(fields), f -> f.key = 'id'), -1).value"

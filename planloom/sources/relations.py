@@ -8,14 +8,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from planloom.functions.expressions import let, named, struct
-from planloom.functions.json_text import list_of, read_fields
+from planloom.functions.json_text import Leaf, list_of, read_fields
 from planloom.functions.labels import is_approved
 from planloom.functions.text import integer, is_filled
 from planloom.operators.joins import skew_join
 from planloom.operators.picks import last_per_key
 from planloom.operators.reuse import evaluate_once
 from planloom.schemas import DISCIPLINES, PLAN_LISTS, STUDY_FIELDS, UP_DETAIL, WORK_PROGRAMS
-from planloom.sources.staged import parse_units
+from planloom.sources.staged import parse_units, unit_contents
 
 # Which of a plan's, or of a discipline's, rows is the later one. Whether a description is filled
 # sorts as the description itself does, so the text need not be shuffled to settle a tie.
@@ -100,14 +100,14 @@ def intakes(parsed_details: DataFrame) -> DataFrame:
 
 def unit_field(su_wp: DataFrame, name: str) -> DataFrame:
     """Each unit row's ``unit_id`` and ``update_ts``, with one field of its discipline as text."""
-    parsed = evaluate_once(su_wp, discipline=read_fields("wp_list", f"STRUCT<{name}: STRING>"))
+    parsed = evaluate_once(su_wp, discipline=read_fields("wp_list", {name: Leaf.TEXT}))
     return parsed.selectExpr("fak_id AS unit_id", "update_ts", f"discipline.{name}")
 
 
 def unit_disciplines(su_wp: DataFrame) -> DataFrame:
     """The distinct ``unit_id`` and ``wp_id`` that any load of a unit lists."""
     return (
-        unit_field(su_wp, "id")
+        unit_field(unit_contents(su_wp), "id")
         .selectExpr("unit_id", f"{integer('id')} AS wp_id")
         .where("wp_id IS NOT NULL")
         .distinct()
@@ -116,21 +116,21 @@ def unit_disciplines(su_wp: DataFrame) -> DataFrame:
 
 def unit_codes(su_wp: DataFrame) -> DataFrame:
     """The distinct ``unit_id`` and non-null ``discipline_code`` that any load of a unit lists."""
-    return unit_field(su_wp, "discipline_code").drop("update_ts").dropna().distinct()
+    return unit_field(unit_contents(su_wp), "discipline_code").drop("update_ts").dropna().distinct()
 
 
 def editor_links(parsed_units: DataFrame) -> DataFrame:
-    """One ``wp_id`` and ``editor_id`` for every mention of an editor, repeats included."""
+    """``wp_id``, ``editor_id`` and ``copies`` for each editor named in parsed unit contents."""
     return (
-        parsed_units.selectExpr("discipline.id AS wp", "explode(discipline.editors.id) AS editor")
-        .selectExpr(f"{integer('wp')} AS wp_id", f"{integer('editor')} AS editor_id")
+        parsed_units.selectExpr("copies", "discipline.id", "explode(discipline.editors.id) AS e")
+        .selectExpr(f"{integer('id')} AS wp_id", f"{integer('e')} AS editor_id", "copies")
         .where("wp_id IS NOT NULL AND editor_id IS NOT NULL")
     )
 
 
 def discipline_editors(su_wp: DataFrame) -> DataFrame:
     """The distinct ``wp_id`` and ``editor_id`` that any load of any unit lists."""
-    return editor_links(parse_units(su_wp)).distinct()
+    return editor_links(parse_units(unit_contents(su_wp))).drop("copies").distinct()
 
 
 def discipline_topics(wp_markup: DataFrame) -> DataFrame:

@@ -10,39 +10,66 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from datetime import date
-from enum import Enum
+from enum import Enum, auto
 
 from pyspark.sql import DataFrame
 
-from planloom.functions import json_text
-from planloom.functions.expressions import literal, lookup
+from planloom.functions.expressions import literal
+from planloom.functions.json_text import Leaf, Shape, canonical, is_valid, list_of, read_fields
 from planloom.functions.text import decimal, integer
 from planloom.operators.joins import union_all
 from planloom.operators.reuse import evaluate_once
-from planloom.schemas import PLAN_LISTS, PRACTICE_LISTS, PRACTICE_SCALARS, STUDY_FIELDS, strings
+from planloom.schemas import (
+    DISCIPLINE_ATTRIBUTES,
+    DISCIPLINES,
+    EDITOR_ATTRIBUTES,
+    PRACTICE_SCALARS,
+    STUDY_FIELDS,
+    strings,
+)
 
 # The order in which records arrived.
 ARRIVAL = ("fetched_at", "response_id", "pos")
 
-# The type of a field that is kept as JSON text.
-JSON = "JSON"
-
 
 class Layout(Enum):
-    """How a body holds its candidates, as a template of the body's shape."""
+    """How a body holds its candidates."""
+
+    PAGE = auto()
+    LISTING = auto()
+    DOCUMENT = auto()
+
+
+@dataclass(frozen=True)
+class Nested:
+    """The type of a field that is kept as canonical JSON text, with its usual layout."""
+
+    usual: Shape
+
 
-    PAGE = "STRUCT<count: STRING, results: ARRAY<{}>>"
-    LISTING = "ARRAY<{}>"
-    DOCUMENT = "{}"
+ENTRY_LIST = Nested(list_of("ap_isu_id", "title"))
+DISCIPLINE_LIST = Nested(list_of("id", *DISCIPLINE_ATTRIBUTES))
+INTAKE_LIST = Nested(list_of("year", "qualification"))
+TOPIC_LIST = Nested(list_of("id", "name"))
+SCALAR_LIST = Nested([Leaf.TEXT])
+UNIT_DISCIPLINE = Nested(
+    {
+        **dict.fromkeys(("id", "title", "discipline_code"), Leaf.TEXT),
+        "editors": list_of("id", *EDITOR_ATTRIBUTES),
+    }
+)
 
 
 @dataclass(frozen=True)
 class Endpoint:
-    """The declared schema of an endpoint: its layout and the type of each record field."""
+    """The declared schema of an endpoint: its layout and the type of each record field.
+
+    A type is the name of a SQL type, :class:`Nested`, or the shape of a list to take apart.
+    """
 
     name: str
     layout: Layout
-    fields: Mapping[str, str]
+    fields: Mapping[str, str | Nested | list]
 
     def of(self, responses: DataFrame) -> DataFrame:
         """This endpoint's share of ``responses``."""
@@ -53,11 +80,20 @@ class Endpoint:
         return replace(self, fields={name: self.fields[name] for name in ("id", *names)})
 
 
-PLANS = Endpoint("plans", Layout.PAGE, {"id": "BIGINT", **dict.fromkeys(PLAN_LISTS, JSON)})
+PLANS = Endpoint(
+    "plans", Layout.PAGE, {"id": "BIGINT", STUDY_FIELDS: ENTRY_LIST, DISCIPLINES: DISCIPLINE_LIST}
+)
 PRACTICES = Endpoint(
     "practice",
     Layout.PAGE,
-    {"id": "BIGINT", **strings(*PRACTICE_SCALARS), **dict.fromkeys(PRACTICE_LISTS, JSON)},
+    {
+        "id": "BIGINT",
+        **strings(*PRACTICE_SCALARS),
+        "editors": SCALAR_LIST,
+        "bibliographic_reference": SCALAR_LIST,
+        "prerequisites": TOPIC_LIST,
+        "outcomes": TOPIC_LIST,
+    },
 )
 TOOLS = Endpoint(
     "tools",
@@ -75,7 +111,7 @@ TOOLS = Endpoint(
     },
 )
 UNIT_LISTINGS = Endpoint(
-    "units", Layout.LISTING, {"id": "BIGINT", "title": "STRING", "work_programs": "ARRAY<VARIANT>"}
+    "units", Layout.LISTING, {"id": "BIGINT", "title": "STRING", "work_programs": [Leaf.JSON]}
 )
 PLAN_DETAILS = Endpoint(
     "plan_detail",
@@ -85,7 +121,7 @@ PLAN_DETAILS = Endpoint(
         "ap_isu_id": "BIGINT",
         "on_check": "STRING",
         "laboriousness": "INT",
-        STUDY_FIELDS: JSON,
+        STUDY_FIELDS: INTAKE_LIST,
     },
 )
 MARKUP = Endpoint(
@@ -95,8 +131,8 @@ MARKUP = Endpoint(
         "id": "BIGINT",
         "title": "STRING",
         "discipline_code": "BIGINT",
-        "prerequisites": JSON,
-        "outcomes": JSON,
+        "prerequisites": TOPIC_LIST,
+        "outcomes": TOPIC_LIST,
     },
 )
 PAGED_ENDPOINTS = (PLANS, PRACTICES, TOOLS)
@@ -131,20 +167,18 @@ def with_verdict(responses: DataFrame, endpoint: Endpoint) -> DataFrame:
     ``candidates``, their ``n_records`` and, for a page, its ``declared_count``. Any other body is
     kept in ``raw``.
     """
-    leaves = ", ".join(f"{name}: {_leaf_type(kind)}" for name, kind in endpoint.fields.items())
-    shape = endpoint.layout.value.format(f"STRUCT<{leaves}>")
-    read = json_text.read_document if "VARIANT" in shape else json_text.read_fields
-    candidates = {
-        Layout.PAGE: "content.results",
-        Layout.LISTING: "content",
-        Layout.DOCUMENT: f"IF({_has_id('content')}, array(content), NULL)",
+    record = {name: _shape(kind) for name, kind in endpoint.fields.items()}
+    shape, candidates = {
+        Layout.PAGE: ({"count": Leaf.DIGITS, "results": [record]}, "content.results"),
+        Layout.LISTING: ([record], "content"),
+        Layout.DOCUMENT: (record, f"IF({_has_id('content')}, array(content), NULL)"),
     }[endpoint.layout]
-    count = _typed("content.count", "BIGINT") if endpoint.layout is Layout.PAGE else "NULL"
-    return evaluate_once(responses, content=read("body", shape)).selectExpr(
+    count = integer("content.count") if endpoint.layout is Layout.PAGE else "NULL"
+    return evaluate_once(responses, content=read_fields("body", shape)).selectExpr(
         "* EXCEPT (body, content)",
         f"""CASE WHEN {candidates} IS NOT NULL THEN 'ok'
                  WHEN body IS NULL OR body = '' THEN 'empty'
-                 WHEN {json_text.is_valid('body')} THEN 'wrong_shape'
+                 WHEN {is_valid('body')} THEN 'wrong_shape'
                  ELSE 'malformed' END AS verdict""",
         f"{candidates} AS candidates",
         f"coalesce(array_size(filter({candidates}, c -> {_has_id('c')})), 0) AS n_records",
@@ -185,12 +219,12 @@ def rejects(parsed: DataFrame, endpoint: Endpoint) -> DataFrame:
             f"pos IS NOT NULL AND NOT {_has_id('c')}",
             "concat('element ', pos)",
             "'no_integer_id'",
-            json_text.leaf_text("to_json(c)"),
+            "to_json(c)",
         ),
     ]
     for name, kind in endpoint.fields.items():
-        if name != "id" and kind.startswith(("BIGINT", "INT", "DECIMAL", "BOOLEAN")):
-            given = json_text.leaf_text(f"CAST(c.{name} AS STRING)")
+        if name != "id" and _shape(kind) in (Leaf.DIGITS, Leaf.VARIANT):
+            given = f"STRING(c.{name})"
             lost = f"{given} IS NOT NULL AND {_typed(f'c.{name}', kind)} IS NULL"
             location = f"concat('element ', pos, ', {name}')"
             findings.append(
@@ -219,19 +253,21 @@ def _has_id(candidate: str) -> str:
     return f"({integer(f'{candidate}.id')} IS NOT NULL)"
 
 
-def _leaf_type(kind: str) -> str:
-    if kind in (JSON, "BOOLEAN"):
-        return "VARIANT"
-    return kind if kind.startswith("ARRAY") else "STRING"
+def _shape(kind: str | Nested | list) -> Shape:
+    """How a field of this type is read from the body."""
+    if isinstance(kind, Nested):
+        return Leaf.JSON
+    if isinstance(kind, list):
+        return kind
+    return {"STRING": Leaf.TEXT, "INT": Leaf.DIGITS, "BIGINT": Leaf.DIGITS}.get(kind, Leaf.VARIANT)
 
 
-def _typed(leaf: str, kind: str) -> str:
-    if kind == JSON:
-        return json_text.leaf_json(leaf)
+def _typed(leaf: str, kind: str | Nested | list) -> str:
+    """How a field of this type is converted once it is read."""
+    if isinstance(kind, Nested):
+        return canonical(leaf, kind.usual, is_leaf=True)
+    if isinstance(kind, list) or kind == "STRING":
+        return leaf
     if kind == "BOOLEAN":
-        return lookup(f"to_json({leaf})", {"true": True, "false": False})
-    if kind in ("INT", "BIGINT"):
-        return integer(leaf, kind)
-    if kind.startswith("DECIMAL"):
-        return decimal(json_text.leaf_text(leaf), kind)
-    return json_text.leaf_text(leaf) if kind == "STRING" else leaf
+        return f"IF(schema_of_variant({leaf}) = 'BOOLEAN', BOOLEAN({leaf}), NULL)"
+    return integer(leaf, kind) if kind in ("INT", "BIGINT") else decimal(f"STRING({leaf})", kind)

@@ -10,8 +10,8 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from planloom.functions.expressions import literal
-from planloom.functions.json_text import is_valid, list_of, read_fields
+from planloom.functions.expressions import literal, named
+from planloom.functions.json_text import Leaf, is_valid, list_of, read_fields
 from planloom.functions.text import integer
 from planloom.operators.reuse import evaluate_once
 from planloom.schemas import DISCIPLINES, STUDY_FIELDS, SU_WP, UP_DETAIL, WORK_PROGRAMS, TableSpec
@@ -26,12 +26,22 @@ def parse_plans(work_programs: DataFrame, fields: Sequence[str] = ()) -> DataFra
     )
 
 
+def unit_contents(su_wp: DataFrame) -> DataFrame:
+    """Each unit's distinct texts, with their latest ``update_ts`` and number of ``copies``.
+
+    Every load repeats a unit's unchanged disciplines, and shuffling a text is cheaper than parsing
+    it. Readers that do not need the single loads start from here.
+    """
+    figures = named(update_ts="max(update_ts)", copies="count(*)")
+    return su_wp.groupBy("fak_id", "wp_list").agg(*figures)
+
+
 def parse_units(
     su_wp: DataFrame, fields: Sequence[str] = (), editor_fields: Sequence[str] = ()
 ) -> DataFrame:
     """Add the row's ``discipline``: ``id``, ``fields`` and ``editors`` (``id``, more fields)."""
-    scalars = ", ".join(f"{name}: STRING" for name in ("id", *fields))
-    shape = f"STRUCT<{scalars}, editors: {list_of('id', *editor_fields)}>"
+    (scalars,) = list_of("id", *fields)
+    shape = {**scalars, "editors": list_of("id", *editor_fields)}
     return evaluate_once(su_wp, discipline=read_fields("wp_list", shape))
 
 
@@ -57,7 +67,7 @@ def _fault(text: str, misshapen: str, not_integer: str) -> str:
 
 _EDITORS_ARE_NO_LIST = (
     "discipline.editors IS NULL"
-    f" AND {read_fields('wp_list', 'STRUCT<editors: STRING>')}.editors IS NOT NULL"
+    f" AND {read_fields('wp_list', {'editors': Leaf.DIGITS})}.editors IS NOT NULL"
 )
 
 # Per staging table and JSON column, the reason why a parsed row's text is faulty, or null.
@@ -100,7 +110,7 @@ def without_text(parsed: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def faults_of(checked: DataFrame, spec: TableSpec) -> DataFrame:
-    """Quarantine rows for the ``faults`` of a staging table."""
+    """Quarantine rows for the ``faults`` of a staging table, or of its distinct contents."""
     row_id = next(iter(spec.columns))
     return checked.selectExpr(
         f"{literal(spec.name)} AS source", f"{row_id} AS source_id", "inline(faults)"

@@ -11,9 +11,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from planloom.functions.expressions import let
 from planloom.functions.json_text import canonical
-from planloom.functions.text import digest
 from planloom.operators.joins import having_key
 from planloom.operators.load_modes import changed_rows, unseen_rows
 from planloom.operators.picks import last_per_key
@@ -34,18 +32,21 @@ PLAN_VERSIONS = replace(WORK_PROGRAMS, key=CONTENT_KEY).with_columns(
 
 N_DISCIPLINES = f"json_array_length({DISCIPLINES}) AS n_disciplines"
 
-# The digest of a stored row. It is null, and so equals nothing, if either list is malformed.
-_STORED_DIGEST = let(
-    "lists",
-    f"""transform(array({", ".join(PLAN_LISTS)}), t -> {canonical("coalesce(t, 'null')")})""",
-    f"IF(exists(lists, t -> t IS NULL), NULL, {digest('lists[0]', 'lists[1]')})",
+
+def _content_digest(entries: str, disciplines: str) -> str:
+    """Malformed text has no canonical form, so its row has no digest and equals nothing."""
+    return f"unhex(sha2(concat({entries}, ',', {disciplines}), 256))"
+
+
+_FETCHED_DIGEST = _content_digest(*(f"coalesce({name}, 'null')" for name in PLAN_LISTS))
+_STORED_DIGEST = _content_digest(
+    *(canonical(f"coalesce({name}, 'null')", PLANS.fields[name].usual) for name in PLAN_LISTS)
 )
 
 
 def as_versions(plan_records: DataFrame) -> DataFrame:
     """Plan records as rows of the table, stamped with the time of their page."""
-    content = digest(*(f"coalesce({name}, 'null')" for name in PLAN_LISTS))
-    return evaluate_once(plan_records, content_digest=content, update_ts="fetched_at")
+    return evaluate_once(plan_records, content_digest=_FETCHED_DIGEST, update_ts="fetched_at")
 
 
 def open_versions(warehouse: Warehouse) -> Table:

@@ -1,4 +1,4 @@
--- Each discipline of each fetched unit with an integer id, in one spelling.
+-- Each discipline of each fetched unit with an integer id, and its content in one spelling.
 SELECT
     run_date,
     response_id,
@@ -6,7 +6,8 @@ SELECT
     pos::INT AS pos,
     try_cast(regexp_extract(u ->> 'id', '^ *[+-]?[0-9]+ *$') AS BIGINT) AS fak_id,
     u ->> 'title' AS fak_title,
-    nullif(json_normalize(e)::TEXT, 'null') AS wp_list,
+    nullif(e::TEXT, 'null') AS wp_list,
+    json_normalize(wp_list)::TEXT AS content,
     try_cast(regexp_extract(e ->> 'id', '^ *[+-]?[0-9]+ *$') AS BIGINT) AS wp_id,
     IF(json_type(e, 'editors') = 'ARRAY', json_array_length(e, 'editors'), NULL)::INT AS n_editors,
     fetched_at AS update_ts

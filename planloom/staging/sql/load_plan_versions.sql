@@ -2,8 +2,9 @@ SELECT
     response_id,
     pos,
     id,
-    nullif(entries, 'null') AS academic_plan_in_field_of_study,
-    nullif(disciplines, 'null') AS wp_in_academic_plan,
+    nullif((r -> 'academic_plan_in_field_of_study')::TEXT, 'null')
+        AS academic_plan_in_field_of_study,
+    nullif((r -> 'wp_in_academic_plan')::TEXT, 'null') AS wp_in_academic_plan,
     n_disciplines,
     fetched_at AS update_ts
 FROM fetched_plans AS f

@@ -1,3 +1,3 @@
-SELECT * EXCLUDE (run_date, update_ts)
+SELECT * EXCLUDE (run_date, content, update_ts)
 FROM fetched_unit_rows
 WHERE run_date = (SELECT max(run_date) FROM api_documents WHERE endpoint = 'units')

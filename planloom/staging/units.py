@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from planloom.functions.expressions import let, named
-from planloom.functions.json_text import canonical, leaf_json, list_of, read_fields
+from planloom.functions.json_text import canonical
 from planloom.functions.text import digest, integer
 from planloom.operators.constraints import ConstraintError
 from planloom.operators.joins import lacking_key, union_all
@@ -20,7 +20,8 @@ from planloom.operators.picks import first_per_key
 from planloom.operators.reuse import evaluate_once
 from planloom.schemas import API_DOCUMENTS, SU_WP
 from planloom.sources.inputs import read_input
-from planloom.sources.responses import UNIT_LISTINGS, newest_night
+from planloom.sources.responses import UNIT_DISCIPLINE, UNIT_LISTINGS, newest_night
+from planloom.sources.staged import parse_units
 from planloom.sources.warehouse import Commit, Table, Warehouse
 from planloom.staging.intake import load_by_night, take_in
 
@@ -49,7 +50,9 @@ def as_unit_rows(unit_records: DataFrame) -> DataFrame:
         "fetched_at AS update_ts",
         "posexplode(work_programs) AS (index, element)",
     ).selectExpr(
-        "* EXCEPT (index, element)", "index + 1 AS pos", f"{leaf_json('element')} AS wp_list"
+        "* EXCEPT (index, element)",
+        "index + 1 AS pos",
+        f"{canonical('element', UNIT_DISCIPLINE.usual, is_leaf=True)} AS wp_list",
     )
     return evaluate_once(rows, content_digest=_content_digest("wp_list"))
 
@@ -57,7 +60,7 @@ def as_unit_rows(unit_records: DataFrame) -> DataFrame:
 def open_unit_rows(warehouse: Warehouse) -> Table:
     """The table, ready for a load. Rows without a digest get one the first time."""
     table = warehouse.table(UNIT_ROWS)
-    table.backfill("content_digest", _content_digest(canonical("wp_list")))
+    table.backfill("content_digest", _content_digest(canonical("wp_list", UNIT_DISCIPLINE.usual)))
     return table
 
 
@@ -134,9 +137,8 @@ def compact(warehouse: Warehouse) -> Commit:
 
 
 def _described(rows: DataFrame) -> DataFrame:
-    shape = f"STRUCT<id: STRING, editors: {list_of('id')}>"
-    return evaluate_once(rows, wp=read_fields("wp_list", shape)).selectExpr(
-        "*", f"{integer('wp.id')} AS wp_id", "array_size(wp.editors) AS n_editors"
+    return parse_units(rows).selectExpr(
+        "*", f"{integer('discipline.id')} AS wp_id", "array_size(discipline.editors) AS n_editors"
     )
 
 

@@ -9,7 +9,7 @@ from decimal import Decimal
 
 from planloom.functions import json_text, periods
 from planloom.functions.expressions import literal
-from planloom.functions.json_text import list_of, read_document, read_fields
+from planloom.functions.json_text import Leaf, list_of, read_fields
 from planloom.functions.text import decimal, digest, integer, stored_length
 from tests.support import frame
 
@@ -48,7 +48,7 @@ def check(spark, expression: str, expected: dict) -> None:
 def test_malformed_text_reads_as_null(spark):
     nothing = dict.fromkeys([*MALFORMED, None])
     check(spark, read_fields("t", list_of("id")), nothing)
-    check(spark, json_text.canonical("t"), nothing)
+    check(spark, json_text.canonical("t", list_of("id")), nothing)
     check(spark, json_text.is_valid("t"), {**dict.fromkeys(nothing, False), " null ": True})
 
 
@@ -67,9 +67,14 @@ def test_scalars_keep_their_spelling_and_the_last_repeat_counts(spark):
     spellings = ["1.50", "10.0", "1e3", "-2.5E-07", "true", "9" * 45]
     expected = {f'{{"a": "x, 1.0]", "v": {value}}}': value for value in spellings}
     expected |= {'{"v": 1, "v": 2}': "2", '{"v": 1.0, "v": null}': None, '{"v": "1.5}"}': "1.5}"}
-    check(spark, f"{read_fields('t', 'STRUCT<v: STRING>')}.v", expected)
-    document = read_document("t", "STRUCT<a: VARIANT, v: STRING>")
-    check(spark, json_text.leaf_text(f"{document}.v"), expected)
+    for shape in ({"v": Leaf.TEXT}, {"a": Leaf.JSON, "v": Leaf.TEXT}):
+        check(spark, f"{read_fields('t', shape)}.v", expected)
+
+
+def test_nested_values_are_kept_as_the_same_json(spark):
+    kept = ["[]", '"[]"', '"text"', '""', "7", '"7"', "1.50", "[1.0]", '{"a":1e3}', '["v. 1.5]"]']
+    expected = {f'{{"v": {value}}}': value for value in kept} | {'{"v": null}': None, "{}": None}
+    check(spark, f"{read_fields('t', {'v': Leaf.JSON})}.v", expected)
 
 
 def test_canonical_text_ignores_spelling_and_nothing_else(spark):
@@ -83,10 +88,12 @@ def test_canonical_text_ignores_spelling_and_nothing_else(spark):
             return {key: value(depth - 1) for key in rng.sample(["id", "b", "я", ""], 3)}
         return rng.choice([None, True, 5, "5", 5.0, 0.5, "0.5", 'a "\\\n', ": 1.5,", "\U0001f600"])
 
+    usual = [{"id": Leaf.TEXT, "b": list_of("z", "a")}]
     values = [value(3) for _ in range(300)]
+    values += [[{"id": value(0), "b": [{"z": value(0), "a": value(0)}, None]}] for _ in range(200)]
     texts = [json.dumps(v) for v in values]
     texts += [json.dumps(v, sort_keys=True, ensure_ascii=False, indent=2) for v in values]
-    canonical = evaluate(spark, json_text.canonical("t"), texts)
+    canonical = evaluate(spark, json_text.canonical("t", usual), texts)
 
     def meaning(text: str) -> str:
         return json.dumps(json.loads(text), sort_keys=True)

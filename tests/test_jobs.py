@@ -140,9 +140,9 @@ def test_building_the_upper_layers_twice_leaves_the_same_rows(warehouse, odd_tab
     assert build() == build()
 
     faults = warehouse.quarantine("detail").read()
-    counts = faults.groupBy("source", "location", "source_id", "reason").count()
-    expected = by_sql(odd_tables, "staging_json_rejects")
-    assert_same_rows(counts.where("source <> 'up_description'"), expected)
+    places = faults.select("source", "location", "source_id", "reason").distinct()
+    expected = by_sql(odd_tables, "staging_json_rejects", "* EXCLUDE (n_rows)")
+    assert_same_rows(places.where("source <> 'up_description'"), expected)
     assert set(rows_of(faults.where("source = 'up_description'"), "raw")) == {("n/a",)}
     overlong = rows_of(warehouse.read(OVERLONG_VALUES), "column_name", "bad_value")
     assert ("editors.isu_number", "1234567") in overlong

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import importlib
 import inspect
+import json
 import pkgutil
 
 import pytest
@@ -12,6 +13,19 @@ import planloom
 from planloom.sql_forms import has_sql_form, sql_form
 from tests.support import assert_same_rows, connect
 
+# These store nested values as JSON text, and are free to choose its spelling.
+RESPELLING_LOADS = {
+    "load_plan_details",
+    "load_plan_versions",
+    "load_unit_programs",
+    "reload_unit_programs",
+}
+
+
+def one_spelling(value):
+    is_nested = isinstance(value, str) and value.startswith(("[", '{"'))
+    return json.dumps(json.loads(value), sort_keys=True) if is_nested else value
+
 
 def queries_with_sql():
     for found in pkgutil.walk_packages(planloom.__path__, "planloom."):
@@ -30,4 +44,7 @@ def test_query_equals_its_sql(spark, data_dir, query):
     with connect(data_dir) as connection:
         expected = connection.sql(sql_form(query.__name__))
         assert result.columns == expected.columns
-        assert_same_rows(result, expected.fetchall())
+        found, wanted = result.collect(), expected.fetchall()
+    if query.__name__ in RESPELLING_LOADS:
+        found, wanted = ([tuple(map(one_spelling, row)) for row in rows] for rows in (found, wanted))
+    assert_same_rows(found, wanted)
