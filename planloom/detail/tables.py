@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from planloom.functions.expressions import literal, named
 from planloom.functions.labels import state_name
 from planloom.functions.text import integer
-from planloom.operators.joins import repeat_rows, skew_join
+from planloom.operators.joins import blocked_join, repeat_rows, skew_join
 from planloom.operators.picks import last_per_key
 from planloom.schemas import EDITOR_ATTRIBUTES
 from planloom.sources.relations import editor_links, intakes
@@ -145,11 +145,11 @@ def wp_up(parsed_plans: DataFrame) -> DataFrame:
     """The positional bridge: each paired discipline with all entries of all its plan's versions.
 
     Versions multiply on both sides. They are counted, joined as counts and only then repeated,
-    so that the join stays small and the repeats of a busy plan are shared between tasks.
+    so that the join stays small and the links of a busy plan are shared between tasks.
     """
     paired = paired_disciplines(parsed_plans).groupBy("plan_id", "wp_id")
     entries = plan_entries(parsed_plans).groupBy("plan_id", "up_id")
-    links = skew_join(
+    links = blocked_join(
         paired.agg(*named(n_paired="count(*)")),
         entries.agg(*named(n_entries="count(*)")),
         ["plan_id"],

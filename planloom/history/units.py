@@ -17,7 +17,7 @@ LOADS_PER_STRETCH = 100_000
 
 
 def membership_spells(su_wp: DataFrame) -> DataFrame:
-    """The unbroken runs of a unit's loads that list a discipline. A null stamp is the first load."""
+    """The unbroken runs of a unit's loads that list a discipline. A null stamp comes first."""
     stamps = su_wp.selectExpr("fak_id AS unit_id", "update_ts").distinct()
     loads = run_starts(stamps, ["unit_id"], ["update_ts"], ["update_ts"], ["update_ts"], "load_no")
     listed = unit_field(su_wp, "id").selectExpr("unit_id", "update_ts", f"{integer('id')} AS wp_id")
@@ -57,5 +57,5 @@ def membership_spells(su_wp: DataFrame) -> DataFrame:
 
 
 def unit_membership_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each spell of a discipline in a unit: when it joined, when it left, and for how many loads."""
+    """Each spell of a discipline in a unit: when it joined and left, and its number of loads."""
     return membership_spells(read_input(spark, data_dir, SU_WP))

@@ -30,7 +30,7 @@ _UNITS = replace(
     UNIT_LISTINGS, fields={**UNIT_LISTINGS.fields, "work_programs": Nested([UNIT_DISCIPLINE.usual])}
 )
 
-# Per kind of response: the declared endpoints, and how to judge any other.
+# Per kind of response: the declared endpoints, and how to read any other.
 _ENDPOINTS = {
     API_PAGES: (responses.PAGED_ENDPOINTS, responses.ANY_PAGE),
     API_DOCUMENTS: ((_UNITS, responses.PLAN_DETAILS, responses.MARKUP), responses.ANY_DOCUMENT),

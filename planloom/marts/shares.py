@@ -15,18 +15,18 @@ OBSERVATION_COUNTS = {
     "n_approved": "count_if(approved)",
 }
 
+# The running total of each of them.
+RUNNING_COUNTS = {
+    "running_total": "n_new",
+    "running_filled": "n_filled",
+    "running_approved": "n_approved",
+}
+
 
 def shares_so_far(counts: DataFrame, key: Sequence[str], period: str) -> DataFrame:
     """Per slice and period, the totals of :data:`OBSERVATION_COUNTS` so far and their shares."""
-    totals = running_totals(
-        counts,
-        key,
-        period,
-        running_total="sum(n_new)",
-        running_filled="sum(n_filled)",
-        running_approved="sum(n_approved)",
-    )
-    return totals.selectExpr(
+    sums = {total: f"sum({count})" for total, count in RUNNING_COUNTS.items()}
+    return running_totals(counts, key, period, **sums).selectExpr(
         "*",
         "running_filled / running_total AS filled_share",
         "running_approved / running_total AS approved_share",

@@ -14,7 +14,7 @@ from planloom.functions.expressions import named
 from planloom.functions.labels import is_approved
 from planloom.functions.text import integer
 from planloom.operators.picks import last_per_key
-from planloom.operators.reuse import materialise_with
+from planloom.operators.reuse import materialise, materialise_with
 from planloom.schemas import EVALUATION_TOOLS, SU_WP, WP_DETAIL, WP_MARKUP, TableSpec
 from planloom.sources.inputs import read_inputs, report_frame
 from planloom.sources.relations import discipline_topics
@@ -70,8 +70,9 @@ def examples(
     )
     staffing = (
         parse_units(unit_contents(su_wp))
-        .groupBy(*named(wp_id=integer("discipline.id")))
-        .agg(*named(n_units="count(DISTINCT fak_id)", n_editors="max(array_size(discipline.editors))"))
+        .select("fak_id", "discipline.*")
+        .groupBy(*named(wp_id=integer("id")))
+        .agg(*named(n_units="count(DISTINCT fak_id)", n_editors="max(array_size(editors))"))
     )
     markup = discipline_topics(wp_markup).selectExpr(
         "wp_id", "size(needs) AS n_prerequisites", "size(teaches) AS n_outcomes"
@@ -85,9 +86,13 @@ def examples(
 
 
 def train(rows: DataFrame, folder: str) -> None:
-    """Fit a logistic regression to the examples that are not held out; save it in a new folder."""
-    learner = LogisticRegression(regParam=0.01, tol=1e-4, family="binomial")
-    learner.fit(_with_features(rows.where("NOT is_test"))).save(folder)
+    """Fit a logistic regression to the examples that are not held out; save it in a new folder.
+
+    Equal examples become one weighted row, so the optimiser's many passes are over few rows.
+    """
+    weighted = rows.where("NOT is_test").groupBy("label", *COUNTS).count()
+    learner = LogisticRegression(weightCol="count", regParam=0.01, tol=1e-4, family="binomial")
+    learner.fit(_with_features(materialise(weighted))).save(folder)
 
 
 def score(rows: DataFrame, folder: str) -> DataFrame:
@@ -97,7 +102,7 @@ def score(rows: DataFrame, folder: str) -> DataFrame:
 
 
 def evaluate(scored: DataFrame, base_rate: float) -> list[Quality]:
-    """The quality of the scores on the held-out rows, beside that of always saying ``base_rate``."""
+    """The quality of the scores on held-out rows, beside that of always saying ``base_rate``."""
     by_step = named(
         positives="sum(label)",
         negatives="sum(1 - label)",

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from planloom.functions.expressions import literal, named
 from planloom.operators.joins import skew_join, union_all
-from planloom.operators.picks import last_per_key, top_per_key
 from planloom.operators.reuse import evaluate_once, materialise
 from planloom.schemas import DISCIPLINES, STUDY_FIELDS, UP_DESCRIPTION, WORK_PROGRAMS
 from planloom.sources.inputs import read_inputs
@@ -45,7 +44,7 @@ def current_plans(work_programs: DataFrame) -> DataFrame:
 
 
 def peer_groups(plans: DataFrame, up_description: DataFrame) -> DataFrame:
-    """One row per plan and group, which ``basis`` and ``group_key`` identify."""
+    """One row per plan and group, which its ``basis`` and a hashed ``group_key`` identify."""
 
     def min_hashes(width: int, band: int) -> str:
         seeds = (f"{width}, {band}, {row}" for row in range(width))
@@ -55,14 +54,17 @@ def peer_groups(plans: DataFrame, up_description: DataFrame) -> DataFrame:
         return f"stack({len(groups)}, {', '.join(groups)}) AS (basis, group_key)"
 
     by_content = [
-        f"{literal(basis)}, IF(size(wp_ids) > 0, STRING(xxhash64({min_hashes(width, band)})), NULL)"
+        f"{literal(basis)}, IF(size(wp_ids) > 0, xxhash64({min_hashes(width, band)}), NULL)"
         for basis, (width, n_bands) in CONTENT_GROUPS.items()
         for band in range(n_bands)
     ]
-    by_registry = [f"{literal(basis)}, {column}" for basis, column in REGISTRY_GROUPS.items()]
+    by_registry = [
+        f"{literal(basis)}, IF({column} IS NULL, NULL, xxhash64({column}))"
+        for basis, column in REGISTRY_GROUPS.items()
+    ]
     registered = skew_join(plans.selectExpr("*", "explode(up_ids) AS id"), up_description, ["id"])
     return union_all(
-        plans.selectExpr("plan_id", "wp_ids", as_rows(["'all plans', ''", *by_content])),
+        plans.selectExpr("plan_id", "wp_ids", as_rows(["'all plans', 0L", *by_content])),
         registered.selectExpr("plan_id", "wp_ids", as_rows(by_registry)).distinct(),
     ).where("group_key IS NOT NULL")
 
@@ -97,26 +99,36 @@ def learn_scores(support: DataFrame) -> DataFrame:
     rates = outcomes.groupBy("basis", "evidence").agg(
         *named(hits="sum(hits)", trials="sum(hits + misses)")
     )
+    # The group's own share counts as one more trial, which steadies rates that rest on few.
     prior = "n_teaching / (n_peers + 1)"
+    score = f"coalesce((hits + {prior}) / (trials + 1), {prior}) AS score"
     return (
         support.selectExpr("*", f"{evidence('n_teaching', 'n_peers')} AS evidence")
         .join(F.broadcast(rates), ["basis", "evidence"], "left")
-        .selectExpr(*support.columns, f"coalesce((hits + {prior}) / (trials + 1), {prior}) AS score")
+        .selectExpr(*support.columns, score)
     )
 
 
 def suggest(plans: DataFrame, up_description: DataFrame, n: int = N_SUGGESTIONS) -> DataFrame:
     """Each plan's ``n`` best-scored disciplines that it lacks, with the group that says so."""
     members = materialise(peer_groups(materialise(plans), up_description))
-    scores = learn_scores(materialise(group_support(members)))
+    offer = "struct(-score AS cost, wp_id, basis, n_teaching, n_peers)"
     offers = (
-        skew_join(members, scores, ["basis", "group_key"])
-        .where("NOT array_contains(wp_ids, wp_id)")
-        .select("plan_id", "wp_id", "score", "basis", "n_teaching", "n_peers")
+        learn_scores(materialise(group_support(members)))
+        .groupBy("basis", "group_key")
+        .agg(*named(offers=f"sort_array(collect_list({offer}))"))
+    )
+    # A discipline scores as in its best group, so a plan's best are among each group's best.
+    best_of_group = f"slice(filter(offers, o -> NOT array_contains(wp_ids, o.wp_id)), 1, {n})"
+    once_each = "filter(offers, (o, i) -> array_position(offers.wp_id, o.wp_id) = i + 1)"
+    return (
+        skew_join(members, offers, ["basis", "group_key"])
+        .groupBy("plan_id")
+        .agg(*named(offers=f"sort_array(flatten(collect_list({best_of_group})))"))
+        .selectExpr("plan_id", f"posexplode(slice({once_each}, 1, {n})) AS (index, o)")
+        .selectExpr("plan_id", "index + 1 AS rank", "o.*", "-o.cost AS score")
+        .drop("cost")
     )
-    best = last_per_key(offers, ["plan_id", "wp_id"], ["score"])
-    ranked = top_per_key(best, ["plan_id"], "score DESC, wp_id", n, "rank")
-    return ranked.selectExpr("plan_id", "rank", "* EXCEPT (plan_id, rank)")
 
 
 def discipline_suggestions(spark: SparkSession, data_dir: str, n: int = N_SUGGESTIONS) -> DataFrame:

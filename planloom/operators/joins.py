@@ -55,16 +55,24 @@ def fan_out_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFr
 
 
 def blocked_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str], size: str, block: int = PARTNERS_PER_BLOCK
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    size: str | None = None,
+    block: int = PARTNERS_PER_BLOCK,
 ) -> DataFrame:
     """An inner join whose *output* for one key may be far larger than either input.
 
-    Adaptive execution looks at input sizes and would leave such a key to one task. The column
-    ``size``, equal on both sides, bounds a key's rows on the right. These are salted into blocks
-    of about ``block`` rows, and each block meets the key's left rows in a task of its own.
+    Adaptive execution looks at input sizes and would leave such a key to one task. Here a key's
+    right rows are salted into blocks of about ``block`` rows, and its left rows go to each block.
+    If both sides have a column ``size`` that bounds a key's right rows, they need not be counted.
     """
+    if size is None:
+        crowded = right.groupBy(*on).agg(F.expr("count(*) AS _size")).where(f"_size > {block}")
+        left, right = (skew_join(side, crowded, on, "left") for side in (left, right))
+        return blocked_join(left, right, on, "_size", block).drop("_size")
     cores = left.sparkSession.sparkContext.defaultParallelism
-    n_blocks = f"ceil({size} / {block})"
+    n_blocks = f"coalesce(ceil({size} / {block}), 1)"
     key = [*on, "_block"]
     left = left.selectExpr("*", f"explode(sequence(0L, {n_blocks} - 1)) AS _block")
     right = right.selectExpr(f"* EXCEPT ({size})", f"pmod(xxhash64(*), {n_blocks}) AS _block")

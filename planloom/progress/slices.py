@@ -100,15 +100,22 @@ def share_all_slices(spark: SparkSession, data_dir: str) -> DataFrame:
 def discipline_sketches(work_programs: DataFrame, up_description: DataFrame) -> DataFrame:
     """Per faculty and intake year: its entries with a discipline, and a sketch of the latter."""
     entries = up_description.selectExpr("id AS up_id", "faculty_name", "selection_year")
+    # One row without a discipline per entry counts the entries, and the sketch ignores it.
+    held = (
+        relations.entry_contents(work_programs)
+        .where("size(wp_ids) > 0")
+        .selectExpr("up_id", "explode(array_append(wp_ids, NULL)) AS wp_id")
+        .distinct()
+    )
     figures = named(
-        n_entries="count(DISTINCT up_id)", sketch=f"hll_sketch_agg(wp_id, {SKETCH_PRECISION})"
+        n_entries="count_if(wp_id IS NULL)", sketch=f"hll_sketch_agg(wp_id, {SKETCH_PRECISION})"
     )
-    held = skew_join(relations.entry_disciplines(work_programs), entries, ["up_id"])
-    return held.groupBy("faculty_name", "selection_year").agg(*figures)
+    groups = skew_join(held, entries, ["up_id"]).groupBy("faculty_name", "selection_year")
+    return groups.agg(*figures)
 
 
 def sketch_subtotals(sketches: DataFrame) -> DataFrame:
-    """Estimates at all four grains by merging sketches. An entry is in one group, so they add up."""
+    """Estimates at all four grains by merging sketches. Entries are in one group, so add up."""
     figures = named(
         grain="array('faculty_year', 'faculty', 'year', 'all')[INT(grouping_id())]",
         n_entries="sum(n_entries)",

@@ -34,7 +34,7 @@ def editor_backlog(spark: SparkSession, data_dir: str, length: int = BACKLOG_LEN
 
 
 def assessment_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The assessment points and checkpoints of each discipline and semester, and its busiest week."""
+    """The points, checkpoints and busiest week of each discipline and semester."""
     by_week = named(
         n_tools="count(*)",
         n_check_points="count_if(check_point)",

@@ -1,5 +1,7 @@
 WITH registry AS (
-    SELECT id, try_cast(regexp_extract(total_intensity, '^ *[+-]?[0-9]+ *$') AS INT) AS registry_total
+    SELECT
+        id,
+        try_cast(regexp_extract(total_intensity, '^ *[+-]?[0-9]+ *$') AS INT) AS registry_total
     FROM up_description
 )
 SELECT

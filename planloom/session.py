@@ -22,6 +22,9 @@ REQUIRED_SETTINGS = {
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Without the web page nobody reads the plan texts that Spark renders after every stage.
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "10",
     # Recording the Python call site of every column costs more than small jobs take to run.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

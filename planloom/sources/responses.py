@@ -136,7 +136,6 @@ MARKUP = Endpoint(
     },
 )
 PAGED_ENDPOINTS = (PLANS, PRACTICES, TOOLS)
-UNPAGED_ENDPOINTS = (UNIT_LISTINGS, PLAN_DETAILS, MARKUP)
 
 # What can be said of a page or document whatever its endpoint.
 ANY_PAGE = Endpoint("other_pages", Layout.PAGE, {"id": "BIGINT"})

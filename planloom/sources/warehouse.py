@@ -89,7 +89,7 @@ class Table:
     def commit_before(self, step: str | None) -> Commit:
         """The version that a step starts from, whether or not it has finished since."""
         done = self.finished(step)
-        return (self._find(f"{done.version - 1:010d}*") or Commit()) if done else self.head()
+        return (self._version(done.version - 1) or Commit()) if done else self.head()
 
     def read(self, commit: Commit | None = None) -> DataFrame:
         """The rows as of a commit, by default the newest. Later writes do not change the frame."""
@@ -181,6 +181,19 @@ class Table:
         )
         self._publish(_with_folder(self._write(Commit(head.version), rows, columns)))
 
+    def unused_folders(self, keep_versions: int = 1) -> list[str]:
+        """The data folders that none of the newest versions needs, for a retention job to delete.
+
+        A write that is still under way is listed too, so ask while no job is running.
+        """
+        if keep_versions < 1:
+            raise ValueError("the newest version must be kept")
+        newest = self.head().version
+        kept = map(self._version, range(max(newest - keep_versions, 0) + 1, newest + 1))
+        used = {folder for commit in kept for folder in (*commit.folders, *commit.patches)}
+        folders = (f"data/{name}" for name in self._files.names_in(f"{self._home}/data"))
+        return [self._locate(folder) for folder in folders if folder not in used]
+
     def require_unique(self, rows: DataFrame) -> None:
         """A ``check`` that the table's key stays unique."""
         require_unique(rows, self.spec.key)
@@ -239,12 +252,15 @@ class Table:
     ) -> Commit:
         if check:
             check(self.read(commit))
-        if self._find(f"{commit.version:010d}*"):
+        if self._version(commit.version):
             raise RuntimeError(f"{self._home} was changed by another writer")
         name = ".".join(filter(None, [f"{commit.version:010d}", step, "json"]))
         self._files.publish_line(f"{self._home}/commits/{name}", json.dumps(asdict(commit)))
         return commit
 
+    def _version(self, number: int) -> Commit | None:
+        return self._find(f"{number:010d}*")
+
     def _find(self, pattern: str) -> Commit | None:
         line = self._files.read_last_line(f"{self._home}/commits/{pattern}.json")
         return Commit(**json.loads(line)) if line else None

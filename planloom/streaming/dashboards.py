@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from planloom.functions.expressions import literal, named, struct
 from planloom.functions.labels import IN_REVIEW
 from planloom.history.spells import status_spells
-from planloom.marts.shares import OBSERVATION_COUNTS, shares_so_far
+from planloom.marts.shares import OBSERVATION_COUNTS, RUNNING_COUNTS, shares_so_far
 from planloom.operators.joins import fan_out_join, having_key, union_all
 from planloom.operators.reuse import cached
 from planloom.progress.over_time import slim_observations
@@ -20,7 +20,7 @@ from planloom.session import run_together
 from planloom.sources.inputs import read_input
 from planloom.sources.relations import STANDING_ORDER, latest_standings, unit_disciplines
 from planloom.sources.warehouse import Warehouse
-from planloom.streaming.runner import LARGE_STATE, replay, start_stream
+from planloom.streaming.runner import replay, start_stream
 
 # A review is overdue once it has lasted longer than this.
 REVIEW_LIMIT = timedelta(days=30)
@@ -77,26 +77,28 @@ STATUS_LOG = TableSpec(
 )
 
 
+def redraw_shares(warehouse: Warehouse, unseen: DataFrame, step: str) -> None:
+    """Add new observations to the chart. It has one row per day, and is replaced whole."""
+    table = warehouse.table(DAILY_SHARES)
+    new = unseen.groupBy(*named(obs_date="DATE(update_ts)")).agg(*named(**OBSERVATION_COUNTS))
+    old = _with_daily_counts(table.read().drop("n_new"))
+    table.replace(_with_daily_counts(shares_so_far(union_all(new, old), [], "obs_date")), step)
+
+
 def start_running_shares(
     warehouse: Warehouse, observations: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
-    """Count distinct observations per day, and redraw the running chart after each batch."""
-    days = (
-        slim_observations(observations)
-        .dropDuplicates()
-        .groupBy(*named(obs_date="DATE(update_ts)"))
-        .agg(*named(**OBSERVATION_COUNTS))
-    )
-    return start_stream(
-        days, warehouse, "running_shares", _redraw_shares, interval, "complete", LARGE_STATE
-    )
+    """Run :func:`redraw_shares` on the observations that the stream has not seen before."""
+    unseen = slim_observations(observations).dropDuplicates()
+    return start_stream(unseen, warehouse, "running_shares", redraw_shares, interval)
 
 
-def _redraw_shares(warehouse: Warehouse, days: DataFrame, step: str) -> None:
-    """A late row changes all later days, so the chart, one row per day, is replaced whole."""
-    n_new = "running_total - lag(running_total, 1, 0) OVER (ORDER BY obs_date) AS n_new"
-    chart = shares_so_far(days, [], "obs_date").selectExpr("*", n_new)
-    warehouse.table(DAILY_SHARES).replace(chart, step)
+def _with_daily_counts(chart: DataFrame) -> DataFrame:
+    steps = (
+        f"{total} - lag({total}, 1, 0) OVER (ORDER BY obs_date) AS {count}"
+        for total, count in RUNNING_COUNTS.items()
+    )
+    return chart.selectExpr("*", *steps)
 
 
 def update_unit_counts(warehouse: Warehouse, observations: DataFrame, step: str) -> None:
@@ -133,7 +135,7 @@ def update_unit_counts(warehouse: Warehouse, observations: DataFrame, step: str)
 def start_unit_dashboard(
     warehouse: Warehouse, observations: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
-    """Run :func:`update_unit_counts` on a stream, with the units as they were at its first start."""
+    """Run :func:`update_unit_counts` on a stream, with the units as of its first start."""
     warehouse.table(UNIT_MEMBERS).replace(unit_disciplines(warehouse.read(SU_WP)), "first-start")
     return start_stream(observations, warehouse, "unit_dashboard", update_unit_counts, interval)
 
@@ -156,7 +158,7 @@ def overdue_reviews(observations: DataFrame, now: datetime) -> DataFrame:
 
 
 def update_alerts(warehouse: Warehouse, observations: DataFrame, step: str) -> None:
-    """Judge again the disciplines in the batch, and those that its time may have made overdue."""
+    """Recheck the disciplines in the batch, and those that its time may have made overdue."""
     log = warehouse.table(STATUS_LOG)
     known = log.read(log.commit_before(step))
     everything = union_all(known.selectExpr("*", "update_ts AS known_ts"), observations)

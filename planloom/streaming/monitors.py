@@ -16,7 +16,7 @@ from planloom.session import run_together
 from planloom.sources.inputs import read_input, read_inputs
 from planloom.sources.responses import ANY_PAGE, PLAN_DETAILS, PLANS, read_records, with_verdict
 from planloom.sources.warehouse import Warehouse
-from planloom.streaming.runner import SMALL_STATE, replay, start_stream
+from planloom.streaming.runner import replay, start_stream
 
 WINDOW_LENGTH, WINDOW_STEP = "30 minutes", "10 minutes"
 
@@ -73,7 +73,7 @@ def start_fetch_health(
     """Keep the table of windows current, rewriting those that a batch falls into."""
     windows = fetch_health(pages)
     return start_stream(
-        windows, warehouse, "fetch_health", _store_windows, interval, "update", SMALL_STATE
+        windows, warehouse, "fetch_health", _store_windows, interval, "update", small_state=True
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from planloom.functions.expressions import named, struct
 from planloom.schemas import TableSpec, strings
 from planloom.sources.warehouse import Warehouse
-from planloom.streaming.runner import LARGE_STATE, replay, start_stream
+from planloom.streaming.runner import replay, start_stream
 
 REPLICATED_FIELDS = ("title", "op_leader", "qualification")
 
@@ -44,7 +44,7 @@ def start_replica(
         n_events="size(collect_set(changed_on))",
     )
     rows = events.groupBy("id").agg(*state).select("id", "n_events", "latest.*")
-    return start_stream(rows, warehouse, "replica", _store, interval, "update", LARGE_STATE)
+    return start_stream(rows, warehouse, "replica", _store, interval, "update")
 
 
 def replicate(events: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from planloom.schemas import TableSpec
@@ -13,16 +13,8 @@ from planloom.session import run_together, temporary_settings
 from planloom.sources.replay import N_DELIVERIES, Inbox
 from planloom.sources.warehouse import Warehouse
 
-# For state that grows with the data: keep it on the executors' disks instead of their heaps.
-LARGE_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
-# For state that the calendar bounds: every state partition costs a checkpoint file per batch.
-SMALL_STATE = {"spark.sql.shuffle.partitions": "2"}
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def start_stream(
@@ -32,13 +24,14 @@ def start_stream(
     apply: Callable[[Warehouse, DataFrame, str], object],
     interval: str | None = None,
     mode: str = "append",
-    settings: Mapping[str, str] | None = None,
+    small_state: bool = False,
 ) -> StreamingQuery:
     """Call ``apply`` with the warehouse, each batch, and a step name to write under.
 
     The checkpoint lies in the warehouse under ``name``. A batch that is run again after a failure
     gets the same step, so each table takes it exactly once. With an ``interval``, such as
     ``"1 minute"``, the query runs until it is stopped; without, it stops when it has caught up.
+    ``small_state`` says that the calendar, not the data, bounds the state of the stream.
     """
     spark = warehouse.spark
 
@@ -54,7 +47,7 @@ def start_stream(
         .foreachBatch(on_batch)
     )
     # A query keeps the settings that were in force when it started.
-    with temporary_settings(spark, settings or {}):
+    with temporary_settings(spark, _state_settings(spark, small_state)):
         return writer.start()
 
 
@@ -74,3 +67,15 @@ def replay(
         for inbox in inboxes:
             inbox.deliver(number)
         start(warehouse, *(inbox.stream for inbox in inboxes)).awaitTermination()
+
+
+def _state_settings(spark: SparkSession, small_state: bool) -> dict[str, str]:
+    """Growing state goes to the executors' disks. Each of its partitions costs a file per batch."""
+    if small_state:
+        return {_PARTITIONS: "2"}
+    cores = spark.sparkContext.defaultParallelism
+    return {
+        _PARTITIONS: spark.conf.get(_PARTITIONS, None) or str(cores),
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }

@@ -23,7 +23,7 @@ def linked_groups(pairs) -> list[tuple]:
 
 
 def upstream_summary(nodes) -> list[tuple]:
-    """Each node's direct and total dependencies, greatest distance, and whether it is on a cycle."""
+    """Each node's direct and total dependencies, greatest distance, and cycle flag."""
     direct = {
         node: {other for other, _, offers in nodes if other != node and set(needs) & set(offers)}
         for node, needs, _ in nodes

@@ -15,11 +15,8 @@ from tests.support import write_tables
 @pytest.fixture(scope="session")
 def spark():
     settings = {
-        "spark.driver.memory": "2g",
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
-        "spark.sql.ui.explainMode": "simple",
-        "spark.sql.ui.retainedExecutions": "10",
         # A zone with daylight saving time, to show that wall times are never shifted.
         "spark.sql.session.timeZone": "Europe/Berlin",
     }

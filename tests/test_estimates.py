@@ -11,7 +11,14 @@ import pytest
 from planloom.history.spells import approx_status_durations
 from planloom.models import approval, suggestions
 from planloom.progress.slices import approx_distinct_disciplines
-from planloom.schemas import EVALUATION_TOOLS, SU_WP, UP_DESCRIPTION, WORK_PROGRAMS, WP_DETAIL, WP_MARKUP
+from planloom.schemas import (
+    EVALUATION_TOOLS,
+    SU_WP,
+    UP_DESCRIPTION,
+    WORK_PROGRAMS,
+    WP_DETAIL,
+    WP_MARKUP,
+)
 from planloom.sources.inputs import read_inputs
 from planloom.sql_forms import sql_form
 from tests.support import by_sql, connect, day, frame, rows_of, write_tables

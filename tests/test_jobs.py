@@ -61,12 +61,12 @@ def expected_snapshots(data_dir: str, aggregates: str) -> list[tuple]:
     """Aggregates of the discipline mart, built in SQL after each night's plans, by stamp."""
     nights = by_sql(data_dir, "answered_nights")
     rows = []
-    for run_date in sorted(run_date for run_date, endpoint in nights if endpoint == "plans"):
-        landed = f"SELECT response_id FROM api_pages WHERE run_date <= '{run_date}'"
+    for on in sorted(run_date for run_date, endpoint in nights if endpoint == "plans"):
+        landed = f"response_id IN (SELECT response_id FROM api_pages WHERE run_date <= '{on}')"
         with connect(data_dir) as connection:
-            enlarge(connection, {"work_programs": "load_plan_versions"}, f"response_id IN ({landed})")
+            enlarge(connection, {"work_programs": "load_plan_versions"}, landed)
             query = f"SELECT {aggregates} FROM ({sql_form('mart_wp_statuses')}) GROUP BY ALL"
-            stamp = datetime.combine(run_date, time(4))
+            stamp = datetime.combine(on, time(4))
             rows += [(stamp, *row) for row in connection.sql(query).fetchall()]
     return rows
 

@@ -94,7 +94,8 @@ def test_compaction_can_be_repeated_and_keeps_contents_known(spark, warehouse):
     assert rows_of(warehouse.read(units.COMPACTED_ROWS)) == [(*row, day(2), day(1), 4, 3)]
 
     listing = [document(1, "units", 15, [{"id": 1, "work_programs": [{"id": 1}]}])]
-    assert not units.append_unseen_rows(warehouse, frame(spark, API_DOCUMENTS, listing)).rows_written
+    commit = units.append_unseen_rows(warehouse, frame(spark, API_DOCUMENTS, listing))
+    assert commit.rows_written == 0
 
 
 def test_compaction_that_loses_rows_is_not_published(warehouse, monkeypatch):

@@ -125,10 +125,11 @@ def test_null_keys_match_nothing_and_hide_nothing(spark):
     assert (None, 12) in rows_of(joins.skew_join(left, right, ["k"], nulls_match=True))
 
 
-def test_a_blocked_join_shares_one_key_between_tasks(spark):
+@pytest.mark.parametrize("size", ["n", None])
+def test_a_blocked_join_shares_one_key_between_tasks(spark, size):
     left = frame(spark, "k INT, n INT, a INT", [(1, 200, a) for a in range(5)])
     right = frame(spark, "k INT, n INT, b INT", [(1, 200, b) for b in range(200)])
-    joined = joins.blocked_join(left, right, ["k"], "n", block=10)
+    joined = joins.blocked_join(left, right, ["k"], size, block=10)
     assert rows_of(joined, "a", "b") == [(a, b) for a in range(5) for b in range(200)]
     assert len(set(rows_of(joined, "spark_partition_id()"))) > 1
 
@@ -187,8 +188,8 @@ def test_upstream_summary_does_not_depend_on_what_counts_as_a_hub(spark, rng, hu
 @pytest.mark.parametrize("threshold, min_shared", [(Fraction(4, 5), 5), (Fraction(1, 2), 1)])
 def test_similar_sets_finds_every_pair(spark, rng, threshold, min_shared):
     templates = [{0, 1, *rng.sample(range(80), rng.randrange(20))} for _ in range(12)]
-    sets = [rng.choice(templates) ^ set(rng.sample(range(80), rng.randrange(4))) for _ in range(250)]
-    sets += [set(), set()]
+    changes = [set(rng.sample(range(80), rng.randrange(4))) for _ in range(250)]
+    sets = [rng.choice(templates) ^ change for change in changes] + [set(), set()]
     rows = frame(spark, "id BIGINT, items ARRAY<BIGINT>", enumerate(map(sorted, sets)))
     expected = [
         (i, j, len(a & b), len(a & b) / len(a | b))

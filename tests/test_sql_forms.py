@@ -46,5 +46,5 @@ def test_query_equals_its_sql(spark, data_dir, query):
         assert result.columns == expected.columns
         found, wanted = result.collect(), expected.fetchall()
     if query.__name__ in RESPELLING_LOADS:
-        found, wanted = ([tuple(map(one_spelling, row)) for row in rows] for rows in (found, wanted))
+        found, wanted = ([map(one_spelling, row) for row in rows] for rows in (found, wanted))
     assert_same_rows(found, wanted)

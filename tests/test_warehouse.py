@@ -99,6 +99,16 @@ def test_a_backfill_runs_only_while_rows_lack_the_column(warehouse, table, items
     assert rows_of(wider.read()) == [(1, "a", "A"), (2, "b", "B")]
 
 
+def test_only_superseded_folders_are_offered_for_deletion(table, items):
+    assert table.unused_folders() == []
+    superseded = table.replace(items((1, "a")))
+    table.replace(items((1, "b")))
+    table.upsert(items((2, "c")))
+    (unused,) = table.unused_folders()
+    assert unused.endswith(superseded.written)
+    assert table.unused_folders(keep_versions=3) == []
+
+
 def test_a_copy_leaves_its_source_alone(spark, table, items, tmp_path):
     source = str(tmp_path / "source")
     items((1, "a")).write.parquet(source)
