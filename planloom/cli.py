@@ -153,8 +153,8 @@ OPTIONS = {
     "grain": {"choices": list(charts.GRAINS), "help": "by default all"},
 }
 
-# How many rows of a result are printed.
-SHOWN_ROWS = 1000
+# At most this many rows of a chart are shown: what a spreadsheet holds below its header.
+SHOWN_ROWS = 1_048_575
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

@@ -36,15 +36,19 @@ _STRICT_OPTIONS = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
     " 'columnNameOfCorruptRecord', 'unparsed')"
 )
-_CONTENT = "IF(doc.closed AND size(doc.value) = 1, doc.value[0], NULL)"
+_CONTENT = "IF(_doc.closed AND size(_doc.value) = 1, _doc.value[0], NULL)"
 
 # A number that a variant would respell travels through it as a string behind this tag. U+FDD0 is
 # a noncharacter, which Unicode reserves for such use inside a program.
 _NUMBER_TAG = chr(0xFDD0) + "number:"
 
+# Fractions, exponents and very long integers are fragile. Skipping whole tokens from the last match
+# finds them outside strings only.
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?"
 _SAFE_TOKEN = r'"(?:[^"\\]++|\\.)*+"|[^"\d-]++|-?\d{1,38}+(?![\d.eE])'
 _NEXT_FRAGILE_NUMBER = rf"\G((?:{_SAFE_TOKEN})*+)({_NUMBER})(?=\s*+[,\]}}])"
+
+# How ``from_json`` ends a number that it has taken for a double.
 _RESPELLED_NUMBER = r"\.\d++(?:E-?\d++)?(?:[,\]}]|\z)"
 
 # A scalar that both of Spark's JSON writers spell alike.
@@ -58,14 +62,14 @@ def list_of(key: str, *fields: str) -> Shape:
 
 def read_fields(text: str, shape: Shape) -> str:
     """Read ``text`` into arrays and structs of the given shape."""
-    doubts = ["doc.unparsed IS NOT NULL", *_doubts("get(doc.value, 0)", shape)]
+    doubts = ["_doc.unparsed IS NOT NULL", *_doubts("get(_doc.value, 0)", shape)]
     if _keeps_json(shape):
         # A string that holds JSON would look like the nested value itself.
         doubts.append(f"""contains({text}, '"[') OR contains({text}, '"{{')""")
         retry = let("v", _through_variant(text, shape, _NUMBER_TAG), _spelled("v", shape))
     else:
         retry = _through_variant(text, shape, tag="")
-    return let("doc", _from_json(text, shape), f"IF({' OR '.join(doubts)}, {retry}, {_CONTENT})")
+    return let("_doc", _from_json(text, shape), f"IF({' OR '.join(doubts)}, {retry}, {_CONTENT})")
 
 
 def is_valid(text: str) -> str:
@@ -87,11 +91,11 @@ def canonical(text: str, usual: Shape, is_leaf: bool = False) -> str:
     """
     compact = text
     if not is_leaf:
-        whole = let("doc", _from_json(text, Leaf.JSON), _CONTENT)
+        whole = let("_doc", _from_json(text, Leaf.JSON), _CONTENT)
         compact = f"IF({_is_nested(text)}, {whole}, NULL)"
-    with_sorted_keys = _spell(_through_variant(text, Leaf.VARIANT, _NUMBER_TAG))
-    is_usual = f"json RLIKE r'^{_pattern(usual)}\\z'"
-    return let("json", compact, f"IF({is_usual}, json, {_in_usual_order(with_sorted_keys, usual)})")
+    any_layout = _in_usual_order(_spell(_through_variant(text, Leaf.VARIANT, _NUMBER_TAG)), usual)
+    is_usual = f"_json RLIKE r'^{_pattern(usual)}\\z'"
+    return let("_json", compact, f"IF({is_usual}, _json, {any_layout})")
 
 
 def _envelope(text: str) -> str:
@@ -110,7 +114,7 @@ def _through_variant(text: str, shape: Shape, tag: str | None = None) -> str:
     if tag is not None:
         envelope = f"""regexp_replace({envelope}, r'{_NEXT_FRAGILE_NUMBER}', '$1"{tag}$2"')"""
     schema = f"STRUCT<value: ARRAY<{_sql_type(shape, 'VARIANT')}>, closed: BOOLEAN>"
-    return let("doc", f"try_cast(try_parse_json({envelope}) AS {schema})", _CONTENT)
+    return let("_doc", f"try_cast(try_parse_json({envelope}) AS {schema})", _CONTENT)
 
 
 def _sql_type(shape: Shape, json_type: str) -> str:

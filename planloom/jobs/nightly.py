@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import astuple, dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,6 +23,7 @@ from planloom.schemas import (
     WORK_PROGRAMS,
     TableSpec,
 )
+from planloom.session import run_together
 from planloom.sources.inputs import report_frame
 from planloom.sources.responses import (
     PLANS,
@@ -104,17 +106,20 @@ def _run_night(
     endpoints = union_all(*(rows.select("endpoint") for rows in responses)).distinct()
     answered = {row.endpoint for row in endpoints.collect()}
 
-    reports = []
+    written, counts = [], []
     for load, rows in zip(loads, responses):
         table = warehouse.table(load.target)
         before = after = table.commit_before(step)
-        written = 0
         if load.endpoint.name in answered:
             after = load.run(warehouse, rows, step)
-            written = after.rows_written
-        counts = table.count(before), table.count(after)
-        reports.append(LoadReport(night, load.target.name, written, *counts))
-    return reports
+        written.append(0 if after is before else after.rows_written)
+        counts += [partial(table.count, before), partial(table.count, after)]
+
+    sizes = run_together(warehouse.spark, *counts)
+    return [
+        LoadReport(night, load.target.name, *figures)
+        for load, *figures in zip(loads, written, sizes[::2], sizes[1::2])
+    ]
 
 
 def _run_all_nights(

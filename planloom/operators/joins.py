@@ -22,16 +22,19 @@ def skew_join(
     """An inner, left, semi or anti equi-join whose hot keys adaptive execution can split.
 
     Spark splits a skewed partition only if both sides come straight from a shuffle. A side that
-    was just aggregated by the join key does not, and that is the usual side to look values up in.
-    Null-safe equality hashes differently, so both sides get a shuffle of their own; a side that
-    turns out to be small is still broadcast. Null keys match nothing unless ``nulls_match``.
+    was just aggregated or joined by the key does not, and that is the usual side to look values up
+    in. So the keys are compared in a form that no earlier partitioning satisfies. A side that turns
+    out to be small is still broadcast. Null keys match nothing unless ``nulls_match``.
     """
-    aliases = {name: f"_right_{name}" for name in on}
     if not nulls_match:
         right = right.where(" AND ".join(f"{name} IS NOT NULL" for name in on))
-    condition = " AND ".join(f"{name} <=> {alias}" for name, alias in aliases.items())
-    joined = left.join(right.withColumnsRenamed(aliases), F.expr(condition), how)
-    return joined.drop(*aliases.values())
+    copies = {name: f"_right_{name}" for name in on}
+    right = right.selectExpr(
+        *(f"greatest({name}, {name}) AS {copy}" for name, copy in copies.items()),
+        f"* EXCEPT ({', '.join(on)})",
+    )
+    condition = " AND ".join(f"{name} <=> {copy}" for name, copy in copies.items())
+    return left.join(right, F.expr(condition), how).drop(*copies.values())
 
 
 def having_key(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:

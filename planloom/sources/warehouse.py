@@ -67,7 +67,7 @@ class Table:
     """A stored table. Every write returns its commit, or the earlier one if the step was done.
 
     Rows are matched to the declared columns by name: others are dropped and missing ones are null.
-    A ``check`` gets the rows that the table is about to have, and stops the switch by raising.
+    A ``check`` gets the written rows as read back, and stops the switch by raising.
     """
 
     def __init__(self, spark: SparkSession, files: Folder, spec: TableSpec):
@@ -195,7 +195,7 @@ class Table:
         return [self._locate(folder) for folder in folders if folder not in used]
 
     def require_unique(self, rows: DataFrame) -> None:
-        """A ``check`` that the table's key stays unique."""
+        """A ``check`` that the key stays unique. Only written keys can break that."""
         require_unique(rows, self.spec.key)
 
     def _rows(self, commit: Commit, columns: Mapping[str, str]) -> DataFrame:
@@ -251,7 +251,7 @@ class Table:
         self, commit: Commit, step: str | None = None, check: Check | None = None
     ) -> Commit:
         if check:
-            check(self.read(commit))
+            check(self.written_by(commit))
         if self._version(commit.version):
             raise RuntimeError(f"{self._home} was changed by another writer")
         name = ".".join(filter(None, [f"{commit.version:010d}", step, "json"]))

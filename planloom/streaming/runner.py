@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Mapping
 from functools import partial
 
@@ -16,6 +17,9 @@ from planloom.sources.warehouse import Warehouse
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
+# A query keeps the session's settings of the moment it starts, so queries start one at a time.
+_STARTING = threading.Lock()
+
 
 def start_stream(
     stream: DataFrame,
@@ -46,8 +50,7 @@ def start_stream(
         .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         .foreachBatch(on_batch)
     )
-    # A query keeps the settings that were in force when it started.
-    with temporary_settings(spark, _state_settings(spark, small_state)):
+    with _STARTING, temporary_settings(spark, _state_settings(spark, small_state)):
         return writer.start()
 
 

@@ -102,6 +102,16 @@ def test_canonical_text_ignores_spelling_and_nothing_else(spark):
     assert len(set(canonical.values())) == len(set(map(meaning, texts)))
 
 
+def test_very_long_lists_and_strings_are_read_whole(spark):
+    usual = [{"id": n, "title": '"\n' * (200_000 if n == 7 else 1)} for n in range(50_000)]
+    shape = list_of("id", "title")
+    for value in (usual, [*usual, 1.5]):
+        text = json.dumps(value)
+        rows = frame(spark, "t STRING", [(text,)])
+        found = rows.selectExpr(json_text.list_length("t"), json_text.canonical("t", shape)).first()
+        assert found[0] == len(value) and json.loads(found[1]) == value
+
+
 def test_integers_are_ascii_digits_that_fit(spark):
     rejected = ["", "1.0", "1e3", "\t1", "1\n", "１", "1 2", "+", "0x1", "1L", str(2**63)]
     accepted = {"7": 7, " -7 ": -7, "+007": 7, str(2**63 - 1): 2**63 - 1}

@@ -42,6 +42,12 @@ def test_a_hot_key_is_split_when_joined_with_an_aggregate(skewed, how):
     assert "skew=true" in executed_plan(skew_join(skewed, skewed.groupBy("k").count(), ["k"], how))
 
 
+def test_a_hot_key_is_split_when_joined_with_the_result_of_another_join(skewed):
+    counts = skewed.groupBy("k").count()
+    lookup = skew_join(counts, counts.toDF("k", "again"), ["k"], "left")
+    assert "skew=true" in executed_plan(skew_join(skewed, lookup, ["k"], "left"))
+
+
 def test_a_hot_key_on_the_right_of_a_left_join_is_split(skewed):
     assert "skew=true" in executed_plan(fan_out_join(skewed.groupBy("k").count(), skewed, ["k"]))
 

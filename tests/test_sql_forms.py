@@ -6,10 +6,12 @@ import importlib
 import inspect
 import json
 import pkgutil
+from functools import partial
 
 import pytest
 
 import planloom
+from planloom.session import run_together
 from planloom.sql_forms import has_sql_form, sql_form
 from tests.support import assert_same_rows, connect
 
@@ -38,8 +40,7 @@ def queries_with_sql():
                 yield pytest.param(function, id=name)
 
 
-@pytest.mark.parametrize("query", list(queries_with_sql()))
-def test_query_equals_its_sql(spark, data_dir, query):
+def compare_with_sql(spark, query, data_dir: str) -> None:
     result = query(spark, data_dir)
     with connect(data_dir) as connection:
         expected = connection.sql(sql_form(query.__name__))
@@ -48,3 +49,9 @@ def test_query_equals_its_sql(spark, data_dir, query):
     if query.__name__ in RESPELLING_LOADS:
         found, wanted = ([map(one_spelling, row) for row in rows] for rows in (found, wanted))
     assert_same_rows(found, wanted)
+
+
+@pytest.mark.parametrize("query", list(queries_with_sql()))
+def test_query_equals_its_sql(spark, given_tables, odd_tables, query):
+    compare = partial(compare_with_sql, spark, query)
+    run_together(spark, lambda: compare(given_tables), lambda: compare(odd_tables))
