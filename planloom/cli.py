@@ -38,15 +38,19 @@ from planloom.staging.intake import night_step
 def init(warehouse: Warehouse, source: str) -> None:
     """Start the staging tables and the merged dimensions from those in an input folder."""
     files = Folder(warehouse.spark, source)
-    specs = (*STAGING_TABLES, EDITORS, UNITS)
-    warehouse.start_from(source, *(spec for spec in specs if files.exists(input_name(spec))))
+    found = [spec for spec in (*STAGING_TABLES, EDITORS, UNITS) if files.exists(input_name(spec))]
+    if not found:
+        raise SystemExit(f"no tables in {source}")
+    warehouse.start_from(source, *found)
 
 
 def land(warehouse: Warehouse, source: str, night: date) -> None:
     """Add one night's responses from an input folder to the landing tables."""
     for spec in (API_PAGES, API_DOCUMENTS):
         responses = on_night(read_input(warehouse.spark, source, spec), night)
-        warehouse.table(spec).append(responses, night_step(night))
+        # A night that has not arrived yet must not be recorded as landed.
+        if not responses.isEmpty():
+            warehouse.table(spec).append(responses, night_step(night))
 
 
 def load_sources(warehouse: Warehouse, night: date) -> DataFrame:

@@ -66,7 +66,8 @@ def read_fields(text: str, shape: Shape) -> str:
     if _keeps_json(shape):
         # A string that holds JSON would look like the nested value itself.
         doubts.append(f"""contains({text}, '"[') OR contains({text}, '"{{')""")
-        retry = let("v", _through_variant(text, shape, _NUMBER_TAG), _spelled("v", shape))
+        tagged = _through_variant(text, shape, _NUMBER_TAG)
+        retry = let("_tagged", tagged, _spelled("_tagged", shape))
     else:
         retry = _through_variant(text, shape, tag="")
     return let("_doc", _from_json(text, shape), f"IF({' OR '.join(doubts)}, {retry}, {_CONTENT})")
@@ -131,7 +132,9 @@ def _is_nested(text: str) -> str:
 
 
 def _keeps_json(shape: Shape) -> bool:
-    return _sql_type(shape, "STRING") != _sql_type(shape, "VARIANT")
+    if isinstance(shape, Leaf):
+        return shape is Leaf.JSON
+    return any(map(_keeps_json, shape.values() if isinstance(shape, dict) else shape))
 
 
 def _doubts(value: str, shape: Shape) -> list[str]:

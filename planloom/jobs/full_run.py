@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 from functools import partial
 
@@ -24,13 +25,15 @@ from planloom.schemas import (
     UP_DESCRIPTION,
     UP_DETAIL,
     WORK_PROGRAMS,
+    TableSpec,
 )
 from planloom.session import run_together
 from planloom.sources.inputs import DEFAULT_RUN_TS
 from planloom.sources.responses import PLAN_DETAILS, PLANS, UNIT_LISTINGS
 from planloom.sources.warehouse import Warehouse
-from planloom.staging import plan_details, plans, units
+from planloom.staging import plans, units
 from planloom.staging.intake import load_by_night
+from planloom.staging.plan_details import insert_absent
 
 INPUTS = (
     API_PAGES,
@@ -63,12 +66,16 @@ def load_staging(warehouse: Warehouse) -> None:
     pages, documents = warehouse.read(API_PAGES), warehouse.read(API_DOCUMENTS)
     # Details were requested for the plans known before these pages arrived.
     worklist = plans_to_fetch(warehouse.read(WORK_PROGRAMS))
-    loads = [
-        (PLANS.of(pages), partial(plans.append_unseen, warehouse)),
-        (UNIT_LISTINGS.of(documents), partial(units.append_changed_units, warehouse)),
-        (PLAN_DETAILS.of(documents), partial(plan_details.insert_absent, warehouse, worklist)),
-    ]
-    run_together(warehouse.spark, *(partial(load_by_night, *load) for load in loads))
+
+    def catch_up(spec: TableSpec, responses: DataFrame, load: Callable, *given: DataFrame) -> None:
+        load_by_night(warehouse.table(spec), responses, partial(load, warehouse, *given))
+
+    run_together(
+        warehouse.spark,
+        lambda: catch_up(WORK_PROGRAMS, PLANS.of(pages), plans.append_unseen),
+        lambda: catch_up(SU_WP, UNIT_LISTINGS.of(documents), units.append_changed_units),
+        lambda: catch_up(UP_DETAIL, PLAN_DETAILS.of(documents), insert_absent, worklist),
+    )
 
 
 def warehouse_full_run(

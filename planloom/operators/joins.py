@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from planloom.session import full_width
+
 COPIES_PER_BLOCK = 10_000
 PARTNERS_PER_BLOCK = 500
 
@@ -74,12 +76,12 @@ def blocked_join(
         crowded = right.groupBy(*on).agg(F.expr("count(*) AS _size")).where(f"_size > {block}")
         left, right = (skew_join(side, crowded, on, "left") for side in (left, right))
         return blocked_join(left, right, on, "_size", block).drop("_size")
-    cores = left.sparkSession.sparkContext.defaultParallelism
+    width = full_width(left.sparkSession)
     n_blocks = f"coalesce(ceil({size} / {block}), 1)"
     key = [*on, "_block"]
     left = left.selectExpr("*", f"explode(sequence(0L, {n_blocks} - 1)) AS _block")
     right = right.selectExpr(f"* EXCEPT ({size})", f"pmod(xxhash64(*), {n_blocks}) AS _block")
-    return left.repartition(cores, *key).join(right.repartition(cores, *key), key).drop("_block")
+    return left.repartition(width, *key).join(right.repartition(width, *key), key).drop("_block")
 
 
 def union_all(*frames: DataFrame) -> DataFrame:
@@ -92,7 +94,7 @@ def repeat_rows(rows: DataFrame, times: str, block: int = COPIES_PER_BLOCK) -> D
 
     Copies are dealt to the tasks in blocks, so one row with a huge count is shared by all.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
+    width = full_width(rows.sparkSession)
     blocks = rows.selectExpr("*", f"explode(sequence(1L, {times}, {block}L)) AS _first")
     copies = f"explode(sequence(_first, least(_first + {block - 1}, {times}))) AS copy_no"
-    return blocks.repartition(cores, *blocks.columns).selectExpr("*", copies).drop("_first")
+    return blocks.repartition(width, *blocks.columns).selectExpr("*", copies).drop("_first")

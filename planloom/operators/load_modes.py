@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from planloom.functions.expressions import named, struct
-from planloom.operators.joins import lacking_key, skew_join, union_all
+from planloom.operators.joins import having_key, lacking_key, skew_join, union_all
 from planloom.operators.picks import first_per_key, last_per_key
 from planloom.operators.timelines import run_starts
 
@@ -69,7 +69,8 @@ def later_than_stored(
 
     Upserting these makes the last row win in whatever order batches come.
     """
-    return _beating(last_per_key(incoming, key, order), stored, key, order, "max", ">")
+    rivals = having_key(stored, incoming, key)
+    return _beating(last_per_key(incoming, key, order), rivals, key, order, "max", ">")
 
 
 def earlier_than_stored(
@@ -79,7 +80,8 @@ def earlier_than_stored(
 
     Upserting these makes the first row win in whatever order batches come.
     """
-    return _beating(first_per_key(incoming, key, order), stored, key, order, "min", "<")
+    rivals = having_key(stored, incoming, key)
+    return _beating(first_per_key(incoming, key, order), rivals, key, order, "min", "<")
 
 
 def with_action(
@@ -94,13 +96,13 @@ def with_action(
 
 def _beating(
     winners: DataFrame,
-    stored: DataFrame,
+    rivals: DataFrame,
     key: Sequence[str],
     order: Sequence[str],
     extreme: str,
     beats: str,
 ) -> DataFrame:
-    best = stored.groupBy(*key).agg(*named(_best=f"{extreme}({struct(order)})"))
+    best = rivals.groupBy(*key).agg(*named(_best=f"{extreme}({struct(order)})"))
     return (
         winners.join(best, list(key), "left")
         .where(f"_best IS NULL OR {struct(order)} {beats} _best")

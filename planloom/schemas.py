@@ -16,7 +16,8 @@ class TableSpec:
 
     ``key`` names the columns by which an upsert replaces rows, and ``unique`` says that a key has
     one row at most. ``max_lengths`` are the bounds that consumers put on text columns: longer
-    values are stored whole and reported.
+    values are stored whole and reported. ``rebalance`` is for tables that get a few rows from each
+    task of a large job, and would otherwise get a tiny file from each.
     """
 
     layer: str
@@ -26,6 +27,7 @@ class TableSpec:
     unique: bool = False
     max_lengths: Mapping[str, int] = field(default_factory=dict)
     partition_by: tuple[str, ...] = ()
+    rebalance: bool = False
 
     def with_columns(self, **columns: str) -> TableSpec:
         """The same table with further columns."""
@@ -312,4 +314,4 @@ def quarantine_of(job: str) -> TableSpec:
     within it, and ``raw`` the offending text.
     """
     columns = {"source": "STRING", "source_id": "BIGINT", **strings("location", "reason", "raw")}
-    return TableSpec("quarantine", job, columns)
+    return TableSpec("quarantine", job, columns, rebalance=True)

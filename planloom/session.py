@@ -12,6 +12,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # Settings that the jobs rely on. Both can be changed in a running session.
 REQUIRED_SETTINGS = {
     # Of a repeated JSON field name the last counts; by default the document would be malformed.
@@ -71,7 +73,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="planloom-"))
         folder = context.getCheckpointDir()
@@ -83,6 +85,18 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/planloom/{purpose}-{uuid.uuid4().hex}"
 
 
+def full_width(spark: SparkSession) -> int:
+    """How many partitions to give work that its input's size says nothing about.
+
+    A cluster's cores may not all have been allocated yet, so there the shuffle setting counts even
+    if nobody has changed it.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if _is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        return cores
+    return max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once, so that one fills the slots another leaves idle.
 
@@ -98,3 +112,7 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(run), action) for action in actions]
     return [future.result() for future in futures]
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -47,6 +47,7 @@ class Nested:
     usual: Shape
 
 
+# The usual layouts fix the canonical key order, so changing one invalidates stored digests.
 ENTRY_LIST = Nested(list_of("ap_isu_id", "title"))
 DISCIPLINE_LIST = Nested(list_of("id", *DISCIPLINE_ATTRIBUTES))
 INTAKE_LIST = Nested(list_of("year", "qualification"))

@@ -33,6 +33,9 @@ from planloom.sources.inputs import input_name, report_frame
 # Upserts are kept beside the table and applied on reading. This many are folded into it.
 MAX_PATCHES = 16
 
+# Every append adds a folder for readers to list. This many are rewritten as one.
+MAX_FOLDERS = 512
+
 _PATCH_COLUMNS = {"_cleared": "BOOLEAN", "_version": "BIGINT"}
 
 Check = Callable[[DataFrame], None]
@@ -123,7 +126,7 @@ class Table:
         if done := self.finished(step):
             return done
         head = self.head()
-        if head.patches:
+        if head.patches or len(head.folders) >= MAX_FOLDERS:
             head = self.compact()
         commit = self._write(head, rows, self.spec.columns)
         return self._publish(_with_folder(commit), step)
@@ -234,8 +237,11 @@ class Table:
             f"CAST({name if name in given else 'NULL'} AS {sql_type}) AS {name}"
             for name, sql_type in {**columns, **hidden}.items()
         )
+        rows = rows.selectExpr(*typed)
+        if self.spec.rebalance:
+            rows = rows.hint("rebalance")
         observation = Observation()
-        counted = rows.selectExpr(*typed).observe(observation, *named(n="count(*)"))
+        counted = rows.observe(observation, *named(n="count(*)"))
         counted.write.parquet(self._locate(folder), partitionBy=self.spec.partition_by or None)
         earlier = head.columns if head.folders else columns
         return replace(

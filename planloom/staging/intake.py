@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import date
+from itertools import takewhile
 from typing import TypeVar
 
 from pyspark.sql import DataFrame
@@ -38,6 +39,14 @@ def night_step(night: date, job: str = "night") -> str:
     return f"{job}-{night.isoformat()}"
 
 
-def load_by_night(responses: DataFrame, load: Callable[[DataFrame, str], Commit]) -> list[Commit]:
-    """Call ``load`` with each night's responses and step, oldest first."""
-    return [load(on_night(responses, night), night_step(night)) for night in nights_of(responses)]
+def load_by_night(
+    table: Table, responses: DataFrame, load: Callable[[DataFrame, str], Commit]
+) -> list[Commit]:
+    """Call ``load`` with the responses and step of each night that ``table`` lacks, oldest first.
+
+    The last finished night is offered again too, as a failure may have cost it its quarantine.
+    """
+    nights = nights_of(responses)
+    n_finished = len(list(takewhile(table.finished, map(night_step, nights))))
+    pending = nights[max(n_finished - 1, 0) :]
+    return [load(on_night(responses, night), night_step(night)) for night in pending]

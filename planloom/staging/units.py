@@ -149,8 +149,9 @@ def load_unit_programs(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     warehouse = Warehouse.scratch(spark, data_dir, SU_WP)
     documents = UNIT_LISTINGS.of(read_input(spark, data_dir, API_DOCUMENTS))
-    commits = load_by_night(documents, partial(append_changed_units, warehouse))
-    appended = _described(warehouse.table(UNIT_ROWS).written_by(*commits))
+    table = warehouse.table(UNIT_ROWS)
+    commits = load_by_night(table, documents, partial(append_changed_units, warehouse))
+    appended = _described(table.written_by(*commits))
     return appended.select(*POSITION, "fak_id", "fak_title", "wp_list", "wp_id", "update_ts")
 
 

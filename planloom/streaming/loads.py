@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from planloom.operators.joins import having_key
 from planloom.operators.load_modes import earlier_than_stored, later_than_stored
+from planloom.operators.reuse import cached
 from planloom.quality.worklists import PLAN_ID_CUTOFF, plans_to_fetch
 from planloom.schemas import API_DOCUMENTS, API_PAGES, EVALUATION_TOOLS, UP_DETAIL, WORK_PROGRAMS
 from planloom.sources.inputs import read_input
@@ -34,8 +35,8 @@ def add_plan_versions(warehouse: Warehouse, pages: DataFrame, step: str) -> None
 
     def store(plan_records: DataFrame) -> None:
         stored = table.read().selectExpr("*", _STORED_ARRIVAL)
-        versions = plans.as_versions(plan_records)
-        table.upsert(earlier_than_stored(versions, stored, plans.CONTENT_KEY, ARRIVAL), step)
+        with cached(plans.as_versions(plan_records)) as versions:
+            table.upsert(earlier_than_stored(versions, stored, plans.CONTENT_KEY, ARRIVAL), step)
 
     take_in(pages, PLANS, warehouse.quarantine("plans"), step, store)
 

@@ -10,12 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from planloom.schemas import TableSpec
-from planloom.session import run_together, temporary_settings
+from planloom.session import SHUFFLE_PARTITIONS, full_width, run_together, temporary_settings
 from planloom.sources.replay import N_DELIVERIES, Inbox
 from planloom.sources.warehouse import Warehouse
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_PARTITIONS = "spark.sql.shuffle.partitions"
 
 # A query keeps the session's settings of the moment it starts, so queries start one at a time.
 _STARTING = threading.Lock()
@@ -75,10 +74,9 @@ def replay(
 def _state_settings(spark: SparkSession, small_state: bool) -> dict[str, str]:
     """Growing state goes to the executors' disks. Each of its partitions costs a file per batch."""
     if small_state:
-        return {_PARTITIONS: "2"}
-    cores = spark.sparkContext.defaultParallelism
+        return {SHUFFLE_PARTITIONS: "2"}
     return {
-        _PARTITIONS: spark.conf.get(_PARTITIONS, None) or str(cores),
+        SHUFFLE_PARTITIONS: str(full_width(spark)),
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }

@@ -102,6 +102,35 @@ def test_canonical_text_ignores_spelling_and_nothing_else(spark):
     assert len(set(canonical.values())) == len(set(map(meaning, texts)))
 
 
+def test_randomly_damaged_documents_read_as_in_python(spark):
+    class Number(str):
+        """A number as it was written."""
+
+    def refuse(constant: str):
+        raise ValueError(constant)
+
+    def expected(text: str) -> tuple:
+        try:
+            value = json.loads(text, parse_int=Number, parse_float=Number, parse_constant=refuse)
+        except ValueError:
+            return False, None
+        if not isinstance(value, list):
+            return True, None
+        fields = [element.get("v") if isinstance(element, dict) else None for element in value]
+        return True, [json.dumps(field) if isinstance(field, bool) else field for field in fields]
+
+    # Made-up documents, corrupted on purpose by one or two random edits.
+    rng, texts = random.Random(9), set()
+    for _ in range(4000):
+        text = rng.choice(['[{"k": [1], "v": "a\\nb"}, {"v": 120}]', '[{"v": 1.50, "w": true}, 7]'])
+        for _ in range(rng.randint(1, 2)):
+            at = rng.randrange(len(text) + 1)
+            text = text[:at] + rng.choice(["", *'[]{},:" .ev1\\']) + text[at + rng.randrange(2) :]
+        texts.add(text)
+    reading = f"({json_text.is_valid('t')}, {read_fields('t', [{'v': Leaf.TEXT}])}.v)"
+    check(spark, reading, {text: expected(text) for text in texts})
+
+
 def test_very_long_lists_and_strings_are_read_whole(spark):
     usual = [{"id": n, "title": '"\n' * (200_000 if n == 7 else 1)} for n in range(50_000)]
     shape = list_of("id", "title")

@@ -232,3 +232,10 @@ def test_a_night_from_the_command_line(warehouse, odd_tables, capsys):
     printed = capsys.readouterr().out
     assert "одобрено" in printed and "Некорректно" in printed
     assert all(versions(warehouse, (*STAGING_TABLES, *DETAIL_TABLES, *MART_TABLES)))
+
+
+def test_a_wrong_folder_or_a_night_still_to_come_leaves_no_trace(warehouse, odd_tables):
+    with pytest.raises(SystemExit, match="no tables"):
+        cli.init(warehouse, f"{odd_tables}/mistyped")
+    cli.land(warehouse, odd_tables, night(31))
+    assert versions(warehouse, (API_PAGES, API_DOCUMENTS)) == [0, 0]

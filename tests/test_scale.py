@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from types import SimpleNamespace
 
 import pytest
@@ -12,6 +13,7 @@ from planloom.marts.charts import chart_approved
 from planloom.operators.joins import fan_out_join, skew_join
 from planloom.operators.picks import top_per_key
 from planloom.operators.reuse import cached, materialise, spread
+from planloom.operators.timelines import run_starts
 from planloom.plans.contents import plan_disciplines_flat
 from planloom.plans.readiness import plan_readiness, readiness_at_intake
 from planloom.progress.over_time import progress_by_programme, progress_by_unit
@@ -22,6 +24,8 @@ from planloom.sources.inputs import read_input
 from planloom.sources.responses import PLANS, read_records, records, with_verdict
 from tests.support import executed_plan
 
+COALESCING = "spark.sql.adaptive.coalescePartitions.enabled"
+
 # Make a few thousand rows behave like a large table with a hot key.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -52,6 +56,14 @@ def test_a_hot_key_on_the_right_of_a_left_join_is_split(skewed):
     assert "skew=true" in executed_plan(fan_out_join(skewed.groupBy("k").count(), skewed, ["k"]))
 
 
+def test_the_history_of_a_hot_key_is_shared_between_tasks(skewed):
+    history = skewed.where("k = 7").selectExpr("k", "id", "id DIV 6 AS v")
+    with temporary_settings(skewed.sparkSession, {COALESCING: "false"}):
+        starts = run_starts(history, ["k"], ["id"], ["v"], ["id"], "n", stretch="id DIV 300")
+        per_task = starts.selectExpr("spark_partition_id() AS task", "n", "next_id").collect()
+    assert max(Counter(row.task for row in per_task).values()) < len(per_task) / 8
+
+
 def test_top_rows_are_cut_before_the_shuffle(skewed):
     plan = executed_plan(top_per_key(skewed, ["k"], "id", 5, "rank"))
     assert "row_number(), 5, Partial" in plan.partition("Exchange")[2]

@@ -87,6 +87,13 @@ def test_upserts_are_folded_in_before_they_pile_up(table, items, monkeypatch):
     assert rows_of(table.read()) == [(0, "4"), (1, "3")]
 
 
+def test_appends_are_merged_before_they_pile_up(table, items, monkeypatch):
+    monkeypatch.setattr("planloom.sources.warehouse.MAX_FOLDERS", 2)
+    for number in (0, 1, 2, 0):
+        assert len(table.append(items((number, "a")), f"step-{number}").folders) <= 2
+    assert rows_of(table.read()) == [(0, "a"), (1, "a"), (2, "a")]
+
+
 def test_a_backfill_runs_only_while_rows_lack_the_column(warehouse, table, items):
     wider = warehouse.table(ITEMS.with_columns(loud="STRING"))
     for row in [(1, "a"), (2, "b")]:
