@@ -119,7 +119,8 @@ def suggest(plans: DataFrame, up_description: DataFrame, n: int = N_SUGGESTIONS)
         .agg(*named(offers=f"sort_array(collect_list({offer}))"))
     )
     # A discipline scores as in its best group, so a plan's best are among each group's best.
-    best_of_group = f"slice(filter(offers, o -> NOT array_contains(wp_ids, o.wp_id)), 1, {n})"
+    lacking = f"slice(array_except(slice(offers, 1, {n} + size(wp_ids)).wp_id, wp_ids), 1, {n})"
+    best_of_group = f"transform({lacking}, i -> offers[INT(array_position(offers.wp_id, i)) - 1])"
     once_each = "filter(offers, (o, i) -> array_position(offers.wp_id, o.wp_id) = i + 1)"
     return (
         skew_join(members, offers, ["basis", "group_key"])

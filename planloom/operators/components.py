@@ -2,7 +2,8 @@
 
 The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). It
 never adds edges, and the number of passes grows with the logarithm of a chain's length. Between
-passes each task also collapses the edges it happens to hold, which saves most of the passes.
+passes each task collapses the edges it happens to hold, and nodes that hang by a single edge are
+set aside, so every pass works on a smaller graph.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 
 from planloom.functions.expressions import named
 from planloom.operators.joins import skew_join
-from planloom.operators.reuse import materialise
+from planloom.operators.reuse import materialise, materialise_with
 
 # Tasks get this module's functions with the job, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -33,9 +34,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The result has the same two columns. The least id of a component has no row of its own.
     """
     edges = _collapse(edges.where("node <> parent"))
-    while not _is_star_forest(edges):
-        edges = _collapse(_small_star(_large_star(edges)))
-    return edges
+    unsettled, seen = materialise_with(_unsettled_nodes(edges), n_nodes="count(*)")
+    if not seen["n_nodes"]:
+        return edges
+    core, leaves = (skew_join(edges, unsettled, ["node"], how) for how in ("semi", "anti"))
+    roots = connected_components(_small_star(_large_star(core)))
+    attached = skew_join(leaves, roots.toDF("parent", "root"), ["parent"], "left")
+    return materialise(roots.union(attached.selectExpr("node", "coalesce(root, parent)")))
 
 
 def linked_groups(pairs: DataFrame, member: str, link: str) -> DataFrame:
@@ -105,8 +110,8 @@ def _small_star(edges: DataFrame) -> DataFrame:
     )
 
 
-def _is_star_forest(edges: DataFrame) -> bool:
-    """Whether every node has either children or a single parent."""
-    roles = edges.selectExpr("stack(2, node, 1, parent, 0) AS (id, is_child)")
-    ties = roles.groupBy("id").agg(*named(n="sum(is_child) + 1 - min(is_child)"))
-    return ties.where("n > 1").isEmpty()
+def _unsettled_nodes(edges: DataFrame) -> DataFrame:
+    """The nodes with several parents, or with a parent and children. Stars have none."""
+    roles = edges.selectExpr("stack(2, node, 1, parent, 0) AS (node, is_child)")
+    ties = roles.groupBy("node").agg(*named(n="sum(is_child) + 1 - min(is_child)"))
+    return ties.where("n > 1").select("node")
