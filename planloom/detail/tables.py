@@ -46,6 +46,7 @@ def states(parsed_plans: DataFrame) -> DataFrame:
         status_counts(parsed_plans)
         .groupBy("state_name")
         .agg(*named(cop_state=most_frequent))
+        .coalesce(1)
         .selectExpr("row_number() OVER (ORDER BY cop_state NULLS LAST) AS id", "*")
     )
 

@@ -27,6 +27,8 @@ DEFAULT_SETTINGS = {
     # Without the web page nobody reads the plan texts that Spark renders after every stage.
     "spark.sql.ui.explainMode": "simple",
     "spark.sql.ui.retainedExecutions": "10",
+    # A night's steps generate more than the default 100 classes, and every night needs the same.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column costs more than small jobs take to run.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -64,7 +64,8 @@ def test_runs_are_found_and_numbered_across_stretches(spark, rng):
 
 def test_a_history_has_exactly_one_version_at_any_instant(spark):
     rows = [(1, day(1), "a"), (1, day(2), "a"), (1, day(3), "b"), (1, day(4), "a")]
-    history = type2_history(frame(spark, "k INT, ts TIMESTAMP_NTZ, v STRING", rows), "k", "ts", "v")
+    points = frame(spark, "k INT, ts TIMESTAMP_NTZ, v STRING", rows)
+    history = type2_history(points, ["k"], "ts", ["v"])
     found = [rows_of(as_of(history, day(n)), "v", "valid_from") for n in (0, 2.5, 3, 9)]
     assert found == [[], [("a", day(1))], [("b", day(3))], [("a", day(4))]]
 
