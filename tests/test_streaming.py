@@ -116,3 +116,20 @@ def test_time_raises_an_alert_and_a_late_row_withdraws_it(warehouse, feed):
     assert alerts_after((1, "EX", 0), (2, "WK", 30)) == []
     assert alerts_after((2, "WK", 30.5)) == [(1, day(0), day(30), None, None)]
     assert alerts_after((1, "AC", 30)) == []
+
+
+def test_with_an_interval_a_stream_keeps_running(spark, warehouse, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    stream = read_inbox(spark, str(inbox), API_PAGES)
+    query = loads.start_tool_upserts(warehouse, stream, interval="1 second")
+    try:
+        for on in (15, 16):
+            pages = frame(spark, API_PAGES, [page(on, "tools", on, [{"id": on}])])
+            pages.coalesce(1).write.mode("append").parquet(str(inbox))
+            query.processAllAvailable()
+        assert query.isActive and warehouse.table(TOOL_ROWS).count() > 0
+    finally:
+        query.stop()
+    loads.start_tool_upserts(warehouse, stream).awaitTermination()
+    assert rows_of(warehouse.read(TOOL_ROWS), "id") == [(15,), (16,)]
