@@ -33,7 +33,7 @@ def in_small_batches(rows: DataFrame) -> DataFrame:
 
 def unused_name() -> str:
     """A name for a working column that no input has."""
-    return f"_{uuid.uuid4().hex.translate(str.maketrans('0123456789', 'ghijklmnop'))}"
+    return f"_{uuid.uuid4().hex}"
 
 
 def unpack(rows: DataFrame, column: str) -> DataFrame:
@@ -80,3 +80,14 @@ def with_looked_up(rows: DataFrame, key: str, results: DataFrame, **defaults: st
     joined = skew_join(rows.withColumn(name, F.expr(key)), packed, [name], "left", nulls_match=True)
     filled = {column: F.coalesce(column, F.expr(sql)) for column, sql in defaults.items()}
     return unpack(joined.drop(name), result).withColumns(filled)
+
+
+def carrying_other_columns(
+    rows: DataFrame, used: Sequence[str], step: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Let ``step`` filter, repeat or change the ``used`` columns, and return the columns of ``rows``.
+
+    The others travel under unused names, so nothing that ``step`` adds can replace them.
+    """
+    names = [name if name in used else unused_name() for name in rows.columns]
+    return step(rows.toDF(*names)).select(*names).toDF(*rows.columns)
