@@ -4,17 +4,84 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from planloom.llm import bpe, quality_rules
-from planloom.llm.corpus import read_documents
+from planloom.llm import bpe, mixing, pivot_search, quality_rules
+from planloom.llm.corpus import in_fold, read_documents, read_embeddings, read_labels
+from planloom.llm.jaccard import near_duplicate_groups
+from planloom.llm.language_id import fit_languages, identify_languages
+from planloom.llm.quality_ranker import fit_quality, score_quality
+from planloom.llm.repeats import remove_repeats
 from planloom.llm.scratch import stored
 from planloom.llm.token_counts import count_tokens
+from planloom.llm.toxicity import fit_toxicity, score_toxicity
 from planloom.llm.vocabulary import Vocabulary, tokenizer_file
 
+# The documents that each model must not learn from, so that it can be judged on them.
+TOXICITY_HELD_OUT = in_fold(1, 3)
+LANGUAGE_HELD_OUT = in_fold(2, 4)
+QUALITY_HELD_OUT = in_fold(0, 5)
+
+REPEAT_BYTES = 400
+SHINGLE_WORDS, SIMILAR_PERCENT = 4, 85
+QUERY_EVERY, NEIGHBOURS = 50, 5
 ENCODING_VOCABULARY = "word_bpe_49k.json"
 COUNTING_VOCABULARY = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 1024
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the probability that it is toxic and its number of significant passages."""
+    docs = read_documents(spark, data_dir)
+    labels = read_labels(spark, data_dir, "toxic").where(f"NOT {TOXICITY_HELD_OUT}")
+    return score_toxicity(docs, fit_toxicity(docs, labels)).selectExpr(
+        "doc_id",
+        f"{TOXICITY_HELD_OUT} AS held_out",
+        "score",
+        "predicted",
+        "size(passages) AS n_passages",
+    )
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how much of it long repeated strings cover, and a digest of the rest."""
+    n_bytes = "coalesce(octet_length(text), 0L)"
+    return remove_repeats(read_documents(spark, data_dir), REPEAT_BYTES).selectExpr(
+        "doc_id",
+        f"{n_bytes} AS n_bytes",
+        f"{n_bytes} - length(kept_bytes) AS n_removed",
+        "BIGINT(size(removed_spans)) AS n_spans",
+        "sha2(kept_bytes, 256) AS kept_sha256",
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its number of shingles and the least id in its group of near duplicates."""
+    groups = near_duplicate_groups(read_documents(spark, data_dir), SHINGLE_WORDS, SIMILAR_PERCENT)
+    return groups.select("doc_id", "n_shingles", "component_id")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth vector, the five others with the greatest inner product."""
+    vectors = pivot_search.quantise(read_embeddings(spark, data_dir))
+    queries = vectors.where(f"vec_id % {QUERY_EVERY} = 0")
+    return pivot_search.top_k(pivot_search.build_index(vectors), queries, NEIGHBOURS)
+
+
+def mixture_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its rate and copies in a mix that flattens both sources and languages."""
+    docs = read_documents(spark, data_dir)
+    model = mixing.fit_domains(docs.selectExpr("text", "lang AS domain"))
+    likeliest = "array_max(transform(map_entries(posteriors), entry -> (entry.value, entry.key)))"
+    return mixing.plan_mixture(docs, model).selectExpr(
+        "doc_id",
+        "source",
+        f"{likeliest}.key AS domain",
+        f"{likeliest}.value AS posterior",
+        "n_tokens",
+        "rate",
+        "copies",
+    )
+
+
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its measurements, its failure bits and the standard policy's verdict."""
     return quality_rules.apply_policy(_rule_ledger(spark, data_dir)).selectExpr(
@@ -36,7 +103,9 @@ def rule_ablations(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_rules.ablations(_rule_ledger(spark, data_dir))
 
 
-def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def bpe_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Per document, its number of tokens and digests of its ids and of their decoded text."""
     vocabulary = Vocabulary(tokenizer_file(ENCODING_VOCABULARY, tokenizer_dir))
     return bpe.round_trip(read_documents(spark, data_dir), vocabulary).selectExpr(
@@ -58,6 +127,29 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     )
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its likeliest language, how sure that is, and whether it fits none well."""
+    docs = read_documents(spark, data_dir)
+    model = fit_languages(docs.where(f"NOT {LANGUAGE_HELD_OUT}"))
+    return identify_languages(docs, model).selectExpr(
+        "doc_id",
+        f"{LANGUAGE_HELD_OUT} AS held_out",
+        "lang_pred",
+        "score",
+        "cross_entropy",
+        "rejected",
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its learnt quality score and whether it is above the cut."""
+    docs = read_documents(spark, data_dir)
+    labels = read_labels(spark, data_dir, "quality").where(f"NOT {QUALITY_HELD_OUT}")
+    return score_quality(docs, fit_quality(docs, labels)).selectExpr(
+        "doc_id", f"{QUALITY_HELD_OUT} AS held_out", "score", "predicted", "strength"
+    )
+
+
 def _rule_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_documents(spark, data_dir).select("doc_id", "text")
     return stored(quality_rules.build_ledger(docs))
