@@ -27,8 +27,9 @@ MAX_EXAMPLES = 20_000
 MAX_PAIRS = 100_000
 THRESHOLD = 0.3
 
-# The penalty on the weights of standardised features, per document in the pairs.
-RIDGE = 0.3
+# The penalty on the weights of standardised features. It is high, because one wrong label spoils
+# very many pairs.
+RIDGE = 30.0
 
 # Corpus quantiles are read from a histogram of all strengths, with this many bins per unit.
 BINS_PER_UNIT = 64
