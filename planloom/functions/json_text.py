@@ -14,6 +14,7 @@ those that this pass cannot vouch for are parsed again as a variant, which is se
 
 from __future__ import annotations
 
+import secrets
 from enum import Enum
 
 from planloom.functions.expressions import let
@@ -36,16 +37,22 @@ _STRICT_OPTIONS = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
     " 'columnNameOfCorruptRecord', 'unparsed')"
 )
-_CONTENT = "IF(_doc.closed AND size(_doc.value) = 1, _doc.value[0], NULL)"
+
+# A document is parsed inside an envelope whose two member names it cannot know. Whatever it does to
+# close the envelope from within then loses one of them, or adds a member or an element.
+_OPENING, _CLOSING = (secrets.token_hex(8) for _ in range(2))
+_VALUES = f"_doc.members['{_OPENING}']"
+_IS_SEALED = f"size(_doc.members) = 2 AND size(_doc.members['{_CLOSING}']) = 0"
+_CONTENT = f"IF({_IS_SEALED} AND size({_VALUES}) = 1, {_VALUES}[0], NULL)"
 
 # A number that a variant would respell travels through it as a string behind this tag. U+FDD0 is
 # a noncharacter, which Unicode reserves for such use inside a program.
 _NUMBER_TAG = chr(0xFDD0) + "number:"
 
-# Fractions, exponents and very long integers are fragile. Skipping whole tokens from the last match
-# finds them outside strings only.
+# Fractions, exponents, minus zero and very long integers are fragile. Skipping whole tokens from
+# the last match finds them outside strings only.
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?"
-_SAFE_TOKEN = r'"(?:[^"\\]++|\\.)*+"|[^"\d-]++|-?\d{1,38}+(?![\d.eE])'
+_SAFE_TOKEN = r'"(?:[^"\\]++|\\.)*+"|[^"\d-]++|(?!-0)-?\d{1,38}+(?![\d.eE])'
 _NEXT_FRAGILE_NUMBER = rf"\G((?:{_SAFE_TOKEN})*+)({_NUMBER})(?=\s*+[,\]}}])"
 
 # How ``from_json`` ends a number that it has taken for a double.
@@ -62,10 +69,11 @@ def list_of(key: str, *fields: str) -> Shape:
 
 def read_fields(text: str, shape: Shape) -> str:
     """Read ``text`` into arrays and structs of the given shape."""
-    doubts = ["_doc.unparsed IS NOT NULL", *_doubts("get(_doc.value, 0)", shape)]
+    doubts = ["_doc.unparsed IS NOT NULL", *_doubts(f"get({_VALUES}, 0)", shape, text)]
     if _keeps_json(shape):
         # A string that holds JSON would look like the nested value itself.
         doubts.append(f"""contains({text}, '"[') OR contains({text}, '"{{')""")
+        doubts.append(_may_hold_minus_zero(text))
         tagged = _through_variant(text, shape, _NUMBER_TAG)
         retry = let("_tagged", tagged, _spelled("_tagged", shape))
     else:
@@ -93,19 +101,23 @@ def canonical(text: str, usual: Shape, is_leaf: bool = False) -> str:
     compact = text
     if not is_leaf:
         whole = let("_doc", _from_json(text, Leaf.JSON), _CONTENT)
-        compact = f"IF({_is_nested(text)}, {whole}, NULL)"
+        compact = f"IF({_is_nested(text)} AND NOT {_may_hold_minus_zero(text)}, {whole}, NULL)"
     any_layout = _in_usual_order(_spell(_through_variant(text, Leaf.VARIANT, _NUMBER_TAG)), usual)
     is_usual = f"_json RLIKE r'^{_pattern(usual)}\\z'"
     return let("_json", compact, f"IF({is_usual}, _json, {any_layout})")
 
 
 def _envelope(text: str) -> str:
-    """Wrap a document so that a parser only reaches ``closed`` if nothing trails the value."""
-    return f"""concat('{{"value":[', {text}, '],"closed":true}}')"""
+    """Wrap a document so that the envelope is intact only if nothing trails the value."""
+    return f"""concat('{{"members":{{"{_OPENING}":[', {text}, '],"{_CLOSING}":[]}}}}')"""
+
+
+def _may_hold_minus_zero(text: str) -> str:
+    return rf"(contains({text}, '-0') AND {text} RLIKE r'-0\s*+(?:[,\]}}]|\z)')"
 
 
 def _from_json(text: str, shape: Shape) -> str:
-    schema = f"value ARRAY<{_sql_type(shape, 'STRING')}>, closed BOOLEAN, unparsed STRING"
+    schema = f"members MAP<STRING, ARRAY<{_sql_type(shape, 'STRING')}>>, unparsed STRING"
     return f"from_json({_envelope(text)}, '{schema}', {_STRICT_OPTIONS})"
 
 
@@ -114,7 +126,7 @@ def _through_variant(text: str, shape: Shape, tag: str | None = None) -> str:
     envelope = _envelope(text)
     if tag is not None:
         envelope = f"""regexp_replace({envelope}, r'{_NEXT_FRAGILE_NUMBER}', '$1"{tag}$2"')"""
-    schema = f"STRUCT<value: ARRAY<{_sql_type(shape, 'VARIANT')}>, closed: BOOLEAN>"
+    schema = f"STRUCT<members: MAP<STRING, ARRAY<{_sql_type(shape, 'VARIANT')}>>>"
     return let("_doc", f"try_cast(try_parse_json({envelope}) AS {schema})", _CONTENT)
 
 
@@ -137,18 +149,20 @@ def _keeps_json(shape: Shape) -> bool:
     return any(map(_keeps_json, shape.values() if isinstance(shape, dict) else shape))
 
 
-def _doubts(value: str, shape: Shape) -> list[str]:
+def _doubts(value: str, shape: Shape, text: str) -> list[str]:
     """The conditions under which ``from_json`` may have changed a leaf of ``value``."""
     if isinstance(shape, list):
-        inner = _doubts("item", shape[0])
+        inner = _doubts("item", shape[0], text)
         return [f"exists({value}, item -> {' OR '.join(inner)})"] if inner else []
     if isinstance(shape, dict):
-        return [doubt for name, part in shape.items() for doubt in _doubts(f"{value}.{name}", part)]
+        fields = (_doubts(f"{value}.{name}", part, text) for name, part in shape.items())
+        return [doubt for doubts in fields for doubt in doubts]
     respelled = f"contains({value}, '.') AND {value} RLIKE r'{_RESPELLED_NUMBER}'"
     if shape is Leaf.JSON:
         return [f"NOT {_is_nested(value)}", respelled]
     # Digits and the minus sign sort before a colon, and letters after it.
-    return [f"{value} < ':' AND {respelled}"] if shape is Leaf.TEXT else []
+    changed = f"{value} < ':' AND ({respelled} OR {value} = '0' AND {_may_hold_minus_zero(text)})"
+    return [changed] if shape is Leaf.TEXT else []
 
 
 def _spelled(value: str, shape: Shape) -> str:

@@ -33,6 +33,12 @@ MALFORMED = [
     '[{"id": 1}], [{"id": 2}]',
     '[{"id": 1}][]',
     "<html></html>",
+    '[{"id":1}]],"x":[1',
+    '[{"id":1}]],"closed":true}',
+    '{"id":5}],"outcomes":[{"id":7}',
+    '1]},"members":{"x":[[{"id":1}]',
+    '[{"id":1}],"x":[]}}',
+    '[{"id":1}]],"x":[]}}',
 ]
 
 
@@ -64,7 +70,7 @@ def test_odd_elements_do_not_take_their_neighbours_along(spark):
 
 
 def test_scalars_keep_their_spelling_and_the_last_repeat_counts(spark):
-    spellings = ["1.50", "10.0", "1e3", "-2.5E-07", "true", "9" * 45]
+    spellings = ["1.50", "10.0", "1e3", "-2.5E-07", "true", "9" * 45, "-0", "0", "-0.0"]
     expected = {f'{{"a": "x, 1.0]", "v": {value}}}': value for value in spellings}
     expected |= {'{"v": 1, "v": 2}': "2", '{"v": 1.0, "v": null}': None, '{"v": "1.5}"}': "1.5}"}
     for shape in ({"v": Leaf.TEXT}, {"a": Leaf.JSON, "v": Leaf.TEXT}):
@@ -73,6 +79,7 @@ def test_scalars_keep_their_spelling_and_the_last_repeat_counts(spark):
 
 def test_nested_values_are_kept_as_the_same_json(spark):
     kept = ["[]", '"[]"', '"text"', '""', "7", '"7"', "1.50", "[1.0]", '{"a":1e3}', '["v. 1.5]"]']
+    kept += ["-0", "[-0]"]
     expected = {f'{{"v": {value}}}': value for value in kept} | {'{"v": null}': None, "{}": None}
     check(spark, f"{read_fields('t', {'v': Leaf.JSON})}.v", expected)
 
