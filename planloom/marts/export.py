@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+import uuid
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from planloom.functions.expressions import literal, named, struct
+from planloom.functions.expressions import struct
 from planloom.marts.build import scratch_marts
-from planloom.operators.joins import union_all
+from planloom.operators.constraints import ConstraintError
 from planloom.schemas import MART_TABLES, TableSpec, ddl
 from planloom.session import run_together, scratch_folder
+from planloom.sources.files import Folder
+from planloom.sources.inputs import report_frame
 from planloom.sources.warehouse import Warehouse
 
-# Quotes are doubled as in RFC 4180, white space is kept, and null differs from empty text.
+# Quotes are doubled as in RFC 4180, white space is kept, and null differs from empty text. A text
+# that is the null marker, with any number of backslashes, is written with one backslash more.
 CSV_OPTIONS = {
     "header": True,
     "escape": '"',
@@ -26,26 +31,42 @@ CSV_OPTIONS = {
 }
 
 
+def read_csv(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
+    """The rows of an exported mart."""
+    rows = spark.read.schema(ddl(spec.columns)).options(**CSV_OPTIONS).csv(path)
+    return _rewrite_texts(rows, spec, r"^\\(\\+N)\z", "$1")
+
+
 def export_csv(warehouse: Warehouse, folder: str) -> DataFrame:
-    """Write each mart to a new ``<folder>/<mart>``, and return whether it reads back the same."""
-
-    def export(spec: TableSpec) -> DataFrame:
-        path, rows = f"{folder}/{spec.name}", warehouse.read(spec)
-        rows.write.options(**CSV_OPTIONS).csv(path)
-        found = warehouse.spark.read.schema(ddl(spec.columns)).options(**CSV_OPTIONS).csv(path)
-        fingerprint = f"CAST(xxhash64(to_json({struct(spec.columns)})) AS DECIMAL(28,0))"
-        sides = union_all(
-            found.selectExpr("1 AS n", f"{fingerprint} AS fingerprint"),
-            rows.selectExpr("-1 AS n", f"-{fingerprint} AS fingerprint"),
-        )
-        figures = named(
-            mart_name=literal(spec.name),
-            n_rows="count_if(n = 1)",
-            is_identical="coalesce(sum(n) = 0 AND sum(fingerprint) = 0, true)",
+    """Write each mart to a new ``<folder>/<mart>``, and return their row counts.
+
+    A mart gets that name only once it has read back the same. Otherwise its draft stays hidden, and
+    :class:`ConstraintError` is raised.
+    """
+    spark, files = warehouse.spark, Folder(warehouse.spark, folder)
+
+    def export(spec: TableSpec) -> tuple:
+        draft, rows = f"_drafts/{uuid.uuid4().hex}", warehouse.read(spec)
+        escaped = _rewrite_texts(rows, spec, r"^(\\+N)\z", r"\\$1")
+        escaped.write.options(**CSV_OPTIONS).csv(f"{files.root}/{draft}")
+        fingerprint = f"sum(CAST(xxhash64(to_json({struct(spec.columns)})) AS DECIMAL(28,0)))"
+        stored, found = (
+            side.selectExpr("count(*)", fingerprint).first()
+            for side in (rows, read_csv(spark, f"{files.root}/{draft}", spec))
         )
-        return sides.select(*figures)
+        if found != stored:
+            raise ConstraintError(f"{spec.name} does not read back as it was written")
+        files.rename(draft, spec.name)
+        return spec.name, found[0], True
+
+    reports = run_together(spark, *(partial(export, spec) for spec in MART_TABLES))
+    columns = {"mart_name": "STRING", "n_rows": "BIGINT", "is_identical": "BOOLEAN"}
+    return report_frame(spark, columns, reports)
+
 
-    return union_all(*run_together(warehouse.spark, *(partial(export, s) for s in MART_TABLES)))
+def _rewrite_texts(rows: DataFrame, spec: TableSpec, pattern: str, replacement: str) -> DataFrame:
+    texts = (name for name, kind in spec.columns.items() if kind == "STRING")
+    return rows.withColumns({name: F.regexp_replace(name, pattern, replacement) for name in texts})
 
 
 def export_marts(spark: SparkSession, data_dir: str) -> DataFrame:
