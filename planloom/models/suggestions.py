@@ -17,15 +17,12 @@ from planloom.functions.expressions import literal, named
 from planloom.operators.joins import skew_join, union_all
 from planloom.operators.reuse import evaluate_once, materialise
 from planloom.schemas import DISCIPLINES, STUDY_FIELDS, UP_DESCRIPTION, WORK_PROGRAMS
+from planloom.session import full_width
 from planloom.sources.inputs import read_inputs
 from planloom.sources.relations import id_set, latest_plans
 
 N_SUGGESTIONS = 5
 
-# A group speaks for a discipline if at least this part of its plans teach it. However large the
-# group, it then speaks for no more than its mean plan size divided by this.
-MIN_SUPPORT = 0.1
-
 REGISTRY_GROUPS = {
     "programme": "edu_program_id",
     "field of study": "direction_id",
@@ -70,15 +67,16 @@ def peer_groups(plans: DataFrame, up_description: DataFrame) -> DataFrame:
 
 
 def group_support(members: DataFrame) -> DataFrame:
-    """The disciplines that each group speaks for: ``n_teaching`` of its ``n_peers`` teach them."""
+    """Per group and discipline: ``n_teaching`` of ``n_peers``, and the ``largest`` plan's size."""
     group = ["basis", "group_key"]
-    sizes = members.where("size(wp_ids) > 0").groupBy(*group).agg(*named(n_peers="count(*)"))
+    figures = named(n_peers="count(*)", largest="max(size(wp_ids))")
+    sizes = members.where("size(wp_ids) > 0").groupBy(*group).agg(*figures)
     taught = (
         members.selectExpr(*group, "explode(wp_ids) AS wp_id")
         .groupBy(*group, "wp_id")
         .agg(*named(n_teaching="count(*)"))
     )
-    return skew_join(taught, sizes, group).where(f"n_teaching >= {MIN_SUPPORT} * n_peers")
+    return skew_join(taught, sizes, group)
 
 
 def learn_scores(support: DataFrame) -> DataFrame:
@@ -109,12 +107,24 @@ def learn_scores(support: DataFrame) -> DataFrame:
     )
 
 
+def best_offers(scored: DataFrame, n: int) -> DataFrame:
+    """Each group's best ``n + largest`` disciplines, among which every member lacks at least ``n``.
+
+    A group is ranked in salted parts first, so no task sorts all disciplines of all plans.
+    """
+    for salt in (f", pmod(xxhash64(wp_id), {full_width(scored.sparkSession)})", ""):
+        window = f"PARTITION BY basis, group_key{salt} ORDER BY score DESC, wp_id"
+        ranked = scored.selectExpr("*", f"row_number() OVER ({window}) AS place")
+        scored = ranked.where(f"place <= {n} + largest").drop("place")
+    return scored
+
+
 def suggest(plans: DataFrame, up_description: DataFrame, n: int = N_SUGGESTIONS) -> DataFrame:
     """Each plan's ``n`` best-scored disciplines that it lacks, with the group that says so."""
     members = materialise(peer_groups(materialise(plans), up_description))
     offer = "struct(-score AS cost, wp_id, basis, n_teaching, n_peers)"
     offers = (
-        learn_scores(materialise(group_support(members)))
+        best_offers(learn_scores(materialise(group_support(members))), n)
         .groupBy("basis", "group_key")
         .agg(*named(offers=f"sort_array(collect_list({offer}))"))
     )

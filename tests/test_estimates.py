@@ -10,6 +10,7 @@ import pytest
 
 from planloom.history.spells import approx_status_durations
 from planloom.models import approval, suggestions
+from planloom.operators.reuse import materialise
 from planloom.progress.slices import approx_distinct_disciplines
 from planloom.schemas import (
     EVALUATION_TOOLS,
@@ -96,6 +97,26 @@ def test_suggestions_recover_hidden_disciplines_better_than_popularity(spark, gi
     assert hits > 0.6 * len(hidden) and hits > 2 * popular_hits
 
 
+def test_suggestions_equal_a_ranking_of_all_offers(spark, given_tables):
+    work_programs, up_description = read_inputs(spark, given_tables, WORK_PROGRAMS, UP_DESCRIPTION)
+    plans = suggestions.current_plans(work_programs)
+    members = materialise(suggestions.peer_groups(plans, up_description))
+    offers, scores = defaultdict(dict), defaultdict(dict)
+    for row in suggestions.learn_scores(suggestions.group_support(members)).collect():
+        offers[row.basis, row.group_key][row.wp_id] = row.score
+    for plan_id, wp_ids, *group in members.collect():
+        assert set(wp_ids) <= offers[*group].keys()
+        for wp_id in offers[*group].keys() - wp_ids:
+            scores[plan_id][wp_id] = max(offers[*group][wp_id], scores[plan_id].get(wp_id, 0))
+    expected = [
+        (plan_id, rank, wp_id)
+        for plan_id, best in scores.items()
+        for rank, wp_id in enumerate(sorted(best, key=lambda i: (-best[i], i))[:5], 1)
+    ]
+    found = suggestions.suggest(plans, up_description)
+    assert rows_of(found, "plan_id", "rank", "wp_id") == sorted(expected)
+
+
 def test_suggestions_are_ranked_and_new_to_the_plan(spark, odd_tables):
     taught = set(by_sql(odd_tables, "current_disciplines", "plan_id, wp_id"))
     by_plan = defaultdict(list)
