@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from planloom.functions.expressions import named
-from planloom.operators.joins import having_key, skew_join, union_all
+from planloom.operators.joins import blocked_join, having_key, skew_join, union_all
 from planloom.operators.reuse import materialise, materialise_with
 
 # A topic with more offering nodes than this is a hub. It changes the cost, never the result.
@@ -22,17 +22,20 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     """Each ``source`` and ``target`` joined by a path, with its least ``distance``.
 
     ``edges`` must be distinct. A node on a cycle is paired with itself. While the paths of the
-    greatest known length are few, each pass doubles that length; otherwise it adds one edge.
+    greatest known length are few, each pass doubles that length; otherwise it adds one edge. A
+    pass writes only the pairs that it has found.
     """
     paths, seen = materialise_with(edges.selectExpr("*", "1 AS distance"), frontier="count(*)")
-    edges, n_edges, radius = paths, seen["frontier"], 1
+    edges, found, n_edges, radius = paths, paths, seen["frontier"], 1
     while seen["frontier"]:
         is_thin = seen["frontier"] <= n_edges
-        longer = _extend(paths.where(f"distance = {radius}"), paths if is_thin else edges)
+        longer = _extend(found.where(f"distance = {radius}"), paths if is_thin else edges)
         radius += radius if is_thin else 1
-        paths, seen = materialise_with(
-            _shortest(paths, longer), frontier=f"count_if(distance = {radius})"
+        found, seen = materialise_with(
+            _shortest(longer).join(paths, ["source", "target"], "left_anti"),
+            frontier=f"count_if(distance = {radius})",
         )
+        paths = paths.union(found)
     return paths
 
 
@@ -93,9 +96,9 @@ def _through_hubs(
     behind = materialise(_shortest(_extend(between_hubs, nearby)))
 
     # Nodes that first meet the same hubs at the same distances have the same nodes behind those.
-    ways = gates.groupBy("source").agg(
-        *named(way="sort_array(collect_list(struct(target, distance)))")
-    )
+    # A way is known by two sums of hashes, so no node's hubs are ever gathered in one row.
+    sums = (f"sum(CAST(xxhash64({seed}, target, distance) AS DECIMAL(28,0)))" for seed in (1, 2))
+    ways = gates.groupBy("source").agg(*named(way=f"array({', '.join(sums)})"))
     leaders = ways.groupBy("way").agg(*named(leader="min(source)"))
     followers = materialise(skew_join(ways, leaders, ["way"]).drop("way"))
     leader_gates = having_key(gates, followers.where("source = leader"), ["source"])
@@ -136,7 +139,8 @@ def _weighted_closure(edges: DataFrame) -> DataFrame:
 
 
 def _extend(first: DataFrame, second: DataFrame) -> DataFrame:
-    return skew_join(
+    """Paths of ``first`` continued by ``second``. A node with many on both sides is split up."""
+    return blocked_join(
         first.selectExpr("source", "target AS via", "distance AS so_far"),
         second.selectExpr("source AS via", "target", "distance"),
         ["via"],
