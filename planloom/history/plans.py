@@ -30,12 +30,21 @@ def plan_history(work_programs: DataFrame) -> DataFrame:
 
     The intervals are worked out on digests, so the long texts are shuffled only once.
     """
-    points = last_per_key(work_programs, ["id", "update_ts"], PLAN_LISTS)
+    # The join implies this filter for one use of the points. Stated for both, they share a shuffle.
+    stamped = work_programs.where("id IS NOT NULL AND update_ts IS NOT NULL")
+    points = last_per_key(stamped.select(*WORK_PROGRAMS.columns), ["id", "update_ts"], PLAN_LISTS)
     digests = points.selectExpr("id", "update_ts", f"{digest(*PLAN_LISTS)} AS content")
     versions = type2_history(digests, ["id"], "update_ts", ["content"], number="version_no")
     return points.withColumnRenamed("update_ts", "valid_from").join(versions, ["id", "valid_from"])
 
 
+def plans_at(history: DataFrame, instant: datetime) -> DataFrame:
+    """The version of each plan that a stored history has in force at an instant."""
+    return as_of(history, instant).selectExpr(
+        "id", "version_no", "valid_from", "valid_to", f"{list_length(DISCIPLINES)} AS n_disciplines"
+    )
+
+
 def version_differences(work_programs: DataFrame) -> DataFrame:
     """The disciplines added, removed or changed in status from one readable version to the next."""
     parsed = evaluate_once(work_programs, listed=read_fields(DISCIPLINES, list_of("id", "status")))
@@ -77,9 +86,7 @@ def plans_as_of(
     spark: SparkSession, data_dir: str, instant: datetime = DEFAULT_INSTANT
 ) -> DataFrame:
     """The version of each plan that was in force at an instant, read from the stored history."""
-    return as_of(scd2_plan_history(spark, data_dir), instant).selectExpr(
-        "id", "version_no", "valid_from", "valid_to", f"{list_length(DISCIPLINES)} AS n_disciplines"
-    )
+    return plans_at(scd2_plan_history(spark, data_dir), instant)
 
 
 def plan_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
