@@ -21,8 +21,8 @@ from planloom.operators.timelines import standing_by_period
 from planloom.schemas import SU_WP, UP_DESCRIPTION, UP_DETAIL, WORK_PROGRAMS, WP_DETAIL
 from planloom.sources import relations
 from planloom.sources.inputs import DEFAULT_RUN_TS, read_inputs
-from planloom.sources.staged import parse_plan_details
 
+_REGISTRY_INPUTS = (WP_DETAIL, WORK_PROGRAMS, UP_DESCRIPTION)
 _PERIODS = {"iso_week": week_label("update_ts"), "obs_date": "DATE(update_ts)"}
 
 
@@ -38,71 +38,49 @@ def slim_observations(wp_detail: DataFrame) -> DataFrame:
     )
 
 
-def observation_counts(wp_detail: DataFrame, by: str, period: str) -> DataFrame:
-    """The distinct observations, counted per ``by`` and ``iso_week`` or ``obs_date``."""
-    return (
-        slim_observations(wp_detail)
-        .distinct()
-        .groupBy(by, *named(**{period: _PERIODS[period]}))
-        .agg(*named(**OBSERVATION_COUNTS))
-    )
+def distinct_observations(wp_detail: DataFrame) -> DataFrame:
+    """The :func:`slim_observations` without repeated rows."""
+    return slim_observations(wp_detail).distinct()
 
 
-def progress_by_unit(spark: SparkSession, data_dir: str) -> DataFrame:
+def unit_progress(observations: DataFrame, unit_codes: DataFrame) -> DataFrame:
     """Weekly running shares for each unit, matched by discipline code, and for no unit."""
-    wp_detail, su_wp = read_inputs(spark, data_dir, WP_DETAIL, SU_WP)
-    counts = observation_counts(wp_detail, "discipline_code", "iso_week")
-    by_unit = fan_out_join(counts, relations.unit_codes(su_wp), ["discipline_code"])
+    counts = _counts(observations, "discipline_code", "iso_week")
+    by_unit = fan_out_join(counts, unit_codes, ["discipline_code"])
     return shares_so_far(by_unit, ["unit_id"], "iso_week")
 
 
-def progress_by_editor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekly running shares for each editor, over all disciplines they were ever listed for."""
-    wp_detail, su_wp = read_inputs(spark, data_dir, WP_DETAIL, SU_WP)
-    return _progress(wp_detail, relations.discipline_editors(su_wp), "iso_week")
+def editor_progress(observations: DataFrame, editors: DataFrame) -> DataFrame:
+    """Weekly running shares for each ``editor_id``, over the disciplines paired with it."""
+    return _progress(observations, editors, "iso_week")
 
 
-def progress_by_programme(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekly running shares for each programme and intake year."""
-    wp_detail, work_programs, up_description = read_inputs(
-        spark, data_dir, WP_DETAIL, WORK_PROGRAMS, UP_DESCRIPTION
-    )
-    slices = up_description.selectExpr("id AS up_id", "edu_program_id", "selection_year")
-    return _progress(wp_detail, relations.slice_disciplines(work_programs, slices), "iso_week")
+def programme_progress(observations: DataFrame, links: DataFrame, entries: DataFrame) -> DataFrame:
+    """Weekly running shares for each programme and intake year of the linked registry entries."""
+    slices = entries.select("up_id", "edu_program_id", "selection_year")
+    return _progress(observations, relations.slice_disciplines(links, slices), "iso_week")
 
 
-def progress_current_years(
-    spark: SparkSession, data_dir: str, today: date = DEFAULT_RUN_TS.date()
+def current_years_progress(
+    observations: DataFrame, links: DataFrame, intakes: DataFrame, today: date
 ) -> DataFrame:
-    """Daily running shares by level, for the current and the next academic year."""
-    wp_detail, work_programs, up_detail = read_inputs(
-        spark, data_dir, WP_DETAIL, WORK_PROGRAMS, UP_DETAIL
-    )
+    """Daily running shares by level, for the academic year of ``today`` and the next."""
     year = academic_year(today)
-    slices = (
-        relations.intakes(parse_plan_details(up_detail))
-        .where(f"year IN ({year}, {year + 1})")
-        .selectExpr("ap_isu_id AS up_id", "year", "qualification")
-        .distinct()
-    )
-    return _progress(wp_detail, relations.slice_disciplines(work_programs, slices), "obs_date")
+    slices = intakes.where(f"year IN ({year}, {year + 1})")
+    return _progress(observations, relations.slice_disciplines(links, slices), "obs_date")
 
 
-def progress_by_faculty(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Month-end shares for each faculty that runs programmes, by each discipline's standing."""
-    wp_detail, work_programs, up_description = read_inputs(
-        spark, data_dir, WP_DETAIL, WORK_PROGRAMS, UP_DESCRIPTION
-    )
-    month = month_number("update_ts")
-    by_month = relations.standings(wp_detail).selectExpr("*", f"{month} AS period")
+def faculty_progress(standings: DataFrame, links: DataFrame, entries: DataFrame) -> DataFrame:
+    """Month-end shares for each faculty of the linked registry entries."""
+    by_month = standings.selectExpr("*", f"{month_number('update_ts')} AS period")
     changes = (
         standing_by_period(by_month, ["wp_id"], relations.STANDING_ORDER)
         .selectExpr("* EXCEPT (period)", "stack(2, period, 1, until, -1) AS (period, change)")
         .where("period IS NOT NULL")
     )
-    faculties = up_description.selectExpr("id AS up_id", "faculty_name")
+    faculties = relations.slice_disciplines(links, entries.select("up_id", "faculty_name"))
     totals = running_totals(
-        skew_join(relations.slice_disciplines(work_programs, faculties), changes, ["wp_id"]),
+        skew_join(faculties, changes, ["wp_id"]),
         ["faculty_name"],
         "period",
         n_disciplines="sum(change)",
@@ -119,8 +97,49 @@ def progress_by_faculty(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _progress(wp_detail: DataFrame, members: DataFrame, period: str) -> DataFrame:
+def progress_by_unit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly running shares for each unit that ever listed a discipline's code, and for no unit."""
+    wp_detail, su_wp = read_inputs(spark, data_dir, WP_DETAIL, SU_WP)
+    return unit_progress(distinct_observations(wp_detail), relations.unit_codes(su_wp))
+
+
+def progress_by_editor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly running shares for each editor, over all disciplines they were ever listed for."""
+    wp_detail, su_wp = read_inputs(spark, data_dir, WP_DETAIL, SU_WP)
+    return editor_progress(distinct_observations(wp_detail), relations.discipline_editors(su_wp))
+
+
+def progress_by_programme(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly running shares for each programme and intake year."""
+    wp_detail, plans, registry = read_inputs(spark, data_dir, *_REGISTRY_INPUTS)
+    links, entries = relations.entry_disciplines(plans), relations.registry_entries(registry)
+    return programme_progress(distinct_observations(wp_detail), links, entries)
+
+
+def progress_current_years(
+    spark: SparkSession, data_dir: str, today: date = DEFAULT_RUN_TS.date()
+) -> DataFrame:
+    """Daily running shares by level, for the current and the next academic year."""
+    wp_detail, plans, up_detail = read_inputs(spark, data_dir, WP_DETAIL, WORK_PROGRAMS, UP_DETAIL)
+    links, intakes = relations.entry_disciplines(plans), relations.entry_intakes(up_detail)
+    return current_years_progress(distinct_observations(wp_detail), links, intakes, today)
+
+
+def progress_by_faculty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-end shares for each faculty that runs programmes, by each discipline's standing."""
+    wp_detail, plans, registry = read_inputs(spark, data_dir, *_REGISTRY_INPUTS)
+    links, entries = relations.entry_disciplines(plans), relations.registry_entries(registry)
+    return faculty_progress(relations.standings(wp_detail), links, entries)
+
+
+def _counts(observations: DataFrame, by: str, period: str) -> DataFrame:
+    """Observations counted per ``by`` and ``iso_week`` or ``obs_date``."""
+    periods = named(**{period: _PERIODS[period]})
+    return observations.groupBy(by, *periods).agg(*named(**OBSERVATION_COUNTS))
+
+
+def _progress(observations: DataFrame, members: DataFrame, period: str) -> DataFrame:
     """Running shares for slices given as distinct rows of their columns and a ``wp_id``."""
     key = [name for name in members.columns if name != "wp_id"]
-    counts = observation_counts(wp_detail, "wp_id", period)
+    counts = _counts(observations, "wp_id", period)
     return shares_so_far(skew_join(members, counts, ["wp_id"]), key, period)

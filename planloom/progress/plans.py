@@ -11,29 +11,31 @@ from planloom.marts.charts import REPORT_YEAR
 from planloom.operators.joins import skew_join, union_all
 from planloom.schemas import UP_DESCRIPTION, UP_DETAIL
 from planloom.sources.inputs import read_input, read_inputs, report_frame
-from planloom.sources.relations import latest_plan_details
+from planloom.sources.relations import latest_plan_details, registry_entries
 from planloom.sources.staged import parse_plan_details
 
 
-def plans_of_year(up_detail: DataFrame, year: int) -> DataFrame:
-    """The plans with an intake in ``year``, each with the distinct ``levels`` of that intake."""
-    of_year = f"filter(intakes, e -> {integer('e.year', 'INT')} = {literal(year)})"
-    return (
-        parse_plan_details(latest_plan_details(up_detail))
-        .selectExpr("*", f"array_distinct({of_year}.qualification) AS levels")
-        .where("array_size(levels) > 0")
+def plan_intakes(up_detail: DataFrame) -> DataFrame:
+    """Each plan's latest detail document, with its typed ``intakes``."""
+    typed = f"struct({integer('e.year', 'INT')} AS year, e.qualification AS qualification)"
+    return parse_plan_details(latest_plan_details(up_detail)).selectExpr(
+        "id",
+        "ap_isu_id AS up_id",
+        "on_check",
+        "laboriousness",
+        f"transform(intakes, e -> {typed}) AS intakes",
     )
 
 
-def share_plans_approved(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
-    """The share of a year's plans that are approved, by level and, always, in total."""
+def approved_plan_shares(plans: DataFrame, year: int) -> DataFrame:
+    """The approved share of the :func:`plan_intakes` of a year, by level and, always, in total."""
     # A plan's first group is the total, so it counts there once however many levels it has.
     memberships = (
-        plans_of_year(read_input(spark, data_dir, UP_DETAIL), year)
+        _of_year(plans, year)
         .selectExpr("*", "posexplode(concat(array(NULL), levels)) AS (index, qualification)")
         .selectExpr("id", "on_check", "qualification", "index = 0 AS is_total")
     )
-    empty_total = report_frame(spark, {"is_total": "BOOLEAN"}, [(True,)])
+    empty_total = report_frame(plans.sparkSession, {"is_total": "BOOLEAN"}, [(True,)])
     return (
         union_all(memberships, empty_total)
         .groupBy("is_total", "qualification")
@@ -42,19 +44,32 @@ def share_plans_approved(spark: SparkSession, data_dir: str, year: int = REPORT_
     )
 
 
-def share_plans_wrong_load(
-    spark: SparkSession, data_dir: str, year: int = REPORT_YEAR
-) -> DataFrame:
-    """The number and share of a year's plans with a wrong credit total, by faculty and level."""
-    up_detail, up_description = read_inputs(spark, data_dir, UP_DETAIL, UP_DESCRIPTION)
-    plans = plans_of_year(up_detail, year).selectExpr(
-        "ap_isu_id", "laboriousness", "explode(levels) AS qualification"
-    )
-    faculties = up_description.selectExpr("id AS ap_isu_id", "faculty_name")
+def wrong_load_shares(plans: DataFrame, entries: DataFrame, year: int) -> DataFrame:
+    """The :func:`plan_intakes` of a year that have a wrong credit total, by faculty and level."""
+    levels = _of_year(plans, year).selectExpr("*", "explode(levels) AS qualification")
     is_right = f"laboriousness = {lookup('qualification', LEVEL_CREDITS)}"
     return (
-        skew_join(plans, faculties, ["ap_isu_id"], "left")
+        skew_join(levels, entries, ["up_id"], "left")
         .groupBy("faculty_name", "qualification")
         .agg(*named(n_plans="count(*)", n_wrong=f"count(*) - count_if({is_right})"))
         .selectExpr("*", "n_wrong / n_plans AS share")
     )
+
+
+def share_plans_approved(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
+    """The share of a year's plans that are approved, by level and, always, in total."""
+    return approved_plan_shares(plan_intakes(read_input(spark, data_dir, UP_DETAIL)), year)
+
+
+def share_plans_wrong_load(
+    spark: SparkSession, data_dir: str, year: int = REPORT_YEAR
+) -> DataFrame:
+    """The number and share of a year's plans with a wrong credit total, by faculty and level."""
+    up_detail, up_description = read_inputs(spark, data_dir, UP_DETAIL, UP_DESCRIPTION)
+    return wrong_load_shares(plan_intakes(up_detail), registry_entries(up_description), year)
+
+
+def _of_year(plans: DataFrame, year: int) -> DataFrame:
+    """The plans with an intake in ``year``, each with the distinct ``levels`` of that intake."""
+    levels = f"array_distinct(filter(intakes, e -> e.year = {literal(year)}).qualification)"
+    return plans.selectExpr("*", f"{levels} AS levels").where("array_size(levels) > 0")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from planloom.functions.expressions import named
 from planloom.functions.text import integer
 from planloom.operators.joins import skew_join, union_all
+from planloom.operators.picks import last_per_key
 from planloom.schemas import (
     SU_WP,
     UP_DESCRIPTION,
@@ -18,12 +19,12 @@ from planloom.schemas import (
 )
 from planloom.sources import relations
 from planloom.sources.inputs import read_inputs
-from planloom.sources.staged import parse_plan_details, parse_units, unit_contents
+from planloom.sources.staged import parse_units, unit_contents
 from planloom.sources.warehouse import Warehouse
 
 SLICE_SHARES = TableSpec(
     "cdm",
-    "slice_shares",
+    "share_all_slices",
     {
         **strings("slice_name", "slice_value"),
         "n_disciplines": "BIGINT",
@@ -58,32 +59,25 @@ def unit_slices(su_wp: DataFrame) -> DataFrame:
     )
 
 
-def entry_slices(up_detail: DataFrame, up_description: DataFrame) -> DataFrame:
+def entry_slices(intakes: DataFrame, entries: DataFrame) -> DataFrame:
     """The ``level``, ``faculty``, ``year`` and ``programme`` slices of each ``up_id``."""
-    levels = relations.intakes(parse_plan_details(up_detail)).selectExpr(
-        "ap_isu_id AS up_id", "'level' AS slice_name", "qualification AS slice_value"
-    )
-    registered = up_description.selectExpr(
-        "id AS up_id",
+    levels = intakes.selectExpr("up_id", "'level' AS slice_name", "qualification AS slice_value")
+    registered = entries.selectExpr(
+        "up_id",
         "stack(3, 'faculty', faculty_name, 'year', selection_year,"
         " 'programme', concat(edu_program_id, ':', selection_year)) AS (slice_name, slice_value)",
     )
     return union_all(levels.distinct(), registered).dropna()
 
 
-def share_all_slices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store and return the current annotation and approval shares of every slice.
-
-    Each kind of slice has a folder of its own, so a dashboard reads only the one it shows.
-    """
-    wp_detail, su_wp, work_programs, up_detail, up_description = read_inputs(
-        spark, data_dir, WP_DETAIL, SU_WP, WORK_PROGRAMS, UP_DETAIL, UP_DESCRIPTION
-    )
-    members = union_all(
-        unit_slices(su_wp),
-        relations.slice_disciplines(work_programs, entry_slices(up_detail, up_description)),
-    )
-    disciplines = relations.latest_standings(wp_detail)
+def slice_shares(
+    standings: DataFrame, units: DataFrame, links: DataFrame, intakes: DataFrame, entries: DataFrame
+) -> DataFrame:
+    """The current shares of the :func:`unit_slices`, the :func:`entry_slices` and ``all``."""
+    members = union_all(units, relations.slice_disciplines(links, entry_slices(intakes, entries)))
+    # The join implies this filter for one use of the rows. Stated for both, they share a scan.
+    known = standings.where("wp_id IS NOT NULL")
+    disciplines = last_per_key(known, ["wp_id"], relations.STANDING_ORDER)
     figures = named(
         n_disciplines="count(*)",
         filled_share="count_if(filled) / count(*)",
@@ -93,8 +87,30 @@ def share_all_slices(spark: SparkSession, data_dir: str) -> DataFrame:
         skew_join(members, disciplines, ["wp_id"]),
         disciplines.selectExpr("*", "'all' AS slice_name"),
     )
+    return sliced.groupBy("slice_name", "slice_value").agg(*figures)
+
+
+def staged_slice_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The :func:`slice_shares` of an input folder."""
+    wp_detail, su_wp, work_programs, up_detail, up_description = read_inputs(
+        spark, data_dir, WP_DETAIL, SU_WP, WORK_PROGRAMS, UP_DETAIL, UP_DESCRIPTION
+    )
+    return slice_shares(
+        relations.standings(wp_detail),
+        unit_slices(su_wp),
+        relations.entry_disciplines(work_programs),
+        relations.entry_intakes(up_detail),
+        relations.registry_entries(up_description),
+    )
+
+
+def share_all_slices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return the current annotation and approval shares of every slice.
+
+    Each kind of slice has a folder of its own, so a dashboard reads only the one it shows.
+    """
     table = Warehouse.scratch(spark).table(SLICE_SHARES)
-    return table.read(table.replace(sliced.groupBy("slice_name", "slice_value").agg(*figures)))
+    return table.read(table.replace(staged_slice_shares(spark, data_dir)))
 
 
 def discipline_sketches(work_programs: DataFrame, up_description: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from planloom.operators.joins import skew_join
 from planloom.operators.picks import last_per_key
 from planloom.operators.reuse import evaluate_once
 from planloom.schemas import DISCIPLINES, PLAN_LISTS, STUDY_FIELDS, UP_DETAIL, WORK_PROGRAMS
-from planloom.sources.staged import parse_units, unit_contents
+from planloom.sources.staged import parse_plan_details, parse_units, unit_contents
 
 # Which of a plan's, or of a discipline's, rows is the later one. Whether a description is filled
 # sorts as the description itself does, so the text need not be shuffled to settle a tie.
@@ -85,10 +85,15 @@ def entry_disciplines(work_programs: DataFrame) -> DataFrame:
     return entry_contents(work_programs).selectExpr("up_id", "explode(wp_ids) AS wp_id").distinct()
 
 
-def slice_disciplines(work_programs: DataFrame, entry_slices: DataFrame) -> DataFrame:
+def slice_disciplines(links: DataFrame, entry_slices: DataFrame) -> DataFrame:
     """The distinct ``wp_id`` of each slice, for slices given as other columns beside ``up_id``."""
-    held = skew_join(entry_disciplines(work_programs), entry_slices, ["up_id"])
-    return held.drop("up_id").distinct()
+    return skew_join(links, entry_slices, ["up_id"]).drop("up_id").distinct()
+
+
+def registry_entries(up_description: DataFrame) -> DataFrame:
+    """Each ``up_id`` with the attributes by which the dashboard slices it."""
+    attributes = "edu_program_id", "selection_year", "faculty_name"
+    return up_description.selectExpr("id AS up_id", *attributes)
 
 
 def intakes(parsed_details: DataFrame) -> DataFrame:
@@ -98,6 +103,12 @@ def intakes(parsed_details: DataFrame) -> DataFrame:
     )
 
 
+def entry_intakes(up_detail: DataFrame) -> DataFrame:
+    """The distinct ``up_id``, ``year`` and ``qualification`` that any detail document lists."""
+    listed = intakes(parse_plan_details(up_detail))
+    return listed.selectExpr("ap_isu_id AS up_id", "year", "qualification").distinct()
+
+
 def unit_field(su_wp: DataFrame, name: str) -> DataFrame:
     """Each unit row's ``unit_id`` and ``update_ts``, with one field of its discipline as text."""
     parsed = evaluate_once(su_wp, discipline=read_fields("wp_list", {name: Leaf.TEXT}))
