@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Collection
 from contextlib import ExitStack
 from datetime import datetime
@@ -77,7 +78,9 @@ def rebuild(warehouse: Warehouse, run_ts: datetime, wanted: Collection[TableSpec
 
     Each staging table is parsed once, for the fields that the wanted tables need, and its faults
     replace the layer's quarantine. ``wp`` refers to ``states`` by id, so it rebuilds that first.
+    Both are written under one step, by which readers of either version find the matching one.
     """
+    step = f"build-{uuid.uuid4().hex}"
     with ExitStack() as stack:
         parsed = {
             spec: stack.enter_context(cached(staged.without_text(rows, spec)))
@@ -98,10 +101,10 @@ def rebuild(warehouse: Warehouse, run_ts: datetime, wanted: Collection[TableSpec
             table = warehouse.table(spec)
             write = table.upsert if spec in INPUTS[spec] else table.replace
             check = table.require_unique if spec.unique else None
-            return table.read(write(rows_of[spec](), check=check))
+            return table.read(write(rows_of[spec](), step, check))
 
         def store_faults() -> None:
-            faults = [staged.faults_of(rows, spec) for spec, rows in parsed.items()]
+            faults = [staged.quarantine_rows(rows, spec) for spec, rows in parsed.items()]
             if UNITS in wanted:
                 faults.append(tables.faculty_id_faults(warehouse.read(UP_DESCRIPTION)))
             warehouse.quarantine("detail").replace(union_all(*faults))
@@ -130,6 +133,19 @@ def _parse_staging(
     return parsed
 
 
+def table_sizes(warehouse: Warehouse, specs: Collection[TableSpec]) -> DataFrame:
+    """Each table's name, its number of rows, and the distinct values of its leading column."""
+    summaries = (
+        rows.selectExpr(
+            f"{literal(spec.name)} AS table_name",
+            "count(*) AS n_rows",
+            f"count(DISTINCT {next(iter(spec.columns))}) AS n_keys",
+        )
+        for spec, rows in zip(specs, warehouse.read_all(*specs))
+    )
+    return union_all(*summaries)
+
+
 def scratch_detail(spark: SparkSession, data_dir: str, *wanted: TableSpec) -> Warehouse:
     """A scratch warehouse in which these detail tables were built from an input folder."""
     warehouse = Warehouse.scratch(spark, data_dir, *_inputs_of(wanted))
@@ -143,8 +159,8 @@ def _inputs_of(wanted: Collection[TableSpec]) -> set[TableSpec]:
 
 def _merged(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     table = scratch_detail(spark, data_dir, spec).table(spec)
-    before = read_input(spark, data_dir, spec)
-    return with_action(table.read(), before, table.written_by(table.head()), spec.key)
+    before, commit = read_input(spark, data_dir, spec), table.head()
+    return with_action(before, table.written_by(commit), spec.key, commit.rows_written)
 
 
 def build_detail_layer(
@@ -153,15 +169,7 @@ def build_detail_layer(
     """Build the whole detail layer; return each table's row count and distinct leading ids."""
     warehouse = Warehouse.scratch(spark, data_dir, *_inputs_of(DETAIL_TABLES))
     build_detail(warehouse, run_ts)
-    summaries = (
-        warehouse.read(spec).selectExpr(
-            f"{literal(spec.name)} AS table_name",
-            "count(*) AS n_rows",
-            f"count(DISTINCT {next(iter(spec.columns))}) AS n_keys",
-        )
-        for spec in DETAIL_TABLES
-    )
-    return union_all(*summaries)
+    return table_sizes(warehouse, DETAIL_TABLES)
 
 
 def dds_editors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,7 +195,7 @@ def dds_up(spark: SparkSession, data_dir: str) -> DataFrame:
 def dds_wp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the table of disciplines, and return it with its states spelled out."""
     warehouse = scratch_detail(spark, data_dir, WP)
-    return tables.with_states(warehouse.read(WP), warehouse.read(STATES), "left").selectExpr(
+    return tables.with_states(*warehouse.read_all(WP, STATES), "left").selectExpr(
         "wp_id",
         "discipline_code",
         "wp_title",

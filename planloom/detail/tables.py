@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from planloom.functions.expressions import literal, named
 from planloom.functions.labels import state_name
 from planloom.functions.text import integer
-from planloom.operators.joins import blocked_join, repeat_rows, skew_join
+from planloom.operators.joins import blocked_join, fan_out_join, repeat_rows, skew_join
 from planloom.operators.picks import last_per_key
 from planloom.schemas import EDITOR_ATTRIBUTES
 from planloom.sources.relations import editor_links, intakes
@@ -108,7 +108,7 @@ def wp(
     homes = parsed_units.selectExpr(
         "discipline.discipline_code", "discipline.title AS wp_title", "fak_id AS unit_id"
     ).distinct()
-    return skew_join(listed, homes, ["discipline_code"], "left").selectExpr(
+    return fan_out_join(listed, homes, ["discipline_code"]).selectExpr(
         "*", f"{literal(run_ts)} AS update_ts"
     )
 

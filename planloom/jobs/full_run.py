@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,15 +23,11 @@ from planloom.schemas import (
     UP_DESCRIPTION,
     UP_DETAIL,
     WORK_PROGRAMS,
-    TableSpec,
 )
 from planloom.session import run_together
 from planloom.sources.inputs import DEFAULT_RUN_TS
-from planloom.sources.responses import PLAN_DETAILS, PLANS, UNIT_LISTINGS
 from planloom.sources.warehouse import Warehouse
-from planloom.staging import plans, units
-from planloom.staging.intake import load_by_night
-from planloom.staging.plan_details import insert_absent
+from planloom.staging import loads
 
 INPUTS = (
     API_PAGES,
@@ -63,18 +57,13 @@ def run_warehouse(spark: SparkSession, folder: str, run_ts: datetime) -> Warehou
 
 def load_staging(warehouse: Warehouse) -> None:
     """Catch up the three staging tables that the detail layer is built from."""
-    pages, documents = warehouse.read(API_PAGES), warehouse.read(API_DOCUMENTS)
     # Details were requested for the plans known before these pages arrived.
     worklist = plans_to_fetch(warehouse.read(WORK_PROGRAMS))
-
-    def catch_up(spec: TableSpec, responses: DataFrame, load: Callable, *given: DataFrame) -> None:
-        load_by_night(warehouse.table(spec), responses, partial(load, warehouse, *given))
-
     run_together(
         warehouse.spark,
-        lambda: catch_up(WORK_PROGRAMS, PLANS.of(pages), plans.append_unseen),
-        lambda: catch_up(SU_WP, UNIT_LISTINGS.of(documents), units.append_changed_units),
-        lambda: catch_up(UP_DETAIL, PLAN_DETAILS.of(documents), insert_absent, worklist),
+        lambda: loads.PLANS.catch_up(warehouse),
+        lambda: loads.UNITS.catch_up(warehouse),
+        lambda: loads.PLAN_DETAILS.catch_up(warehouse, worklist=lambda night: worklist),
     )
 
 

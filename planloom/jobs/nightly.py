@@ -1,56 +1,25 @@
 """The two nightly loads of the staging layer.
 
 Each takes one night, runs its loads in order and stops at the first that fails. A load that has
-finished is recorded with its table, so running a night again only does what is still missing.
+finished is recorded with its table, so running a night again only does what is still missing or
+has landed since.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import astuple, dataclass
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from planloom.operators.joins import union_all
-from planloom.schemas import (
-    API_DOCUMENTS,
-    API_PAGES,
-    EVALUATION_TOOLS,
-    PRACTICE,
-    SU_WP,
-    WORK_PROGRAMS,
-    TableSpec,
-)
+from planloom.schemas import API_DOCUMENTS, API_PAGES, EVALUATION_TOOLS, SU_WP, WORK_PROGRAMS
 from planloom.session import run_together
 from planloom.sources.inputs import report_frame
-from planloom.sources.responses import (
-    PLANS,
-    PRACTICES,
-    TOOLS,
-    UNIT_LISTINGS,
-    Endpoint,
-    nights_of,
-    on_night,
-)
-from planloom.sources.warehouse import Commit, Warehouse
-from planloom.staging import plans, practice, tools, units
-from planloom.staging.intake import night_step
-
-
-@dataclass(frozen=True)
-class Load:
-    """One load of a night: where its responses land, what it writes, and the function for it."""
-
-    landing: TableSpec
-    endpoint: Endpoint
-    target: TableSpec
-    run: Callable[[Warehouse, DataFrame, str], Commit]
-
-    def responses(self, warehouse: Warehouse) -> DataFrame:
-        """All landed responses that this load takes."""
-        return self.endpoint.of(warehouse.read(self.landing))
+from planloom.sources.responses import nights_of
+from planloom.sources.warehouse import Warehouse
+from planloom.staging.loads import PLANS, PRACTICES, TOOLS, UNIT_RELOADS, UNITS, Load
 
 
 @dataclass(frozen=True)
@@ -64,15 +33,8 @@ class LoadReport:
     rows_after: int
 
 
-SOURCE_LOADS = (
-    Load(API_PAGES, PRACTICES, PRACTICE, practice.reload),
-    Load(API_PAGES, PLANS, WORK_PROGRAMS, plans.append_unseen),
-    Load(API_DOCUMENTS, UNIT_LISTINGS, SU_WP, units.append_changed_units),
-)
-TOOL_LOADS = (
-    Load(API_PAGES, TOOLS, EVALUATION_TOOLS, tools.upsert),
-    Load(API_DOCUMENTS, UNIT_LISTINGS, SU_WP, units.reload),
-)
+SOURCE_LOADS = (PRACTICES, PLANS, UNITS)
+TOOL_LOADS = (TOOLS, UNIT_RELOADS)
 
 _REPORT_COLUMNS = {
     "run_date": "DATE",
@@ -83,7 +45,7 @@ _REPORT_COLUMNS = {
 
 def load_sources(warehouse: Warehouse, night: date) -> list[LoadReport]:
     """The main load: refresh practices, append unseen plan versions, append changed units."""
-    return _run_night(warehouse, night, SOURCE_LOADS, night_step(night))
+    return _run_night(warehouse, night, SOURCE_LOADS)
 
 
 def load_tools(warehouse: Warehouse, night: date) -> list[LoadReport]:
@@ -91,7 +53,7 @@ def load_tools(warehouse: Warehouse, night: date) -> list[LoadReport]:
 
     The reload discards the versions of ``su_wp`` that :func:`load_sources` keeps.
     """
-    return _run_night(warehouse, night, TOOL_LOADS, night_step(night, "tools"))
+    return _run_night(warehouse, night, TOOL_LOADS)
 
 
 def as_frame(spark: SparkSession, reports: Sequence[LoadReport]) -> DataFrame:
@@ -99,20 +61,13 @@ def as_frame(spark: SparkSession, reports: Sequence[LoadReport]) -> DataFrame:
     return report_frame(spark, _REPORT_COLUMNS, map(astuple, reports))
 
 
-def _run_night(
-    warehouse: Warehouse, night: date, loads: Sequence[Load], step: str
-) -> list[LoadReport]:
-    responses = [on_night(load.responses(warehouse), night) for load in loads]
-    endpoints = union_all(*(rows.select("endpoint") for rows in responses)).distinct()
-    answered = {row.endpoint for row in endpoints.collect()}
-
+def _run_night(warehouse: Warehouse, night: date, loads: Sequence[Load]) -> list[LoadReport]:
     written, counts = [], []
-    for load, rows in zip(loads, responses):
+    for load in loads:
         table = warehouse.table(load.target)
-        before = after = table.commit_before(step)
-        if load.endpoint.name in answered:
-            after = load.run(warehouse, rows, step)
-        written.append(0 if after is before else after.rows_written)
+        step = {batch.night: batch.step for batch in load.catch_up(warehouse, [night])}.get(night)
+        before, after = table.commit_before(step), table.finished(step)
+        written.append(after.rows_written if after else 0)
         counts += [partial(table.count, before), partial(table.count, after)]
 
     sizes = run_together(warehouse.spark, *counts)
@@ -122,20 +77,16 @@ def _run_night(
     ]
 
 
-def _run_all_nights(
-    warehouse: Warehouse,
-    loads: Sequence[Load],
-    run_night: Callable[[Warehouse, date], list[LoadReport]],
-) -> DataFrame:
+def _run_all_nights(warehouse: Warehouse, loads: Sequence[Load]) -> DataFrame:
     nights = nights_of(*(load.responses(warehouse) for load in loads))
-    reports = [report for night in nights for report in run_night(warehouse, night)]
+    reports = [report for night in nights for report in _run_night(warehouse, night, loads)]
     return as_frame(warehouse.spark, reports)
 
 
 def nightly_source_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the main load for every landed night; return the rows written and stored per table."""
     warehouse = Warehouse.scratch(spark, data_dir, API_PAGES, API_DOCUMENTS, WORK_PROGRAMS, SU_WP)
-    return _run_all_nights(warehouse, SOURCE_LOADS, load_sources).drop("rows_before")
+    return _run_all_nights(warehouse, SOURCE_LOADS).drop("rows_before")
 
 
 def nightly_tools_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,7 +96,7 @@ def nightly_tools_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     # A reload inserts all that it writes, an upsert only what makes the table grow.
     inserted = f"IF(table_name = '{SU_WP.name}', rows_written, rows_after - rows_before)"
-    return _run_all_nights(warehouse, TOOL_LOADS, load_tools).selectExpr(
+    return _run_all_nights(warehouse, TOOL_LOADS).selectExpr(
         "run_date",
         "table_name",
         f"{inserted} AS rows_inserted",

@@ -10,23 +10,17 @@ from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 
-from planloom.detail.build import rebuild
+from planloom.detail import tables
 from planloom.functions.expressions import named
 from planloom.marts.charts import mart_observations, running_shares
 from planloom.marts.tables import wp_statuses
-from planloom.schemas import (
-    API_PAGES,
-    MART_WP_STATUSES,
-    STATES,
-    SU_WP,
-    WORK_PROGRAMS,
-    WP,
-    TableSpec,
-)
-from planloom.sources.responses import PLANS, nights_of, on_night
+from planloom.operators.reuse import cached, spread
+from planloom.schemas import API_PAGES, MART_WP_STATUSES, SU_WP, WORK_PROGRAMS, TableSpec
+from planloom.sources.responses import nights_of
+from planloom.sources.staged import parse_plans, parse_units, unit_contents
 from planloom.sources.warehouse import Warehouse
-from planloom.staging import plans
-from planloom.staging.intake import night_step
+from planloom.staging.intake import read_through
+from planloom.staging.loads import PLANS
 
 SNAPSHOT_TIME = time(4)
 
@@ -36,18 +30,20 @@ SNAPSHOTS = TableSpec(
 )
 
 
-def stage_night(warehouse: Warehouse, night: date) -> None:
-    """Append a night's unseen plan versions."""
-    plans.append_unseen(warehouse, on_night(warehouse.read(API_PAGES), night), night_step(night))
-
-
 def publish_snapshot(warehouse: Warehouse, night: date) -> None:
-    """Rebuild the disciplines from staging, and add their mart as the night's snapshot."""
-    rebuild(warehouse, datetime.combine(night, SNAPSHOT_TIME), [STATES, WP])
-    staged_rows = warehouse.table(WORK_PROGRAMS).count()
-    mart = wp_statuses(warehouse.read(WP), warehouse.read(STATES))
-    snapshot = mart.selectExpr("*", f"{staged_rows} AS staged_rows")
-    warehouse.table(SNAPSHOTS).append(snapshot, night_step(night))
+    """Rebuild the states, the disciplines and their mart, and add that as the night's snapshot.
+
+    Staging is read as it stood after that night, even if later ones are loaded. For the same reason
+    the stored detail layer, which may be newer, is left alone.
+    """
+    versions, su_wp = (read_through(warehouse, spec, night) for spec in (WORK_PROGRAMS, SU_WP))
+    parsed = parse_plans(spread(versions), ("discipline_code", "description", "status"))
+    units = parse_units(unit_contents(su_wp), ("title", "discipline_code"))
+    with cached(parsed.select("disciplines")) as plans, cached(tables.states(plans)) as states:
+        disciplines = tables.wp(plans, units, states, datetime.combine(night, SNAPSHOT_TIME))
+        mart = wp_statuses(disciplines, states)
+        snapshot = mart.selectExpr("*", f"{versions.count()} AS staged_rows")
+        warehouse.table(SNAPSHOTS).append(snapshot, night=night)
 
 
 def catch_up(warehouse: Warehouse, hold_last: bool = False) -> None:
@@ -55,11 +51,11 @@ def catch_up(warehouse: Warehouse, hold_last: bool = False) -> None:
 
     With ``hold_last`` the job stops after staging the newest night, before its snapshot.
     """
-    nights = nights_of(PLANS.of(warehouse.read(API_PAGES)))
+    nights, taken = nights_of(PLANS.responses(warehouse)), warehouse.table(SNAPSHOTS).head().nights
     for night in nights:
-        if warehouse.table(SNAPSHOTS).finished(night_step(night)):
+        if str(night) in taken:
             continue
-        stage_night(warehouse, night)
+        PLANS.catch_up(warehouse, [night])
         if not (hold_last and night == nights[-1]):
             publish_snapshot(warehouse, night)
 

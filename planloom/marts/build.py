@@ -52,7 +52,7 @@ def rebuild_marts(warehouse: Warehouse, wanted: Collection[TableSpec] = MART_TAB
 
     def store(spec: TableSpec) -> None:
         builder, inputs = BUILDERS[spec]
-        warehouse.table(spec).replace(builder(*map(warehouse.read, inputs)))
+        warehouse.table(spec).replace(builder(*warehouse.read_all(*inputs)))
 
     run_together(warehouse.spark, *(partial(store, spec) for spec in wanted))
 

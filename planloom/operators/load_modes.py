@@ -6,15 +6,32 @@ A full refresh needs no decision, and an upsert writes each key's winner as chos
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from planloom.functions.expressions import named, struct
 from planloom.operators.joins import having_key, lacking_key, skew_join, union_all
 from planloom.operators.picks import first_per_key, last_per_key
 from planloom.operators.timelines import run_starts
 
+# The keys of this many changed rows can safely be broadcast.
+MAX_OVERLAY_ROWS = 1_000_000
+
+
+def overlaid(
+    stored: DataFrame, changes: DataFrame, key: Collection[str], is_small: bool = False
+) -> DataFrame:
+    """``changes``, and the stored rows of all other keys. Null keys match each other.
+
+    ``is_small`` vouches for at most ``MAX_OVERLAY_ROWS`` changes. Then nothing is shuffled.
+    """
+    keys = changes.selectExpr(*(f"{name} AS _changed_{name}" for name in key))
+    is_changed = F.expr(" AND ".join(f"{name} <=> _changed_{name}" for name in key))
+    kept = stored.join(F.broadcast(keys) if is_small else keys, is_changed, "left_anti")
+    return union_all(kept, changes)
+
 
 def unseen_rows(
     incoming: DataFrame, stored: DataFrame, key: Sequence[str], batch: str
@@ -67,9 +84,10 @@ def later_than_stored(
 ) -> DataFrame:
     """Each key's last row by ``order``, unless a stored row is at least as late.
 
-    Upserting these makes the last row win in whatever order batches come.
+    Upserting these makes the last row win in whatever order batches come. Stored rows without an
+    order lose anyway, and are not read.
     """
-    rivals = having_key(stored, incoming, key)
+    rivals = having_key(stored.where(f"{order[0]} IS NOT NULL"), incoming, key)
     return _beating(last_per_key(incoming, key, order), rivals, key, order, "max", ">")
 
 
@@ -85,13 +103,15 @@ def earlier_than_stored(
 
 
 def with_action(
-    after: DataFrame, before: DataFrame, written: DataFrame, key: Sequence[str]
+    before: DataFrame, written: DataFrame, key: Sequence[str], n_written: int
 ) -> DataFrame:
     """A table after an upsert on a unique key, with what happened to each row in ``action``."""
     was_stored = before.selectExpr(*key, "true AS _stored")
-    actions = written.select(*key).join(was_stored, list(key), "left")
-    actions = actions.selectExpr(*key, "IF(_stored, 'updated', 'inserted') AS action")
-    return after.join(actions, list(key), "left").fillna("kept", ["action"])
+    changes = written.join(was_stored, list(key), "left").selectExpr(
+        *before.columns, "IF(_stored, 'updated', 'inserted') AS action"
+    )
+    kept = before.selectExpr("*", "'kept' AS action")
+    return overlaid(kept, changes, key, is_small=n_written <= MAX_OVERLAY_ROWS)
 
 
 def _beating(

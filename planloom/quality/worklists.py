@@ -9,7 +9,7 @@ from planloom.detail.tables import paired_disciplines, plan_entries, with_states
 from planloom.functions.expressions import literal, named
 from planloom.functions.labels import APPROVED
 from planloom.functions.text import integer
-from planloom.operators.joins import having_key, lacking_key, repeat_rows
+from planloom.operators.joins import having_key, repeat_rows, union_all
 from planloom.operators.reuse import materialise, spread
 from planloom.operators.running import with_offset
 from planloom.schemas import STATES, UP_DESCRIPTION, UP_DETAIL, WORK_PROGRAMS, WP, WP_MARKUP, WP_UP
@@ -25,22 +25,27 @@ PLAN_ID_CUTOFF = 7220
 AUDITED_YEAR = "2022"
 REFRESH_AFTER_YEAR = "2021"
 
+MARKUP_INPUTS = (WP_MARKUP, WORK_PROGRAMS, UP_DESCRIPTION)
+
 
 def plans_to_fetch(work_programs: DataFrame, cutoff: int = PLAN_ID_CUTOFF) -> DataFrame:
     """One ``op_id`` per stored version of each plan above the cut-off."""
     return work_programs.where(f"id > {literal(cutoff)}").selectExpr("id AS op_id")
 
 
-def unmarked(wp_markup: DataFrame, linked: DataFrame) -> DataFrame:
-    """The disciplines among ``linked`` whose prerequisites or outcomes were never filled in."""
-    empty = wp_markup.where("'[]' IN (prerequisites, outcomes)")
-    return having_key(empty.selectExpr("id AS wp_id", "discipline_code"), linked, ["wp_id"])
-
-
 def unmarked_codes(wp_markup: DataFrame, linked: DataFrame, excluded: DataFrame) -> DataFrame:
-    """The distinct codes of the :func:`unmarked` disciplines that are not ``excluded``."""
-    remaining = lacking_key(unmarked(wp_markup, linked), excluded, ["wp_id"])
-    return remaining.select("discipline_code").distinct()
+    """The distinct codes of the ``linked`` disciplines that are unmarked and not ``excluded``.
+
+    A discipline is unmarked if its prerequisites or its outcomes were never filled in.
+    """
+    roles = union_all(
+        linked.selectExpr("wp_id", "true AS is_wanted"),
+        excluded.selectExpr("wp_id", "false AS is_wanted"),
+    )
+    wanted = roles.groupBy("wp_id").agg(*named(is_wanted="every(is_wanted)")).where("is_wanted")
+    empty = wp_markup.where("'[]' IN (prerequisites, outcomes)").withColumnRenamed("id", "wp_id")
+    # Both sides have one row per id, so a plain join is safe. It reuses the aggregate's shuffle.
+    return empty.join(wanted, "wp_id").select("discipline_code").distinct()
 
 
 def codes_to_refresh(
@@ -49,7 +54,7 @@ def codes_to_refresh(
     """The markup work list, from the stored detail layer."""
     entries = _entries(warehouse.read(UP_DESCRIPTION), f"> {literal(after_year)}")
     linked = having_key(warehouse.read(WP_UP), entries, ["up_id"])
-    disciplines = with_states(warehouse.read(WP), warehouse.read(STATES))
+    disciplines = with_states(*warehouse.read_all(WP, STATES))
     excluded = disciplines.where(f"cop_state = {literal(excluded_status)}")
     return unmarked_codes(warehouse.read(WP_MARKUP), linked, excluded)
 
@@ -64,47 +69,82 @@ def _linked_to(parsed_plans: DataFrame, entries: DataFrame) -> DataFrame:
     return having_key(paired_disciplines(parsed_plans), plans, ["plan_id"])
 
 
-def _staged_audit(
-    spark: SparkSession, data_dir: str, year_test: str, excluded_status: str = APPROVED
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The markup table, the linked and the excluded disciplines, straight from staging."""
-    wp_markup, work_programs, up_description = read_inputs(
-        spark, data_dir, WP_MARKUP, WORK_PROGRAMS, UP_DESCRIPTION
-    )
+def _audit(
+    wp_markup: DataFrame,
+    work_programs: DataFrame,
+    up_description: DataFrame,
+    year_test: str,
+    excluded_status: str | None = APPROVED,
+) -> DataFrame:
+    """The :func:`unmarked_codes` of some years' plans, straight from staging."""
+    is_excluded = f"e.status = {literal(excluded_status)}" if excluded_status else "false"
     plans = materialise(
         parse_plans(spread(work_programs), ["status"]).selectExpr(
             "id",
             "entries",
             "slice(disciplines, 1, array_size(entries)) AS disciplines",
-            f"filter(disciplines, e -> e.status = {literal(excluded_status)}).id AS excluded",
+            f"filter(disciplines, e -> {is_excluded}).id AS excluded",
         )
     )
     excluded = plans.selectExpr("explode(excluded) AS id").selectExpr(f"{integer('id')} AS wp_id")
-    return wp_markup, _linked_to(plans, _entries(up_description, year_test)), excluded
+    linked = _linked_to(plans, _entries(up_description, year_test))
+    return unmarked_codes(wp_markup, linked, excluded)
+
+
+def markup_requests(
+    wp_markup: DataFrame,
+    work_programs: DataFrame,
+    up_description: DataFrame,
+    after_year: str = REFRESH_AFTER_YEAR,
+) -> DataFrame:
+    """The unmarked, unapproved codes of plans after a year, in ``fetch_order`` from the highest."""
+    codes = _audit(wp_markup, work_programs, up_description, f"> {literal(after_year)}")
+    return with_offset(codes, F.desc_nulls_first("discipline_code")).selectExpr(
+        "discipline_code", "offset + 1 AS fetch_order"
+    )
+
+
+def detail_requests(
+    work_programs: DataFrame, up_detail: DataFrame, cutoff: int = PLAN_ID_CUTOFF
+) -> DataFrame:
+    """The :func:`plans_to_fetch` in ``fetch_order``, with ``already_stored`` and ``is_repeat``."""
+    stored = plans_to_fetch(up_detail, cutoff).distinct().selectExpr("*", "true AS stored")
+    plans = (
+        plans_to_fetch(work_programs, cutoff)
+        .groupBy("op_id")
+        .agg(*named(n_requests="count(*)"))
+        .join(stored, "op_id", "left")
+    )
+    return repeat_rows(with_offset(plans, F.asc("op_id"), "n_requests"), "n_requests").selectExpr(
+        "offset + copy_no AS fetch_order",
+        "op_id",
+        "stored IS NOT NULL AS already_stored",
+        "copy_no > 1 AS is_repeat",
+    )
 
 
 def dq_unmarked_count(spark: SparkSession, data_dir: str, year: str = AUDITED_YEAR) -> DataFrame:
     """How many discipline codes in a year's plans lack prerequisites or outcomes."""
-    wp_markup, linked, _ = _staged_audit(spark, data_dir, f"= {literal(year)}")
-    count = "count(DISTINCT discipline_code) AS n_disciplines"
-    return unmarked(wp_markup, linked).selectExpr(count)
+    codes = dq_unmarked_list(spark, data_dir, year, excluded_status=None)
+    return codes.selectExpr("count(discipline_code) AS n_disciplines")
 
 
 def dq_unmarked_list(
-    spark: SparkSession, data_dir: str, year: str = AUDITED_YEAR, excluded_status: str = APPROVED
+    spark: SparkSession,
+    data_dir: str,
+    year: str = AUDITED_YEAR,
+    excluded_status: str | None = APPROVED,
 ) -> DataFrame:
     """The unmarked discipline codes of a year's plans, except those ever seen in one status."""
-    return unmarked_codes(*_staged_audit(spark, data_dir, f"= {literal(year)}", excluded_status))
+    tables = read_inputs(spark, data_dir, *MARKUP_INPUTS)
+    return _audit(*tables, f"= {literal(year)}", excluded_status)
 
 
 def markup_worklist(
     spark: SparkSession, data_dir: str, after_year: str = REFRESH_AFTER_YEAR
 ) -> DataFrame:
     """The unapproved codes whose markup is to be fetched again, numbered from the highest."""
-    codes = unmarked_codes(*_staged_audit(spark, data_dir, f"> {literal(after_year)}"))
-    return with_offset(codes, F.desc_nulls_first("discipline_code")).selectExpr(
-        "discipline_code", "offset + 1 AS fetch_order"
-    )
+    return markup_requests(*read_inputs(spark, data_dir, *MARKUP_INPUTS), after_year)
 
 
 def plan_detail_worklist(
@@ -114,17 +154,4 @@ def plan_detail_worklist(
 
     A request is needless if the plan is stored already, or was requested just before.
     """
-    work_programs, up_detail = read_inputs(spark, data_dir, WORK_PROGRAMS, UP_DETAIL)
-    stored = plans_to_fetch(up_detail, cutoff).distinct().selectExpr("*", "true AS stored")
-    plans = (
-        plans_to_fetch(work_programs, cutoff)
-        .groupBy("op_id")
-        .agg(*named(n_requests="count(*)"))
-        .join(stored, "op_id", "left")
-    )
-    return repeat_rows(with_offset(plans, F.asc("op_id"), "n_requests"), "n_requests").selectExpr(
-        "offset + copy_no AS fetch_order",
-        "op_id",
-        "stored IS NOT NULL AS already_stored",
-        "copy_no > 1 AS is_repeat",
-    )
+    return detail_requests(*read_inputs(spark, data_dir, WORK_PROGRAMS, UP_DETAIL), cutoff)

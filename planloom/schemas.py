@@ -17,7 +17,8 @@ class TableSpec:
     ``key`` names the columns by which an upsert replaces rows, and ``unique`` says that a key has
     one row at most. ``max_lengths`` are the bounds that consumers put on text columns: longer
     values are stored whole and reported. ``rebalance`` is for tables that get a few rows from each
-    task of a large job, and would otherwise get a tiny file from each.
+    task of a large job, and would otherwise get a tiny file from each. A lookup whose ids change
+    with every build ``follows`` the table that refers to them, and switches only along with it.
     """
 
     layer: str
@@ -28,6 +29,7 @@ class TableSpec:
     max_lengths: Mapping[str, int] = field(default_factory=dict)
     partition_by: tuple[str, ...] = ()
     rebalance: bool = False
+    follows: TableSpec | None = None
 
     def with_columns(self, **columns: str) -> TableSpec:
         """The same table with further columns."""
@@ -217,14 +219,6 @@ EDITORS = TableSpec(
     unique=True,
     max_lengths={"username": 50, "first_name": 50, "last_name": 50, "email": 50, "isu_number": 6},
 )
-STATES = TableSpec(
-    "dds",
-    "states",
-    {"id": "INT", **strings("cop_state", "state_name")},
-    key=("state_name",),
-    unique=True,
-    max_lengths={"cop_state": 2, "state_name": 20},
-)
 UNITS = TableSpec(
     "dds",
     "units",
@@ -258,6 +252,15 @@ WP = TableSpec(
         "update_ts": "TIMESTAMP_NTZ",
     },
 )
+STATES = TableSpec(
+    "dds",
+    "states",
+    {"id": "INT", **strings("cop_state", "state_name")},
+    key=("state_name",),
+    unique=True,
+    max_lengths={"cop_state": 2, "state_name": 20},
+    follows=WP,
+)
 WP_EDITOR = TableSpec("dds", "wp_editor", {"wp_id": "BIGINT", "editor_id": "BIGINT"})
 WP_UP = TableSpec("dds", "wp_up", {"wp_id": "BIGINT", "up_id": "BIGINT"})
 WP_UP_COMPLETE = TableSpec(

@@ -21,10 +21,6 @@ class Folder:
         """Whether a file or folder of that name is there."""
         return self._fs.exists(self._path(name))
 
-    def names_in(self, name: str) -> list[str]:
-        """The names of what a folder holds; none if it is not there."""
-        return [entry.getPath().getName() for entry in self._fs.globStatus(self._path(f"{name}/*"))]
-
     def make(self, name: str) -> None:
         """Create a folder unless it is there."""
         self._fs.mkdirs(self._path(name))

@@ -31,6 +31,12 @@ from planloom.schemas import (
 # The order in which records arrived.
 ARRIVAL = ("fetched_at", "response_id", "pos")
 
+# The order in which nightly loads apply them: a late retry does not beat the next night's answer.
+NIGHT_ORDER = ("run_date", *ARRIVAL)
+
+# The columns by which an upserted row remembers its place in both orders.
+ARRIVAL_COLUMNS = dict(zip(NIGHT_ORDER, ("DATE", "TIMESTAMP_NTZ", "BIGINT", "INT")))
+
 
 class Layout(Enum):
     """How a body holds its candidates."""

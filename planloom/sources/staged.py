@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from planloom.functions.expressions import literal, named
 from planloom.functions.json_text import Leaf, is_valid, list_of, read_fields
 from planloom.functions.text import integer
+from planloom.operators.joins import union_all
 from planloom.operators.reuse import evaluate_once
 from planloom.schemas import DISCIPLINES, STUDY_FIELDS, SU_WP, UP_DETAIL, WORK_PROGRAMS, TableSpec
 
@@ -94,6 +95,12 @@ FAULTS: Mapping[TableSpec, Mapping[str, str]] = {
     },
 }
 
+# The parsed lists whose elements the loads leave out unless they have an integer key.
+_KEYED_LISTS = {
+    WORK_PROGRAMS: {STUDY_FIELDS: ("entries", "ap_isu_id"), DISCIPLINES: ("disciplines", "id")},
+    SU_WP: {"wp_list.editors": ("discipline.editors", "id")},
+}
+
 
 def with_faults(parsed: DataFrame, spec: TableSpec) -> DataFrame:
     """Add ``faults`` to a parsed staging table: each faulty column with its reason and text."""
@@ -115,3 +122,25 @@ def faults_of(checked: DataFrame, spec: TableSpec) -> DataFrame:
     return checked.selectExpr(
         f"{literal(spec.name)} AS source", f"{row_id} AS source_id", "inline(faults)"
     )
+
+
+def quarantine_rows(checked: DataFrame, spec: TableSpec) -> DataFrame:
+    """The :func:`faults_of` a staging table, and each element without an integer key by position.
+
+    A null or missing key is no fault of the text, but its element is left out all the same.
+    """
+    found = [faults_of(checked, spec)]
+    for name, (elements, key) in _KEYED_LISTS.get(spec, {}).items():
+        listed = checked.selectExpr(
+            f"{next(iter(spec.columns))} AS source_id", f"posexplode({elements}) AS (index, e)"
+        )
+        found.append(
+            listed.where(f"{integer(f'e.{key}')} IS NULL").selectExpr(
+                f"{literal(spec.name)} AS source",
+                "source_id",
+                f"concat('{name}, element ', index + 1) AS location",
+                "'no_integer_id' AS reason",
+                "to_json(e) AS raw",
+            )
+        )
+    return union_all(*found)

@@ -18,52 +18,42 @@ import re
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from planloom.functions.expressions import named
 from planloom.operators.constraints import require_unique
-from planloom.operators.joins import skew_join, union_all
-from planloom.operators.reuse import spread
+from planloom.operators.joins import union_all
+from planloom.operators.load_modes import MAX_OVERLAY_ROWS, overlaid
 from planloom.schemas import TableSpec, ddl, quarantine_of
 from planloom.session import prepare, scratch_folder
 from planloom.sources.files import Folder
 from planloom.sources.inputs import input_name, report_frame
 
-# Upserts are kept beside the table and applied on reading. This many are folded into it.
-MAX_PATCHES = 16
-
-# Every append adds a folder for readers to list. This many are rewritten as one.
-MAX_FOLDERS = 512
-
-_PATCH_COLUMNS = {"_cleared": "BOOLEAN", "_version": "BIGINT"}
-
 Check = Callable[[DataFrame], None]
 
 
 @dataclass(frozen=True)
 class Commit:
-    """One version of a table, and the write that made it.
+    """One version of a table: its ``folders``, one more per loaded night, and its last write.
 
-    ``patches`` hold upserts by ``patch_key`` on top of ``folders``. The ``sparse`` columns are
-    missing from some folders, and null there. ``row_count`` is None if only a scan can tell.
+    The ``overlay`` folder holds recent upserts by ``key``, until they are enough to be merged in.
     """
 
     version: int = 0
-    columns: Mapping[str, str] = field(default_factory=dict)
-    sparse: Sequence[str] = ()
+    step: str | None = None
     folders: Sequence[str] = ()
-    patches: Sequence[str] = ()
-    patch_key: Sequence[str] = ()
-    row_count: int | None = 0
+    nights: Mapping[str, str] = field(default_factory=dict)
+    overlay: str | None = None
+    key: Mapping[str, str] = field(default_factory=dict)
     written: str | None = None
     rows_written: int = 0
 
-
-def _with_folder(commit: Commit) -> Commit:
-    """The commit with the folder that it wrote added to the table."""
-    row_count = None if commit.row_count is None else commit.row_count + commit.rows_written
-    return replace(commit, folders=[*commit.folders, commit.written], row_count=row_count)
+    def before(self, night: date | None) -> Commit:
+        """This version without what was loaded for ``night`` and later nights."""
+        earlier = {on: folder for on, folder in self.nights.items() if on < str(night or date.max)}
+        return replace(self, nights=earlier)
 
 
 class Table:
@@ -92,44 +82,36 @@ class Table:
     def commit_before(self, step: str | None) -> Commit:
         """The version that a step starts from, whether or not it has finished since."""
         done = self.finished(step)
-        return (self._version(done.version - 1) or Commit()) if done else self.head()
+        return (self._find(f"{done.version - 1:010d}*") or Commit()) if done else self.head()
 
     def read(self, commit: Commit | None = None) -> DataFrame:
         """The rows as of a commit, by default the newest. Later writes do not change the frame."""
-        return self._rows(commit or self.head(), self.spec.columns)
+        return self._rows(commit or self.head())
 
     def count(self, commit: Commit | None = None) -> int:
         """The number of rows as of a commit, by default the newest."""
-        commit = commit or self.head()
-        return self.read(commit).count() if commit.row_count is None else commit.row_count
+        return self.read(commit).count()
 
     def written_by(self, *commits: Commit) -> DataFrame:
         """The rows that these commits wrote."""
-        folders = [commit.written for commit in commits]
-        written = self._scan(folders, {**self.spec.columns, **_PATCH_COLUMNS})
-        return written.where("_cleared IS NULL").drop(*_PATCH_COLUMNS)
+        written = self._scan([commit.written for commit in commits], _cleared="BOOLEAN")
+        return written.where("_cleared IS NULL").drop("_cleared")
 
     def create(self, source: str | None = None) -> None:
-        """Start a missing table, empty or as a copy of the Parquet data at ``source``.
+        """Start a missing table, empty or with the files at ``source``, which are only read."""
+        if not self.head().version:
+            self._publish(Commit(folders=[Folder(self.spark, source).root] if source else []))
 
-        The copy is shallow: the files stay where they are, and are only ever read.
-        """
-        if self.head().version:
-            return
-        commit = Commit(1, self.spec.columns)
-        if source:
-            commit = replace(commit, folders=[Folder(self.spark, source).root], row_count=None)
-        self._publish(commit)
-
-    def append(self, rows: DataFrame, step: str | None = None) -> Commit:
-        """Add rows, leaving the stored ones untouched."""
+    def append(self, rows: DataFrame, step: str | None = None, night: date | None = None) -> Commit:
+        """Add rows, leaving the stored ones untouched. A ``night`` keeps only its last append."""
         if done := self.finished(step):
             return done
         head = self.head()
-        if head.patches or len(head.folders) >= MAX_FOLDERS:
-            head = self.compact()
-        commit = self._write(head, rows, self.spec.columns)
-        return self._publish(_with_folder(commit), step)
+        commit = self._write(self.replace(self._rows(head)) if head.overlay else head, rows)
+        if night:
+            nights = {**commit.nights, str(night): commit.written}
+            return self._publish(replace(commit, nights=nights), step)
+        return self._publish(replace(commit, folders=[*commit.folders, commit.written]), step)
 
     def replace(
         self, rows: DataFrame, step: str | None = None, check: Check | None = None
@@ -137,8 +119,8 @@ class Table:
         """Make ``rows`` the whole table."""
         if done := self.finished(step):
             return done
-        commit = self._write(Commit(self.head().version), rows, self.spec.columns)
-        return self._publish(_with_folder(commit), step, check)
+        commit = self._write(Commit(self.head().version), rows)
+        return self._publish(replace(commit, folders=[commit.written]), step, check)
 
     def upsert(
         self,
@@ -147,126 +129,79 @@ class Table:
         check: Check | None = None,
         cleared: DataFrame | None = None,
     ) -> Commit:
-        """Replace all stored rows of the keys in ``rows``; other keys are not rewritten.
+        """Replace all stored rows of the keys in ``rows``, and remove those of ``cleared`` keys.
 
-        Keys in ``cleared`` lose their stored rows even if ``rows`` brings no new ones.
+        The table is rewritten only once the overlay outgrows it, or gets too large to broadcast.
         """
         if done := self.finished(step):
             return done
-        head, key = self.head(), list(self.spec.key)
-        if not head.folders:
+        head, key = self.head(), {name: self.spec.columns[name] for name in self.spec.key}
+        if not (head.folders or head.nights):
             return self.replace(rows, step, check)
-        if len(head.patches) >= MAX_PATCHES or head.patches and head.patch_key != key:
-            head = self.compact()
+        if head.overlay and head.key != key:
+            head = self.replace(self._rows(head))
         if cleared is not None:
             rows = union_all(rows, cleared.selectExpr(*key, "true AS _cleared"))
-        patch = rows.selectExpr("*", f"{head.version + 1} AS _version")
-        commit = self._write(head, patch, self.spec.columns, **_PATCH_COLUMNS)
-        patches = [*head.patches, commit.written]
-        commit = replace(commit, patches=patches, patch_key=key, row_count=None)
+        commit = changes = self._write(head, rows, _cleared="BOOLEAN")
+        if head.overlay:
+            old, new = (self._scan([f], _cleared="BOOLEAN") for f in (head.overlay, commit.written))
+            changes = self._write(head, overlaid(old, new, key), _cleared="BOOLEAN")
+        commit = replace(commit, overlay=changes.written, key=key)
+        if changes.rows_written > min(MAX_OVERLAY_ROWS, self.count(replace(head, overlay=None))):
+            merged = self._write(head, self._rows(commit, is_small=False))
+            commit = replace(commit, folders=[merged.written], nights={}, overlay=None, key={})
         return self._publish(commit, step, check)
 
-    def compact(self) -> Commit:
-        """Rewrite the table as one folder with the same rows."""
-        head = self.head()
-        commit = self._write(Commit(head.version), self._rows(head, head.columns), head.columns)
-        return self._publish(replace(_with_folder(commit), sparse=head.sparse))
-
-    def backfill(self, column: str, expression: str) -> None:
-        """Compute a declared column for the rows written without it, if there are any."""
-        head = self.head()
-        if not head.folders or column in head.columns and column not in head.sparse:
-            return
-        columns = {**head.columns, **self.spec.columns}
-        stored = self._rows(head, columns)
-        rows = (stored if head.patches else spread(stored)).selectExpr(
-            f"* EXCEPT ({column})", f"coalesce({column}, {expression}) AS {column}"
-        )
-        self._publish(_with_folder(self._write(Commit(head.version), rows, columns)))
-
-    def unused_folders(self, keep_versions: int = 1) -> list[str]:
-        """The data folders that none of the newest versions needs, for a retention job to delete.
-
-        A write that is still under way is listed too, so ask while no job is running.
-        """
-        if keep_versions < 1:
-            raise ValueError("the newest version must be kept")
-        newest = self.head().version
-        kept = map(self._version, range(max(newest - keep_versions, 0) + 1, newest + 1))
-        used = {folder for commit in kept for folder in (*commit.folders, *commit.patches)}
-        folders = (f"data/{name}" for name in self._files.names_in(f"{self._home}/data"))
-        return [self._locate(folder) for folder in folders if folder not in used]
-
     def require_unique(self, rows: DataFrame) -> None:
         """A ``check`` that the key stays unique. Only written keys can break that."""
         require_unique(rows, self.spec.key)
 
-    def _rows(self, commit: Commit, columns: Mapping[str, str]) -> DataFrame:
-        if not commit.patches:
-            return self._scan(commit.folders, columns)
-        stored = {**commit.columns, **columns, **_PATCH_COLUMNS}
-        patched = self._scan(commit.patches, stored).groupBy(*commit.patch_key)
-        newest = patched.agg(*named(_newest="max(_version)"))
-        layers = self._scan([*commit.folders, *commit.patches], stored)
-        return (
-            skew_join(layers, newest, commit.patch_key, "left", nulls_match=True)
-            .where("_cleared IS NULL AND _version <=> _newest")
-            .selectExpr(*columns)
-        )
+    def locate(self, folder: str) -> str:
+        """A folder's path. Own folders are recorded relative to the table, so that it can move."""
+        return f"{self._files.root}/{self._home}/{folder}" if folder.startswith("data/") else folder
+
+    def _rows(self, commit: Commit, is_small: bool = True) -> DataFrame:
+        rows = self._scan([*commit.folders, *commit.nights.values()], **commit.key)
+        if not commit.overlay:
+            return rows
+        changes = self._scan([commit.overlay], **commit.key, _cleared="BOOLEAN")
+        rows = overlaid(rows, changes, commit.key, is_small)
+        return rows.where("_cleared IS NULL").selectExpr(*self.spec.columns)
 
-    def _scan(self, folders: Sequence[str], columns: Mapping[str, str]) -> DataFrame:
+    def _scan(self, folders: Sequence[str], **more: str) -> DataFrame:
+        columns = {**self.spec.columns, **more}
         if not folders:
             return report_frame(self.spark, columns)
-        paths = [self._locate(folder) for folder in folders]
-        reader = self.spark.read.schema(ddl(columns))
+        paths, reader = map(self.locate, folders), self.spark.read.schema(ddl(columns))
         if self.spec.partition_by:
             return union_all(*map(reader.parquet, paths)).selectExpr(*columns)
         return reader.parquet(*paths)
 
-    def _locate(self, folder: str) -> str:
-        """Own folders are recorded relative to the table, so that a warehouse can be moved."""
-        return f"{self._files.root}/{self._home}/{folder}" if folder.startswith("data/") else folder
-
-    def _write(
-        self, head: Commit, rows: DataFrame, columns: Mapping[str, str], **hidden: str
-    ) -> Commit:
-        """Write a new folder, and return the next commit, which does not list it yet."""
-        folder = f"data/{uuid.uuid4().hex}"
-        given = set(rows.columns)
+    def _write(self, head: Commit, rows: DataFrame, **more: str) -> Commit:
+        """Write a new folder, and note it in ``head`` without making it part of the table."""
+        folder, given = f"data/{uuid.uuid4().hex}", set(rows.columns)
         typed = (
             f"CAST({name if name in given else 'NULL'} AS {sql_type}) AS {name}"
-            for name, sql_type in {**columns, **hidden}.items()
-        )
-        rows = rows.selectExpr(*typed)
-        if self.spec.rebalance:
-            rows = rows.hint("rebalance")
-        observation = Observation()
-        counted = rows.observe(observation, *named(n="count(*)"))
-        counted.write.parquet(self._locate(folder), partitionBy=self.spec.partition_by or None)
-        earlier = head.columns if head.folders else columns
-        return replace(
-            head,
-            version=head.version + 1,
-            columns={**earlier, **columns},
-            sparse=sorted({*head.sparse, *(earlier.keys() ^ columns.keys())}),
-            written=folder,
-            rows_written=observation.get["n"],
+            for name, sql_type in {**self.spec.columns, **more}.items()
         )
+        rows, observation = rows.selectExpr(*typed), Observation()
+        rows = rows.hint("rebalance") if self.spec.rebalance else rows
+        counted = rows.observe(observation, F.expr("count(*) AS n"))
+        counted.write.parquet(self.locate(folder), partitionBy=self.spec.partition_by or None)
+        return replace(head, written=folder, rows_written=observation.get["n"])
 
     def _publish(
         self, commit: Commit, step: str | None = None, check: Check | None = None
     ) -> Commit:
         if check:
             check(self.written_by(commit))
-        if self._version(commit.version):
+        commit = replace(commit, version=commit.version + 1, step=step)
+        if self._find(f"{commit.version:010d}*"):
             raise RuntimeError(f"{self._home} was changed by another writer")
         name = ".".join(filter(None, [f"{commit.version:010d}", step, "json"]))
         self._files.publish_line(f"{self._home}/commits/{name}", json.dumps(asdict(commit)))
         return commit
 
-    def _version(self, number: int) -> Commit | None:
-        return self._find(f"{number:010d}*")
-
     def _find(self, pattern: str) -> Commit | None:
         line = self._files.read_last_line(f"{self._home}/commits/{pattern}.json")
         return Commit(**json.loads(line)) if line else None
@@ -298,7 +233,15 @@ class Warehouse:
 
     def read(self, spec: TableSpec) -> DataFrame:
         """The current rows of a table; none if it was never written."""
-        return self.table(spec).read()
+        return self.read_all(spec)[0]
+
+    def read_all(self, *specs: TableSpec) -> list[DataFrame]:
+        """Tables that fit together: one that ``follows`` another is read as of that one's step."""
+        heads = {spec: self.table(spec).head() for spec in {s.follows or s for s in specs}}
+        return [
+            table.read(table.finished(heads[spec.follows].step) if spec.follows else heads[spec])
+            for spec, table in zip(specs, map(self.table, specs))
+        ]
 
     def quarantine(self, job: str) -> Table:
         """The table of what ``job`` could not use."""

@@ -13,8 +13,9 @@ from planloom.operators.reuse import cached, spread
 from planloom.schemas import DISCIPLINE_ATTRIBUTES, DISCIPLINES, WORK_PROGRAMS, WP_DETAIL
 from planloom.session import run_together
 from planloom.sources.inputs import DEFAULT_RUN_TS
-from planloom.sources.staged import faults_of, parse_plans, without_text
+from planloom.sources.staged import parse_plans, quarantine_rows, without_text
 from planloom.sources.warehouse import Commit, Warehouse
+from planloom.staging.intake import Batch, read_through
 
 # Codes and statuses are cut to this many characters.
 CODE_LENGTH = 20
@@ -39,18 +40,25 @@ def discipline_contents(parsed_plans: DataFrame) -> DataFrame:
     )
 
 
-def append_unseen(warehouse: Warehouse, run_ts: datetime) -> Commit:
-    """Append, under one stamp, the discipline contents that no stored row has."""
-    table = warehouse.table(WP_DETAIL)
-    parsed = parse_plans(spread(warehouse.read(WORK_PROGRAMS)), DISCIPLINE_ATTRIBUTES)
+def append_unseen(warehouse: Warehouse, run_ts: datetime, batch: Batch = Batch()) -> Commit:
+    """Append, under one stamp, the discipline contents that no stored row has.
+
+    For a night, the plans count as they stood after it, and the stored rows as they did before it.
+    """
+    table, quarantine = warehouse.table(WP_DETAIL), warehouse.quarantine("disciplines")
+    if (done := table.finished(batch.step)) and quarantine.finished(batch.step):
+        return done
+    versions = read_through(warehouse, WORK_PROGRAMS, batch.night)
+    stored = table.read(table.head().before(batch.night))
+    parsed = parse_plans(spread(versions), DISCIPLINE_ATTRIBUTES)
     with cached(without_text(parsed, WORK_PROGRAMS)) as plans:
-        contents = discipline_contents(plans)
-        unseen = lacking_key(contents, table.read(), ["id", *DISCIPLINE_ATTRIBUTES])
-        faults = faults_of(plans, WORK_PROGRAMS).where(f"location = {literal(DISCIPLINES)}")
+        unseen = lacking_key(discipline_contents(plans), stored, ["id", *DISCIPLINE_ATTRIBUTES])
+        stamped = unseen.selectExpr("*", f"{literal(run_ts)} AS update_ts")
+        faults = quarantine_rows(plans, WORK_PROGRAMS).where(f"location LIKE '{DISCIPLINES}%'")
         commit, _ = run_together(
             warehouse.spark,
-            lambda: table.append(unseen.selectExpr("*", f"{literal(run_ts)} AS update_ts")),
-            lambda: warehouse.quarantine("disciplines").replace(faults),
+            lambda: table.append(stamped, batch.step, batch.night),
+            lambda: quarantine.replace(faults, batch.step),
         )
     return commit
 

@@ -2,26 +2,41 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from datetime import date
-from itertools import takewhile
+import hashlib
+from collections.abc import Callable, Collection, Mapping
+from dataclasses import dataclass, replace
+from datetime import date, timedelta
+from itertools import accumulate
 from typing import TypeVar
 
 from pyspark.sql import DataFrame
 
+from planloom.operators.joins import union_all
 from planloom.operators.reuse import cached, spread
+from planloom.schemas import TableSpec
 from planloom.session import run_together
-from planloom.sources.responses import Endpoint, nights_of, on_night, records, rejects, with_verdict
-from planloom.sources.warehouse import Commit, Table
+from planloom.sources.responses import Endpoint, on_night, records, rejects, with_verdict
+from planloom.sources.warehouse import Table, Warehouse
 
 T = TypeVar("T")
 
 
+@dataclass(frozen=True)
+class Batch:
+    """The ``step`` under which a load is recorded, and its ``night`` if it is one whole night.
+
+    A night is compared only with the nights before it, and replaces what it loaded earlier.
+    """
+
+    step: str | None = None
+    night: date | None = None
+
+
 def take_in(
     responses: DataFrame,
     endpoint: Endpoint,
     quarantine: Table,
-    step: str | None,
+    batch: Batch,
     store: Callable[[DataFrame], T],
 ) -> T:
     """Hand an endpoint's records to ``store`` and append its rejects to ``quarantine``."""
@@ -29,24 +44,57 @@ def take_in(
         stored, _ = run_together(
             quarantine.spark,
             lambda: store(records(parsed, endpoint)),
-            lambda: quarantine.append(rejects(parsed, endpoint), step),
+            lambda: quarantine.append(rejects(parsed, endpoint), batch.step, batch.night),
         )
     return stored
 
 
-def night_step(night: date, job: str = "night") -> str:
-    """The step under which a night's load is recorded."""
-    return f"{job}-{night.isoformat()}"
+def responses_per_night(responses: DataFrame) -> dict[date, int]:
+    """How many responses each night has. The calendar bounds the number of nights."""
+    return dict(responses.groupBy("run_date").count().collect())
+
+
+def night_batches(
+    sizes: Mapping[date, int], nights: Collection[date] | None = None, job: str = "night"
+) -> list[Batch]:
+    """A batch for each of ``nights`` that has responses, by default for all, oldest first.
+
+    A step counts the responses up to its night. Landing only ever adds some, so a late response
+    gives its own night and all later ones new steps, and exactly those are loaded again.
+    """
+    chosen = sorted(night for night in sizes if nights is None or night in nights)
+    totals = accumulate(sizes[night] for night in chosen)
+    return [Batch(f"{job}-{night}-{total}", night) for night, total in zip(chosen, totals)]
+
+
+def load_by_night(responses: DataFrame, load: Callable[[DataFrame, Batch], T]) -> list[T]:
+    """Call ``load`` with the responses and the batch of each night, oldest first."""
+    batches = night_batches(responses_per_night(responses))
+    return [load(on_night(responses, batch.night), batch) for batch in batches]
+
+
+def read_through(warehouse: Warehouse, spec: TableSpec, night: date | None) -> DataFrame:
+    """An appended staging table as it stood after a night, or by default as it stands."""
+    table = warehouse.table(spec)
+    return table.read(table.head().before(night and night + timedelta(days=1)))
 
 
-def load_by_night(
-    table: Table, responses: DataFrame, load: Callable[[DataFrame, str], Commit]
-) -> list[Commit]:
-    """Call ``load`` with the responses and step of each night that ``table`` lacks, oldest first.
+def known_contents(warehouse: Warehouse, spec: TableSpec, digest: str, batch: Batch) -> DataFrame:
+    """The leading id and ``content_digest`` of all that a table held before a batch.
 
-    The last finished night is offered again too, as a failure may have cost it its quarantine.
+    Loaded rows carry their digest, and come with their other columns. Inherited and compacted rows
+    do not. Their digests are computed once, by the SQL ``digest``, into a narrow table beside them.
     """
-    nights = nights_of(responses)
-    n_finished = len(list(takewhile(table.finished, map(night_step, nights))))
-    pending = nights[max(n_finished - 1, 0) :]
-    return [load(on_night(responses, night), night_step(night)) for night in pending]
+    table, row_id = warehouse.table(spec), next(iter(spec.columns))
+    head = table.head().before(batch.night)
+    loaded = table.read(head).where("content_digest IS NOT NULL")
+    if not head.folders:
+        return loaded
+    columns = {row_id: "BIGINT", "content_digest": "BINARY"}
+    digests = warehouse.table(TableSpec(spec.layer, f"{spec.name}_digests", columns))
+    step = hashlib.sha256(" ".join(head.folders).encode()).hexdigest()
+    if not (commit := digests.finished(step)):
+        inherited = table.read(replace(head, nights={}, overlay=None)).where("response_id IS NULL")
+        rows = spread(inherited).selectExpr(row_id, f"{digest} AS content_digest")
+        commit = digests.replace(rows, step)
+    return union_all(loaded, digests.read(commit))

@@ -2,36 +2,47 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from planloom.detail.build import rebuild
 from planloom.functions.json_text import list_length
 from planloom.functions.text import integer
 from planloom.operators.joins import having_key
-from planloom.operators.load_modes import with_action
-from planloom.operators.picks import last_per_key
+from planloom.operators.load_modes import later_than_stored, with_action
 from planloom.quality.worklists import codes_to_refresh
 from planloom.schemas import API_DOCUMENTS, UP_DESCRIPTION, WORK_PROGRAMS, WP, WP_MARKUP, WP_UP
 from planloom.sources.inputs import DEFAULT_RUN_TS, read_input
-from planloom.sources.responses import ARRIVAL, MARKUP
+from planloom.sources.responses import ARRIVAL, ARRIVAL_COLUMNS, MARKUP, NIGHT_ORDER
 from planloom.sources.warehouse import Commit, Warehouse
-from planloom.staging.intake import take_in
+from planloom.staging.intake import Batch, take_in
+
+# The table as the loads write it: each fetched row says when and where it arrived.
+MARKUP_ROWS = WP_MARKUP.with_columns(**ARRIVAL_COLUMNS)
 
 
-def upsert(warehouse: Warehouse, documents: DataFrame, step: str | None = None) -> Commit:
-    """Upsert the documents requested for a code on the work list; each id's last one wins.
+def upsert(
+    warehouse: Warehouse,
+    worklist: DataFrame,
+    documents: DataFrame,
+    batch: Batch = Batch(),
+    order: Sequence[str] = NIGHT_ORDER,
+) -> Commit:
+    """Upsert the documents requested for a ``discipline_code`` on the work list.
 
-    The work list comes from the stored detail layer, as it stands before this load.
+    Each id's last document by ``order`` wins, unless its stored row is later.
     """
-    table = warehouse.table(WP_MARKUP)
-    worklist = codes_to_refresh(warehouse).selectExpr("discipline_code AS requested_code")
+    table = warehouse.table(MARKUP_ROWS)
+    codes = worklist.selectExpr("discipline_code AS requested_code")
 
     def store(markup: DataFrame) -> Commit:
         rows = markup.selectExpr("*", f"{integer('request_key')} AS requested_code")
-        winners = last_per_key(having_key(rows, worklist, ["requested_code"]), ["id"], ARRIVAL)
-        return table.upsert(winners, step, check=table.require_unique)
+        requested = having_key(rows, codes, ["requested_code"])
+        winners = later_than_stored(requested, table.read(), ["id"], order)
+        return table.upsert(winners, batch.step, check=table.require_unique)
 
-    return take_in(documents, MARKUP, warehouse.quarantine("markup"), step, store)
+    return take_in(documents, MARKUP, warehouse.quarantine("markup"), batch, store)
 
 
 def refresh_markup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,8 +51,9 @@ def refresh_markup(spark: SparkSession, data_dir: str) -> DataFrame:
     rebuild(warehouse, DEFAULT_RUN_TS, [WP, WP_UP])
     table = warehouse.table(WP_MARKUP)
     before = table.read()
-    commit = upsert(warehouse, read_input(spark, data_dir, API_DOCUMENTS))
-    return with_action(table.read(), before, table.written_by(commit), ["id"]).selectExpr(
+    documents = read_input(spark, data_dir, API_DOCUMENTS)
+    commit = upsert(warehouse, codes_to_refresh(warehouse), documents, order=ARRIVAL)
+    return with_action(before, table.written_by(commit), ["id"], commit.rows_written).selectExpr(
         *WP_MARKUP.columns,
         f"{list_length('prerequisites')} AS n_prerequisites",
         f"{list_length('outcomes')} AS n_outcomes",

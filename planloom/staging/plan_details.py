@@ -12,7 +12,7 @@ from planloom.schemas import API_DOCUMENTS, STUDY_FIELDS, UP_DETAIL, WORK_PROGRA
 from planloom.sources.inputs import read_input
 from planloom.sources.responses import PLAN_DETAILS
 from planloom.sources.warehouse import Commit, Warehouse
-from planloom.staging.intake import take_in
+from planloom.staging.intake import Batch, take_in
 
 DETAIL_ROWS = UP_DETAIL.with_columns(response_id="BIGINT")
 
@@ -20,7 +20,7 @@ N_FIELDS = f"json_array_length({STUDY_FIELDS}) AS n_fields"
 
 
 def insert_absent(
-    warehouse: Warehouse, worklist: DataFrame, documents: DataFrame, step: str | None = None
+    warehouse: Warehouse, worklist: DataFrame, documents: DataFrame, batch: Batch = Batch()
 ) -> Commit:
     """Store the documents requested for an ``op_id`` of the work list, for plans not stored yet.
 
@@ -33,9 +33,11 @@ def insert_absent(
             "*", f"{integer('request_key')} AS op_id", "fetched_at AS update_ts"
         )
         requested = having_key(rows, worklist, ["op_id"])
-        return table.append(unseen_rows(requested, table.read(), ["id"], "run_date"), step)
+        stored = table.read(table.head().before(batch.night))
+        absent = unseen_rows(requested, stored, ["id"], "run_date")
+        return table.append(absent, batch.step, batch.night)
 
-    return take_in(documents, PLAN_DETAILS, warehouse.quarantine("plan_details"), step, store)
+    return take_in(documents, PLAN_DETAILS, warehouse.quarantine("plan_details"), batch, store)
 
 
 def load_plan_details(

@@ -1,7 +1,7 @@
 """Loads of plan records into ``stg.work_programs``, which keeps every version of a plan.
 
-Contents are compared through a digest of their canonical JSON. Each loaded row stores its digest,
-so a nightly load reads two narrow columns of the table and none of its JSON.
+Contents are compared through a digest of their canonical JSON. Digests are stored, so a nightly
+load reads two narrow columns and neither rereads nor rewrites old JSON.
 """
 
 from __future__ import annotations
@@ -20,8 +20,8 @@ from planloom.schemas import API_PAGES, DISCIPLINES, PLAN_LISTS, STUDY_FIELDS, W
 from planloom.sources.inputs import read_input
 from planloom.sources.relations import PLAN_ORDER
 from planloom.sources.responses import ARRIVAL, PLANS
-from planloom.sources.warehouse import Commit, Table, Warehouse
-from planloom.staging.intake import take_in
+from planloom.sources.warehouse import Commit, Warehouse
+from planloom.staging.intake import Batch, known_contents, take_in
 
 CONTENT_KEY = ("id", "content_digest")
 
@@ -49,11 +49,9 @@ def as_versions(plan_records: DataFrame) -> DataFrame:
     return evaluate_once(plan_records, content_digest=_FETCHED_DIGEST, update_ts="fetched_at")
 
 
-def open_versions(warehouse: Warehouse) -> Table:
-    """The table, ready for a load. Inherited rows get their digests the first time."""
-    table = warehouse.table(PLAN_VERSIONS)
-    table.backfill("content_digest", _STORED_DIGEST)
-    return table
+def known_versions(warehouse: Warehouse, batch: Batch = Batch()) -> DataFrame:
+    """``id`` and ``content_digest`` of the versions stored before a batch."""
+    return known_contents(warehouse, PLAN_VERSIONS, _STORED_DIGEST, batch)
 
 
 def unseen_versions(versions: DataFrame, stored: DataFrame) -> DataFrame:
@@ -80,28 +78,30 @@ def changed_versions(versions: DataFrame, stored: DataFrame) -> DataFrame:
     return changes.selectExpr("*", "IF(is_new, 'new', 'changed') AS reason")
 
 
-def append_unseen(warehouse: Warehouse, pages: DataFrame, step: str | None = None) -> Commit:
+def append_unseen(warehouse: Warehouse, pages: DataFrame, batch: Batch = Batch()) -> Commit:
     """Append the plan records whose content the table has never held."""
-    return _append(warehouse, open_versions(warehouse), pages, step, unseen_versions)
 
+    def choose(versions: DataFrame) -> DataFrame:
+        return unseen_versions(versions, known_versions(warehouse, batch))
+
+    return _append(warehouse, pages, batch, choose)
 
-def append_changed(warehouse: Warehouse, pages: DataFrame, step: str | None = None) -> Commit:
+
+def append_changed(warehouse: Warehouse, pages: DataFrame, batch: Batch = Batch()) -> Commit:
     """Append the plan records that differ from their plan's newest version."""
-    return _append(warehouse, warehouse.table(PLAN_VERSIONS), pages, step, changed_versions)
+    table = warehouse.table(PLAN_VERSIONS)
+    stored = table.read(table.head().before(batch.night))
+    return _append(warehouse, pages, batch, lambda versions: changed_versions(versions, stored))
 
 
 def _append(
-    warehouse: Warehouse,
-    table: Table,
-    pages: DataFrame,
-    step: str | None,
-    choose: Callable[[DataFrame, DataFrame], DataFrame],
+    warehouse: Warehouse, pages: DataFrame, batch: Batch, choose: Callable[[DataFrame], DataFrame]
 ) -> Commit:
     def store(plan_records: DataFrame) -> Commit:
         with cached(as_versions(plan_records)) as versions:
-            return table.append(choose(versions, table.read()), step)
+            return warehouse.table(PLAN_VERSIONS).append(choose(versions), batch.step, batch.night)
 
-    return take_in(pages, PLANS, warehouse.quarantine("plans"), step, store)
+    return take_in(pages, PLANS, warehouse.quarantine("plans"), batch, store)
 
 
 def load_plan_versions(spark: SparkSession, data_dir: str) -> DataFrame:

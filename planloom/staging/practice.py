@@ -8,16 +8,18 @@ from planloom.schemas import API_PAGES, PRACTICE
 from planloom.sources.inputs import read_input
 from planloom.sources.responses import PRACTICES, newest_night
 from planloom.sources.warehouse import Commit, Warehouse
-from planloom.staging.intake import take_in
+from planloom.staging.intake import Batch, take_in
 
-PRACTICE_ROWS = PRACTICE.with_columns(response_id="BIGINT", pos="INT")
+PRACTICE_ROWS = PRACTICE.with_columns(fetched_at="TIMESTAMP_NTZ", response_id="BIGINT", pos="INT")
 
 
-def reload(warehouse: Warehouse, pages: DataFrame, step: str | None = None) -> Commit:
+def reload(warehouse: Warehouse, pages: DataFrame, batch: Batch = Batch()) -> Commit:
     """Replace the table with the practice records of ``pages``, repeats included."""
-    table = warehouse.table(PRACTICE_ROWS)
-    quarantine = warehouse.quarantine("practice")
-    return take_in(pages, PRACTICES, quarantine, step, lambda rows: table.replace(rows, step))
+
+    def store(practices: DataFrame) -> Commit:
+        return warehouse.table(PRACTICE_ROWS).replace(practices, batch.step)
+
+    return take_in(pages, PRACTICES, warehouse.quarantine("practice"), batch, store)
 
 
 def reload_practice(spark: SparkSession, data_dir: str) -> DataFrame:

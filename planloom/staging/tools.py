@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from planloom.operators.load_modes import with_action
-from planloom.operators.picks import last_per_key
+from planloom.operators.load_modes import later_than_stored, with_action
 from planloom.schemas import API_PAGES, EVALUATION_TOOLS
 from planloom.sources.inputs import read_input
-from planloom.sources.responses import ARRIVAL, TOOLS
+from planloom.sources.responses import ARRIVAL, ARRIVAL_COLUMNS, NIGHT_ORDER, TOOLS
 from planloom.sources.warehouse import Commit, Warehouse
-from planloom.staging.intake import take_in
+from planloom.staging.intake import Batch, take_in
 
 # The table as the loads write it: each fetched row says when and where it arrived.
-TOOL_ROWS = EVALUATION_TOOLS.with_columns(
-    fetched_at="TIMESTAMP_NTZ", response_id="BIGINT", pos="INT"
-)
+TOOL_ROWS = EVALUATION_TOOLS.with_columns(**ARRIVAL_COLUMNS)
 
 # The record fields whose column has another name.
 COLUMN_OF_FIELD = {
@@ -31,15 +30,20 @@ def as_tool_rows(tool_records: DataFrame) -> DataFrame:
     return tool_records.withColumnsRenamed(COLUMN_OF_FIELD).selectExpr(*TOOL_ROWS.columns)
 
 
-def upsert(warehouse: Warehouse, pages: DataFrame, step: str | None = None) -> Commit:
-    """Let each id's last record replace its whole stored row, or be inserted."""
+def upsert(
+    warehouse: Warehouse,
+    pages: DataFrame,
+    batch: Batch = Batch(),
+    order: Sequence[str] = NIGHT_ORDER,
+) -> Commit:
+    """Let each id's last record by ``order`` replace its whole stored row, unless that is later."""
     table = warehouse.table(TOOL_ROWS)
 
     def store(tool_records: DataFrame) -> Commit:
-        winners = last_per_key(as_tool_rows(tool_records), ["id"], ARRIVAL)
-        return table.upsert(winners, step, check=table.require_unique)
+        winners = later_than_stored(as_tool_rows(tool_records), table.read(), ["id"], order)
+        return table.upsert(winners, batch.step, check=table.require_unique)
 
-    return take_in(pages, TOOLS, warehouse.quarantine("tools"), step, store)
+    return take_in(pages, TOOLS, warehouse.quarantine("tools"), batch, store)
 
 
 def upsert_evaluation_tools(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,5 +51,5 @@ def upsert_evaluation_tools(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark, data_dir, EVALUATION_TOOLS)
     table = warehouse.table(EVALUATION_TOOLS)
     before = table.read()
-    commit = upsert(warehouse, read_input(spark, data_dir, API_PAGES))
-    return with_action(table.read(), before, table.written_by(commit), ["id"])
+    commit = upsert(warehouse, read_input(spark, data_dir, API_PAGES), order=ARRIVAL)
+    return with_action(before, table.written_by(commit), ["id"], commit.rows_written)

@@ -22,8 +22,8 @@ from planloom.schemas import API_DOCUMENTS, SU_WP
 from planloom.sources.inputs import read_input
 from planloom.sources.responses import UNIT_DISCIPLINE, UNIT_LISTINGS, newest_night
 from planloom.sources.staged import parse_units
-from planloom.sources.warehouse import Commit, Table, Warehouse
-from planloom.staging.intake import load_by_night, take_in
+from planloom.sources.warehouse import Commit, Warehouse
+from planloom.staging.intake import Batch, known_contents, load_by_night, take_in
 
 CONTENT_KEY = ("fak_id", "content_digest")
 POSITION = ("response_id", "unit_pos", "pos")
@@ -57,50 +57,48 @@ def as_unit_rows(unit_records: DataFrame) -> DataFrame:
     return evaluate_once(rows, content_digest=_content_digest("wp_list"))
 
 
-def open_unit_rows(warehouse: Warehouse) -> Table:
-    """The table, ready for a load. Rows without a digest get one the first time."""
-    table = warehouse.table(UNIT_ROWS)
-    table.backfill("content_digest", _content_digest(canonical("wp_list", UNIT_DISCIPLINE.usual)))
-    return table
+def _known_rows(warehouse: Warehouse, batch: Batch) -> DataFrame:
+    stored_digest = _content_digest(canonical("wp_list", UNIT_DISCIPLINE.usual))
+    return known_contents(warehouse, UNIT_ROWS, stored_digest, batch)
 
 
 def append_changed_units(
-    warehouse: Warehouse, documents: DataFrame, step: str | None = None
+    warehouse: Warehouse, documents: DataFrame, batch: Batch = Batch()
 ) -> Commit:
     """Append all disciplines of each listed unit whose first discipline is not stored."""
-    table = open_unit_rows(warehouse)
+    table = warehouse.table(UNIT_ROWS)
 
     def store(unit_records: DataFrame) -> Commit:
-        changed = groups_with_unseen_head(
-            as_unit_rows(unit_records), table.read(), CONTENT_KEY, POSITION[:2], is_head="pos = 1"
-        )
-        return table.append(changed, step)
+        rows, known = as_unit_rows(unit_records), _known_rows(warehouse, batch)
+        changed = groups_with_unseen_head(rows, known, CONTENT_KEY, POSITION[:2], is_head="pos = 1")
+        return table.append(changed, batch.step, batch.night)
 
-    return take_in(documents, UNIT_LISTINGS, warehouse.quarantine("units"), step, store)
+    return take_in(documents, UNIT_LISTINGS, warehouse.quarantine("units"), batch, store)
 
 
 def append_unseen_rows(
-    warehouse: Warehouse, documents: DataFrame, step: str | None = None
+    warehouse: Warehouse, documents: DataFrame, batch: Batch = Batch()
 ) -> Commit:
     """Append the first arrival of each discipline content that its unit has never held."""
-    table = open_unit_rows(warehouse)
+    table = warehouse.table(UNIT_ROWS)
 
     def store(unit_records: DataFrame) -> Commit:
         objects = evaluate_once(as_unit_rows(unit_records), is_object="startswith(wp_list, '{')")
-        unseen = lacking_key(objects.where("is_object"), table.read(), CONTENT_KEY)
-        return table.append(first_per_key(unseen, CONTENT_KEY, ["update_ts", *POSITION]), step)
+        unseen = lacking_key(objects.where("is_object"), _known_rows(warehouse, batch), CONTENT_KEY)
+        firsts = first_per_key(unseen, CONTENT_KEY, ["update_ts", *POSITION])
+        return table.append(firsts, batch.step, batch.night)
 
-    return take_in(documents, UNIT_LISTINGS, warehouse.quarantine("units"), step, store)
+    return take_in(documents, UNIT_LISTINGS, warehouse.quarantine("units"), batch, store)
 
 
-def reload(warehouse: Warehouse, documents: DataFrame, step: str | None = None) -> Commit:
+def reload(warehouse: Warehouse, documents: DataFrame, batch: Batch = Batch()) -> Commit:
     """Replace the table with the listed disciplines. A reload sets no stamp."""
     table = warehouse.table(UNIT_ROWS)
 
     def store(unit_records: DataFrame) -> Commit:
-        return table.replace(as_unit_rows(unit_records).drop("update_ts"), step)
+        return table.replace(as_unit_rows(unit_records).drop("update_ts"), batch.step)
 
-    return take_in(documents, UNIT_LISTINGS, warehouse.quarantine("units"), step, store)
+    return take_in(documents, UNIT_LISTINGS, warehouse.quarantine("units"), batch, store)
 
 
 def compacted(stored: DataFrame) -> DataFrame:
@@ -149,9 +147,8 @@ def load_unit_programs(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     warehouse = Warehouse.scratch(spark, data_dir, SU_WP)
     documents = UNIT_LISTINGS.of(read_input(spark, data_dir, API_DOCUMENTS))
-    table = warehouse.table(UNIT_ROWS)
-    commits = load_by_night(table, documents, partial(append_changed_units, warehouse))
-    appended = _described(table.written_by(*commits))
+    commits = load_by_night(documents, partial(append_changed_units, warehouse))
+    appended = _described(warehouse.table(UNIT_ROWS).written_by(*commits))
     return appended.select(*POSITION, "fak_id", "fak_title", "wp_list", "wp_id", "update_ts")
 
 

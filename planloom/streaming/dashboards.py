@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import datetime, timedelta
+from dataclasses import replace
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -17,7 +18,7 @@ from planloom.operators.reuse import cached
 from planloom.progress.over_time import slim_observations
 from planloom.schemas import SU_WP, WP_DETAIL, TableSpec
 from planloom.session import run_together
-from planloom.sources.inputs import read_input
+from planloom.sources.inputs import read_input, report_frame
 from planloom.sources.relations import STANDING_ORDER, latest_standings, unit_disciplines
 from planloom.sources.warehouse import Warehouse
 from planloom.streaming.runner import replay, start_stream
@@ -62,9 +63,10 @@ STANDINGS = TableSpec(
 )
 UNIT_MEMBERS = TableSpec("live", "unit_members", {"unit_id": "BIGINT", "wp_id": "BIGINT"})
 
-OVERDUE_REVIEWS = TableSpec(
+# The reviews that are still open or ended too late. The clock alone decides which are overdue.
+LONG_REVIEWS = TableSpec(
     "live",
-    "overdue_reviews",
+    "long_reviews",
     {
         "wp_id": "BIGINT",
         **dict.fromkeys(("review_from", "overdue_at", "review_to"), "TIMESTAMP_NTZ"),
@@ -72,6 +74,8 @@ OVERDUE_REVIEWS = TableSpec(
     },
     key=("wp_id",),
 )
+OVERDUE_REVIEWS = replace(LONG_REVIEWS, name="overdue_reviews")
+REVIEW_CLOCK = TableSpec("live", "review_clock", {"known_ts": "TIMESTAMP_NTZ"})
 STATUS_LOG = TableSpec(
     "live", "status_log", {"id": "BIGINT", "update_ts": "TIMESTAMP_NTZ", "status": "STRING"}
 )
@@ -90,7 +94,9 @@ def start_running_shares(
 ) -> StreamingQuery:
     """Run :func:`redraw_shares` on the observations that the stream has not seen before."""
     unseen = slim_observations(observations).dropDuplicates()
-    return start_stream(unseen, warehouse, "running_shares", redraw_shares, interval)
+    return start_stream(
+        unseen, warehouse, "running_shares", redraw_shares, interval, stateful_into=DAILY_SHARES
+    )
 
 
 def _with_daily_counts(chart: DataFrame) -> DataFrame:
@@ -140,8 +146,8 @@ def start_unit_dashboard(
     return start_stream(observations, warehouse, "unit_dashboard", update_unit_counts, interval)
 
 
-def overdue_reviews(observations: DataFrame, now: datetime) -> DataFrame:
-    """The spells in review that lasted too long, an open one being measured up to ``now``."""
+def long_reviews(observations: DataFrame) -> DataFrame:
+    """The spells in review that lasted too long, and those that still may."""
     limit = f"INTERVAL {REVIEW_LIMIT // timedelta(seconds=1)} SECONDS"
     return (
         status_spells(observations)
@@ -153,31 +159,33 @@ def overdue_reviews(observations: DataFrame, now: datetime) -> DataFrame:
             "next_update_ts AS review_to",
             "next_status",
         )
-        .where(f"coalesce(review_to, {literal(now)}) > overdue_at")
+        .where("review_to IS NULL OR review_to > overdue_at")
     )
 
 
 def update_alerts(warehouse: Warehouse, observations: DataFrame, step: str) -> None:
-    """Recheck the disciplines in the batch, and those that its time may have made overdue."""
-    log = warehouse.table(STATUS_LOG)
-    known = log.read(log.commit_before(step))
-    everything = union_all(known.selectExpr("*", "update_ts AS known_ts"), observations)
-    then, now = everything.selectExpr("max(known_ts)", "max(update_ts)").first()
-    if now is None:
-        return
-    since, until = (literal(clock - REVIEW_LIMIT) for clock in (then or now, now))
-    fell_due = known.where(
-        f"status = {literal(IN_REVIEW)} AND update_ts >= {since} AND update_ts < {until}"
-    )
-    touched = union_all(observations, fell_due).select("id").distinct()
-    alerts = overdue_reviews(union_all(having_key(known, touched, ["id"]), observations), now)
-    run_together(
-        warehouse.spark,
-        lambda: warehouse.table(OVERDUE_REVIEWS).upsert(
-            alerts, step, cleared=touched.toDF("wp_id")
-        ),
-        lambda: log.append(observations, step),
-    )
+    """Recheck the disciplines in the batch, and raise the reviews that its time made overdue.
+
+    A late row can split any old spell, so the log is read once, for the batch's disciplines only.
+    """
+    log, reviews, clock = map(warehouse.table, (STATUS_LOG, LONG_REVIEWS, REVIEW_CLOCK))
+    with cached(observations):
+        stamps = union_all(clock.read(clock.commit_before(step)), observations)
+        then, now = stamps.selectExpr("max(known_ts)", "max(coalesce(update_ts, known_ts))").first()
+        if now is None:
+            return
+        touched = observations.selectExpr("id AS wp_id").distinct()
+        history = union_all(having_key(log.read(), observations, ["id"]), observations)
+        run_together(
+            warehouse.spark,
+            lambda: reviews.upsert(long_reviews(history), step, cleared=touched),
+            lambda: log.append(observations, step),
+            lambda: clock.replace(report_frame(clock.spark, REVIEW_CLOCK.columns, [(now,)]), step),
+        )
+        overdue = reviews.read().where(f"overdue_at < {literal(now)}")
+        fell_due = overdue.where(f"overdue_at >= {literal(then or now)}").select("wp_id")
+        alerts = having_key(overdue, union_all(touched, fell_due), ["wp_id"])
+        warehouse.table(OVERDUE_REVIEWS).upsert(alerts, step, cleared=touched)
 
 
 def start_overdue_reviews(

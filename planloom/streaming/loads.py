@@ -12,17 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from planloom.operators.joins import having_key
-from planloom.operators.load_modes import earlier_than_stored, later_than_stored
+from planloom.operators.load_modes import earlier_than_stored
 from planloom.operators.reuse import cached
 from planloom.quality.worklists import PLAN_ID_CUTOFF, plans_to_fetch
 from planloom.schemas import API_DOCUMENTS, API_PAGES, EVALUATION_TOOLS, UP_DETAIL, WORK_PROGRAMS
 from planloom.sources.inputs import read_input
 from planloom.sources.responses import ARRIVAL, PLAN_DETAILS, PLANS, TOOLS
 from planloom.sources.warehouse import Warehouse
-from planloom.staging import plans
-from planloom.staging.intake import take_in
+from planloom.staging import plans, tools
+from planloom.staging.intake import Batch, take_in
 from planloom.staging.plan_details import DETAIL_ROWS, N_FIELDS
-from planloom.staging.tools import TOOL_ROWS, as_tool_rows
 from planloom.streaming.runner import replay, start_stream
 
 # Inherited rows have no arrival, and so come before everything that arrives.
@@ -31,25 +30,19 @@ _STORED_ARRIVAL = "IF(response_id IS NULL, NULL, update_ts) AS fetched_at"
 
 def add_plan_versions(warehouse: Warehouse, pages: DataFrame, step: str) -> None:
     """Store each plan content once, as its first arrival. Null lists equal each other here."""
-    table = plans.open_versions(warehouse)
+    table = warehouse.table(plans.PLAN_VERSIONS)
 
     def store(plan_records: DataFrame) -> None:
-        stored = table.read().selectExpr("*", _STORED_ARRIVAL)
+        stored = plans.known_versions(warehouse).selectExpr("*", _STORED_ARRIVAL)
         with cached(plans.as_versions(plan_records)) as versions:
             table.upsert(earlier_than_stored(versions, stored, plans.CONTENT_KEY, ARRIVAL), step)
 
-    take_in(pages, PLANS, warehouse.quarantine("plans"), step, store)
+    take_in(pages, PLANS, warehouse.quarantine("plans"), Batch(step), store)
 
 
 def upsert_tools(warehouse: Warehouse, pages: DataFrame, step: str) -> None:
     """Store each tool as its last arrival."""
-    table = warehouse.table(TOOL_ROWS)
-
-    def store(tool_records: DataFrame) -> None:
-        newer = later_than_stored(as_tool_rows(tool_records), table.read(), ["id"], ARRIVAL)
-        table.upsert(newer, step)
-
-    take_in(pages, TOOLS, warehouse.quarantine("tools"), step, store)
+    tools.upsert(warehouse, pages, Batch(step), ARRIVAL)
 
 
 def add_plan_details(
@@ -64,7 +57,7 @@ def add_plan_details(
         wanted = having_key(details, worklist, ["id"]).selectExpr("*", "fetched_at AS update_ts")
         table.upsert(earlier_than_stored(wanted, stored, ["id"], ARRIVAL[:2]), step)
 
-    take_in(documents, PLAN_DETAILS, warehouse.quarantine("plan_details"), step, store)
+    take_in(documents, PLAN_DETAILS, warehouse.quarantine("plan_details"), Batch(step), store)
 
 
 def start_plan_versions(
@@ -106,7 +99,7 @@ def stream_tool_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark, data_dir, EVALUATION_TOOLS)
     pages = TOOLS.of(read_input(spark, data_dir, API_PAGES))
     replay(warehouse, start_tool_upserts, {API_PAGES: pages})
-    return warehouse.read(TOOL_ROWS).selectExpr(
+    return warehouse.read(tools.TOOL_ROWS).selectExpr(
         *EVALUATION_TOOLS.columns, "response_id AS source_response_id", "fetched_at AS source_ts"
     )
 

@@ -71,9 +71,15 @@ def start_fetch_health(
     warehouse: Warehouse, pages: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the table of windows current, rewriting those that a batch falls into."""
-    windows = fetch_health(pages)
     return start_stream(
-        windows, warehouse, "fetch_health", _store_windows, interval, "update", small_state=True
+        fetch_health(pages),
+        warehouse,
+        "fetch_health",
+        _store_windows,
+        interval,
+        "update",
+        small_state=True,
+        stateful_into=FETCH_HEALTH,
     )
 
 

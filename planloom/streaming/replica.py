@@ -44,7 +44,9 @@ def start_replica(
         n_events="size(collect_set(changed_on))",
     )
     rows = events.groupBy("id").agg(*state).select("id", "n_events", "latest.*")
-    return start_stream(rows, warehouse, "replica", _store, interval, "update")
+    return start_stream(
+        rows, warehouse, "replica", _store, interval, "update", stateful_into=PRACTICE_REPLICA
+    )
 
 
 def replicate(events: DataFrame) -> DataFrame:

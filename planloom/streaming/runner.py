@@ -28,6 +28,7 @@ def start_stream(
     interval: str | None = None,
     mode: str = "append",
     small_state: bool = False,
+    stateful_into: TableSpec | None = None,
 ) -> StreamingQuery:
     """Call ``apply`` with the warehouse, each batch, and a step name to write under.
 
@@ -35,13 +36,20 @@ def start_stream(
     gets the same step, so each table takes it exactly once. With an ``interval``, such as
     ``"1 minute"``, the query runs until it is stopped; without, it stops when it has caught up.
     ``small_state`` says that the calendar, not the data, bounds the state of the stream.
+
+    A stream that keeps state names the one table that it writes in ``stateful_into``.
     """
     spark = warehouse.spark
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         # Batch numbers start again with a new checkpoint, but the query id then changes too.
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        apply(warehouse, batch, f"stream-{query_id}-{batch_id}")
+        step = f"stream-{query_id}-{batch_id}"
+        if stateful_into and warehouse.table(stateful_into).finished(step):
+            # The table has this batch already, but Spark saves state only for a batch that is read.
+            batch.write.format("noop").mode("overwrite").save()
+        else:
+            apply(warehouse, batch, step)
 
     writer = (
         stream.writeStream.outputMode(mode)

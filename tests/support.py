@@ -133,14 +133,16 @@ class InjectedFailure(Exception):
 
 
 @contextmanager
-def failing_commits(table_name: str):
-    """Make every commit to one table fail after its files were written, like a crash would."""
+def failing_commits(table_name: str, committed: bool = False):
+    """Crash at every commit to one table: just before it, or just after it if ``committed``."""
     publish = Folder.publish_line
 
     def fail(folder: Folder, name: str, line: str) -> None:
-        if name.startswith(f"{table_name}/"):
+        is_hit = name.startswith(f"{table_name}/")
+        if committed or not is_hit:
+            publish(folder, name, line)
+        if is_hit:
             raise InjectedFailure(name)
-        publish(folder, name, line)
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(Folder, "publish_line", fail)

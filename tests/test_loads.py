@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from decimal import Decimal
 
 import pytest
 
+from planloom.detail.build import rebuild
 from planloom.operators.constraints import ConstraintError
 from planloom.quality.json_rejects import screen, screened
 from planloom.quality.worklists import plans_to_fetch
@@ -13,16 +15,19 @@ from planloom.schemas import (
     API_DOCUMENTS,
     API_PAGES,
     DISCIPLINES,
+    EDITORS,
     EVALUATION_TOOLS,
     PRACTICE,
     STUDY_FIELDS,
     SU_WP,
     UP_DETAIL,
     WORK_PROGRAMS,
+    WP,
     WP_DETAIL,
 )
 from planloom.staging import disciplines, plan_details, plans, practice, tools, units
-from tests.support import day, document, frame, page, rows_of, store
+from planloom.staging.intake import Batch
+from tests.support import day, document, frame, night, page, rows_of, store
 
 STORED_PLANS = [(1, "[]", '[{"status": "WK", "id": 5}]', day(1)), (1, "[]", '[{"id": 6}]', day(2))]
 
@@ -63,6 +68,20 @@ def test_unseen_plans_miss_reverts_and_pile_up_null_lists(warehouse, plan_pages)
     ]
 
 
+def test_loads_leave_inherited_files_alone_and_digest_them_once(spark, warehouse, plan_pages):
+    store(warehouse, WORK_PROGRAMS, STORED_PLANS)
+    store(warehouse, SU_WP, [(1, "A", '{"id": 1}', None)])
+    units.compact(warehouse)
+    inherited = {spec: set(warehouse.read(spec).inputFiles()) for spec in (WORK_PROGRAMS, SU_WP)}
+    listing = [document(1, "units", 15, [{"id": 1, "work_programs": [{"id": 2}]}])]
+    for batch in (Batch(night=night(15)), Batch(night=night(16))):
+        plans.append_unseen(warehouse, plan_pages, batch)
+        units.append_changed_units(warehouse, frame(spark, API_DOCUMENTS, listing), batch)
+    for spec, files in inherited.items():
+        assert files < set(warehouse.read(spec).inputFiles())
+        assert warehouse.table(replace(spec, name=f"{spec.name}_digests")).head().version == 1
+
+
 def test_changed_plans_record_reverts_and_nothing_twice(warehouse, plan_pages):
     store(warehouse, WORK_PROGRAMS, STORED_PLANS)
     commit = plans.append_changed(warehouse, plan_pages)
@@ -143,6 +162,21 @@ def test_a_second_extraction_of_disciplines_appends_nothing(warehouse):
     assert quarantined(warehouse, "disciplines") == [(2, DISCIPLINES, "malformed", "NaN")]
 
 
+def test_every_element_that_is_left_out_is_quarantined_with_its_position(warehouse):
+    elements = '[{"id": 1}, {"id": null}, {"title": "no id"}, 5, {"id": "x"}]'
+    store(warehouse, WORK_PROGRAMS, [(7, "[]", elements, day(1))])
+    store(warehouse, SU_WP, [(8, "A", f'{{"id": 1, "editors": {elements}}}', None)])
+    rebuild(warehouse, day(2), [WP, EDITORS])
+    disciplines.append_unseen(warehouse, day(2))
+
+    def left_out(job: str) -> list[tuple]:
+        return [row[:2] for row in quarantined(warehouse, job) if row[2] == "no_integer_id"]
+
+    of_plan = [(7, f"{DISCIPLINES}, element {n}") for n in (2, 3, 4, 5)]
+    of_unit = [(8, f"wp_list.editors, element {n}") for n in (2, 3, 4, 5)]
+    assert left_out("disciplines") == of_plan and left_out("detail") == of_plan + of_unit
+
+
 def test_screening_loses_no_row_and_can_be_strict(warehouse):
     rows = [(1, "A", None, None), (2, "B", '{"editors": {}}', None), (3, "C", '{"id": "x"}', None)]
     store(warehouse, SU_WP, rows)

@@ -7,9 +7,12 @@ from types import SimpleNamespace
 
 import pytest
 
+from planloom.detail import tables
+from planloom.history.plans import plan_history
 from planloom.history.spells import status_transitions
 from planloom.history.units import unit_membership_history
 from planloom.marts.charts import chart_approved
+from planloom.operators import reachability
 from planloom.operators.joins import fan_out_join, skew_join
 from planloom.operators.picks import top_per_key
 from planloom.operators.reuse import cached, materialise, spread
@@ -17,12 +20,14 @@ from planloom.operators.timelines import run_starts
 from planloom.plans.contents import plan_disciplines_flat
 from planloom.plans.readiness import plan_readiness, readiness_at_intake
 from planloom.progress.over_time import progress_by_programme, progress_by_unit
+from planloom.progress.slices import staged_slice_shares
 from planloom.progress.workload import editor_backlog
-from planloom.schemas import API_PAGES
+from planloom.quality.worklists import dq_unmarked_list
+from planloom.schemas import API_PAGES, STATES, WORK_PROGRAMS
 from planloom.session import run_together, shared_folder, temporary_settings
 from planloom.sources.inputs import read_input
 from planloom.sources.responses import PLANS, read_records, records, with_verdict
-from tests.support import executed_plan
+from tests.support import day, executed_plan, frame
 
 COALESCING = "spark.sql.adaptive.coalescePartitions.enabled"
 
@@ -64,6 +69,31 @@ def test_the_history_of_a_hot_key_is_shared_between_tasks(skewed):
     assert max(Counter(row.task for row in per_task).values()) < len(per_task) / 8
 
 
+def test_a_discipline_code_that_very_many_units_share_is_split(spark, skewed):
+    listed = "STRING(id) AS id, STRING(id) AS discipline_code, '' AS description, 'AC' AS status"
+    plans = skewed.selectExpr(f"array(struct({listed})) AS disciplines")
+    discipline = "struct(STRING(k) AS discipline_code, '' AS title) AS discipline"
+    units = skewed.selectExpr("id AS fak_id", discipline)
+    assert "skew=true" in executed_plan(tables.wp(plans, units, frame(spark, STATES, []), day(0)))
+
+
+def test_the_paths_through_a_busy_node_are_shared_between_tasks(spark, skewed):
+    entering = spark.range(1, 20).selectExpr("id AS source", "id % 1 AS target", "1 AS distance")
+    leaving = skewed.where("k = 7").selectExpr("id % 1 AS source", "id AS target", "1 AS distance")
+    paths = reachability._extend(entering, leaving).selectExpr("spark_partition_id() AS task")
+    sizes = [row["count"] for row in paths.groupBy("task").count().collect()]
+    assert sum(sizes) == 19 * leaving.count() and max(sizes) < sum(sizes) / 5
+
+
+def test_large_inputs_are_scanned_once_and_not_shuffled_needlessly(spark, given_tables):
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        history = executed_plan(plan_history(read_input(spark, given_tables, WORK_PROGRAMS)))
+        shares = executed_plan(staged_slice_shares(spark, given_tables))
+        unmarked = executed_plan(dq_unmarked_list(spark, given_tables))
+    assert (history.count("FileScan"), shares.count("FileScan")) == (1, 5)
+    assert (shares.count("- Exchange "), unmarked.count("- Exchange ")) == (11, 9)
+
+
 def test_top_rows_are_cut_before_the_shuffle(skewed):
     plan = executed_plan(top_per_key(skewed, ["k"], "id", 5, "rank"))
     assert "row_number(), 5, Partial" in plan.partition("Exchange")[2]

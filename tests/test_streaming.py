@@ -108,6 +108,41 @@ def test_a_crash_between_two_tables_neither_loses_nor_doubles_a_batch(warehouse,
     assert counts == [(None, 1, 1, 1, day(3)), (7, 1, 0, 1, day(3))]
 
 
+def one_page(endpoint: str):
+    return API_PAGES, [page(1, endpoint, 15, [{"id": 8000}])]
+
+
+DETAILS = API_DOCUMENTS, [document(2, "plan_detail", 15, {"id": 8000})]
+EVENTS = replica.CHANGE_EVENTS, [(1, night(15), False, "t", "l", "q")]
+LONG_REVIEW = observed((1, "EX", 0), (1, "AC", 40))
+
+
+@pytest.mark.parametrize(
+    ("start", "deliveries", "spec", "n_rows"),
+    [
+        (loads.start_plan_versions, [one_page("plans")], WORK_PROGRAMS, 2),
+        (loads.start_tool_upserts, [one_page("tools")], TOOL_ROWS, 1),
+        (loads.start_plan_details, [DETAILS], UP_DETAIL, 1),
+        (replica.start_replica, [EVENTS], replica.PRACTICE_REPLICA, 1),
+        (monitors.start_fetch_health, [one_page("tools")], monitors.FETCH_HEALTH, 3),
+        (monitors.start_detail_wait, [one_page("plans"), DETAILS], monitors.DETAIL_WAITS, 1),
+        (dashboards.start_running_shares, [LONG_REVIEW], dashboards.DAILY_SHARES, 2),
+        (dashboards.start_unit_dashboard, [LONG_REVIEW], dashboards.UNIT_COUNTS, 1),
+        (dashboards.start_overdue_reviews, [LONG_REVIEW], dashboards.OVERDUE_REVIEWS, 1),
+    ],
+)
+def test_a_stream_resumes_at_once_after_a_crash_just_behind_its_commit(
+    warehouse, feed, start, deliveries, spec, n_rows
+):
+    store(warehouse, WORK_PROGRAMS, [(8000, "[]", "[]", day(0))])
+    crash = failing_commits(f"{spec.layer}/{spec.name}", committed=True)
+    with crash, pytest.raises(StreamingQueryException):
+        feed(start, *deliveries)
+    committed = rows_of(warehouse.read(spec))
+    feed(start, *((source, []) for source, _ in deliveries))
+    assert rows_of(warehouse.read(spec)) == committed and len(committed) == n_rows
+
+
 def test_time_raises_an_alert_and_a_late_row_withdraws_it(warehouse, feed):
     def alerts_after(*rows):
         feed(dashboards.start_overdue_reviews, observed(*rows))

@@ -9,8 +9,9 @@ import pytest
 
 from planloom.operators.constraints import ConstraintError
 from planloom.schemas import TableSpec
+from planloom.session import temporary_settings
 from planloom.sources.warehouse import Warehouse
-from tests.support import InjectedFailure, failing_commits, frame, rows_of
+from tests.support import InjectedFailure, executed_plan, failing_commits, frame, night, rows_of
 
 ITEMS = TableSpec("test", "items", {"k": "INT", "v": "STRING"}, key=("k",))
 
@@ -80,40 +81,32 @@ def test_upserts_replace_and_clear_whole_keys(table, items):
     assert rows_of(table.read()) == [(None, "c"), (2, "d"), (2, "d"), (2, "e"), (3, "a")]
 
 
-def test_upserts_are_folded_in_before_they_pile_up(table, items, monkeypatch):
-    monkeypatch.setattr("planloom.sources.warehouse.MAX_PATCHES", 2)
-    for number in range(5):
-        assert len(table.upsert(items((number % 2, str(number)))).patches) <= 2
-    assert rows_of(table.read()) == [(0, "4"), (1, "3")]
-
-
-def test_appends_are_merged_before_they_pile_up(table, items, monkeypatch):
-    monkeypatch.setattr("planloom.sources.warehouse.MAX_FOLDERS", 2)
-    for number in (0, 1, 2, 0):
-        assert len(table.append(items((number, "a")), f"step-{number}").folders) <= 2
-    assert rows_of(table.read()) == [(0, "a"), (1, "a"), (2, "a")]
-
-
-def test_a_backfill_runs_only_while_rows_lack_the_column(warehouse, table, items):
-    wider = warehouse.table(ITEMS.with_columns(loud="STRING"))
-    for row in [(1, "a"), (2, "b")]:
-        table.append(items(row))
-        table.compact()
-        wider.backfill("loud", "upper(v)")
-    version = wider.head().version
-    wider.backfill("loud", "upper(v)")
-    assert wider.head().version == version
-    assert rows_of(wider.read()) == [(1, "a", "A"), (2, "b", "B")]
-
-
-def test_only_superseded_folders_are_offered_for_deletion(table, items):
-    assert table.unused_folders() == []
-    superseded = table.replace(items((1, "a")))
-    table.replace(items((1, "b")))
-    table.upsert(items((2, "c")))
-    (unused,) = table.unused_folders()
-    assert unused.endswith(superseded.written)
-    assert table.unused_folders(keep_versions=3) == []
+def test_tiny_upserts_neither_rewrite_nor_shuffle_a_large_table(spark, table, items):
+    base = table.read(table.replace(spark.range(10_000).selectExpr("id AS k", "'old' AS v")))
+    for number in range(20):
+        table.upsert(items((number % 15, str(number))))
+    assert set(base.inputFiles()) < set(table.read().inputFiles())
+    assert rows_of(table.read().where("v <> 'old'"), "INT(v)") == [(n,) for n in range(5, 20)]
+    assert table.count() == 10_000
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert "hashpartitioning" not in executed_plan(table.read())
+
+
+def test_upserts_are_merged_in_before_they_are_too_many_to_broadcast(table, items, monkeypatch):
+    monkeypatch.setattr("planloom.sources.warehouse.MAX_OVERLAY_ROWS", 2)
+    table.replace(items(*((k, "old") for k in range(4))))
+    commits = [table.upsert(items((k, "new"))) for k in range(3)]
+    assert [commit.overlay is None for commit in commits] == [False, False, True]
+    assert rows_of(table.written_by(commits[2])) == [(2, "new")]
+    assert rows_of(table.read()) == [(0, "new"), (1, "new"), (2, "new"), (3, "old")]
+
+
+def test_a_night_keeps_only_its_last_append(table, items):
+    table.append(items((0, "inherited")))
+    for number, value in [(15, "first"), (16, "only"), (15, "second")]:
+        table.append(items((number, value)), night=night(number))
+    assert rows_of(table.read()) == [(0, "inherited"), (15, "second"), (16, "only")]
+    assert rows_of(table.read(table.head().before(night(16))), "k") == [(0,), (15,)]
 
 
 def test_a_copy_leaves_its_source_alone(spark, table, items, tmp_path):
