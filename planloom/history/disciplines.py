@@ -53,12 +53,16 @@ DAILY_STATUSES = TableSpec(
 )
 
 
+def discipline_history(observations: DataFrame) -> DataFrame:
+    """The versions of each discipline. One starts whenever any of its four attributes changes."""
+    points = last_per_key(observations, ["id", "update_ts"], TIE_BREAK)
+    return type2_history(points, ["id"], "update_ts", DISCIPLINE_ATTRIBUTES)
+
+
 def merge_batch(warehouse: Warehouse, batch: DataFrame, step: str | None = None) -> None:
     """Merge observations of any age into the history. Only the batch's ids are rewritten."""
     merged = warehouse.table(MERGED_OBSERVATIONS)
-    observations = union_all(having_key(merged.read(), batch, ["id"]), batch)
-    points = last_per_key(observations, ["id", "update_ts"], TIE_BREAK)
-    versions = type2_history(points, ["id"], "update_ts", DISCIPLINE_ATTRIBUTES)
+    versions = discipline_history(union_all(having_key(merged.read(), batch, ["id"]), batch))
     run_together(
         warehouse.spark,
         lambda: warehouse.table(DISCIPLINE_HISTORY).upsert(versions, step),
