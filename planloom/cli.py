@@ -10,12 +10,12 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 
 from planloom.detail.build import build_detail
-from planloom.jobs import nightly, snapshots
+from planloom.jobs import late_responses, nightly, snapshots, whole_night, worklists
 from planloom.jobs.full_run import run_warehouse
-from planloom.marts import charts
+from planloom.marts import charts, plan_star, practices
 from planloom.marts.build import rebuild_marts
 from planloom.marts.export import export_csv
-from planloom.quality.worklists import PLAN_ID_CUTOFF, plans_to_fetch
+from planloom.quality.worklists import PLAN_ID_CUTOFF, codes_to_refresh, plans_to_fetch
 from planloom.schemas import (
     API_DOCUMENTS,
     API_PAGES,
@@ -25,14 +25,14 @@ from planloom.schemas import (
     STAGING_TABLES,
     UNITS,
     WORK_PROGRAMS,
+    TableSpec,
 )
 from planloom.session import build_session
 from planloom.sources.files import Folder
 from planloom.sources.inputs import input_name, read_input
 from planloom.sources.responses import on_night
 from planloom.sources.warehouse import Warehouse
-from planloom.staging import disciplines, markup, plan_details, units
-from planloom.staging.intake import night_step
+from planloom.staging import disciplines, loads, units
 
 
 def init(warehouse: Warehouse, source: str) -> None:
@@ -45,12 +45,15 @@ def init(warehouse: Warehouse, source: str) -> None:
 
 
 def land(warehouse: Warehouse, source: str, night: date) -> None:
-    """Add one night's responses from an input folder to the landing tables."""
+    """Land a night's responses from an input folder, except those that have landed before."""
     for spec in (API_PAGES, API_DOCUMENTS):
         responses = on_night(read_input(warehouse.spark, source, spec), night)
-        # A night that has not arrived yet must not be recorded as landed.
-        if not responses.isEmpty():
-            warehouse.table(spec).append(responses, night_step(night))
+        late_responses.land_unseen(warehouse, spec, responses)
+
+
+def catch_up(warehouse: Warehouse, source: str) -> None:
+    """Land and load every response of an input folder that is new, however late it is."""
+    late_responses.land_and_load(warehouse, source)
 
 
 def load_sources(warehouse: Warehouse, night: date) -> DataFrame:
@@ -66,8 +69,7 @@ def load_tools(warehouse: Warehouse, night: date) -> DataFrame:
 def load_details(warehouse: Warehouse, night: date, cutoff: int) -> None:
     """Insert the details of the plans above the cut-off that have none."""
     worklist = plans_to_fetch(warehouse.read(WORK_PROGRAMS), cutoff)
-    documents = on_night(warehouse.read(API_DOCUMENTS), night)
-    plan_details.insert_absent(warehouse, worklist, documents, night_step(night))
+    loads.PLAN_DETAILS.catch_up(warehouse, [night], lambda night: worklist)
 
 
 def load_disciplines(warehouse: Warehouse, run_ts: datetime) -> None:
@@ -77,7 +79,7 @@ def load_disciplines(warehouse: Warehouse, run_ts: datetime) -> None:
 
 def load_markup(warehouse: Warehouse, night: date) -> None:
     """Upsert the markup fetched for the disciplines on the work list."""
-    markup.upsert(warehouse, on_night(warehouse.read(API_DOCUMENTS), night), night_step(night))
+    loads.MARKUP.catch_up(warehouse, [night], lambda night: codes_to_refresh(warehouse))
 
 
 def detail(warehouse: Warehouse, run_ts: datetime) -> None:
@@ -95,6 +97,31 @@ def run(warehouse: Warehouse, run_ts: datetime) -> None:
     run_warehouse(warehouse.spark, warehouse.root, run_ts)
 
 
+def run_night(warehouse: Warehouse, night: date) -> None:
+    """Run a whole night: all loads, the detail layer, all marts and the next work lists."""
+    whole_night.run_night(warehouse.spark, warehouse.root, night)
+
+
+def shares(warehouse: Warehouse, night: date) -> None:
+    """Load all landed nights, then publish the dashboard's shares as of a night."""
+    whole_night.publish_shares(warehouse.spark, warehouse.root, night)
+
+
+def star(warehouse: Warehouse) -> None:
+    """Build the star schema of which plan held which discipline when."""
+    plan_star.publish_star(warehouse)
+
+
+def practice_mart(warehouse: Warehouse) -> None:
+    """Build the detail tables and the mart of practices. Needs the detail layer."""
+    practices.publish_practices(warehouse)
+
+
+def worklist(warehouse: Warehouse, night: date, list_name: str) -> DataFrame:
+    """Give one of the work lists that were stored after a night, in fetch order."""
+    return worklists.read_worklist(warehouse, night, list_name)
+
+
 def snapshot(warehouse: Warehouse) -> None:
     """Add a snapshot of the discipline mart for each landed night that has none."""
     snapshots.catch_up(warehouse)
@@ -111,17 +138,17 @@ def export(warehouse: Warehouse, target: str) -> DataFrame:
 
 
 def chart_states(warehouse: Warehouse) -> DataFrame:
-    """Show how many plans have a discipline in each state."""
+    """Give how many plans have a discipline in each state."""
     return charts.plans_per_state(warehouse.read(MART_UP_WP))
 
 
 def chart_credits(warehouse: Warehouse, year: int) -> DataFrame:
-    """Show how many of a year's plans have a correct credit total."""
+    """Give how many of a year's plans have a correct credit total."""
     return charts.plans_by_credit_check(warehouse.read(MART_UP_LAB), year)
 
 
 def chart_shares(warehouse: Warehouse, grain: str | None) -> DataFrame:
-    """Show the running shares of annotations and approvals over the snapshots."""
+    """Give the running shares of annotations and approvals over the snapshots."""
     observations = charts.mart_observations(warehouse.read(snapshots.SNAPSHOTS))
     return charts.running_shares(observations, grain)
 
@@ -129,6 +156,7 @@ def chart_shares(warehouse: Warehouse, grain: str | None) -> DataFrame:
 COMMANDS = (
     init,
     land,
+    catch_up,
     load_sources,
     load_tools,
     load_details,
@@ -137,6 +165,11 @@ COMMANDS = (
     detail,
     marts,
     run,
+    run_night,
+    shares,
+    star,
+    practice_mart,
+    worklist,
     snapshot,
     compact_units,
     export,
@@ -155,14 +188,15 @@ OPTIONS = {
     "cutoff": {"type": int, "default": PLAN_ID_CUTOFF, "help": "the plan id to start after"},
     "year": {"type": int, "default": charts.REPORT_YEAR, "help": "the intake year"},
     "grain": {"choices": list(charts.GRAINS), "help": "by default all"},
+    "list_name": {"required": True, "choices": worklists.LIST_NAMES},
 }
 
-# At most this many rows of a chart are shown: what a spreadsheet holds below its header.
-SHOWN_ROWS = 1_048_575
-
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the command that the arguments name, and print its result if it has one."""
+    """Run the command that the arguments name, and store its result if it has one.
+
+    A result is written in full as the table ``reports/<command>``, whose new folder is printed.
+    """
     parser = argparse.ArgumentParser(prog="planloom", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
     for command in COMMANDS:
@@ -175,4 +209,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     command, warehouse = given.pop("command"), Warehouse(build_session(), given.pop("warehouse"))
     result = command(warehouse, **given)
     if result is not None:
-        result.show(SHOWN_ROWS, truncate=False)
+        table = warehouse.table(TableSpec("reports", command.__name__, dict(result.dtypes)))
+        commit = table.replace(result)
+        print(f"{commit.rows_written} rows in {table.locate(commit.written)}")

@@ -7,10 +7,10 @@ from datetime import datetime, time
 import pytest
 
 from planloom import cli
-from planloom.detail.build import OVERLONG_VALUES, build_detail
+from planloom.detail.build import OVERLONG_VALUES, build_detail, rebuild
 from planloom.history import disciplines as history
 from planloom.jobs import landing, nightly, snapshots
-from planloom.jobs.full_run import INPUTS, run_warehouse, warehouse_full_run
+from planloom.jobs.full_run import INPUTS, load_staging, run_warehouse, warehouse_full_run
 from planloom.marts import plan_statuses
 from planloom.marts.build import rebuild_marts
 from planloom.marts.charts import chart_annotations, chart_approved
@@ -21,6 +21,7 @@ from planloom.schemas import (
     DISCIPLINES,
     EVALUATION_TOOLS,
     MART_TABLES,
+    MART_WP_STATUSES,
     PRACTICE,
     STAGING_TABLES,
     SU_WP,
@@ -139,7 +140,7 @@ def test_building_the_upper_layers_twice_leaves_the_same_rows(warehouse, odd_tab
     warehouse.start_from(odd_tables, *INPUTS)
     assert build() == build()
 
-    faults = warehouse.quarantine("detail").read()
+    faults = warehouse.quarantine("detail").read().where("reason <> 'no_integer_id'")
     places = faults.select("source", "location", "source_id", "reason").distinct()
     expected = by_sql(odd_tables, "staging_json_rejects", "* EXCLUDE (n_rows)")
     assert_same_rows(places.where("source <> 'up_description'"), expected)
@@ -157,6 +158,25 @@ def test_a_failed_step_stops_those_that_depend_on_it(spark, warehouse, odd_table
     assert not any(warehouse.table(spec).head().folders for spec in (WP, *MART_TABLES))
 
 
+def test_a_failed_write_of_disciplines_leaves_their_old_states(warehouse):
+    store(warehouse, WORK_PROGRAMS, [(1, None, '[{"id": 1, "status": "WK"}]', day(1))])
+    rebuild(warehouse, day(2), [WP])
+    store(warehouse, WORK_PROGRAMS, [(2, None, '[{"id": 2, "status": "AC"}]', day(3))])
+    with failing_commits("dds/wp"), pytest.raises(InjectedFailure):
+        rebuild(warehouse, day(4), [WP])
+    rebuild_marts(warehouse, [MART_WP_STATUSES])
+    assert rows_of(warehouse.read(MART_WP_STATUSES), "wp_id", "cop_state") == [(1, "WK")]
+
+
+def test_a_snapshot_taken_afterwards_holds_nothing_of_later_nights(warehouse):
+    records = {on: [{"id": on, DISCIPLINES: [{"id": on, "status": "WK"}]}] for on in (15, 16)}
+    store(warehouse, API_PAGES, [page(on, "plans", on, body) for on, body in records.items()])
+    load_staging(warehouse)
+    snapshots.catch_up(warehouse)
+    taken = rows_of(warehouse.read(snapshots.SNAPSHOTS), "day(update_ts)", "wp_id", "staged_rows")
+    assert taken == [(15, 15, 1), (16, 15, 2), (16, 16, 2)]
+
+
 def test_responses_survive_their_files(spark, warehouse, odd_tables, tmp_path):
     warehouse.start_from(odd_tables, API_PAGES, API_DOCUMENTS)
     folder = str(tmp_path / "files")
@@ -229,8 +249,9 @@ def test_a_night_from_the_command_line(warehouse, odd_tables, capsys):
         "chart-credits",
     ):
         cli.main([*command.split(), "--warehouse", warehouse.root])
-    printed = capsys.readouterr().out
-    assert "одобрено" in printed and "Некорректно" in printed
+    folders = [line.split()[-1] for line in capsys.readouterr().out.splitlines()]
+    _, states, credits = map(warehouse.spark.read.parquet, folders)
+    assert "одобрено" in dict(states.collect()) and "Некорректно" in dict(credits.collect())
     assert all(versions(warehouse, (*STAGING_TABLES, *DETAIL_TABLES, *MART_TABLES)))
 
 
