@@ -21,21 +21,22 @@ REPEAT_WINDOW = 5
 
 @dataclass(frozen=True)
 class Rule:
-    """A condition on the ledger's measurements. Stored ledgers rely on its ``bit`` never changing."""
+    """A condition on the measurements. Stored ledgers rely on its ``bit`` never changing."""
 
     bit: int
     name: str
     fails_if: str
 
 
-# Most thresholds are those of Rae et al., "Scaling Language Models" (2021), appendix A.
+# The rules follow Rae et al., "Scaling Language Models" (2021), appendix A. Those on words are
+# wider, so that they suit other languages than English and short texts with a phone number.
 RULES = (
     Rule(0, "too_few_words", "n_words < 10"),
     Rule(1, "repeated_phrases", "100 * n_repeat_words > 20 * n_words"),
     Rule(2, "short_words", "word_chars < 2 * n_words"),
     Rule(3, "long_words", "word_chars > 15 * n_words"),
     Rule(4, "many_symbols", "100 * n_symbols > 25 * n_words"),
-    Rule(5, "few_alphabetic_words", "100 * n_letterless_words > 30 * n_words"),
+    Rule(5, "few_alphabetic_words", "100 * n_letterless_words > 40 * n_words"),
     Rule(6, "shouting", "2 * n_capitals > word_chars"),
     Rule(7, "repeated_lines", "100 * n_dup_lines > 30 * n_lines"),
     Rule(8, "bullet_lines", "100 * n_bullet_lines > 90 * n_lines"),
@@ -97,7 +98,9 @@ def apply_policy(ledger: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     )
 
 
-def ablations(ledger: DataFrame, policies: Sequence[Policy] = (BASE, STANDARD, STRICT)) -> DataFrame:
+def ablations(
+    ledger: DataFrame, policies: Sequence[Policy] = (BASE, STANDARD, STRICT)
+) -> DataFrame:
     """What each rule of each policy does, from one aggregation over the distinct bit patterns.
 
     ``n_failing`` documents fail the rule. Without it, the policy would keep ``n_regained`` more
@@ -106,7 +109,7 @@ def ablations(ledger: DataFrame, policies: Sequence[Policy] = (BASE, STANDARD, S
     """
     patterns = ledger.groupBy("failed_bits").agg(*named(n="count(*)", n_words="sum(n_words)"))
     cases = ", ".join(
-        struct([literal(policy.version), f"{policy.mask}L", literal(rule.name), f"{1 << rule.bit}L"])
+        f"struct({literal(policy.version)}, {policy.mask}L, {literal(rule.name)}, {1 << rule.bit}L)"
         for policy in policies
         for rule in policy.rules
     )
@@ -120,7 +123,7 @@ def ablations(ledger: DataFrame, policies: Sequence[Policy] = (BASE, STANDARD, S
                 n_failing=f"sum(IF({fails}, n, 0))",
                 n_regained=f"sum(IF({fails_alone}, n, 0))",
                 words_regained=f"sum(IF({fails_alone}, n_words, 0))",
-                implied_bits=f"coalesce(bit_and(failed_bits & mask & ~bit) FILTER (WHERE {fails}), 0)",
+                implied_bits=f"nvl(bit_and(failed_bits & mask & ~bit) FILTER (WHERE {fails}), 0)",
             )
         )
     )
@@ -137,8 +140,8 @@ def _measurements() -> str:
         "n_repeat_words": _words_in_repeated_windows("_words", REPEAT_WINDOW),
         "n_lines": "size(_lines)",
         "n_dup_lines": "size(_lines) - size(array_distinct(_lines))",
-        "n_bullet_lines": r"size(filter(_lines, _line -> left(ltrim(_line), 2) RLIKE r'[-*•] '))",
-        "n_ellipsis_lines": r"size(filter(_lines, _line -> right(_line, 4) RLIKE r'(\.{3}|…)\s?$'))",
+        "n_bullet_lines": _count_lines("left(ltrim(_line), 2) RLIKE '[-*•] '"),
+        "n_ellipsis_lines": _count_lines(r"right(_line, 4) RLIKE r'(\.{3}|…)\s?$'"),
     }
     body = struct(f"CAST({sql} AS BIGINT) AS {name}" for name, sql in counts.items())
     body = let("_words", r"regexp_extract_all(_text, r'[^\x20\x09-\x0D]+', 0)", body)
@@ -146,6 +149,10 @@ def _measurements() -> str:
     return let("_text", TEXT, let("_lines", lines, body))
 
 
+def _count_lines(condition: str) -> str:
+    return f"size(filter(_lines, _line -> {condition}))"
+
+
 def _words_in_repeated_windows(words: str, width: int) -> str:
     """How many words lie in a window of ``width`` words that occurs more than once in the array."""
     n_windows = f"size({words}) - {width - 1}"
@@ -156,7 +163,8 @@ def _words_in_repeated_windows(words: str, width: int) -> str:
     entry = f"named_struct('hash', _hash, 'words', {window}, 'start', _n)"
     in_order = f"sort_array(transform(_hashes, (_hash, _n) -> {entry}))"
     has_twin = "_entry.words IN (get(_sorted, _n - 1).words, get(_sorted, _n + 1).words)"
-    starts = let("_sorted", in_order, f"sort_array(filter(_sorted, (_entry, _n) -> {has_twin}).start)")
+    twins = f"filter(_sorted, (_entry, _n) -> {has_twin})"
+    starts = let("_sorted", in_order, f"sort_array({twins}.start)")
     # A window adds its words up to the start of the next one. ``least`` skips the last one's null.
     added = f"transform(_starts, (_start, _n) -> least({width}, get(_starts, _n + 1) - _start))"
     covered = let("_starts", starts, f"aggregate({added}, 0, (_sum, _more) -> _sum + _more)")
