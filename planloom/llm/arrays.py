@@ -84,7 +84,9 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Each text's runs of characters other than ASCII white space, as a ragged array."""
     words, offsets = ragged(pc.ascii_split_whitespace(texts))
     is_word = pc.binary_length(words).to_numpy() > 0
-    return (words, offsets) if is_word.all() else (words.filter(is_word), offsets_of(is_word)[offsets])
+    if is_word.all():
+        return words, offsets
+    return words.filter(is_word), offsets_of(is_word)[offsets]
 
 
 class Memo:

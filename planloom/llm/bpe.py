@@ -115,7 +115,7 @@ class Encoder:
             if end + 1 == len(longest):
                 longest.append(token)
 
-        lengths, shorter, compatible = self._lengths, self._shorter, self._are_compatible
+        lengths, shorter, fit = self._lengths, self._shorter, self._are_compatible
         tokens: list[int] = []
         dead_ends = set()
         place, token = len(word), longest[-1]
@@ -124,7 +124,7 @@ class Encoder:
                 dead_ends.add(place)
                 place += lengths[tokens[-1]]
                 token = shorter[tokens.pop()]
-            elif place - lengths[token] in dead_ends or tokens and not compatible(tokens[-1], token):
+            elif place - lengths[token] in dead_ends or tokens and not fit(tokens[-1], token):
                 token = shorter[token]
             else:
                 tokens.append(token)

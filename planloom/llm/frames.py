@@ -85,7 +85,7 @@ def with_looked_up(rows: DataFrame, key: str, results: DataFrame, **defaults: st
 def carrying_other_columns(
     rows: DataFrame, used: Sequence[str], step: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """Let ``step`` filter, repeat or change the ``used`` columns, and return the columns of ``rows``.
+    """Let ``step`` filter, repeat or change the ``used`` columns; return the columns of ``rows``.
 
     The others travel under unused names, so nothing that ``step`` adds can replace them.
     """

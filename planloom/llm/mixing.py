@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from planloom.functions.expressions import literal, named
+from planloom.functions.expressions import literal, lookup, named
 from planloom.llm.frames import ROW_KEY, unused_name, with_looked_up
 from planloom.llm.scratch import Scratch, stored
 
@@ -109,8 +109,8 @@ def plan_mixture(docs: DataFrame, model: DomainModel, mixture: Mixture = Mixture
     with Scratch(docs.sparkSession) as scratch:
         members = scratch.store(_memberships(docs, model))
         sources = _listed_sources(members, mixture)
-        numbers = ", ".join(f"{literal(name)}, {no}" for no, name in enumerate(sources))
-        number = f"coalesce(try_element_at(map({numbers}), source), {len(sources)})" if sources else 0
+        numbers = {name: no for no, name in enumerate(sources)}
+        number = lookup("source", numbers, default=str(len(sources))) if sources else 0
         members = members.selectExpr("*", f"{number} AS source_no")
         rates = _fit_rates(members, model.domains, [*sources, None], mixture, scratch)
 
@@ -153,15 +153,17 @@ def _memberships(docs: DataFrame, model: DomainModel) -> DataFrame:
     # Words are not independent. Evidence that grows with the root of the length keeps mixed
     # documents in more than one domain.
     damping = "sqrt(greatest(n_tokens, 1) * n_rows)"
-    logits = {f"log{no}": F.expr(f"log{no} / {damping} + {model.log_priors[no]}D") for no in numbers}
+    logits = {
+        f"log{no}": F.expr(f"log{no} / {damping} + {prior}D")
+        for no, prior in enumerate(model.log_priors)
+    }
+    posteriors = [f"odds[{no}] / all_odds AS p{no}" for no in numbers]
     odds = [f"exp(log{no} - array_max(array({', '.join(logits)})))" for no in numbers]
     return (
         sums.withColumns(logits)
         .selectExpr("*", f"array({', '.join(odds)}) AS odds")
         .selectExpr("*", "aggregate(odds, 0D, (total, more) -> total + more) AS all_odds")
-        .selectExpr(
-            "row_key", "source", "n_rows", "n_tokens", *(f"odds[{no}] / all_odds AS p{no}" for no in numbers)
-        )
+        .selectExpr("row_key", "source", "n_rows", "n_tokens", *posteriors)
     )
 
 

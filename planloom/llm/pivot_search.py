@@ -2,9 +2,9 @@
 
 The index follows Jagadish et al., "iDistance" (2005). Every vector is keyed by its nearest pivot
 and its distance to it, and each pivot's vectors are cut by distance into *annuli*. By the triangle
-inequality a query is at least ``|d(q, p) - d(x, p)|`` away from a vector, which bounds the score of a
-whole annulus. Queries expand outwards from their nearest pivot in a few rounds, and never enter an
-annulus whose bound is below their k-th score so far.
+inequality a query is at least ``|d(q, p) - d(x, p)|`` away from a vector, which bounds the score of
+a whole annulus. Queries expand outwards from their nearest pivot in a few rounds, and never enter
+an annulus whose bound is below their k-th score so far.
 
 Only the pivots and one row per annulus reach the driver. Vectors and queries meet in bounded blocks
 through a shuffle, so both may be of any number.
@@ -39,7 +39,7 @@ EXPANSION = 32
 
 _LLOYD_STEPS = 8
 
-# Distances are rounded, scores are not. Bounds are widened by this share, so rounding loses nothing.
+# Distances are rounded, scores are not. Bounds are widened by this share, so that nothing is lost.
 _SLACK = 1e-6
 
 
@@ -109,9 +109,8 @@ def build_index(
         return {"annulus": annulus, "distance": distance, "norm": np.linalg.norm(matrix, axis=1)}
 
     with Scratch(vectors.sparkSession) as scratch:
-        keyed = with_computed(
-            vectors.select("vec_id", "vector"), keys, "annulus INT, distance DOUBLE, norm DOUBLE", ["vector"]
-        )
+        schema = "annulus INT, distance DOUBLE, norm DOUBLE"
+        keyed = with_computed(vectors.select("vec_id", "vector"), keys, schema, ["vector"])
         keyed = scratch.store(keyed.withColumn("salt", F.xxhash64(F.monotonically_increasing_id())))
         extents = named(
             inner="min(distance)",
@@ -152,7 +151,7 @@ def top_k(index: PivotIndex, queries: DataFrame, k: int) -> DataFrame:
                 f"annulus INT, n_blocks BIGINT, queries ARRAY<{active.schema.simpleString()}>",
             )
             found = (
-                packs.selectExpr("annulus", "explode(sequence(0L, n_blocks - 1)) AS block", "queries")
+                packs.selectExpr("*", "explode(sequence(0L, n_blocks - 1)) AS block")
                 .repartition(full_width(spark), *key)
                 .join(blocks, key)
                 .mapInArrow(partial(_best_in_blocks, k=k), "query_id LONG, vec_id LONG, score LONG")
@@ -186,7 +185,8 @@ def _best_in_blocks(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.Re
     for batch in batches:
         meetings = zip(batch["queries"], batch["members"])
         found = [_best_in_block(queries.values, members.values, k) for queries, members in meetings]
-        yield pa.record_batch(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
+        columns = [np.concatenate(parts) for parts in zip(*found)]
+        yield pa.record_batch(columns, ["query_id", "vec_id", "score"])
 
 
 def _best_in_block(queries: pa.StructArray, members: pa.StructArray, k: int) -> tuple:

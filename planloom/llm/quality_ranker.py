@@ -46,7 +46,7 @@ _BYTE_CLASSES = [
     *(group.encode() for group in (".", ",", "!", "?", ":;", "'\"", "-_", "()[]{}", "<>", "/\\")),
     *(group.encode() for group in ("|", "#*$%&", "@", "+=^~`")),
 ]
-_CLASS_OF_BYTE = np.array([[byte in group for group in _BYTE_CLASSES] for byte in range(256)], float)
+_CLASS_OF_BYTE = np.array([[b in group for group in _BYTE_CLASSES] for b in range(256)], float)
 _LENGTH_STEPS = np.array([1, 3, 10, 30, 100])
 N_FEATURES = 2 * (len(_BYTE_CLASSES) + 5) + len(_LENGTH_STEPS) + 2
 
@@ -117,13 +117,14 @@ def score_quality(docs: DataFrame, model: QualityModel, threshold: float = THRES
     def compute(texts: pa.Array) -> dict:
         strengths = _strengths(text_features(texts), model.weights)
         scores = sigmoid(strengths - model.cut + math.log(threshold / (1 - threshold)))
-        return {"strength": strengths, "score": scores, "predicted": (scores >= threshold).astype(int)}
+        predicted = (scores >= threshold).astype(int)
+        return {"strength": strengths, "score": scores, "predicted": predicted}
 
     return with_computed(docs, compute, "strength DOUBLE, score DOUBLE, predicted INT")
 
 
 def text_features(texts: pa.Array) -> np.ndarray:
-    """For each text: shares of kinds of characters and of repetition, their roots, and its length."""
+    """Per text: shares of kinds of characters and of repetition, their roots, and its length."""
     data, offsets = bytes_of(texts)
     features = np.zeros((len(texts), N_FEATURES))
     for row, (content, words) in enumerate(zip(np.split(data, offsets[1:-1]), word_hashes(texts))):
@@ -136,7 +137,7 @@ def text_features(texts: pa.Array) -> np.ndarray:
 
 
 def _repetition(content: bytes, words: np.ndarray) -> list[float]:
-    """The shares of repeats among words, of the top word, of neighbours, of triples and of lines."""
+    """The shares of repeated words, of the top word, and of repeated neighbours, triples, lines."""
     if not len(words):
         return [0.0] * 5
     counts = np.diff(np.flatnonzero(run_starts(np.sort(words))), append=len(words))
@@ -159,7 +160,8 @@ def _collect_features(examples: DataFrame) -> tuple[np.ndarray, pa.Table]:
     rows = with_computed(
         examples, lambda texts: {"features": list(text_features(texts))}, "features ARRAY<DOUBLE>"
     )
-    table = rows.withColumn("pick", F.xxhash64(*examples.columns)).drop("text").toArrow().sort_by("pick")
+    rows = rows.withColumn("pick", F.xxhash64(*examples.columns)).drop("text")
+    table = rows.toArrow().sort_by("pick")
     return table["features"].combine_chunks().flatten().to_numpy().reshape(-1, N_FEATURES), table
 
 
@@ -179,7 +181,8 @@ def _corpus_quantiles(docs: DataFrame, weights: np.ndarray) -> tuple[np.ndarray,
     """The cuts halfway between the occupied bins of strength, and the corpus's share below each."""
 
     def bins(texts: pa.Array) -> dict:
-        return {"bin": np.floor(_strengths(text_features(texts), weights) * BINS_PER_UNIT).astype(int)}
+        strengths = _strengths(text_features(texts), weights)
+        return {"bin": np.floor(strengths * BINS_PER_UNIT).astype(int)}
 
     histogram = with_computed(docs.select("text"), bins, "bin INT").groupBy("bin").count().collect()
     occupied, counts = np.array(sorted(histogram) or [(0, 1)]).T

@@ -51,7 +51,7 @@ _PIECES = "ARRAY<STRUCT<piece: BINARY, place: INT, size: INT, anchor: BIGINT, re
 
 
 def remove_repeats(docs: DataFrame, length: int, crowded_bytes: int = CROWDED_BYTES) -> DataFrame:
-    """Cut from each ``text`` every UTF-8 byte covered by ``length`` bytes that also start elsewhere.
+    """Cut from each ``text`` every byte covered by ``length`` bytes that also start elsewhere.
 
     All occurrences go, also overlapping ones within a text. Matches never cross documents and are
     judged on the input. Adds the maximal ``removed_spans`` as byte offsets, the ``kept_bytes``, and

@@ -15,7 +15,7 @@ _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled":
 
 
 class Scratch:
-    """A new folder for an operator's intermediate tables. A ``with`` block removes it at its end."""
+    """A new folder for an operator's intermediate tables, removed at the end of a ``with``."""
 
     def __init__(self, spark: SparkSession):
         self._spark = prepare(spark)

@@ -50,6 +50,7 @@ MAX_EXPECTED = 0.01
 
 N_FOLDS = 5
 
+_COUNTS = [f"n{fold}_{label}" for fold in range(N_FOLDS) for label in (0, 1)]
 _PASSAGES = "ARRAY<STRUCT<start: INT, end: INT, log_odds: DOUBLE, expected: DOUBLE>>"
 
 
@@ -97,10 +98,8 @@ def fit_toxicity(
     with Scratch(docs.sparkSession) as scratch:
         examples = scratch.store(_without_copies(labelled_examples(docs, labels, max_examples)))
         tokens, counts, totals = _telling_counts(examples, scratch)
-        scanners = [
-            _Scanner(_lexicon(tokens, counts.sum(1) - counts[:, fold], totals.sum(0) - totals[fold]))
-            for fold in range(N_FOLDS)
-        ]
+        rests = ((counts.sum(1) - counts[:, n], totals.sum(0) - totals[n]) for n in range(N_FOLDS))
+        scanners = [_Scanner(_lexicon(tokens, *rest)) for rest in rests]
         scans = _scan_out_of_fold(examples, scanners)
 
     chance_scores = [score for scan in scans if not scan.label for score in scan.scores]
@@ -114,22 +113,25 @@ def fit_toxicity(
     return ToxicityModel(lexicon, log_k, intercept, max(slope, 0))
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """Scan each whole ``text``, without a shuffle.
 
-    Adds ``score``, the probability that it is toxic; ``predicted``, 1 from ``threshold`` on; and all
-    significant ``passages`` with their character offsets. A null or empty text has no passages and
-    the lowest score. A model without examples scores everything 0.5.
+    Adds ``score``, the probability that it is toxic; ``predicted``, 1 from ``threshold`` on; and
+    all significant ``passages`` with their character offsets. A null or empty text has no passages
+    and the lowest score. A model without examples scores everything 0.5.
     """
     scan = _Scanner(model.lexicon)
 
     def compute(texts: pa.Array) -> dict:
         evidence, passages = [], []
         for text, (n_words, segments) in zip(texts, scan(texts)):
-            evidence.append(_evidence([segment.score for segment in segments], n_words, model.log_k))
+            evidence.append(_evidence([part.score for part in segments], n_words, model.log_k))
             passages.append(_passages(text.as_py(), segments, model.log_k) if segments else [])
         scores = sigmoid(model.intercept + model.slope * np.sqrt(evidence))
-        return {"score": scores, "predicted": (scores >= threshold).astype(int), "passages": passages}
+        predicted = (scores >= threshold).astype(int)
+        return {"score": scores, "predicted": predicted, "passages": passages}
 
     return with_computed(docs, compute, f"score DOUBLE, predicted INT, passages {_PASSAGES}")
 
@@ -137,8 +139,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THR
 def maximal_segments(rises: Iterable[Segment]) -> list[Segment]:
     """Join the single words with a positive score into all maximal-scoring segments.
 
-    Each listed segment remembers the nearest earlier one that begins lower. The search follows these
-    links, which makes the scan linear.
+    Each listed segment remembers the nearest earlier one that begins lower. The search follows
+    these links, which makes the scan linear.
     """
     found: list[Segment] = []
     lower: list[int] = []
@@ -169,8 +171,8 @@ class _Scanner:
         for scores in np.split(self._word_scores(words).to_numpy(), offsets[1:])[:-1]:
             places = np.flatnonzero(scores > 0)
             after = np.cumsum(scores)[places]
-            ends = places.tolist(), places.tolist(), (after - scores[places]).tolist(), after.tolist()
-            yield len(scores), maximal_segments(map(Segment, *ends))
+            rises = zip(places.tolist(), (after - scores[places]).tolist(), after.tolist())
+            yield len(scores), maximal_segments(Segment(n, n, low, high) for n, low, high in rises)
 
     def _score_words(self, words: pa.Array) -> pa.Array:
         """A word scores as itself if the lexicon has it, or else as its longest stem there."""
@@ -178,9 +180,10 @@ class _Scanner:
         lengths = pc.utf8_length(words).to_numpy()
         found = np.full(len(words), -1)
         for length in STEM_LENGTHS:
-            stems = pc.utf8_replace_slice(words, length, 2**31, STEM_MARK)
-            found = np.where((lengths > length) & ((places := self._find(stems)) >= 0), places, found)
-        found = np.where((places := self._find(words)) >= 0, places, found)
+            places = self._find(pc.utf8_replace_slice(words, length, 2**31, STEM_MARK))
+            found = np.where((lengths > length) & (places >= 0), places, found)
+        places = self._find(words)
+        found = np.where(places >= 0, places, found)
         return pa.array(np.append(self._lexicon.log_odds, self._lexicon.neutral)[found])
 
     def _find(self, tokens: pa.Array) -> np.ndarray:
@@ -191,6 +194,10 @@ def _normalise(words: pa.Array) -> pa.Array:
     return pc.replace_substring_regex(pc.utf8_lower(words), r"[^\pL\pM\pN]+", "")
 
 
+def _stems(word: str) -> list[str]:
+    return [word[:length] + STEM_MARK for length in STEM_LENGTHS if length < len(word)]
+
+
 def _evidence(scores: Sequence[float], n_words: int, log_k: float) -> float:
     """Minus the log of the chance that the best few segments of a clean text add up to as much."""
     surprises = sorted((score - log_k - math.log(n_words) for score in scores), reverse=True)
@@ -217,8 +224,8 @@ def _without_copies(examples: DataFrame) -> DataFrame:
     """
 
     def fingerprints(texts: pa.Array) -> dict:
-        sets = [hashes.view(np.int64) if len(hashes) else [0] for hashes in shingle_sets(texts, 5)]
-        return {"least": [hashes[0] for hashes in sets], "greatest": [hashes[-1] for hashes in sets]}
+        sets = [s.view(np.int64) if len(s) else [0] for s in shingle_sets(texts, 5)]
+        return {"least": [s[0] for s in sets], "greatest": [s[-1] for s in sets]}
 
     rows = with_computed(examples, fingerprints, "least BIGINT, greatest BIGINT")
     for fingerprint in ("least", "greatest"):
@@ -237,15 +244,15 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         uses = np.sort(codes * len(batch) + row_numbers(offsets))
         codes, rows = np.divmod(uses[run_starts(uses)], len(batch))
         counts = np.zeros((N_FOLDS, 2, len(normal.dictionary)), np.int32)
-        np.add.at(counts, (batch["fold"].to_numpy()[rows], batch["label"].to_numpy()[rows], codes), 1)
+        folds, labels = (batch[name].to_numpy()[rows] for name in ("fold", "label"))
+        np.add.at(counts, (folds, labels, codes), 1)
         columns = counts.reshape(2 * N_FOLDS, len(normal.dictionary))
         yield pa.record_batch([normal.dictionary, *columns], ["word", *_COUNTS])
 
 
-_COUNTS = [f"n{fold}_{label}" for fold in range(N_FOLDS) for label in (0, 1)]
-
-
-def _telling_counts(examples: DataFrame, scratch: Scratch) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+def _telling_counts(
+    examples: DataFrame, scratch: Scratch
+) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The tokens that lean far enough to matter, their counts by fold and label, and the totals."""
     sums = {name: f"coalesce(sum({name}), 0)" for name in _COUNTS}
     schema = ", ".join(["word STRING", *(f"{name} INT" for name in _COUNTS)])
@@ -253,7 +260,8 @@ def _telling_counts(examples: DataFrame, scratch: Scratch) -> tuple[pa.Array, np
     words, totals = scratch.store_with(words, **sums)
     totals = np.array([totals[name] for name in _COUNTS]).reshape(N_FOLDS, 2)
 
-    stems = (f"IF(length(word) > {n}, left(word, {n}) || '{STEM_MARK}', NULL)" for n in STEM_LENGTHS)
+    stem = "IF(length(word) > {0}, left(word, {0}) || '{1}', NULL)"
+    stems = (stem.format(length, STEM_MARK) for length in STEM_LENGTHS)
     clean, toxic = (" + ".join(_COUNTS[label::2]) for label in (0, 1))
     n_clean, n_toxic = totals.sum(0)
     table = (
@@ -282,7 +290,7 @@ def _lexicon(tokens: pa.Array, counts: np.ndarray, totals: np.ndarray) -> Lexico
     # The pooled token has the mass that is left. A token under a telling stem is part of that.
     telling = set(tokens.filter(is_telling).to_pylist())
     is_outermost = [
-        token in telling and not {token[:n] + STEM_MARK for n in range(len(token))} & telling - {token}
+        token in telling and telling.isdisjoint(_stems(token.removesuffix(STEM_MARK)))
         for token in tokens.to_pylist()
     ]
     rest_clean, rest_toxic = (max(1 - rates[is_outermost].sum(), 0.01) for rates in (clean, toxic))
@@ -301,5 +309,6 @@ def _scan_out_of_fold(examples: DataFrame, scanners: Sequence[_Scanner]) -> list
                 scores[row] = [segment.score for segment in segments]
         return {"n_words": n_words, "scores": scores}
 
-    scans = with_computed(examples, compute, "n_words BIGINT, scores ARRAY<DOUBLE>", ["text", "fold"])
+    schema = "n_words BIGINT, scores ARRAY<DOUBLE>"
+    scans = with_computed(examples, compute, schema, ["text", "fold"])
     return sorted(scans.select("label", "n_words", "scores").collect())

@@ -26,7 +26,9 @@ _UNSUPPORTED_MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "ignore_me
 _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip")
 
 # Each kind of character before each kind of white space, to try a pre-tokeniser on.
-_SPACING_SAMPLE = "".join(a + b for a in ("Ab", "12", "?!", "é's") for b in (" ", "\n", " \t ", "\r\n"))
+_SPACING_SAMPLE = "".join(
+    word + space for word in ("Ab", "12", "?!", "é's") for space in (" ", "\n", " \t ", "\r\n")
+)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -71,7 +73,7 @@ class Vocabulary:
         self._check_options(spec)
 
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
-        merges = [(self.ids[left], self.ids[right], self.ids[left + right]) for left, right in pairs]
+        merges = [(self.ids[a], self.ids[b], self.ids[a + b]) for a, b in pairs]
         self.merges = np.array(merges, np.int32).reshape(-1, 3)
         self.size: int = max([*self.ids.values(), *self.special_ids.values()]) + 1
         self.ranks = np.full(self.size, -1, np.int32)
