@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
@@ -40,10 +41,9 @@ STEM_LENGTHS = range(3, 9)
 # The Dirichlet prior adds this many occurrences of each token, shared by the size of the classes.
 PRIOR_COUNT = 1.0
 
-# A token has a score of its own if it is this telling, and its counts are e ** MIN_SUPPORT times
-# likelier than by chance. All other words are pooled into one token with a slightly negative score.
+# A token has a score of its own if it is this telling, and too frequent for chance. All other words
+# are pooled into one token with a slightly negative score.
 MIN_LOG_ODDS = 3.0
-MIN_SUPPORT = 13.0
 
 # A passage is significant if a clean text of that length would have fewer like it than this.
 MAX_EXPECTED = 0.01
@@ -279,23 +279,32 @@ def _telling_counts(
 
 
 def _lexicon(tokens: pa.Array, counts: np.ndarray, totals: np.ndarray) -> Lexicon:
-    """Log-odds from each token's counts in clean and in toxic examples, and those of all words."""
+    """Log-odds from each token's counts in clean and in toxic examples, and those of all words.
+
+    A stem scores only the words that no longer token does, so it is judged on what those leave.
+    Each of them still counts once in its favour, as a sign that other forms may be toxic too.
+    """
     totals = np.maximum(totals, 1)
     shares = totals / totals.sum()
-    clean, toxic = ((counts + PRIOR_COUNT * shares) / totals).T
     by_chance = np.maximum(counts.sum(1, keepdims=True), 1) * shares
-    support = (counts * np.log(np.maximum(counts, 1) / by_chance)).sum(1)
-    is_telling = (np.log(toxic / clean) >= MIN_LOG_ODDS) & (support >= MIN_SUPPORT)
-
-    # The pooled token has the mass that is left. A token under a telling stem is part of that.
-    telling = set(tokens.filter(is_telling).to_pylist())
-    is_outermost = [
-        token in telling and telling.isdisjoint(_stems(token.removesuffix(STEM_MARK)))
-        for token in tokens.to_pylist()
-    ]
-    rest_clean, rest_toxic = (max(1 - rates[is_outermost].sum(), 0.01) for rates in (clean, toxic))
-    neutral = min(math.log(rest_toxic / rest_clean), -1e-3)
-    return Lexicon(tokens.filter(is_telling), np.log(toxic / clean)[is_telling], neutral)
+    surprise = (counts * np.log(np.maximum(counts, 1) / by_chance)).sum(1)
+    is_supported = surprise >= math.log(totals.sum())
+    supported = dict(zip(tokens.filter(is_supported).to_pylist(), counts[is_supported]))
+
+    log_odds, pooled = {}, totals.copy()
+    taken, n_forms = defaultdict(lambda: np.zeros(2, int)), Counter()
+    for token in sorted(supported, key=lambda token: -len(token.removesuffix(STEM_MARK))):
+        own = supported[token] - taken[token]
+        clean, toxic = (own + [0, n_forms[token]] + PRIOR_COUNT * shares) / totals
+        if math.log(toxic / clean) >= MIN_LOG_ODDS:
+            log_odds[token] = math.log(toxic / clean)
+            pooled -= own
+            for stem in _stems(token.removesuffix(STEM_MARK)):
+                taken[stem] += own
+                n_forms[stem] += 1
+    clean, toxic = np.maximum(pooled, 1) / totals
+    neutral = min(math.log(toxic / clean), -1e-3)
+    return Lexicon(pa.array(list(log_odds), pa.string()), np.array([*log_odds.values()]), neutral)
 
 
 def _scan_out_of_fold(examples: DataFrame, scanners: Sequence[_Scanner]) -> list:
