@@ -69,7 +69,8 @@ def fit_quality(
     """Learn from at most ``max_examples`` labelled documents that good (1) beats bad (0).
 
     The cut is that ``quantile`` of the strengths of all ``docs``, by default the one that misjudges
-    the fewest examples. Without examples of both kinds all documents tie, and ties pass.
+    the fewest examples and keeps the widest margin from them. Without examples of both kinds all
+    documents tie, and ties pass.
     """
     features, rows = _collect_features(labelled_examples(docs, labels, max_examples))
     is_good = rows["label"].to_numpy() == 1
@@ -84,8 +85,8 @@ def fit_quality(
         strengths = _strengths(features, weights)
         lost, caught = (np.sort(strengths[kind]).searchsorted(cuts) for kind in (good, bad))
         best = np.flatnonzero(lost - caught == (lost - caught).min())
-        # Of equally good cuts, the one in the middle has the widest margin.
-        quantile = shares_below[best[np.abs(cuts[best] - cuts[best[[0, -1]]].mean()).argmin()]]
+        widest = max(best, key=lambda no: np.abs(strengths - cuts[no]).min(initial=np.inf))
+        quantile = shares_below[widest]
     return _cut_at(weights, cuts, shares_below, quantile)
 
 

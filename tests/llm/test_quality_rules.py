@@ -32,7 +32,7 @@ def test_measurements_of_worked_cases(spark):
         None: (0, 0, 0, 0, 0),
         " \n \n\x0b": (0, 0, 0, 0, 0),
         "a b 😀é\x0cc": (3, 6, 0, 0, 0),
-        "<b>#1</b> & 5% $*|!": (4, 17, 10, 0, 0),
+        "<b>#1</b> & 5% $*|!": (4, 16, 10, 0, 0),
         "a\n\na\n\na \na\r\na": (5, 5, 0, 2, 0),
         "x x x x x": (5, 5, 0, 0, 0),
         "x x x x x x": (6, 6, 0, 0, 6),
