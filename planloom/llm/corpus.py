@@ -36,8 +36,8 @@ def in_fold(fold: int, n_folds: int) -> str:
 def labelled_examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     """``text`` and ``label`` (0 or 1) of up to ``max_examples`` labelled ids, picked by hash.
 
-    Other labels are ignored, and so are ids with both labels. Because of the bound the labels can
-    be broadcast, and the corpus is only scanned.
+    Other labels are ignored, and so are ids with both labels. Of rows with one id the least text
+    counts. Because of the bound the labels can be broadcast, and the corpus is only scanned.
     """
     picked = (
         labels.where("doc_id IS NOT NULL AND label IN (0, 1)")
@@ -47,4 +47,5 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, max_examples: int) ->
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_examples)
     )
-    return docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("text", "label")
+    texts = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
+    return texts.groupBy("doc_id", "label").agg(F.min("text").alias("text")).select("text", "label")

@@ -3,7 +3,7 @@
 A naive Bayes classifier gives each document a posterior over domains, and its tokens count towards
 each domain by that share. They also count, wholly, towards its known source. Each document gets a
 sampling rate, fitted by projected gradient descent on the squared misses of all expected token
-totals. Everything runs as Spark SQL, and only one total per domain and source reaches the driver.
+totals. Everything runs as Spark SQL, and only one total per domain and source is collected.
 """
 
 from __future__ import annotations

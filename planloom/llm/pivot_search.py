@@ -3,11 +3,11 @@
 The index follows Jagadish et al., "iDistance" (2005). Every vector is keyed by its nearest pivot
 and its distance to it, and each pivot's vectors are cut by distance into *annuli*. By the triangle
 inequality a query is at least ``|d(q, p) - d(x, p)|`` away from a vector, which bounds the score of
-a whole annulus. Queries expand outwards from their nearest pivot in a few rounds, and never enter
+a whole annulus. Queries expand outwards from their nearest pivot in a few passes, and never enter
 an annulus whose bound is below their k-th score so far.
 
-Only the pivots and one row per annulus reach the driver. Vectors and queries meet in bounded blocks
-through a shuffle, so both may be of any number.
+Only a bounded sample and one row per annulus are collected. Vectors and queries meet in bounded
+blocks through a shuffle, so both may be of any number.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ RINGS = 8
 BLOCK_VECTORS = 2048
 PACK_QUERIES = 512
 
-# Each round of a search reaches this many times as many pivots as the one before.
+# Each pass of a search reaches this many times as many pivots as the one before.
 EXPANSION = 32
 
 _LLOYD_STEPS = 8
@@ -169,7 +169,7 @@ def top_k(index: PivotIndex, queries: DataFrame, k: int) -> DataFrame:
 def _packs(
     batches: Iterator[pa.RecordBatch], annuli: Annuli, reach: range
 ) -> Iterator[pa.RecordBatch]:
-    """For each annulus, the queries that reach it in this round and may still gain from it."""
+    """For each annulus, the queries that reach it in this pass and may still gain from it."""
     for batch in batches:
         for first in range(0, len(batch), PACK_QUERIES):
             queries = batch.slice(first, PACK_QUERIES).to_struct_array()

@@ -1,6 +1,6 @@
 """Exact BPE token counts, by merging many pre-tokens in step.
 
-The new pre-tokens of a batch form one ragged array of symbols. In each round every sequence applies
+The new pre-tokens of a batch form one ragged array of symbols. In each pass every sequence applies
 its own lowest-ranked merge wherever that pair occurs. A sequence with nothing left to merge leaves
 the array, and its surviving symbols are its count.
 """
