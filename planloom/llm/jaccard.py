@@ -2,9 +2,9 @@
 
 Candidates come from :mod:`planloom.llm.pigeonhole`, and equal sets are handled as one. Near copies
 are all candidates of each other, so candidates are never listed as pairs. Each set is first
-verified against its *leader*, the most central of its candidates. Those that pass are connected,
-and need no comparing with each other. Whatever candidates remain are verified in *tiles*: two blocks
-of bounded size, compared by one matrix product.
+verified against its *leader*, the most central of its candidates. Sets that such links connect need
+no comparing with each other. Whatever candidates remain are verified in *tiles*: two blocks of
+bounded size, compared by one matrix product.
 """
 
 from __future__ import annotations
@@ -57,7 +57,7 @@ def near_duplicate_groups(
     with Scratch(docs.sparkSession) as scratch:
         profiles, sets = _candidate_sets(docs, width, percent, scratch)
         lookups = plan_lookups(sets.select("set_no", "tokens"), percent, scratch)
-        followers = scratch.store(_verify_with_leader(_leaders(lookups), sets, percent))
+        followers = _follow_to_top(_verify_with_leader(_leaders(lookups), sets, percent), scratch)
         tiles = _tiles(lookups, followers, sets, block_tokens, scratch)
         links = tiles.mapInArrow(partial(_spanning_links, percent=percent), "node LONG, parent LONG")
         parents = connected_components(
@@ -106,6 +106,7 @@ def similar_pairs(
         lookups = plan_lookups(sets.select("set_no", "tokens"), percent, scratch)
         followers = _leaders(lookups).join(sets, "set_no")
         followers = followers.selectExpr("set_no", "leader", "n_shingles", "false AS is_linked")
+        followers = _follow_to_top(followers, scratch)
         pairs = _tiles(lookups, followers, sets, block_tokens, scratch).mapInArrow(
             partial(_all_links, percent=percent), "one LONG, other LONG, n_shared LONG, n_union LONG"
         )
@@ -160,7 +161,7 @@ def _leaders(lookups: DataFrame) -> DataFrame:
     """For each set with candidates, the most central of them and itself."""
     own = "struct(centrality, set_no)"
     heads = lookups.where("NOT is_probe").groupBy("list").agg(*named(head=f"max({own})"))
-    found = skew_join(lookups.where("is_probe"), heads, ["list"])
+    found = skew_join(lookups.where("is_probe"), heads, ["list"], "left")
     return found.groupBy("set_no").agg(*named(leader=f"max(greatest(head, {own})).set_no"))
 
 
@@ -174,28 +175,48 @@ def _verify_with_leader(leaders: DataFrame, sets: DataFrame, percent: int) -> Da
     return both.selectExpr("set_no", "leader", "n_shingles", f"{is_linked} AS is_linked")
 
 
+def _follow_to_top(followers: DataFrame, scratch: Scratch) -> DataFrame:
+    """Replace leaders by their own leaders until none has another. Chains halve with each pass."""
+    followers, seen = scratch.store_with(followers, n_moved="count(*)")
+    while seen["n_moved"]:
+        above = followers.selectExpr("set_no AS leader", "leader AS top", "is_linked AS holds")
+        moved = skew_join(followers, above, ["leader"], "left").selectExpr(
+            "set_no",
+            "coalesce(top, leader) AS leader",
+            "n_shingles",
+            "is_linked AND coalesce(holds, true) AS is_linked",
+            "top <> leader AS has_moved",
+        )
+        followers, seen = scratch.store_with(moved, n_moved="count_if(has_moved)")
+    return followers
+
+
 def _tiles(
     lookups: DataFrame, followers: DataFrame, sets: DataFrame, block_tokens: int, scratch: Scratch
 ) -> DataFrame:
     """One row of ``members`` per pair of blocks, holding the sets that have a candidate in it.
 
-    A *party* is those followers of a leader that are linked to it, or those that are not. Lists are
-    reduced to parties before they are joined, and large parties are salted into blocks.
+    A *party* is those followers of a leader that are linked to it, or those that are not. Large
+    parties are salted into blocks, and lists are reduced to one row per block before they are joined.
     """
     members = followers.selectExpr("*", "2 * leader + INT(is_linked) AS party")
     weight = f"sum(greatest(n_shingles, {_LEAST_WEIGHT}))"
     parties = members.groupBy("party").agg(*named(n_blocks=f"ceil({weight} / {block_tokens})"))
     members = skew_join(members.select("set_no", "party", "is_linked"), parties, ["party"])
-    placed = scratch.store(lookups.drop("centrality").join(members, "set_no"))
+    placed = scratch.store(
+        lookups.join(members.selectExpr("*", "pmod(xxhash64(set_no), n_blocks) AS block"), "set_no")
+        .groupBy("list", "is_probe", "party", "is_linked", "n_blocks", "block")
+        .agg(*named(set_nos="collect_list(set_no)"))
+    )
 
     met = placed.selectExpr("list", "NOT is_probe AS is_probe", "party AS host", "n_blocks AS n_hosts")
-    own = "named_struct('party', party, 'block', pmod(xxhash64(set_no), n_blocks))"
-    other = "named_struct('party', host, 'block', host_block)"
+    own, other = "struct(party, block)", "struct(host AS party, host_block AS block)"
     visits = (
         skew_join(placed, met.distinct(), ["list", "is_probe"])
         .where("party <> host OR NOT is_linked")
-        .select("set_no", "party", "n_blocks", "host", "n_hosts")
-        .distinct()
+        .groupBy("party", "block", "host", "n_hosts")
+        .agg(*named(set_nos="array_distinct(flatten(collect_list(set_nos)))"))
+        .selectExpr("* EXCEPT (set_nos)", "explode(set_nos) AS set_no")
     )
     return (
         skew_join(visits, sets.select("set_no", "tokens"), ["set_no"])

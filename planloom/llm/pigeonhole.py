@@ -84,8 +84,8 @@ def may_have_partner(profiles: DataFrame) -> DataFrame:
 def plan_lookups(sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
     """Which inverted ``list`` each of some distinct sets stands in, or looks up if ``is_probe``.
 
-    Of two similar sets, each looks up a list in which the other stands. ``centrality`` tells how
-    widely a set's subsets are shared.
+    Of two similar sets, at least one looks up a list in which the other stands. ``centrality``
+    tells how widely a set's subsets are shared.
     """
     wholes = scratch.store(sets.mapInArrow(partial(_entries, percent=percent, deleting=False), _ENTRY))
     deletions = sets.mapInArrow(partial(_entries, percent=percent, deleting=True), _ENTRY)
@@ -118,15 +118,18 @@ def _allocate(entries: DataFrame) -> DataFrame:
         .selectExpr("*", f"cost > 0 AND {dearness} >= 2 * n_segments - max_diff AS is_taken")
         .selectExpr(
             "*",
-            f"max(is_taken) OVER ({one_set}) AS has_candidates",
+            f"sum(IF(is_taken, cost, 0)) OVER ({one_set}) AS total_cost",
             f"sum(IF(step = 1, cost, 0)) OVER ({one_set}) / n_segments AS centrality",
         )
     )
+    # Each of two partners would find the other, so it is enough that the one with the cheaper steps
+    # does. A set therefore need not stand in a list that costs more than all its own steps.
+    is_sought = "IF(is_whole, n_whole, n_deleted) - 1 <= total_cost"
     # A signature names the list of whole subsets, and its complement that of deletions.
-    posting = "false, IF(is_whole, signature, ~signature), step = 2"
+    posting = f"false, IF(is_whole, signature, ~signature), step = 2 AND {is_sought}"
     probe = "true, IF(is_whole AND step = 2, ~signature, signature), is_taken"
     return (
-        chosen.where("has_candidates")
+        chosen.where("total_cost > 0")
         .selectExpr("set_no", "centrality", f"stack(2, {posting}, {probe}) AS (is_probe, list, holds)")
         .where("holds")
         .drop("holds")
