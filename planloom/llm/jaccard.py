@@ -38,6 +38,9 @@ _LEAST_WEIGHT = 256
 # A tile's sets are multiplied in slices of this many matrix cells.
 _SLICE_CELLS = 2**22
 
+_LINK = "node BIGINT, parent BIGINT"
+_PAIR = "one BIGINT, other BIGINT, n_shared BIGINT, n_union BIGINT"
+
 
 def near_duplicate_groups(
     docs: DataFrame,
@@ -48,8 +51,8 @@ def near_duplicate_groups(
     """Group the documents that are chained by a Jaccard similarity of at least ``percent``.
 
     A document's set is its distinct runs of ``width`` words, A to Z in lower case; fewer words are
-    one run. Returns per input row ``doc_id``, ``n_shingles``, the group's least id ``component_id``,
-    whether the row ``is_first`` of its group, and its ``row_key``.
+    one run. Returns per input row ``doc_id``, ``n_shingles``, the group's least id as
+    ``component_id``, whether the row ``is_first`` of its group, and its ``row_key``.
 
     A null text or one without words has an empty set and is a group of its own. Every row is a
     document, so equal ids link nothing. A null id is the last of its group.
@@ -59,7 +62,7 @@ def near_duplicate_groups(
         lookups = plan_lookups(sets.select("set_no", "tokens"), percent, scratch)
         followers = _follow_to_top(_verify_with_leader(_leaders(lookups), sets, percent), scratch)
         tiles = _tiles(lookups, followers, sets, block_tokens, scratch)
-        links = tiles.mapInArrow(partial(_spanning_links, percent=percent), "node LONG, parent LONG")
+        links = tiles.mapInArrow(partial(_spanning_links, percent=percent), _LINK)
         parents = connected_components(
             links.union(followers.where("is_linked").select("set_no", "leader"))
         )
@@ -85,8 +88,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep the row with the least id of each group, and one of the rows equal in id and text."""
     key = unused_name()
-    firsts = near_duplicate_groups(docs, width, percent).where("is_first").select("row_key").toDF(key)
-    kept = docs.withColumn(key, F.expr(ROW_KEY)).join(firsts, key, "left_semi")
+    firsts = near_duplicate_groups(docs, width, percent).where("is_first").select("row_key")
+    kept = docs.withColumn(key, F.expr(ROW_KEY)).join(firsts.toDF(key), key, "left_semi")
     return kept.dropDuplicates([key]).drop(key)
 
 
@@ -107,17 +110,13 @@ def similar_pairs(
         followers = _leaders(lookups).join(sets, "set_no")
         followers = followers.selectExpr("set_no", "leader", "n_shingles", "false AS is_linked")
         followers = _follow_to_top(followers, scratch)
-        pairs = _tiles(lookups, followers, sets, block_tokens, scratch).mapInArrow(
-            partial(_all_links, percent=percent), "one LONG, other LONG, n_shared LONG, n_union LONG"
-        )
-        ids = sets.select("set_no", "first.doc_id")
-        return stored(
-            skew_join(
-                skew_join(pairs.distinct(), ids.toDF("one", "a"), ["one"]),
-                ids.toDF("other", "b"),
-                ["other"],
-            ).selectExpr("least(a, b) AS left_id", "greatest(a, b) AS right_id", "n_shared", "n_union")
-        )
+        tiles = _tiles(lookups, followers, sets, block_tokens, scratch)
+        pairs = tiles.mapInArrow(partial(_all_links, percent=percent), _PAIR).distinct()
+        for side in ("one", "other"):
+            ids = sets.selectExpr(f"set_no AS {side}", f"first.doc_id AS {side}_id")
+            pairs = skew_join(pairs, ids, [side])
+        ends = "least(one_id, other_id) AS left_id", "greatest(one_id, other_id) AS right_id"
+        return stored(pairs.selectExpr(*ends, "n_shared", "n_union"))
 
 
 def _candidate_sets(
@@ -167,9 +166,8 @@ def _leaders(lookups: DataFrame) -> DataFrame:
 
 def _verify_with_leader(leaders: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Whether each set ``is_linked`` to its leader, as a leader is to itself."""
-    both = skew_join(
-        leaders.join(sets, "set_no"), sets.selectExpr("set_no AS leader", "tokens AS led"), ["leader"]
-    )
+    leading = sets.selectExpr("set_no AS leader", "tokens AS led")
+    both = skew_join(leaders.join(sets, "set_no"), leading, ["leader"])
     is_similar = f"100L * shared >= {percent} * (n_shingles + size(led) - shared)"
     is_linked = let("shared", "size(array_intersect(tokens, led))", is_similar)
     return both.selectExpr("set_no", "leader", "n_shingles", f"{is_linked} AS is_linked")
@@ -197,7 +195,7 @@ def _tiles(
     """One row of ``members`` per pair of blocks, holding the sets that have a candidate in it.
 
     A *party* is those followers of a leader that are linked to it, or those that are not. Large
-    parties are salted into blocks, and lists are reduced to one row per block before they are joined.
+    parties are salted into blocks, and a list has one row per block by the time it is joined.
     """
     members = followers.selectExpr("*", "2 * leader + INT(is_linked) AS party")
     weight = f"sum(greatest(n_shingles, {_LEAST_WEIGHT}))"
@@ -209,7 +207,9 @@ def _tiles(
         .agg(*named(set_nos="collect_list(set_no)"))
     )
 
-    met = placed.selectExpr("list", "NOT is_probe AS is_probe", "party AS host", "n_blocks AS n_hosts")
+    met = placed.selectExpr(
+        "list", "NOT is_probe AS is_probe", "party AS host", "n_blocks AS n_hosts"
+    )
     own, other = "struct(party, block)", "struct(host AS party, host_block AS block)"
     visits = (
         skew_join(placed, met.distinct(), ["list", "is_probe"])

@@ -65,7 +65,7 @@ def partitions(tokens: np.ndarray, percent: int) -> Iterator[Partition]:
 def may_have_partner(profiles: DataFrame) -> DataFrame:
     """The ``set_no`` of each set whose ``partitions`` do not already prove it alone.
 
-    A set with more than ``max_diff`` subsets that nobody shares needs only first steps of cost zero.
+    A set with over ``max_diff`` subsets that nobody shares needs only first steps of cost zero.
     That holds for most of a corpus, which so never gets its far more numerous deletions indexed.
     """
     bands = profiles.selectExpr("set_no", "inline(partitions)")
@@ -87,8 +87,9 @@ def plan_lookups(sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
     Of two similar sets, at least one looks up a list in which the other stands. ``centrality``
     tells how widely a set's subsets are shared.
     """
-    wholes = scratch.store(sets.mapInArrow(partial(_entries, percent=percent, deleting=False), _ENTRY))
-    deletions = sets.mapInArrow(partial(_entries, percent=percent, deleting=True), _ENTRY)
+    entries = partial(_entries, percent=percent)
+    wholes = scratch.store(sets.mapInArrow(partial(entries, deleting=False), _ENTRY))
+    deletions = sets.mapInArrow(partial(entries, deleting=True), _ENTRY)
     # Subsets one token apart meet where a deletion from one is the whole of the other.
     deletions = scratch.store(having_key(deletions, wholes, ["signature"]))
     index = wholes.selectExpr("*", "true AS is_whole").union(deletions.selectExpr("*", "false"))
@@ -105,10 +106,8 @@ def _allocate(entries: DataFrame) -> DataFrame:
 
     Steps that cost nothing have no rows, so the dearest ones are counted off instead.
     """
-    steps = entries.selectExpr(
-        "*",
-        "stack(2, 1, IF(is_whole, n_whole - 1, 0), 2, IF(is_whole, n_deleted, n_whole)) AS (step, cost)",
-    )
+    first, second = "IF(is_whole, n_whole - 1, 0)", "IF(is_whole, n_deleted, n_whole)"
+    steps = entries.selectExpr("*", f"stack(2, 1, {first}, 2, {second}) AS (step, cost)")
     one_set = "PARTITION BY set_no, band"
     dearness = f"dense_rank() OVER ({one_set} ORDER BY cost_so_far DESC, step DESC, segment)"
     chosen = (
@@ -130,9 +129,9 @@ def _allocate(entries: DataFrame) -> DataFrame:
     probe = "true, IF(is_whole AND step = 2, ~signature, signature), is_taken"
     return (
         chosen.where("total_cost > 0")
-        .selectExpr("set_no", "centrality", f"stack(2, {posting}, {probe}) AS (is_probe, list, holds)")
+        .selectExpr("*", f"stack(2, {posting}, {probe}) AS (is_probe, list, holds)")
         .where("holds")
-        .drop("holds")
+        .select("set_no", "centrality", "is_probe", "list")
     )
 
 
