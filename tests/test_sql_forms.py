@@ -5,8 +5,8 @@ from __future__ import annotations
 import importlib
 import inspect
 import json
-import pkgutil
 from functools import partial
+from pathlib import Path
 
 import pytest
 
@@ -30,13 +30,12 @@ def one_spelling(value):
 
 
 def queries_with_sql():
-    for found in pkgutil.walk_packages(planloom.__path__, "planloom."):
-        if found.name.endswith("__main__"):
-            continue
-        module = importlib.import_module(found.name)
+    root = Path(planloom.__file__).parent
+    for file in sorted(file for sql in root.glob("*/sql") for file in sql.parent.glob("[!_]*.py")):
+        module = importlib.import_module(f"planloom.{file.parent.name}.{file.stem}")
         for name, function in inspect.getmembers(module, inspect.isfunction):
             is_query = list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
-            if is_query and function.__module__ == found.name and has_sql_form(name):
+            if is_query and function.__module__ == module.__name__ and has_sql_form(name):
                 yield pytest.param(function, id=name)
 
 
