@@ -94,7 +94,8 @@ def staging_length_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def dangling(check_name: str, mentions: DataFrame, targets: DataFrame) -> DataFrame:
     """The non-null values of one single-column frame that another lacks, with their counts."""
     counts = mentions.toDF("key").dropna().groupBy("key").agg(*named(n_references="count(*)"))
-    return lacking_key(counts, targets.toDF("key"), ["key"]).selectExpr(
+    # Both sides have one row per key, so a plain join is safe. It reuses the aggregates' shuffles.
+    return counts.join(targets.toDF("key").distinct(), "key", "left_anti").selectExpr(
         f"{literal(check_name)} AS check_name", "STRING(key) AS missing_key", "n_references"
     )
 
