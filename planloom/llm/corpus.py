@@ -33,19 +33,29 @@ def in_fold(fold: int, n_folds: int) -> str:
     return f"(crc32(CAST(doc_id AS STRING)) % {n_folds} <=> {fold})"
 
 
+def hash_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """At most ``size`` rows, picked by the hash of the ``key`` columns. All, if there are no more.
+
+    Rows are counted and thinned out first. Otherwise every partition would send ``size`` rows to
+    the one task that picks.
+    """
+    draw = F.expr(f"shiftrightunsigned(xxhash64({key}), 11) / pow(2, 53)")
+    thinned = rows.where(draw < (2 * size + 20) / max(rows.count(), 1))
+    return thinned.orderBy(draw, *rows.columns).limit(size)
+
+
 def labelled_examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     """``text`` and ``label`` (0 or 1) of up to ``max_examples`` labelled ids, picked by hash.
 
     Other labels are ignored, and so are ids with both labels. Of rows with one id the least text
     counts. Because of the bound the labels can be broadcast, and the corpus is only scanned.
     """
-    picked = (
+    agreed = (
         labels.where("doc_id IS NOT NULL AND label IN (0, 1)")
         .groupBy("doc_id")
         .agg(F.min("label").alias("label"), F.max("label").alias("other"))
         .where("label = other")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_examples)
     )
+    picked = hash_sample(agreed, "doc_id", max_examples)
     texts = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
-    return texts.groupBy("doc_id", "label").agg(F.min("text").alias("text")).select("text", "label")
+    return texts.groupBy("doc_id", "label").agg(F.min("text").alias("text")).drop("doc_id")

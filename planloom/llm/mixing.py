@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from planloom.functions.expressions import literal, lookup, named
+from planloom.llm.corpus import hash_sample
 from planloom.llm.frames import ROW_KEY, unused_name, with_looked_up
 from planloom.llm.scratch import Scratch, stored
 
@@ -77,8 +78,8 @@ def fit_domains(labelled: DataFrame, max_examples: int = MAX_EXAMPLES) -> Domain
     """
     rows = labelled.where("text IS NOT NULL AND domain IS NOT NULL")
     rows = rows.selectExpr("xxhash64(text, domain) AS pick", "text", "STRING(domain)")
-    picks = rows.select("pick").distinct().orderBy("pick").limit(max_examples)
     with Scratch(labelled.sparkSession) as scratch:
+        picks = hash_sample(scratch.store(rows.select("pick").distinct()), "pick", max_examples)
         examples = scratch.store(rows.join(F.broadcast(picks), "pick").dropDuplicates(["pick"]))
         sizes = examples.groupBy("domain").count().orderBy("domain").take(MAX_DOMAINS + 1)
         if len(sizes) > MAX_DOMAINS:

@@ -16,6 +16,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 
 from planloom.functions.expressions import named
 from planloom.llm.arrays import as_lists, offsets_of, ragged, row_numbers, run_starts
+from planloom.llm.corpus import hash_sample
 from planloom.llm.frames import with_computed
 from planloom.llm.scratch import Scratch, stored
 from planloom.session import full_width
@@ -97,7 +99,8 @@ def build_index(
     Pivots and ring radii are fitted on at most ``max_sample`` rows, which affects only speed. A
     crowded annulus, such as that of a vector with very many copies, is salted into blocks.
     """
-    picked = vectors.orderBy(F.xxhash64("vec_id"), "vector").limit(max_sample).toArrow()
+    vectors = vectors.select("vec_id", "vector")
+    picked = hash_sample(vectors, "vec_id", max_sample).toArrow()
     sample = _matrix(picked["vector"].combine_chunks())
     pivots = _fit_pivots(sample, min(math.isqrt(vectors.count()) // 4 + 1, MAX_PIVOTS))
     spread = _nearest(sample, pivots)[1] if len(sample) else [0]
@@ -110,7 +113,7 @@ def build_index(
 
     with Scratch(vectors.sparkSession) as scratch:
         schema = "annulus INT, distance DOUBLE, norm DOUBLE"
-        keyed = with_computed(vectors.select("vec_id", "vector"), keys, schema, ["vector"])
+        keyed = with_computed(vectors, keys, schema, ["vector"])
         keyed = scratch.store(keyed.withColumn("salt", F.xxhash64(F.monotonically_increasing_id())))
         extents = named(
             inner="min(distance)",
@@ -175,10 +178,13 @@ def _packs(
             queries = batch.slice(first, PACK_QUERIES).to_struct_array()
             bounds, nearer = annuli.bounds(_matrix(queries.field("vector")))
             enters = (nearer >= reach.start) & (nearer < reach.stop) & (bounds >= _floors(queries))
-            sizes = enters.sum(axis=0)
-            packs = as_lists(queries.take(np.nonzero(enters.T)[1]), offsets_of(sizes))
-            columns = {"annulus": annuli.ids, "n_blocks": annuli.n_blocks, "queries": packs}
-            yield pa.record_batch(columns).filter(sizes > 0)
+            entered = np.flatnonzero(enters.any(axis=0))
+            # A few packs at a time, as every query may enter every annulus.
+            for some in map(list, batched(entered, RINGS)):
+                members = enters[:, some].T
+                packs = as_lists(queries.take(members.nonzero()[1]), offsets_of(members.sum(1)))
+                columns = [annuli.ids[some], annuli.n_blocks[some], packs]
+                yield pa.record_batch(columns, ["annulus", "n_blocks", "queries"])
 
 
 def _best_in_blocks(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from planloom.llm.arrays import bytes_of, run_starts
-from planloom.llm.corpus import labelled_examples
+from planloom.llm.corpus import hash_sample, labelled_examples
 from planloom.llm.frames import with_computed
 from planloom.llm.logistic import fit_logistic, sigmoid
 from planloom.llm.shingles import distinct_shingles, word_hashes
@@ -95,10 +95,11 @@ def fit_preferences(
 ) -> QualityModel:
     """Like :func:`fit_quality`, from at most ``max_pairs`` rows of ``better_id`` and ``worse_id``.
 
-    Pairs with a null or unknown id are ignored. Pairs may repeat or contradict each other.
+    Pairs with a null or unknown id are ignored. A repeated pair counts once, and pairs may
+    contradict each other.
     """
     pairs = preferences.select("better_id", "worse_id").dropna()
-    pairs = pairs.orderBy(F.xxhash64(*pairs.columns), *pairs.columns).limit(max_pairs)
+    pairs = hash_sample(pairs.distinct(), "better_id, worse_id", max_pairs)
     ids = pairs.selectExpr("explode(array(better_id, worse_id)) AS doc_id")
     examples = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id", "left_semi")
     features, rows = _collect_features(examples.groupBy("doc_id").agg(F.min("text").alias("text")))
