@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from planloom.operators.reuse import spread
 from planloom.session import prepare
 
 DOCUMENTS = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT"
@@ -13,13 +12,13 @@ LABELS = "doc_id BIGINT, quality INT, toxic INT"
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents, in enough partitions to keep all cores busy."""
-    return spread(prepare(spark).read.schema(DOCUMENTS).parquet(f"{data_dir}/documents.parquet"))
+    """The documents, with their declared columns."""
+    return prepare(spark).read.schema(DOCUMENTS).parquet(f"{data_dir}/documents.parquet")
 
 
 def read_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vectors: ``vec_id`` and ``embedding``, in whatever precision they are stored."""
-    return spread(prepare(spark).read.parquet(f"{data_dir}/embeddings.parquet"))
+    return prepare(spark).read.parquet(f"{data_dir}/embeddings.parquet")
 
 
 def read_labels(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:

@@ -14,6 +14,7 @@ from planloom.llm.scratch import stored
 from planloom.llm.token_counts import count_tokens
 from planloom.llm.toxicity import fit_toxicity, score_toxicity
 from planloom.llm.vocabulary import Vocabulary, tokenizer_file
+from planloom.operators.reuse import spread
 
 # The documents that each model must not learn from, so that it can be judged on them.
 TOXICITY_HELD_OUT = in_fold(1, 3)
@@ -30,7 +31,7 @@ CONTEXT_TOKENS = 1024
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the probability that it is toxic and its number of significant passages."""
-    docs = read_documents(spark, data_dir)
+    docs = _spread_documents(spark, data_dir)
     labels = read_labels(spark, data_dir, "toxic").where(f"NOT {TOXICITY_HELD_OUT}")
     return score_toxicity(docs, fit_toxicity(docs, labels)).selectExpr(
         "doc_id",
@@ -44,7 +45,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how much of it long repeated strings cover, and a digest of the rest."""
     n_bytes = "coalesce(octet_length(text), 0L)"
-    return remove_repeats(read_documents(spark, data_dir), REPEAT_BYTES).selectExpr(
+    return remove_repeats(_spread_documents(spark, data_dir), REPEAT_BYTES).selectExpr(
         "doc_id",
         f"{n_bytes} AS n_bytes",
         f"{n_bytes} - length(kept_bytes) AS n_removed",
@@ -55,7 +56,8 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its number of shingles and the least id in its group of near duplicates."""
-    groups = near_duplicate_groups(read_documents(spark, data_dir), SHINGLE_WORDS, SIMILAR_PERCENT)
+    docs = _spread_documents(spark, data_dir)
+    groups = near_duplicate_groups(docs, SHINGLE_WORDS, SIMILAR_PERCENT)
     return groups.select("doc_id", "n_shingles", "component_id")
 
 
@@ -108,7 +110,7 @@ def bpe_round_trip(
 ) -> DataFrame:
     """Per document, its number of tokens and digests of its ids and of their decoded text."""
     vocabulary = Vocabulary(tokenizer_file(ENCODING_VOCABULARY, tokenizer_dir))
-    return bpe.round_trip(read_documents(spark, data_dir), vocabulary).selectExpr(
+    return bpe.round_trip(_spread_documents(spark, data_dir), vocabulary).selectExpr(
         "doc_id",
         "n_tokens",
         "sha2(packed_ids, 256) AS ids_sha256",
@@ -119,7 +121,7 @@ def bpe_round_trip(
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Per document, its bytes and tokens, and whether it overflows the context."""
     vocabulary = Vocabulary(tokenizer_file(COUNTING_VOCABULARY, tokenizer_dir))
-    return count_tokens(read_documents(spark, data_dir), vocabulary).selectExpr(
+    return count_tokens(_spread_documents(spark, data_dir), vocabulary).selectExpr(
         "doc_id",
         "coalesce(octet_length(text), 0L) AS n_bytes",
         "n_tokens",
@@ -129,7 +131,7 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its likeliest language, how sure that is, and whether it fits none well."""
-    docs = read_documents(spark, data_dir)
+    docs = _spread_documents(spark, data_dir)
     model = fit_languages(docs.where(f"NOT {LANGUAGE_HELD_OUT}"))
     return identify_languages(docs, model).selectExpr(
         "doc_id",
@@ -143,13 +145,17 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its learnt quality score and whether it is above the cut."""
-    docs = read_documents(spark, data_dir)
+    docs = _spread_documents(spark, data_dir)
     labels = read_labels(spark, data_dir, "quality").where(f"NOT {QUALITY_HELD_OUT}")
     return score_quality(docs, fit_quality(docs, labels)).selectExpr(
         "doc_id", f"{QUALITY_HELD_OUT} AS held_out", "score", "predicted", "strength"
     )
 
 
+def _spread_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_documents(spark, data_dir))
+
+
 def _rule_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_documents(spark, data_dir).select("doc_id", "text")
     return stored(quality_rules.build_ledger(docs))
