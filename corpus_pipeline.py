@@ -65,7 +65,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
         model = mixing.fit_domains(rows.selectExpr("text", "lang AS domain"))
         return mixing.apply_mixture(mixing.plan_mixture(rows, model, MIXTURE))
 
-    return carrying_other_columns(spread(docs), ["doc_id", "text", "lang", "source"], stage)
+    return carrying_other_columns(docs, ["doc_id", "text", "lang", "source"], stage)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
