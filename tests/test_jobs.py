@@ -11,9 +11,10 @@ from planloom.detail.build import OVERLONG_VALUES, build_detail, rebuild
 from planloom.history import disciplines as history
 from planloom.jobs import landing, nightly, snapshots
 from planloom.jobs.full_run import INPUTS, load_staging, run_warehouse, warehouse_full_run
-from planloom.marts import plan_statuses
+from planloom.marts import export, plan_statuses
 from planloom.marts.build import rebuild_marts
 from planloom.marts.charts import chart_annotations, chart_approved
+from planloom.operators.constraints import ConstraintError
 from planloom.schemas import (
     API_DOCUMENTS,
     API_PAGES,
@@ -177,6 +178,23 @@ def test_a_snapshot_taken_afterwards_holds_nothing_of_later_nights(warehouse):
     assert taken == [(15, 15, 1), (16, 15, 2), (16, 16, 2)]
 
 
+def test_text_like_the_null_marker_survives_an_export(spark, warehouse, tmp_path):
+    texts = [None, "", "N", r"\N", r"\\N", r"a\N", "\\N\n"]
+    rows = [(n, day(1), "WK", text) for n, text in enumerate(texts)]
+    store(warehouse, MART_WP_STATUSES, rows)
+    export.export_csv(warehouse, str(tmp_path))
+    found = export.read_csv(spark, str(tmp_path / MART_WP_STATUSES.name), MART_WP_STATUSES)
+    assert rows_of(found) == rows
+
+
+def test_an_export_that_reads_back_otherwise_is_not_published(warehouse, tmp_path, monkeypatch):
+    store(warehouse, MART_WP_STATUSES, [(1, day(1), "WK", "none")])
+    monkeypatch.setitem(export.CSV_OPTIONS, "nullValue", "none")
+    with pytest.raises(ConstraintError):
+        export.export_csv(warehouse, str(tmp_path))
+    assert not (tmp_path / MART_WP_STATUSES.name).exists()
+
+
 def test_responses_survive_their_files(spark, warehouse, odd_tables, tmp_path):
     warehouse.start_from(odd_tables, API_PAGES, API_DOCUMENTS)
     folder = str(tmp_path / "files")
