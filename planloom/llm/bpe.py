@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from planloom.llm.arrays import Memo, as_binary, as_lists, bytes_of, ragged
 from planloom.llm.frames import with_computed
-from planloom.llm.vocabulary import BYTE_OF_LETTER, Vocabulary, split_chunks
+from planloom.llm.vocabulary import BYTE_OF_LETTER, SPECIAL_MARK, Vocabulary, split_chunks
 
 # The compatibility table is filled as pairs are met, and emptied at this size.
 MAX_KNOWN_PAIRS = 2**19
@@ -82,6 +82,7 @@ class Encoder:
         self._pair_ranks = {pair: rank for rank, pair in enumerate(pairs)}
         self._compatible: dict[int, bool] = {}
         self._chunk_ids = Memo(self._encode_chunks)
+        self._piece_ids = Memo(self._encode_pieces)
 
         # Run over a word backwards, the automaton tells which tokens *start* at each place.
         self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
@@ -100,10 +101,14 @@ class Encoder:
         return ids.to_numpy(), offsets[chunk_offsets]
 
     def _encode_chunks(self, chunks: pa.Array) -> pa.Array:
+        pieces, piece_offsets = self._pre_tokeniser(chunks)
+        ids, offsets = ragged(self._piece_ids(pieces))
+        return as_lists(ids, offsets[piece_offsets])
+
+    def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
         ids, offsets = [], [0]
-        for chunk in chunks.to_pylist():
-            for piece in self._pre_tokeniser(chunk):
-                ids += self._encode_word(piece) if isinstance(piece, str) else [piece]
+        for piece in pieces.to_numpy(zero_copy_only=False):
+            ids += [int(piece)] if piece[0] == SPECIAL_MARK else self._encode_word(piece)
             offsets.append(len(ids))
         return as_lists(np.array(ids, np.int32), np.array(offsets))
 

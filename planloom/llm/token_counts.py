@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from planloom.llm.arrays import Memo, find, offsets_of, row_sums, run_starts
 from planloom.llm.frames import with_computed
-from planloom.llm.vocabulary import BYTE_OF_LETTER, Vocabulary, split_chunks
+from planloom.llm.vocabulary import BYTE_OF_LETTER, SPECIAL_MARK, Vocabulary, split_chunks
 
 _NO_MERGE = np.iinfo(np.int32).max
 
@@ -47,14 +47,13 @@ class TokenCounter:
         return {"n_tokens": row_sums(self._chunk_counts(chunks).to_numpy(), offsets)}
 
     def _count_chunks(self, chunks: pa.Array) -> pa.Array:
-        pieces, offsets = [], [0]
-        for chunk in chunks.to_pylist():
-            pieces += self._pre_tokeniser(chunk)
-            offsets.append(len(pieces))
-        words = [piece for piece in dict.fromkeys(pieces) if isinstance(piece, str)]
-        survivors = dict(zip(words, self._count_survivors(words).tolist()))
-        counts = np.array([survivors.get(piece, 1) for piece in pieces], np.int64)
-        return pa.array(row_sums(counts, np.array(offsets)))
+        pieces, offsets = self._pre_tokeniser(chunks)
+        coded = pieces.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        is_word = np.array([piece[0] != SPECIAL_MARK for piece in distinct], bool)
+        counts = np.ones(len(distinct), np.int64)
+        counts[is_word] = self._count_survivors(distinct[is_word].tolist())
+        return pa.array(row_sums(counts[coded.indices.to_numpy()], offsets))
 
     def _count_survivors(self, words: list[str]) -> np.ndarray:
         """How many symbols each pre-token has once no merge applies."""

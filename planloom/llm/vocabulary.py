@@ -9,6 +9,7 @@ from __future__ import annotations
 import json
 import os
 import re
+import string
 from pathlib import Path
 
 import numpy as np
@@ -22,12 +23,19 @@ _VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _HIDDEN = sorted(set(range(0x100)) - set(_VISIBLE))
 BYTE_OF_LETTER = {chr(b): b for b in _VISIBLE} | {chr(0x100 + n): b for n, b in enumerate(_HIDDEN)}
 
+# No byte is spelt as a space. Among pre-tokens, a space and an id stand for a special token.
+SPECIAL_MARK = " "
+
 _UNSUPPORTED_MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "ignore_merges")
 _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip")
 
-# Each kind of character before each kind of white space, to try a pre-tokeniser on.
+# By byte: whether it is an ASCII letter, and whether it is a mark that often ends a word.
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+_IS_MARK = np.isin(np.arange(256), list(b".,:;!?#$%&*"))
+
+# Each kind of character before each kind of white space and mark, to try a pre-tokeniser on.
 _SPACING_SAMPLE = "".join(
-    word + space for word in ("Ab", "12", "?!", "é's") for space in (" ", "\n", " \t ", "\r\n")
+    word + end for word in ("Ab", "12", "?!", "é's") for end in (" ", "\n", " \t ", ".\r\n", ",#")
 )
 
 
@@ -37,9 +45,9 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def split_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts where white space begins, into a ragged array of chunks that repeat a lot.
+    """Cut texts into a ragged array of chunks that repeat a lot and can be tokenised on their own.
 
-    No pre-token runs on into white space, so chunks can be tokenised on their own.
+    No pre-token runs on into white space, or from a letter into a mark.
     """
     data, offsets = bytes_of(texts)
     is_space = (data == 0x20) | (data - np.uint8(0x09) <= 4)
@@ -48,6 +56,7 @@ def split_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     # The character before may be white space beyond ASCII, all of which has these lead bytes.
     is_cut[2:-1] &= data[:-2] != 0xC2
     is_cut[3:-1] &= data[:-3] - np.uint8(0xE1) > 2
+    is_cut[1:-1] |= _IS_MARK.take(data[1:]) & _IS_LETTER.take(data[:-1])
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     return as_binary(data, cuts).view(pa.large_string()), np.searchsorted(cuts, offsets)
@@ -89,17 +98,17 @@ class Vocabulary:
         for token in spec["added_tokens"]:
             is_plain = not any(map(token.get, _UNSUPPORTED_TOKEN_OPTIONS))
             is_plain &= not (token["normalized"] and spec["normalizer"])
-            is_plain &= not re.search(r"\s", token["content"])
+            is_plain &= len(split_chunks(pa.array([f" {token['content']}"]))[0]) == 1
             _require(is_plain, f"{token['content']!r} is not matched as one literal word")
         letters = {letter + end for letter in BYTE_OF_LETTER for end in ("", self.word_end)}
         _require(letters <= self.ids.keys(), "some bytes have no token")
-        chunks, _ = split_chunks(pa.array([_SPACING_SAMPLE]))
-        pieces = [piece for chunk in chunks.to_pylist() for piece in self.pre_tokeniser(chunk)]
-        _require(pieces == self.pre_tokeniser(_SPACING_SAMPLE), "pre-tokens run into white space")
+        sample = pa.array([_SPACING_SAMPLE])
+        whole, chunked = (self.pre_tokeniser(each)[0] for each in (sample, split_chunks(sample)[0]))
+        _require(whole == chunked, "pre-tokens cross chunks")
 
 
 class PreTokeniser:
-    """Cuts text into ids of special tokens, and pre-tokens that spell each byte as one letter."""
+    """Cuts texts into a ragged array of special tokens and of pre-tokens, one letter to a byte."""
 
     def __init__(self, library: Tokenizer, special_ids: dict[str, int]):
         self._normaliser, self._splitter = library.normalizer, library.pre_tokenizer
@@ -107,16 +116,18 @@ class PreTokeniser:
         longest_first = sorted(special_ids, key=len, reverse=True)
         self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
 
-    def __call__(self, text: str) -> list[str | int]:
-        pieces: list[str | int] = []
-        for part in self._special.split(text):
-            if part in self._special_ids:
-                pieces.append(self._special_ids[part])
-                continue
-            if self._normaliser is not None:
-                part = self._normaliser.normalize_str(part)
-            pieces += [piece for piece, _ in self._splitter.pre_tokenize_str(part)]
-        return pieces
+    def __call__(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        normalise = str if self._normaliser is None else self._normaliser.normalize_str
+        split = self._splitter.pre_tokenize_str
+        pieces, offsets = [], [0]
+        for text in texts.to_numpy(zero_copy_only=False):
+            for part in self._special.split(text):
+                if part in self._special_ids:
+                    pieces.append(f"{SPECIAL_MARK}{self._special_ids[part]}")
+                else:
+                    pieces += [piece for piece, _ in split(normalise(part))]
+            offsets.append(len(pieces))
+        return pa.array(pieces, pa.large_string()), np.array(offsets)
 
 
 def _require(condition: bool, problem: str) -> None:

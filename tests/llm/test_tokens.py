@@ -21,7 +21,7 @@ from tests.llm.samples import ODD_TEXTS, by_id, corpus, prose, with_clashes
 from tests.support import executed_plan
 
 FRAGMENTS = [
-    *"ab e'sl1é\u0301Σ.!=",
+    *"ab e'sl1é\u0301Σ.,!#=",
     *" \n\t\r\x0b\x1c\u0085\u00a0\u1680\u2003\u2028\u3000",
     *("the", "ing", "  ", "'ll", "日本", "の", "😀"),
     *("<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>"),
