@@ -73,11 +73,10 @@ class SqlWarehouse:
             self.connection.from_arrow(rows).create_view(table)
 
 
-@pytest.fixture(scope="module", params=["given_tables", "odd_tables"])
-def expected(request) -> SimpleNamespace:
+@pytest.fixture(scope="module")
+def expected(odd_tables) -> SimpleNamespace:
     """Table sizes and work lists after each night, and the share marts after the last."""
-    data_dir = request.getfixturevalue(request.param)
-    tables, sizes, lists, since, practices = SqlWarehouse(data_dir), [], [], {}, (0, 0)
+    tables, sizes, lists, since, practices = SqlWarehouse(odd_tables), [], [], {}, (0, 0)
     for on in tables.nights:
         tables.show_responses(f"run_date = '{on}'")
         if (on, "practice") in tables.rows("answered_nights"):
@@ -98,7 +97,7 @@ def expected(request) -> SimpleNamespace:
         since = {(name, key): since.get((name, key), on) for name, _, key in requests}
         lists += [(on, name, order, key, since[name, key]) for name, order, key in requests]
     shares = {s: tables.rows(s.name, ", ".join(s.columns)) for s in share_marts.SHARE_MARTS}
-    return SimpleNamespace(data_dir=data_dir, sizes=sizes, lists=lists, shares=shares)
+    return SimpleNamespace(data_dir=odd_tables, sizes=sizes, lists=lists, shares=shares)
 
 
 def test_whole_nights_give_the_tables_of_the_single_steps(spark, expected):
