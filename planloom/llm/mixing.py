@@ -3,7 +3,8 @@
 A naive Bayes classifier gives each document a posterior over domains, and its tokens count towards
 each domain by that share. They also count, wholly, towards its known source. Each document gets a
 sampling rate, fitted by projected gradient descent on the squared misses of all expected token
-totals. Everything runs as Spark SQL, and only one total per domain and source is collected.
+totals. Everything runs as Spark SQL. Only one total per domain is collected; those of the sources
+stay in a table, so there may be any number of them.
 """
 
 from __future__ import annotations
@@ -19,13 +20,14 @@ from planloom.functions.expressions import literal, lookup, named
 from planloom.llm.corpus import hash_sample
 from planloom.llm.frames import ROW_KEY, unused_name, with_looked_up
 from planloom.llm.scratch import Scratch, stored
+from planloom.operators.joins import skew_join
 
 MAX_EXAMPLES = 10_000
 MAX_DOMAINS = 64
 WORD_BUCKETS = 2**15
 
-# Without stated weights, this many of the largest sources get their own, and the rest share one.
-MAX_SOURCES = 256
+# The misses of up to this many sources are broadcast. Those of more are joined through a shuffle.
+BROADCAST_SOURCES = 50_000
 
 # Every token counts twice, for a domain and for a source, so any step below 1 converges.
 STEP_SIZE = 0.7
@@ -109,11 +111,7 @@ def plan_mixture(docs: DataFrame, model: DomainModel, mixture: Mixture = Mixture
     key = f"struct({ROW_KEY} AS row_key, source)"
     with Scratch(docs.sparkSession) as scratch:
         members = scratch.store(_memberships(docs, model))
-        sources = _listed_sources(members, mixture)
-        numbers = {name: no for no, name in enumerate(sources)}
-        number = lookup("source", numbers, default=str(len(sources))) if sources else 0
-        members = members.selectExpr("*", f"{number} AS source_no")
-        rates = _fit_rates(members, model.domains, [*sources, None], mixture, scratch)
+        rates = _fit_rates(members, model.domains, mixture, scratch)
 
         shares = ", ".join(f"{literal(name)}, p{no}" for no, name in enumerate(model.domains))
         chance = f"shiftrightunsigned(xxhash64(row_key, {mixture.seed}), 32) / pow(2, 32)"
@@ -168,65 +166,95 @@ def _memberships(docs: DataFrame, model: DomainModel) -> DataFrame:
     )
 
 
-def _listed_sources(members: DataFrame, mixture: Mixture) -> list[str]:
-    if mixture.source_weights is not None:
-        return [name for name in mixture.source_weights if name is not None]
-    totals = members.where("source IS NOT NULL").groupBy("source").agg(*named(n="sum(n_tokens)"))
-    return [row.source for row in totals.orderBy(F.desc("n"), "source").take(MAX_SOURCES)]
-
-
 def _fit_rates(
-    members: DataFrame,
-    domains: Sequence[str],
-    sources: Sequence[str | None],
-    mixture: Mixture,
-    scratch: Scratch,
+    members: DataFrame, domains: Sequence[str], mixture: Mixture, scratch: Scratch
 ) -> DataFrame:
     """Minimise the sum of ``(expected - target) ** 2 / available`` over rates within their bounds.
 
     Each step is one aggregation. Gradients are taken per token, so long and short documents of one
-    kind move alike, and from an even start the rates stay as even as the targets allow.
+    kind move alike, and from an even start the rates stay as even as the targets allow. Rates are
+    written only now and then; in between, the steps since are replayed from their misses.
     """
-    n_domains = len(domains)
-    available = _expected_totals(members.selectExpr("*", "1D AS rate"), n_domains, len(sources))
-    budget = mixture.budget * sum(available[n_domains:])
-    shares = _shares(domains, available[:n_domains], mixture.domain_weights, mixture.flattening)
-    shares += _shares(sources, available[n_domains:], mixture.source_weights, mixture.flattening)
+    pool, weight = _source_pools(mixture)
+    members = members.selectExpr("*", f"{pool} AS pool", "1D AS rate")
+    sums = {f"n{no}": f"coalesce(sum(n{no}), 0)" for no in range(len(domains))}
+    pools = _expected_tokens(members, len(domains)).selectExpr("*", f"{weight} AS weight")
+    pools, seen = scratch.store_with(pools, n_pools="count(*)", weight="sum(weight)", **sums)
+    is_small = seen["n_pools"] <= BROADCAST_SOURCES
+    available = [seen[name] for name in sums]
+    budget = mixture.budget * sum(available)
+    shares = _domain_shares(domains, available, mixture)
 
     start = min(mixture.budget, mixture.max_rate)
-    rates, totals = members.selectExpr("*", f"{start}D AS rate"), [start * n for n in available]
-    for step in range(1, MAX_STEPS + 1):
+    totals = [start * n for n in available]
+    pools = pools.selectExpr(
+        "pool",
+        "total AS available",
+        f"{budget / (seen['weight'] or 1)}D * weight AS target",
+        f"{start}D * total AS total",
+    )
+    written, steps = members.withColumn("rate", F.lit(float(start))), []
+    for _ in range(MAX_STEPS):
         # Rounding hides the order in which Spark happened to add, so that runs repeat exactly.
-        misses = [
-            f"{(total - budget * share) / max(n, 1):.8f}D"
-            for total, share, n in zip(totals, shares, available)
-        ]
-        by_domain = " + ".join(f"p{no} * {miss}" for no, miss in enumerate(misses[:n_domains]))
-        gradient = f"{by_domain} + array({', '.join(misses[n_domains:])})[source_no]"
-        projected = f"least(greatest(rate - {STEP_SIZE}D * ({gradient}), 0D), {mixture.max_rate}D)"
-        rates = rates.withColumn("rate", F.expr(projected))
-        if step % STEPS_PER_WRITE == 0:
-            rates = scratch.store(rates)
-        before, totals = totals, _expected_totals(rates, n_domains, len(sources))
-        if all(abs(new - old) <= TOLERANCE * budget for new, old in zip(totals, before)):
+        miss = "round((total - target) / greatest(available, 1), 8)"
+        misses = f"array_append(misses, {miss})" if steps else f"array({miss})"
+        pools = pools.selectExpr("pool", "available", "target", "total AS last", f"{misses} misses")
+        pools = F.broadcast(pools) if is_small else pools
+        by_domain = " + ".join(
+            f"p{no} * {(total - budget * share) / max(n, 1):.8f}D"
+            for no, (total, share, n) in enumerate(zip(totals, shares, available))
+        )
+        steps.append(f"{by_domain} + misses[{len(steps)}]")
+        rates = _descend(written, pools, steps, mixture.max_rate)
+        if len(steps) == STEPS_PER_WRITE:
+            written = rates = scratch.store(rates)
+            steps = []
+
+        pools = skew_join(_expected_tokens(rates, len(domains)), pools, ["pool"], nulls_match=True)
+        pools, seen = scratch.store_with(pools, moved="coalesce(max(abs(total - last)), 0)", **sums)
+        before, totals = totals, [seen[name] for name in sums]
+        moves = [seen["moved"], *(abs(new - old) for new, old in zip(totals, before))]
+        if max(moves) <= TOLERANCE * budget:
             break
     return rates
 
 
-def _expected_totals(rates: DataFrame, n_domains: int, n_sources: int) -> list[float]:
-    """The tokens that these rates are expected to yield, for each domain and then each source."""
-    sums = {f"n{no}": f"sum(rate * n_tokens * p{no})" for no in range(n_domains)}
-    table = {no: cells for no, *cells in rates.groupBy("source_no").agg(*named(**sums)).collect()}
-    by_domain = [math.fsum(cells[no] for cells in table.values()) for no in range(n_domains)]
-    return by_domain + [math.fsum(table.get(no, ())) for no in range(n_sources)]
+def _source_pools(mixture: Mixture) -> tuple[str, str]:
+    """SQL for a row's ``pool`` of sources with one target, and for the weight of a pool."""
+    if mixture.source_weights is None:
+        return "source", f"IF(total > 0, pow(total, {mixture.flattening}D), 0D)"
+    listed = {name: weight for name, weight in mixture.source_weights.items() if name is not None}
+    pool, weight = "STRING(NULL)", f"{mixture.source_weights.get(None, 0)}D"
+    if listed:
+        pool = f"IF(source IN ({', '.join(map(literal, listed))}), source, NULL)"
+        weight = lookup("pool", listed, default=weight)
+    return pool, f"IF(total > 0, {weight}, 0D)"
 
 
-def _shares(
-    names: Sequence, available: Sequence[float], weights: Mapping | None, flattening: float
+def _domain_shares(
+    domains: Sequence[str], available: Sequence[float], mixture: Mixture
 ) -> list[float]:
-    """Each name's share of the budget. Names without tokens get none."""
-    stated = [
-        0 if not n else n**flattening if weights is None else weights.get(name, 0)
-        for name, n in zip(names, available)
+    """Each domain's share of the budget. Domains without tokens get none."""
+    stated = mixture.domain_weights
+    weights = [
+        0 if not n else n**mixture.flattening if stated is None else stated.get(name, 0)
+        for name, n in zip(domains, available)
     ]
-    return [weight / (sum(stated) or 1) for weight in stated]
+    return [weight / (sum(weights) or 1) for weight in weights]
+
+
+def _descend(
+    rates: DataFrame, pools: DataFrame, gradients: Sequence[str], max_rate: float
+) -> DataFrame:
+    """Step against each gradient in turn, and after each step project onto the bounds."""
+    rates = skew_join(rates, pools.select("pool", "misses"), ["pool"], nulls_match=True)
+    for gradient in gradients:
+        projected = f"least(greatest(rate - {STEP_SIZE}D * ({gradient}), 0D), {max_rate}D)"
+        rates = rates.withColumn("rate", F.expr(projected))
+    return rates.drop("misses")
+
+
+def _expected_tokens(rates: DataFrame, n_domains: int) -> DataFrame:
+    """What these rates yield per ``pool``: its ``total`` tokens, and ``n0``, ``n1``… by domain."""
+    sums = {f"n{no}": f"sum(rate * n_tokens * p{no})" for no in range(n_domains)}
+    return rates.groupBy("pool").agg(*named(total="sum(rate * n_tokens)", **sums))

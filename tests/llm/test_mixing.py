@@ -7,6 +7,7 @@ from collections import Counter
 
 import pytest
 
+from planloom.llm import mixing
 from planloom.llm.mixing import Mixture, apply_mixture, fit_domains, plan_mixture
 from tests.llm.samples import ODD_TEXTS, SYLLABLES, by_id, prose, with_clashes
 from tests.support import executed_plan, frame, rows_of
@@ -72,6 +73,17 @@ def test_a_target_out_of_reach_stops_at_the_bounds(docs, model):
     assert {row.rate for row in rows if row.posteriors["east"] > 0.99} == {2}
 
 
+def test_each_of_very_many_sources_meets_its_own_target(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "BROADCAST_SOURCES", 10)
+    sizes = {f"site{n}": 1 + n % 9 for n in range(600)} | {"hot": 1500}
+    docs = frame(spark, COLUMNS, [(None, "ka " * n, source) for source, n in sizes.items()])
+    model = fit_domains(docs.selectExpr("text", "'north' AS domain"))
+    rows = plan_mixture(docs, model, Mixture(flattening=0.5, budget=0.5)).collect()
+    per_weight = 0.5 * sum(sizes.values()) / sum(n**0.5 for n in sizes.values())
+    expected = {source: per_weight * n**0.5 for source, n in sizes.items()}
+    assert {r.source: r.rate * r.n_tokens for r in rows} == pytest.approx(expected, rel=0.01)
+
+
 def test_odd_and_repeated_rows_with_clashing_columns(spark, model):
     long_text = prose(random.Random(3), 50_000, "south")
     rows = [(None, text, None) for text in ODD_TEXTS]
