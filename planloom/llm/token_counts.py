@@ -3,6 +3,9 @@
 The new pre-tokens of a batch form one ragged array of symbols. In each pass every sequence applies
 its own lowest-ranked merge wherever that pair occurs. A sequence with nothing left to merge leaves
 the array, and its surviving symbols are its count.
+
+A sequence takes one pass per distinct merge. So pre-tokens are first cut wherever no merge of the
+vocabulary can join two neighbours, which leaves little of the length of a text without spaces.
 """
 
 from __future__ import annotations
@@ -40,6 +43,7 @@ class TokenCounter:
         for letter in BYTE_OF_LETTER:
             self._inner[ord(letter)] = vocabulary.ids[letter]
             self._final[ord(letter)] = vocabulary.ids[letter + vocabulary.word_end]
+        self._seams = _joinable_seams(vocabulary)
         self._chunk_counts = Memo(self._count_chunks)
 
     def __call__(self, texts: pa.Array) -> dict[str, np.ndarray]:
@@ -57,16 +61,23 @@ class TokenCounter:
 
     def _count_survivors(self, words: list[str]) -> np.ndarray:
         """How many symbols each pre-token has once no merge applies."""
-        lengths = np.array([len(word) for word in words], np.int64)
+        offsets = offsets_of(np.array([len(word) for word in words], np.int64))
         letters = np.frombuffer("".join(words).encode("utf-32-le"), "<u4")
         is_last = np.zeros(len(letters), bool)
-        is_last[np.cumsum(lengths) - 1] = True
+        is_last[offsets[1:] - 1] = True
         symbols = np.where(is_last, self._final[letters], self._inner[letters])
+        is_last[:-1] |= find(self._seams, _pair_keys(symbols[:-1], symbols[1:])) < 0
+        first_sequences = offsets_of(is_last)[offsets]
+        return row_sums(self._merge_in_step(symbols, is_last), first_sequences)
+
+    def _merge_in_step(self, symbols: np.ndarray, is_last: np.ndarray) -> np.ndarray:
+        """How many symbols survive in each of the sequences whose ends ``is_last`` marks."""
+        lengths = np.diff(np.flatnonzero(is_last), prepend=-1)
         # Each symbol holds the rank of the pair that it begins.
         ranks = np.empty(len(symbols), np.int32)
         changed = np.arange(len(symbols))
 
-        counts, sequences = lengths.copy(), np.arange(len(words))
+        counts, sequences = lengths.copy(), np.arange(len(lengths))
         while len(sequences):
             ranks[changed] = _NO_MERGE
             changed = changed[~is_last[changed]]
@@ -88,6 +99,15 @@ class TokenCounter:
         return counts
 
 
+def _joinable_seams(vocabulary: Vocabulary) -> np.ndarray:
+    """The sorted keys of the pairs of letters between which some merge joins its two tokens."""
+    first, last = list(range(vocabulary.size)), list(range(vocabulary.size))
+    for left, right, token in vocabulary.merges.tolist():
+        first[token], last[token] = first[left], last[right]
+    lefts, rights, _ = vocabulary.merges.T
+    return np.unique(_pair_keys(np.take(last, lefts), np.take(first, rights)))
+
+
 def _pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return left.astype(np.int64) << 32 | right
 

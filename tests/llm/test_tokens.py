@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import random
 from pathlib import Path
+from string import ascii_letters
 from types import SimpleNamespace
 
 import numpy as np
@@ -62,6 +63,13 @@ def test_runs_and_very_long_words_are_tokenised_like_the_library(tools):
     assert_like_library(tools, [*runs, "=" * 50_000, "".join(rng.choices("etaoinsh", k=50_000))])
 
 
+def test_long_texts_without_spaces_are_counted_like_the_library(tools):
+    rng, ideographs = random.Random(5), list(map(chr, range(0x4E00, 0x5E00)))
+    texts = ["".join(rng.choices(letters, k=100_000)) for letters in (ascii_letters, ideographs)]
+    counts = tools.counter(pa.array(texts))["n_tokens"].tolist()
+    assert counts == [len(tools.ids(text)) for text in texts]
+
+
 def test_odd_texts_and_clashing_columns_go_through_spark_without_a_shuffle(spark, tools):
     texts = [*ODD_TEXTS, "twice", "twice", prose(random.Random(2), 30_000)]
     docs = with_clashes(corpus(spark, texts), "n_tokens", "decoded")
