@@ -106,12 +106,7 @@ def similar_pairs(
     """
     with Scratch(docs.sparkSession) as scratch:
         _, sets = _candidate_sets(docs, width, percent, scratch)
-        lookups = plan_lookups(sets.select("set_no", "tokens"), percent, scratch)
-        followers = _leaders(lookups).join(sets, "set_no")
-        followers = followers.selectExpr("set_no", "leader", "n_shingles", "false AS is_linked")
-        followers = _follow_to_top(followers, scratch)
-        tiles = _tiles(lookups, followers, sets, block_tokens, scratch)
-        pairs = tiles.mapInArrow(partial(_all_links, percent=percent), _PAIR).distinct()
+        pairs = _linked_sets(sets, percent, block_tokens, scratch)
         for side in ("one", "other"):
             ids = sets.selectExpr(f"set_no AS {side}", f"first.doc_id AS {side}_id")
             pairs = skew_join(pairs, ids, [side])
@@ -119,6 +114,47 @@ def similar_pairs(
         return stored(pairs.selectExpr(*ends, "n_shared", "n_union"))
 
 
+def link_counts(
+    docs: DataFrame,
+    width: int = SHINGLE_WORDS,
+    percent: int = MIN_PERCENT,
+    block_tokens: int = BLOCK_TOKENS,
+) -> DataFrame:
+    """Per input row: ``doc_id``, its ``n_links`` to other rows, and its ``representative_id``.
+
+    The representative stands for the row in :func:`similar_pairs`. Copies are counted and never
+    paired. A null text or one without words has no links and represents itself.
+    """
+    with Scratch(docs.sparkSession) as scratch:
+        profiles, sets = _candidate_sets(docs, width, percent, scratch)
+        copies = profiles.groupBy("digest").agg(*named(n_copies="count(*)"))
+        classes = scratch.store(sets.select("set_no", "digest", "first").join(copies, "digest"))
+        pairs = _linked_sets(sets, percent, block_tokens, scratch)
+        ends = pairs.selectExpr("stack(2, one, other, other, one) AS (set_no, partner)")
+        partners = (
+            skew_join(ends, classes.selectExpr("set_no AS partner", "n_copies"), ["partner"])
+            .groupBy("set_no")
+            .agg(*named(n_others="sum(n_copies)"))
+        )
+        counted = skew_join(profiles, classes.join(partners, "set_no", "left"), ["digest"], "left")
+        return stored(
+            counted.selectExpr(
+                "doc_id",
+                "coalesce(n_copies - 1, 0) + coalesce(n_others, 0) AS n_links",
+                "coalesce(first.doc_id, doc_id) AS representative_id",
+            )
+        )
+
+
+def _linked_sets(sets: DataFrame, percent: int, block_tokens: int, scratch: Scratch) -> DataFrame:
+    """Each similar pair of distinct sets once, as ``one`` and ``other`` with their sizes."""
+    lookups = plan_lookups(sets.select("set_no", "tokens"), percent, scratch)
+    followers = _leaders(lookups).join(sets, "set_no")
+    followers = followers.selectExpr("set_no", "leader", "n_shingles", "false AS is_linked")
+    tiles = _tiles(lookups, _follow_to_top(followers, scratch), sets, block_tokens, scratch)
+    return tiles.mapInArrow(partial(_all_links, percent=percent), _PAIR).distinct()
+
+
 def _candidate_sets(
     docs: DataFrame, width: int, percent: int, scratch: Scratch
 ) -> tuple[DataFrame, DataFrame]:

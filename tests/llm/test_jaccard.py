@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -82,6 +83,15 @@ def test_no_link_between_different_sets_is_lost(spark, width, percent):
     assert rows_of(similar_pairs(corpus(spark, texts), width, percent, 2000)) == expected
 
 
+def test_links_are_counted_with_those_to_copies(spark):
+    texts = families(6) + ["many copies"] * 40
+    sets = {n: shingles(text, 4) for n, text in enumerate(texts)}
+    n_links = Counter(n for link in all_links(sets, 85) for n in link[:2])
+    firsts = {tokens: n for n, tokens in reversed(sets.items()) if tokens}
+    expected = [(n, n_links[n], firsts.get(tokens, n)) for n, tokens in sets.items()]
+    assert rows_of(jaccard.link_counts(corpus(spark, texts), 4, 85)) == expected
+
+
 def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
     rng = random.Random(4)
     original, very_long = prose(rng, 200), prose(rng, 40_000)
