@@ -83,6 +83,23 @@ def test_a_passage_in_most_documents_is_dealt_into_small_shards(spark, monkeypat
     assert outcome(result) == by_brute_force(texts, 90)
 
 
+def test_a_common_passage_does_not_multiply_the_rows_of_its_uses(spark, monkeypatch):
+    rng = random.Random(4)
+    passage = prose(rng, 40)
+    texts = [prose(rng, 8) + passage + prose(rng, 8) for _ in range(60)]
+    join, surplus = repeats.skew_join, []
+
+    def counted_join(left, *others):
+        joined = join(left, *others)
+        surplus.append(joined.count() - left.count())
+        return joined
+
+    monkeypatch.setattr(repeats, "skew_join", counted_join)
+    result = remove_repeats(corpus(spark, texts), 48, crowded_bytes=100)
+    assert outcome(result) == by_brute_force(texts, 48)
+    assert max(surplus) <= 0
+
+
 def test_null_ids_repeated_rows_and_clashing_columns(spark):
     docs = corpus(spark, ["same text", "same text", "one of a kind", "different"], [1, 1, 1, None])
     result = remove_repeats(with_clashes(docs, "content", "text_id", "start", "kept_text"), 5)
