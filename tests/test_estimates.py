@@ -117,6 +117,25 @@ def test_suggestions_equal_a_ranking_of_all_offers(spark, given_tables):
     assert rows_of(found, "plan_id", "rank", "wp_id") == sorted(expected)
 
 
+def test_more_listed_disciplines_get_more_tasks_and_not_larger_ones(spark, monkeypatch):
+    listed = [(plan_id, list(range(plan_id, plan_id + 10)), []) for plan_id in range(200)]
+    plans = frame(spark, "plan_id BIGINT, wp_ids ARRAY<BIGINT>, up_ids ARRAY<BIGINT>", listed)
+    registry = frame(spark, UP_DESCRIPTION, [])
+    expected = rows_of(suggestions.suggest(plans, registry))
+    count_support, loads = suggestions.group_support, Counter()
+
+    def weighed_support(members):
+        for task, n_pairs in members.selectExpr("spark_partition_id()", "size(wp_ids)").collect():
+            loads[task] += n_pairs
+        return count_support(members)
+
+    monkeypatch.setattr(suggestions, "group_support", weighed_support)
+    monkeypatch.setattr(suggestions, "PAIRS_PER_TASK", 1000, raising=False)
+    assert rows_of(suggestions.suggest(plans, registry)) == expected
+    assert max(loads.values()) < 1500
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "4"
+
+
 def test_suggestions_are_ranked_and_new_to_the_plan(spark, odd_tables):
     taught = set(by_sql(odd_tables, "current_disciplines", "plan_id, wp_id"))
     by_plan = defaultdict(list)
