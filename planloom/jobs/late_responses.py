@@ -53,7 +53,7 @@ def land_and_load(warehouse: Warehouse, source: str, until: datetime = datetime.
     is_due = f"run_date <= {literal(until.date())} AND fetched_at <= {literal(until)}"
     run_together(
         spark,
-        partial(worklists.store_opening_lists, warehouse),
+        partial(worklists.store_opening_lists, warehouse, keep_parsed=False),
         *(
             partial(land_unseen, warehouse, spec, read_input(spark, source, spec).where(is_due))
             for spec in LANDING_TABLES
