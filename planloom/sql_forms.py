@@ -2,6 +2,7 @@
 
 Each lies in a ``sql`` folder beside the code that it checks, and is written for clarity rather
 than speed. A statement selects from the input tables, and from other statements by file name.
+``{{name}}`` spells a statement out in place, so that it reads the tables as they are defined there.
 No job runs any of them.
 """
 
@@ -29,7 +30,7 @@ def sql_form(name: str, folders: Sequence[Path] = PACKAGE) -> str:
         if part in statements and part not in needed:
             for source in re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", statements[part]):
                 include(source)
-            needed[part] = statements[part]
+            needed[part] = re.sub(r"{{(\w+)}}", lambda m: sql_form(m[1], folders), statements[part])
 
     include(name)
     parts = ",\n".join(f"{part} AS (\n{text})" for part, text in needed.items())
