@@ -1,7 +1,8 @@
 """Landing and loading responses whenever they come, so that staging ends as if all were on time.
 
 The landing tables are the record of what has landed. A late response counts under its own night:
-that night and the later ones are loaded again, and the earlier ones are not touched.
+that night and the later ones are loaded again, and the earlier ones are not touched. Bodies are
+kept parsed, so loading a night again parses only those that came late.
 """
 
 from __future__ import annotations
@@ -61,13 +62,13 @@ def land_and_load(warehouse: Warehouse, source: str, until: datetime = datetime.
     )
     plans = partial(worklists.requested_plans, warehouse)
     codes = partial(worklists.requested_codes, warehouse)
-    run_together(
-        spark,
-        *(partial(load.catch_up, warehouse) for load in (PRACTICES, PLANS, UNITS)),
-        partial(TOOLS.catch_up, warehouse, order=ARRIVAL),
-        partial(PLAN_DETAILS.catch_up, warehouse, worklist=plans),
-        partial(MARKUP.catch_up, warehouse, worklist=codes, order=ARRIVAL),
+    loads = (
+        *(load.catch_up for load in (PRACTICES, PLANS, UNITS)),
+        partial(TOOLS.catch_up, order=ARRIVAL),
+        partial(PLAN_DETAILS.catch_up, worklist=plans),
+        partial(MARKUP.catch_up, worklist=codes, order=ARRIVAL),
     )
+    run_together(spark, *(partial(load, warehouse, keep_parsed=True) for load in loads))
 
 
 def response_rows(warehouse: Warehouse) -> DataFrame:

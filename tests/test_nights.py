@@ -25,6 +25,7 @@ from planloom.schemas import (
     WORK_PROGRAMS,
 )
 from planloom.sql_forms import sql_form
+from planloom.staging import intake
 from tests.support import (
     assert_same_rows,
     connect,
@@ -202,6 +203,27 @@ def test_a_night_landed_in_two_parts_ends_like_one_landed_at_once(warehouse, tmp
     assert files_under(tmp_path / "warehouse") == before
 
 
+def test_a_late_response_has_no_other_body_parsed_again(warehouse, tmp_path, monkeypatch):
+    parse, seen = intake.with_verdict, []
+
+    def noting(responses, endpoint):
+        seen.extend(row.response_id for row in responses.collect())
+        return parse(responses, endpoint)
+
+    monkeypatch.setattr(intake, "with_verdict", noting)
+    pages = [page(1, "plans", 15, [plan("WK")]), page(2, "plans", 16, [plan("AC")])]
+    for late in ([], [page(3, "plans", 15, [plan("AC"), {"id": None}])]):
+        source = write_tables(tmp_path, api_pages=pages + late)
+        late_responses.land_and_load(warehouse, source)
+    assert sorted(seen) == [1, 2, 3]
+    assert rows_of(warehouse.read(WORK_PROGRAMS), "day(update_ts)") == [(15,), (15,)]
+    assert warehouse.quarantine("plans").count() == 1
+
+    before = files_under(tmp_path / "warehouse")
+    late_responses.land_and_load(warehouse, source)
+    assert files_under(tmp_path / "warehouse") == before
+
+
 def test_a_landed_approval_moves_a_stored_share_but_a_rerun_does_not(spark, warehouse, tmp_path):
     for number, status, share in [(15, "WK", 0.0), (16, "AC", 1.0)]:
         store(warehouse, API_PAGES, [page(number, "plans", number, [plan(status)])])
