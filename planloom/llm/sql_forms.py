@@ -1,7 +1,8 @@
 """Plain DuckDB statements of what some corpus queries return. No job runs them; tests do."""
 
 # Every window, spelt in hex so that it can be cut at any byte, and counted over all documents.
-REPEATED_BYTES = """
+# Every run of 51 words is counted in the same way.
+REPEATED_BYTES = r"""
 WITH texts AS (
     SELECT doc_id, hex(encode(coalesce(text, ''))) AS digits, coalesce(strlen(text), 0) AS n_bytes
     FROM documents
@@ -28,10 +29,30 @@ WITH texts AS (
         ) AS rest
     FROM gaps JOIN texts USING (doc_id)
     GROUP BY doc_id, n_bytes
+), placed AS (
+    SELECT
+        doc_id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place
+    FROM (SELECT doc_id, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS words FROM documents)
+), runs AS (
+    SELECT doc_id, place, md5_number(string_agg(word, ' ') OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 50 FOLLOWING
+    )) AS name
+    FROM placed
+    QUALIFY place + 50 <= n_words
+), steps AS (
+    SELECT doc_id, least(51, place - lag(place) OVER (PARTITION BY doc_id ORDER BY place)) AS n_new
+    FROM (SELECT doc_id, place FROM runs QUALIFY count(*) OVER (PARTITION BY name) > 1)
+), passages AS (
+    SELECT doc_id, CAST(sum(n_new) AS BIGINT) AS n_words FROM steps GROUP BY doc_id
 )
 SELECT
-    doc_id, n_bytes, n_bytes - octet_length(rest) AS n_removed, n_spans, sha256(rest) AS kept_sha256
-FROM kept
+    doc_id,
+    n_bytes,
+    n_bytes - octet_length(rest) AS n_removed,
+    n_spans,
+    sha256(rest) AS kept_sha256,
+    coalesce(n_words, 0) AS n_passage_words
+FROM kept LEFT JOIN passages USING (doc_id)
 """
 
 NEAR_DUPLICATES = r"""

@@ -54,6 +54,19 @@ def test_a_query_equals_its_sql(spark, given_tables, query, sql):
         assert_same_rows(result, expected.fetchall())
 
 
+def test_a_passage_of_many_short_words_is_reported_but_not_cut(spark, tmp_path):
+    # Made up for the test: passages of 51 and of 50 words, both well under 400 bytes.
+    enough, too_few = (" ".join(f"{mark}{i}" for i in range(n)) for mark, n in zip("ab", (51, 50)))
+    texts = [f"one {enough} two", enough.replace(" ", "\n"), f"x {too_few}", f"{too_few} y", None]
+    folder = write_corpus(tmp_path, list(enumerate(texts)))
+    contents = [(text or "").encode() for text in texts]
+    expected = [
+        (doc_id, len(content), 0, 0, hashlib.sha256(content).hexdigest(), n_passage_words)
+        for doc_id, (content, n_passage_words) in enumerate(zip(contents, [51, 51, 0, 0, 0]))
+    ]
+    assert_same_rows(queries.repeated_bytes(spark, folder), expected)
+
+
 def test_the_token_queries_equal_the_library(spark, given_tables):
     encoding = Tokenizer.from_file(tokenizer_file(queries.ENCODING_VOCABULARY))
     counting = Tokenizer.from_file(tokenizer_file(queries.COUNTING_VOCABULARY))

@@ -33,6 +33,24 @@ def by_brute_force(texts, length: int) -> list[tuple[list, bytes]]:
     return results
 
 
+def passages_by_brute_force(texts, n_words: int) -> list[list]:
+    """Each text's spans of words in repeated passages, from a count of all runs of words."""
+    split = [(text or "").encode().split() for text in texts]
+    runs = [[tuple(w[i : i + n_words]) for i in range(len(w) - n_words + 1)] for w in split]
+    counts = Counter(run for own in runs for run in own)
+    results = []
+    for own in runs:
+        covered = {i + j for i, run in enumerate(own) if counts[run] > 1 for j in range(n_words)}
+        starts = sorted(place for place in covered if place - 1 not in covered)
+        ends = sorted(place + 1 for place in covered if place + 1 not in covered)
+        results.append(list(zip(starts, ends)))
+    return results
+
+
+def passages(result) -> list[list]:
+    return [list(map(tuple, row.passage_spans)) for row in by_id(result)]
+
+
 def outcome(result) -> list[tuple[list, bytes]]:
     return [(list(map(tuple, row.removed_spans)), row.kept_bytes) for row in by_id(result)]
 
@@ -100,6 +118,26 @@ def test_a_common_passage_does_not_multiply_the_rows_of_its_uses(spark, monkeypa
     assert max(surplus) <= 0
 
 
+def test_passages_of_words_match_brute_force_and_do_not_change_the_cut(spark):
+    rng = random.Random(5)
+    long_text = prose(rng, 66_000)
+    shared = long_text.split()[65_500:65_600]
+    texts = [" ".join(rng.choices("ab", k=rng.randrange(60))) for _ in range(60)]
+    texts += [long_text, " \t\x0b\r\n".join(shared), "\u00a0".join(shared), *ODD_TEXTS]
+    texts += [f"{n} {' '.join(ODD_TEXTS[1:])} {n}" for n in range(2)] + ["ha " * 13, "ho " * 12]
+    result = remove_repeats(corpus(spark, texts), 400, passage_words=12)
+    assert passages(result) == passages_by_brute_force(texts, 12)
+    assert outcome(result) == by_brute_force(texts, 400)
+
+
+def test_a_crowded_passage_of_words_is_found_however_it_is_spaced(spark):
+    rng = random.Random(6)
+    passage = prose(rng, 20)
+    texts = [f"{prose(rng, 4)} {passage} {prose(rng, 4)}".replace(" ", "\n", n) for n in range(30)]
+    result = remove_repeats(corpus(spark, texts), 400, crowded_bytes=30, passage_words=12)
+    assert passages(result) == passages_by_brute_force(texts, 12)
+
+
 def test_null_ids_repeated_rows_and_clashing_columns(spark):
     docs = corpus(spark, ["same text", "same text", "one of a kind", "different"], [1, 1, 1, None])
     result = remove_repeats(with_clashes(docs, "content", "text_id", "start", "kept_text"), 5)
